@@ -19,6 +19,21 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(value: str | None) -> str:
+    """Any text as a constant in a SQL formula, spelt so that no character can be misread."""
+    return "NULL" if value is None else f"CAST(X'{value.encode().hex()}' AS string)"
+
+
+def number_literal(value: float) -> str:
+    """A number as a double in a SQL formula, where a plain ``0.5`` would be a decimal."""
+    return f"{float(value)!r}D"
+
+
+def as_doubles(names: Iterable[str]) -> str:
+    """A formula for several numeric columns as one array."""
+    return f"CAST(array({', '.join(map(quoted, names))}) AS array<double>)"
+
+
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column

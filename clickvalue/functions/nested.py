@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickvalue.functions.expressions import quoted
+from clickvalue.functions.expressions import quoted, text_literal
 
 _KEYWORDS = {"True": "true", "False": "false", "None": "null"}
 
@@ -31,10 +31,10 @@ def parse_nested(column: str) -> Column:
     fails goes through the slower, quote-aware rewrite.
     """
     text = quoted(column)
-    json_only = " OR ".join(f"contains({text}, {_text(word)})" for word in _JSON_ONLY_SPELLINGS)
+    json_only = " OR ".join(f"contains({text}, {text_literal(word)})" for word in _JSON_ONLY_SPELLINGS)
     return F.expr(
         f"""coalesce(
-            CASE WHEN NOT {text} RLIKE {_text(_OPENS_WITH_SINGLE_QUOTE)}
+            CASE WHEN NOT {text} RLIKE {text_literal(_OPENS_WITH_SINGLE_QUOTE)}
                      THEN {_read_whole(text, allowSingleQuotes="false")}
                  WHEN NOT ({json_only})
                      THEN {_read_whole(_respell_quickly(text))}
@@ -44,14 +44,9 @@ def parse_nested(column: str) -> Column:
     )
 
 
-def _text(value: str) -> str:
-    """``value`` as a SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("\0", "\\u0000") + "'"
-
-
 def _replace_all(text: str, replacements: dict[str, str]) -> str:
     for old, new in replacements.items():
-        text = f"replace({text}, {_text(old)}, {_text(new)})"
+        text = f"replace({text}, {text_literal(old)}, {text_literal(new)})"
     return text
 
 
@@ -82,14 +77,14 @@ def _respell_syntax(text: str) -> str:
     valid in neither.
     """
     mark = "\0"
-    marked = f"regexp_replace({text}, {_text(_UP_TO_BARE_TOKEN)}, {_text(f'$1{mark}$2')})"
+    marked = f"regexp_replace({text}, {text_literal(_UP_TO_BARE_TOKEN)}, {text_literal(f'$1{mark}$2')})"
     return _replace_all(marked, {mark + python: json for python, json in _SYNTAX.items()})
 
 
 def _respell_escapes(text: str) -> str:
     """Turn the escapes that only Python knows into UTF-16 escapes; unknown ones stay literal."""
     pieces = rf"""transform(
-        regexp_extract_all({text}, {_text(_ESCAPE_OR_PLAIN)}, 0),
+        regexp_extract_all({text}, {text_literal(_ESCAPE_OR_PLAIN)}, 0),
         piece -> named_struct('piece', piece, 'code', CAST(CASE
             WHEN piece RLIKE r'\A\\[Ux].' THEN conv(substr(piece, 3), 16, 10)
             WHEN piece RLIKE r'\A\\[0-7]' THEN conv(substr(piece, 2), 8, 10)

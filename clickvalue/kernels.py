@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The largest number of distances held in memory at once.
-_BLOCK_SIZE = 1_000_000
+_BLOCK_SIZE = 200_000
 
 
 def pairwise_sums(blocks: Iterable[np.ndarray], width: int) -> np.ndarray:
@@ -91,17 +91,20 @@ def silhouettes(
     points: np.ndarray,
     labels: np.ndarray,
     landmarks: np.ndarray,
-    blur: np.ndarray,
-    members: np.ndarray,
+    weights: np.ndarray,
+    starts: np.ndarray,
 ) -> np.ndarray:
     """Each point's silhouette against weighted landmarks that stand for all clusters' members.
 
-    ``members[i, c]`` counts the members of cluster ``c`` at landmark ``i``, and ``blur[i]`` is
-    added to squared distances to allow for their spread around it.
+    Landmarks are ordered by cluster, and those of cluster ``c`` begin at ``starts[c]``.
     """
+
+    def summed_distances(block: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(np.sqrt(squared_distances(block, landmarks)) * weights, starts, axis=1)
+
     blocks = np.array_split(points, 1 + len(points) * len(landmarks) // _BLOCK_SIZE)
-    totals = np.vstack([np.sqrt(squared_distances(b, landmarks) + blur) @ members for b in blocks])
-    sizes = members.sum(axis=0)
+    totals = np.vstack([summed_distances(block) for block in blocks])
+    sizes = np.add.reduceat(weights, starts)
     rows = np.arange(len(points))
     within = totals[rows, labels] / np.maximum(sizes[labels] - 1, 1)
     means = totals / sizes

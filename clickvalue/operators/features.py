@@ -150,22 +150,41 @@ def activity_features(sessions: DataFrame, keys: Sequence[str] = VISITOR) -> Dat
     return aggregate_sessions(sessions, keys, ACTIVITY | TIME_SHARES | INTERACTIONS)
 
 
-def diversity(sessions: DataFrame, keys: Sequence[str] = VISITOR) -> DataFrame:
-    """How many different places, sources and devices each visitor came from, and the sum."""
-    counted = {f"{name}_nunique": name for name in DIVERSITY_ATTRIBUTES}
+def with_diversity(
+    visitors: DataFrame, sessions: DataFrame, keys: Sequence[str] = VISITOR
+) -> DataFrame:
+    """Add how many different places, sources and devices each visitor came from, and the sum.
+
+    Counts that ``visitors`` holds already are not taken again.
+    """
+    counts = {f"{name}_nunique": name for name in DIVERSITY_ATTRIBUTES}
+    missing = {count: name for count, name in counts.items() if count not in visitors.columns}
+    if missing:
+        visitors = visitors.join(distinct_counts(sessions, keys, **missing), list(keys), "left")
     return derive(
-        distinct_counts(sessions, keys, **counted),
-        **{name: f"CAST({name} AS int)" for name in counted},
-        diversity_score=f"CAST({' + '.join(counted)} AS int)",
+        visitors,
+        **{count: f"CAST({count} AS int)" for count in counts},
+        diversity_score=f"CAST({' + '.join(counts)} AS int)",
     )
 
 
 def encoded_features(
-    sessions: DataFrame, encoder: CategoryEncoder, keys: Sequence[str] = VISITOR
+    sessions: DataFrame,
+    encoder: CategoryEncoder,
+    keys: Sequence[str] = VISITOR,
+    also: Mapping[str, str] | None = None,
+    window: Period | None = None,
 ) -> DataFrame:
-    """Summaries of each visitor's category encodings, and their diversity after grouping."""
-    encodings = aggregate_sessions(encoder.target_encode(sessions), keys, ENCODINGS)
-    return encodings.join(diversity(top_n_group(sessions, encoder.kept), keys), list(keys))
+    """Summaries of each visitor's category encodings, and their diversity after grouping.
+
+    The families in ``also`` are computed by the same aggregation.
+    """
+    also = also or {}
+    grouped = [name for name in DIVERSITY_ATTRIBUTES if name in encoder.kept]
+    families = {**ENCODINGS, **{f"{name}_nunique": encoder.variety(name) for name in grouped}, **also}
+    visitors = aggregate_sessions(encoder.target_encode(sessions), keys, families, window)
+    varied = with_diversity(visitors, sessions, keys)
+    return pick(varied, *keys, *ENCODINGS, *DIVERSITY_FEATURES, *also)
 
 
 def hibernation_threshold(

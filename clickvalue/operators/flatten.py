@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from clickvalue.functions.dates import parse_day, utc_hour, utc_midnight
-from clickvalue.functions.expressions import quoted
+from clickvalue.functions.expressions import quoted, text_literal
 from clickvalue.functions.money import log_revenue, to_usd
 from clickvalue.functions.nested import parse_nested
 from clickvalue.functions.traffic import PLACEHOLDERS
@@ -140,8 +140,14 @@ def nullify_placeholders(
     sessions: DataFrame, placeholders: Sequence[str] = PLACEHOLDERS
 ) -> DataFrame:
     """Make null every text that is exactly a placeholder. Visitor ids are left alone."""
-    columns = [name for name in text_columns(sessions) if name != "visitor_id"]
-    return sessions.replace(dict.fromkeys(placeholders), subset=columns) if columns else sessions
+    # A lambda reads its column once, and keeps this wide step out of one oversized generated method.
+    listed = ", ".join(map(text_literal, placeholders))
+    formulas = {
+        name: f"get(filter(array({quoted(name)}), text -> text NOT IN ({listed})), 0)"
+        for name in text_columns(sessions)
+        if placeholders and name != "visitor_id"
+    }
+    return derive(sessions, **formulas)
 
 
 def fill_by_type(

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickvalue.functions.expressions import first_match, named
+from clickvalue.functions.expressions import first_match, named, number_literal
 from clickvalue.operators.ordering import running_totals, summarize, with_position
 from clickvalue.operators.reshape import derive, melt, pick
 from clickvalue.sources.workspace import checkpoint
@@ -110,7 +110,7 @@ def fbeta_threshold(scored: DataFrame, by: Sequence[str] = (), beta: float = 2)
             )
         )
     )
-    weight = f"{float(beta) ** 2!r}D"
+    weight = number_literal(beta**2)
     judged = derive(
         confusion,
         threshold="candidate / 1000",

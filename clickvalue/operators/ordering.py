@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickvalue.functions.expressions import named, quoted
+from clickvalue.functions.expressions import named, number_literal, quoted
 from clickvalue.operators.joins import join_groups
 from clickvalue.operators.reshape import derive
 from clickvalue.sources.workspace import checkpoint
@@ -74,7 +74,7 @@ def percentile_formula(fraction: float) -> str:
 
     It gives the value at position ``fraction * (n - 1)``, interpolating between neighbours.
     """
-    position = f"({float(fraction)!r}D * (n_total - 1))"
+    position = f"({number_literal(fraction)} * (n_total - 1))"
     lower = f"CAST(max(value) FILTER (WHERE n_before <= floor({position})) AS double)"
     upper = f"CAST(max(value) FILTER (WHERE n_before <= ceil({position})) AS double)"
     return f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))"
@@ -138,16 +138,9 @@ def cut_points(counts: DataFrame, by: Sequence[str], bins: Column | int) -> Data
     return cuts.groupBy(*by).agg(*named(cuts="sort_array(collect_list(cut))"))
 
 
-def bin_formula(value: str, cuts: Sequence[float]) -> str:
-    """The bin of ``value`` for collected ``cut_points``, from 0."""
-    return "(" + " + ".join([f"CAST({value} > {float(cut)!r}D AS int)" for cut in cuts] or "0") + ")"
-
-
-def comparable(frame: DataFrame, column: str, decimals: int) -> str:
-    """A formula for ``column`` rounded to ``decimals``, many times quicker than ``round``.
+def comparable(value: str, decimals: int) -> str:
+    """The formula ``value`` rounded to ``decimals``, many times quicker than with ``round``.
 
     Derived fractions that differ only by floating-point noise must count as ties.
     """
-    if frame.schema[column].dataType.typeName() in ("float", "double"):
-        return f"rint({quoted(column)} * 1e{decimals:d}) / 1e{decimals}"
-    return f"CAST({quoted(column)} AS double)"
+    return f"rint({value} * 1e{decimals:d}) / 1e{decimals}"

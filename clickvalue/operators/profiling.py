@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickvalue.functions.expressions import named, quoted
+from clickvalue.functions.expressions import named, quoted, text_literal
 from clickvalue.functions.traffic import JUNK_RULES, JunkRule, is_junk
 from clickvalue.operators.ordering import percentile_names, summarize, value_counts
 from clickvalue.operators.reshape import derive, melt, pick, top_per_group
@@ -20,15 +20,17 @@ PROTECTED_COLUMNS = ("bounces", "new_visits", "revenue")
 
 def column_profile(frame: DataFrame, protected: Sequence[str] = PROTECTED_COLUMNS) -> DataFrame:
     """One row per column: its nulls, whether it is constant, and text that still looks nested."""
-    texts = set(text_columns(frame))
+    # Text is compared with one row's value, as its minimum would force a sort-based aggregate.
+    texts = text_columns(frame)
+    witnesses = dict(zip(texts, pick(frame, *texts).first() or [None] * len(texts)))
 
     def measured(name: str) -> str:
         column = quoted(name)
-        nested = f"count_if(left({column}, 1) IN ('{{', '['))" if name in texts else "0L"
-        return f"""named_struct(
-            'filled', count({column}),
-            'uniform', min({column}) <=> max({column}),
-            'json_like_count', {nested})"""
+        uniform, nested = f"min({column}) <=> max({column})", "0L"
+        if name in witnesses:
+            uniform = f"bool_and({column} <=> {text_literal(witnesses[name])})"
+            nested = f"count_if(startswith({column}, '{{') OR startswith({column}, '['))"
+        return f"struct(count({column}) AS filled, {uniform} AS uniform, {nested} AS nested)"
 
     totals = frame.agg(*named(_rows="count(*)", **{name: measured(name) for name in frame.columns}))
     profile = derive(
@@ -38,7 +40,7 @@ def column_profile(frame: DataFrame, protected: Sequence[str] = PROTECTED_COLUMN
         is_all_null="value.filled = 0",
         is_constant="null_count = 0 AND NOT is_all_null AND value.uniform",
         droppable=F.expr("is_all_null OR is_constant") & ~F.col("column_name").isin(list(protected)),
-        json_like_count="value.json_like_count",
+        json_like_count="value.nested",
     )
     return profile.drop("_rows", "value")
 

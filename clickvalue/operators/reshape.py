@@ -17,8 +17,14 @@ ALL = "ALL"
 
 
 def derive(frame: DataFrame, /, **formulas: Column | str) -> DataFrame:
-    """Add or replace columns. A formula may use the new columns that precede it."""
-    return frame.withColumns({name: as_formula(formula) for name, formula in formulas.items()})
+    """Add or replace columns, in order: a formula may use the ones before it.
+
+    Only neighbouring replacements happen at once, and so see each other's old values.
+    """
+    existing = set(frame.columns)
+    for _, names in itertools.groupby(formulas, existing.__contains__):
+        frame = frame.withColumns({name: as_formula(formulas[name]) for name in names})
+    return frame
 
 
 def pick(frame: DataFrame, /, *columns: str) -> DataFrame:
@@ -26,11 +32,18 @@ def pick(frame: DataFrame, /, *columns: str) -> DataFrame:
     return frame.selectExpr(*map(quoted, columns))
 
 
+def columns_with_nulls(frame: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of ``columns`` that hold a null somewhere."""
+    found = frame.selectExpr(*[f"bool_or({quoted(name)} IS NULL)" for name in columns]).first()
+    return [name for name, has_nulls in zip(columns, found) if has_nulls]
+
+
 def where_computed(frame: DataFrame, condition: Column) -> DataFrame:
-    """Filter on columns that are costly to compute, without computing them again.
+    """Filter at this point of the plan, where the condition is cheapest to evaluate.
 
-    Catalyst moves a plain filter below the projection that feeds it, and copies the projection's
-    expressions for each use. A generator holds the condition in place.
+    Catalyst moves a plain filter toward the scan, copying the expressions that feed it for each
+    use, so that one rule on parsed fields would parse every text many times. A generator holds
+    the condition in place.
     """
     return frame.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
 

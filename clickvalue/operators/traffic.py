@@ -177,14 +177,15 @@ def approx_reach(sessions: DataFrame, precision: int = SKETCH_PRECISION) -> Data
         .groupBy(*dimensions)
         .agg(*named(n="count(*)", seen=sketch, bought=f"{sketch} FILTER (WHERE revenue > 0)"))
     )
-    return (
+    merged = (
         with_margins(cells, dimensions)
         .groupBy(*dimensions)
-        .agg(
-            *named(
-                sessions="sum(n)",
-                visitors="hll_sketch_estimate(hll_union_agg(seen))",
-                buyers="hll_sketch_estimate(hll_union_agg(bought))",
-            )
-        )
+        .agg(*named(sessions="sum(n)", seen="hll_union_agg(seen)", bought="hll_union_agg(bought)"))
     )
+    # A sketch that was never merged estimates from the order in which its ids arrived. Merging it
+    # with itself makes the estimate depend on the ids alone.
+    return derive(
+        merged,
+        visitors="hll_sketch_estimate(hll_union(seen, seen))",
+        buyers="hll_sketch_estimate(hll_union(bought, bought))",
+    ).drop("seen", "bought")

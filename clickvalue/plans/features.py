@@ -13,7 +13,7 @@ from clickvalue.operators.folds import Folds, time_folds
 from clickvalue.operators.reshape import from_rows
 from clickvalue.operators.traffic import category_traffic, dated
 from clickvalue.plans import ingestion, inputs
-from clickvalue.sources.tables import spread, write_stage
+from clickvalue.sources.tables import write_stage
 from clickvalue.sources.workspace import checkpoint, new_folder
 
 # Parameters to apply until the shop's own are fitted; ``gamma`` is in micro-units.
@@ -42,7 +42,7 @@ def visitor_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visitor_encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each visitor's encoded categories and their variety of places and devices."""
-    sessions = spread(inputs.archive(spark, data_dir))
+    sessions = inputs.archive(spark, data_dir)
     return features.encoded_features(dated(sessions), encoding.CategoryEncoder.fit(sessions))
 
 
@@ -85,7 +85,7 @@ def buyer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_fold_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the baseline model's input: plain statistics and last-touch attributes per fold."""
     sessions = inputs.archive(spark, data_dir)
-    table = fold_baseline_features(spread(sessions), time_folds(sessions))
+    table = fold_baseline_features(sessions, time_folds(sessions))
     return write_stage(table, output_dir, "baseline_features")
 
 

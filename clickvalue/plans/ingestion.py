@@ -42,7 +42,7 @@ def flatten_csv_export(spark: SparkSession, export_path: str, output_dir: str |
 def clean_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the archive as the stage ``train``: junk removed, categories filled, sources grouped."""
     tally = Observation()
-    clean = cleaning.clean_sessions(spread(inputs.archive(spark, data_dir)), tally)
+    clean = cleaning.clean_sessions(inputs.archive(spark, data_dir), tally)
     return _write_clean(clean, tally, output_dir, "train")
 
 

@@ -14,7 +14,7 @@ from clickvalue.operators.folds import FOLD_KEYS, LABEL_COLUMNS, time_folds, wit
 from clickvalue.operators.reshape import derive, pick
 from clickvalue.plans import features, inputs
 from clickvalue.reporting import LOG, report
-from clickvalue.sources.tables import spread, stage_path, write_stage
+from clickvalue.sources.tables import stage_path, write_stage
 from clickvalue.sources.workspace import checkpoint, new_folder, scratch_table
 
 CODED_ATTRIBUTES = (
@@ -45,7 +45,7 @@ def mutual_information_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def _train_statistics(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
     sessions = inputs.archive(spark, data_dir)
     folds = time_folds(sessions)
-    train = folds.feature_sessions(spread(sessions)).where(folds.split_type() == "TRAIN")
+    train = folds.feature_sessions(sessions).where(folds.split_type() == "TRAIN")
     table = with_targets(baseline.measure_statistics(train, FOLD_KEYS), sessions, folds)
     return checkpoint(pick(table, *baseline.BASELINE_STATISTICS, *labels))
 
@@ -54,7 +54,7 @@ def ordinal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn last-touch categories into integer codes that are fitted on training rows only."""
     sessions = inputs.archive(spark, data_dir)
     folds = time_folds(sessions)
-    touches = baseline.last_touch(folds.feature_sessions(spread(sessions)), FOLD_KEYS, CODED_ATTRIBUTES)
+    touches = baseline.last_touch(folds.feature_sessions(sessions), FOLD_KEYS, CODED_ATTRIBUTES)
     table = scratch_table(touches.withColumn("split_type", folds.split_type()))
     return encoding.ordinal_codes(table.where("split_type = 'TRAIN'"), table, CODED_ATTRIBUTES)
 

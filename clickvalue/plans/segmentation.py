@@ -14,7 +14,7 @@ from clickvalue.operators.reshape import pick
 from clickvalue.plans import inputs
 from clickvalue.reporting import report
 from clickvalue.sources.csv_files import export_csv
-from clickvalue.sources.tables import spread, write_stage
+from clickvalue.sources.tables import write_stage
 from clickvalue.sources.workspace import checkpoint, new_folder
 
 SEGMENT_COLUMNS = (
@@ -82,7 +82,7 @@ def segment_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     Stores the unscored features, the full segment table and a CSV extract for dashboards.
     """
     folder = output_dir or new_folder(spark)
-    sessions = clean_sessions(spread(inputs.dated_archive(spark, data_dir)))
+    sessions = clean_sessions(inputs.dated_archive(spark, data_dir))
     table = lrfm.lrfm_table(sessions, [*lrfm.LRFM_COLUMNS, "transaction_count_sum"])
     visitors = write_stage(table, folder, "visitor_features")
     clustered, profiles = _cluster_and_name(scoring.score_table(visitors))
@@ -128,12 +128,13 @@ def _scores(spark: SparkSession, data_dir: str, group: str = "true") -> DataFram
 
 def _cluster_and_name(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The clustered visitors, and one named profile per cluster."""
-    clustered = clustering.cluster_users(scores)
+    clustered = checkpoint(clustering.cluster_users(scores))
     return clustered, checkpoint(segments.name_segments(segments.cluster_profile(clustered)))
 
 
 def _profile_and_store(scores: DataFrame, output_dir: str | None, stage: str) -> DataFrame:
-    clustered, profiles = _cluster_and_name(scores)
+    needed = pick(scores, "visitor_id", "buyer_flag", "monetary", *scoring.SCORE_COLUMNS)
+    clustered, profiles = _cluster_and_name(needed)
     members = segments.segment_table(clustered, profiles)
     write_stage(pick(members, "visitor_id", *segments.CLUSTER_KEYS, "segment_name"), output_dir, stage)
     return profiles

@@ -46,7 +46,7 @@ def update_daily_traffic(
         table.merge(batch_id, changed, "month", month_label("visit_date"), _replace_rows)
 
     catch_up(totals.writeStream.outputMode("update").foreachBatch(store), output_dir, TABLE)
-    return table.read(totals.schema.toDDL())
+    return table.read(totals.schema)
 
 
 def _replace_rows(stored: DataFrame, changed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from clickvalue.sources.workspace import checkpoint, find_paths, join_path
 
@@ -24,7 +25,7 @@ class UpsertTable:
         self.spark = spark
         self.path = path
 
-    def read(self, schema: str) -> DataFrame:
+    def read(self, schema: StructType) -> DataFrame:
         """The current rows; none before the first batch."""
         return self.spark.read.schema(schema).parquet(*self._current().values())
 

@@ -81,4 +81,4 @@ def upsert_visitors(
         lambda batch, batch_id: merge_sessions(table, batch, batch_id, buckets)
     )
     catch_up(writer, output_dir, TABLE)
-    return table.read(visitor_summary(sessions).schema.toDDL())
+    return table.read(visitor_summary(sessions).schema)
