@@ -62,11 +62,6 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True if one of ``conditions`` holds, otherwise false; never null."""
-    return F.coalesce(reduce(operator.or_, conditions, F.lit(False)), F.lit(False))
-
-
 def first_match(rules: Iterable[tuple[Column | str, Any]], otherwise: Any = None) -> Column:
     """The value of the first ``(condition, value)`` rule that holds."""
     result = None

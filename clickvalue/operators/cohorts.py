@@ -17,7 +17,7 @@ from clickvalue.functions.money import log_revenue
 from clickvalue.operators.churn import has_lapsed, latest_time
 from clickvalue.operators.flatten import canonical_columns
 from clickvalue.operators.ordering import running_totals, value_counts
-from clickvalue.operators.reshape import derive, melt, pick, with_margins, with_scenarios
+from clickvalue.operators.reshape import derive, melt, with_margins, with_scenarios
 from clickvalue.operators.traffic import by_channel_and_month
 
 # The first number of hits beyond each bin of a visitor's total.

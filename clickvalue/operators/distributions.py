@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickvalue.functions.expressions import as_formula, named
+from clickvalue.functions.expressions import named, number_literal
 from clickvalue.operators.joins import lookup
 from clickvalue.operators.ordering import percentile_names, summarize, value_counts
 from clickvalue.operators.reshape import derive, melt, pick
@@ -57,43 +57,50 @@ def approx_percentiles(
 
 
 def histogram(
-    frame: DataFrame, value: Column | str, bins: int = 50, clip: tuple[float, float] | None = None
+    frame: DataFrame,
+    columns: Sequence[str],
+    bins: int = 50,
+    clip: tuple[float, float] | None = None,
 ) -> DataFrame:
-    """Counts and densities of a formula in bins of equal width, empty bins included.
+    """Counts and densities of each column in bins of equal width, empty bins included.
 
     A bin includes its lower edge, and the last one its upper edge too. Values beyond ``clip``
     count at its ends. If all values are equal, the range is widened by 0.5 on each side.
     """
-    values = frame.select(as_formula(value).cast("double").alias("x")).where("x IS NOT NULL")
+    values = derive(melt(frame, columns).where("value IS NOT NULL"), value="CAST(value AS double)")
     if clip:
-        values = values.withColumn("x", F.least(F.greatest("x", F.lit(clip[0])), F.lit(clip[1])))
-    counts = checkpoint(value_counts(values, value="x"))
-    low, high, total = counts.selectExpr("min(value)", "max(value)", "sum(n)").first()
-    if total and low == high:
-        low, high = low - 0.5, high + 0.5
-    scale = {"low": F.lit(low).cast("double"), "high": F.lit(high).cast("double")}
+        lowest, highest = map(number_literal, clip)
+        values = derive(values, value=f"least(greatest(value, {lowest}), {highest})")
+    counts = checkpoint(value_counts(values, ["measure"]))
+    padding = "if(min(value) = max(value), 0.5D, 0)"
+    scales = counts.groupBy("measure").agg(
+        *named(low=f"min(value) - {padding}", high=f"max(value) + {padding}", total="sum(n)")
+    )
 
     def edge(index: str) -> str:
         return f"if({index} = {bins:d}, high, low + ({index}) * ((high - low) / {bins}))"
 
     # Division can land a value on the wrong side of an edge, so the edges have the last word.
     placed = derive(
-        counts.withColumns(scale),
+        counts.join(F.broadcast(scales), "measure"),
         guess=f"least(CAST((value - low) / (high - low) * {bins} AS int), {bins} - 1)",
         bin=f"""CASE WHEN value < {edge("guess")} THEN guess
                      WHEN value >= {edge("guess + 1")} THEN least(guess + 2, {bins})
                      ELSE guess + 1 END""",
     )
-    every_bin = counts.limit(1).selectExpr(f"explode(sequence(1, {bins})) AS bin", "0L AS n")
-    filled = placed.select("bin", "n").unionByName(every_bin).groupBy("bin").agg(*named(n="sum(n)"))
-    return filled.withColumns(scale).select(
-        *named(
-            bin="bin",
-            lower_edge=edge("bin - 1"),
-            upper_edge=edge("bin"),
-            n="n",
-            density=f"n / ({total or 1} * (high - low) / {bins})",
-        )
+    every_bin = derive(scales, bin=f"explode(sequence(1, {bins}))")
+    filled = (
+        placed.unionByName(every_bin, allowMissingColumns=True)
+        .groupBy(*every_bin.columns)
+        .agg(*named(n="coalesce(sum(n), 0)"))
+    )
+    return filled.selectExpr(
+        "measure",
+        "bin",
+        f"{edge('bin - 1')} AS lower_edge",
+        f"{edge('bin')} AS upper_edge",
+        "n",
+        f"n / (total * (high - low) / {bins}) AS density",
     )
 
 

@@ -27,9 +27,11 @@ def running_totals(
     """
     # The range bounds come from a sample. The checkpoint fixes them for both readers below.
     ranged = checkpoint(
-        frame.repartitionByRange(*by, *order_by).withColumn("_range", F.spark_partition_id())
+        derive(frame.repartitionByRange(*by, *order_by), _table="0", _range="spark_partition_id()")
     )
+    by = by or ["_table"]
     keys = [*by, "_range"]
+    # These two windows see one row per range, not the rows themselves.
     group = Window.partitionBy(*by)
     earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -45,13 +47,12 @@ def running_totals(
         Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
     )
     zero = F.lit(0)
-    return join_groups(ranged, offsets, keys).withColumns(
-        {
-            f"{amount}_before": F.coalesce(f"{amount}_before", zero)
-            + F.coalesce(F.sum(amount).over(earlier_rows), zero)
-            for amount in amounts
-        }
-    ).drop("_range")
+    totals = {
+        f"{amount}_before": F.coalesce(f"{amount}_before", zero)
+        + F.coalesce(F.sum(amount).over(earlier_rows), zero)
+        for amount in amounts
+    }
+    return join_groups(ranged, offsets, keys).withColumns(totals).drop("_table", "_range")
 
 
 def with_position(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickvalue.functions.expressions import named, quoted, text_literal
 from clickvalue.functions.traffic import JUNK_RULES, JunkRule, is_junk
-from clickvalue.operators.ordering import percentile_names, summarize, value_counts
+from clickvalue.operators.ordering import percentile_names, summarize
 from clickvalue.operators.reshape import derive, melt, pick, top_per_group
 from clickvalue.schemas import text_columns
 from clickvalue.sources.workspace import checkpoint

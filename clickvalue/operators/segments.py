@@ -149,6 +149,15 @@ def tag_visitor_type(current: DataFrame, history: DataFrame, columns: Sequence[s
     return current.join(known, "visitor_id", "left").fillna({"visitor_type": "New"})
 
 
+def pair_labels(history: DataFrame, predicted: DataFrame) -> DataFrame:
+    """The visitors of both tables, with their columns side by side as ``hist_*`` and ``pred_*``."""
+
+    def prefixed(frame: DataFrame, prefix: str) -> DataFrame:
+        return frame.toDF(*(name if name == "visitor_id" else prefix + name for name in frame.columns))
+
+    return prefixed(history, "hist_").join(prefixed(predicted, "pred_"), "visitor_id")
+
+
 def compare_segments(history: DataFrame, predicted: DataFrame) -> DataFrame:
     """Visitors by historical ``segment_name`` and predicted ``tier``, with all totals.
 

@@ -113,14 +113,6 @@ def top_dimension_values(
     return pick(listed, "attribute", "metric", "position", "category", "amount")
 
 
-def top_rows(frame: DataFrame, column: str, k: int, ties: Sequence[str] = ()) -> DataFrame:
-    """The ``k`` rows with the largest ``column``, with their ``position``; ``ties`` sort ascending."""
-    leaders = frame.where(F.col(column).isNotNull()).orderBy(F.desc(column), *ties).limit(k)
-    entry = F.struct(-F.col(column), *ties, F.struct("*").alias("row"))
-    ranking = leaders.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return ranking.selectExpr("posexplode(entries.row)").selectExpr("pos + 1 AS position", "col.*")
-
-
 def network_traffic(sessions: DataFrame) -> DataFrame:
     """The type, traffic and revenue of each lower-cased network domain."""
     spellings = sessions.groupBy("network_domain").agg(*named(**_TRAFFIC))

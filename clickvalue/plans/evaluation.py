@@ -1,4 +1,4 @@
-"""Jobs that judge past predictions, per fold and model run, and rank the current ones."""
+"""Jobs that judge past predictions, per fold and model run, and describe the current ones."""
 
 from __future__ import annotations
 
@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickvalue.models.calibration import calibrate
-from clickvalue.operators import metrics
-from clickvalue.operators.reshape import pick
+from clickvalue.operators import distributions, metrics
+from clickvalue.operators.reshape import pick, top_rows
+from clickvalue.operators.segments import with_predicted_value
 from clickvalue.plans import inputs
 
 RUN_KEYS = ("fold", "model_run")
+PREDICTED_VALUES = ("p_buy", "e_revenue", "final_score", "expected_revenue_usd")
 
 
 def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +53,23 @@ def lift_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every scored visitor by predicted value, with an exact position and percentile."""
     return metrics.rank_customers(inputs.visitor_scores(spark, data_dir))
+
+
+def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give exact statistics and percentiles of the current predictions, to check them before use."""
+    return distributions.describe_numeric(_predictions(spark, data_dir), PREDICTED_VALUES)
+
+
+def prediction_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tabulate the distribution of each predicted value, to show how skewed it is."""
+    return distributions.histogram(_predictions(spark, data_dir), PREDICTED_VALUES)
+
+
+def top_predicted_visitors(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """List the visitors with the highest predicted value."""
+    visitors = pick(_predictions(spark, data_dir), "visitor_id", *PREDICTED_VALUES)
+    return top_rows(visitors, "final_score", count, ["visitor_id"])
+
+
+def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_predicted_value(inputs.visitor_scores(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the evaluation jobs."""
 
-from clickvalue.plans.quality_sql import percentiles
+from clickvalue.plans.quality_sql import SUMMARY_OF_V, for_each, histograms, percentiles
 
 _SCORES = "(SELECT DISTINCT *, (target_revenue > 0)::INT AS label FROM backtest_scores)"
 _R2 = """CASE WHEN min(y) < max(y)
@@ -119,3 +119,22 @@ SELECT visitor_id, final_score,
        exp(final_score) - 1 AS score_revenue
 FROM (SELECT visitor_id, p_buy * e_revenue AS final_score FROM visitor_scores)
 """
+
+_PREDICTIONS = """(
+    SELECT visitor_id, p_buy, e_revenue, p_buy * e_revenue AS final_score,
+           (exp(e_revenue) - 1) * p_buy / 1e6 AS expected_revenue_usd
+    FROM visitor_scores)"""
+_PREDICTED_VALUES = for_each(
+    ["p_buy", "e_revenue", "final_score", "expected_revenue_usd"],
+    f"SELECT '$' AS measure, $ AS v FROM {_PREDICTIONS}",
+)
+
+PREDICTION_SUMMARY = f"SELECT measure, {SUMMARY_OF_V} FROM {_PREDICTED_VALUES} GROUP BY 1"
+
+PREDICTION_HISTOGRAMS = histograms(_PREDICTED_VALUES)
+
+TOP_PREDICTED_VISITORS = f"""
+SELECT (row_number() OVER (ORDER BY final_score DESC, visitor_id))::INT AS position, *
+FROM {_PREDICTIONS}
+QUALIFY position <= 10
+"""

@@ -14,7 +14,8 @@ from clickvalue.plans import inputs
 from clickvalue.reporting import LOG
 from clickvalue.schemas import FLAT_SESSIONS, present
 from clickvalue.sources.csv_files import read_sessions
-from clickvalue.sources.tables import read_parts, spread, stage_path, table_path, write_stage
+from clickvalue.sources.tables import read_parts, spread, table_path, write_stage
+from clickvalue.sources.versions import current_version
 from clickvalue.sources.workspace import new_folder
 
 FLAT_COLUMNS = (*FLAT_SESSIONS, "revenue_usd", "log_revenue")
@@ -65,7 +66,7 @@ def preprocess_sessions(
 
 def preprocess_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the newest export as the stage ``scoring``, cleaned just as the archive is."""
-    return preprocess_sessions(spark, table_path(data_dir, "raw_sessions"), output_dir)
+    return preprocess_sessions(spark, table_path(spark, data_dir, "raw_sessions"), output_dir)
 
 
 def _write_clean(clean: DataFrame, tally: Observation, output_dir: str | None, stage: str) -> DataFrame:
@@ -92,7 +93,7 @@ def merge_session_stores(spark: SparkSession, data_dir: str, output_dir: str | N
             lambda: write_stage(export, folder, "export_batch"),
         ],
     )
-    batches = [stage_path(folder, name) for name in ("archive_batch", "export_batch")]
+    batches = [current_version(spark, folder, name) for name in ("archive_batch", "export_batch")]
     combined = write_stage(read_parts(spark, batches), folder, "all_sessions")
     months = combined.groupBy(month_label("visit_date").alias("visit_month")).agg(
         *named(

@@ -14,7 +14,8 @@ from clickvalue.operators.folds import FOLD_KEYS, LABEL_COLUMNS, time_folds, wit
 from clickvalue.operators.reshape import derive, pick
 from clickvalue.plans import features, inputs
 from clickvalue.reporting import LOG, report
-from clickvalue.sources.tables import stage_path, write_stage
+from clickvalue.sources.tables import read_stage, write_stage
+from clickvalue.sources.versions import current_version
 from clickvalue.sources.workspace import checkpoint, new_folder, scratch_table
 
 CODED_ATTRIBUTES = (
@@ -74,9 +75,12 @@ def select_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     Saves the lists as JSON, and each split cut down to its ids, labels and chosen features.
     """
     folder = output_dir or new_folder(spark)
-    table = features.fold_training_table(spark, data_dir, folder)
+    return _select_and_store(features.fold_training_table(spark, data_dir, folder), folder)
+
+
+def _select_and_store(table: DataFrame, folder: str) -> DataFrame:
     lists, verdicts = selection.select_features(table, MODEL_FEATURES)
-    lists.save(spark, folder)
+    lists.save(table.sparkSession, folder)
     selected = pick(table, *FOLD_KEYS, *LABEL_COLUMNS, *lists.union)
     write_stage(selected, folder, SELECTED_TABLE, partition_by=["split_type"])
     return verdicts
@@ -85,21 +89,24 @@ def select_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 def validate_hurdle_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = RUNS
 ) -> DataFrame:
-    """Train the two-stage model on past folds, and judge it on the validation fold."""
+    """Train the two-stage model on past folds, and judge it on the validation fold.
+
+    Each run's predictions are stored as ``backtest_scores``, which the evaluation jobs read.
+    """
     folder = output_dir or new_folder(spark)
     select_features(spark, data_dir, folder)
-    table = spark.read.parquet(stage_path(folder, SELECTED_TABLE))
-    model = HurdleModel.fit(table, FeatureLists.load(spark, folder), runs)
-    scored = write_stage(_score_validation(model, table), folder, "validation_predictions")
+    table = read_stage(spark, folder, SELECTED_TABLE)
+    scored = _score_validation(HurdleModel.fit(table, FeatureLists.load(spark, folder), runs), table)
     concurrently(
         spark,
         [
+            lambda: write_stage(_by_run(scored), folder, "backtest_scores"),
             lambda: _report_validation(scored),
             lambda: report("Best F2 threshold", metrics.fbeta_threshold(scored)),
             lambda: report("Top decile", metrics.lift_capture(scored)),
         ],
     )
-    return scored.drop("runs")
+    return scored.drop("fold", "runs")
 
 
 def score_new_visitors(
@@ -107,10 +114,18 @@ def score_new_visitors(
 ) -> DataFrame:
     """Train on all labelled history, then store a prediction for every visitor of the export."""
     folder = output_dir or new_folder(spark)
-    select_features(spark, data_dir, folder)
-    features.scoring_features(spark, data_dir, folder, artifacts_dir=folder)
-    training, scoring = stage_path(folder, SELECTED_TABLE), stage_path(folder, features.SCORING_TABLE)
-    return pick(train_and_predict(spark, training, scoring, folder, folder, runs), *PREDICTION_COLUMNS)
+    table = features.fold_training_table(spark, data_dir, folder)
+    concurrently(
+        spark,
+        [
+            lambda: _select_and_store(table, folder),
+            lambda: features.scoring_features(spark, data_dir, folder, artifacts_dir=folder),
+        ],
+    )
+    training_path = current_version(spark, folder, SELECTED_TABLE)
+    scoring_path = current_version(spark, folder, features.SCORING_TABLE)
+    predictions = train_and_predict(spark, training_path, scoring_path, folder, folder, runs)
+    return pick(predictions, *PREDICTION_COLUMNS)
 
 
 def train_and_predict(
@@ -132,7 +147,7 @@ def train_and_predict(
         spark,
         [
             lambda: validated.refit(table),
-            lambda: _report_validation(checkpoint(_score_validation(validated, table))),
+            lambda: _report_validation(_score_validation(validated, table)),
         ],
     )
     if model_dir:
@@ -169,13 +184,19 @@ def _predict(
 
 def _score_validation(model: HurdleModel, table: DataFrame) -> DataFrame:
     scored = model.score(table.where("split_type = 'VAL'"))
-    return pick(scored, "visitor_id", "target_revenue", "p_buy", "e_revenue", "final_score", "runs")
+    predictions = ("p_buy", "e_revenue", "final_score", "runs")
+    return checkpoint(pick(scored, *FOLD_KEYS, "target_revenue", *predictions))
+
+
+def _by_run(scored: DataFrame) -> DataFrame:
+    runs = scored.selectExpr(*FOLD_KEYS, "target_revenue", "posexplode(runs) AS (model_run, run)")
+    return runs.select("visitor_id", "fold", "model_run", "run.*", "target_revenue")
 
 
 def _report_validation(scored: DataFrame) -> float | None:
     """Log both stages' quality per seed and for the ensemble, and return the buyer rate."""
-    seeds = scored.selectExpr("target_revenue", "posexplode(runs)").selectExpr(
-        "concat('seed ', pos) AS model", "target_revenue", "col.*"
+    seeds = _by_run(scored).selectExpr(
+        "concat('seed ', model_run) AS model", "target_revenue", "p_buy", "e_revenue"
     )
     ensemble = scored.selectExpr("'ensemble' AS model", "target_revenue", "p_buy", "e_revenue")
     models = seeds.unionByName(ensemble)

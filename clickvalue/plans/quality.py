@@ -66,7 +66,14 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def buyer_revenue_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate spend per buyer, refunds aside, on a base-10 logarithmic scale."""
     buyers = visitor_totals(inputs.archive(spark, data_dir).where("revenue > 0"), ["revenue"])
-    return distributions.histogram(buyers, "log10(revenue)").withColumnRenamed("n", "buyers")
+    bins = distributions.histogram(derive(buyers, magnitude="log10(revenue)"), ["magnitude"])
+    return bins.drop("measure").withColumnRenamed("n", "buyers")
+
+
+def purchase_value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tabulate revenue per purchase in dollars and as a logarithm, which evens out its skew."""
+    purchases = revenue_features(inputs.archive(spark, data_dir).where("revenue > 0"))
+    return distributions.histogram(purchases, ["revenue_usd", "log_revenue"])
 
 
 def engagement_density(spark: SparkSession, data_dir: str) -> DataFrame:

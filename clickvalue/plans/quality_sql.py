@@ -16,6 +16,28 @@ def percentiles(value: str, percents: Iterable[int], prefix: str = "") -> str:
     return ", ".join(f"quantile_cont({value}, {p / 100}) AS {prefix}p{p:02d}" for p in percents)
 
 
+def histograms(values: str) -> str:
+    """Fifty bins for each ``measure`` of a table of values ``v``."""
+    return f"""
+WITH scales AS (
+    SELECT measure, if(min(v) = max(v), 0.5, 0) AS padding, min(v) - padding AS low,
+           (max(v) + padding - low) / 50 AS width, count(*) AS total
+    FROM {values} GROUP BY 1
+), bins AS (
+    SELECT measure, bin::INT AS bin, low + (bin - 1) * width AS lower_edge,
+           low + bin * width AS upper_edge, total * width AS area
+    FROM scales, range(1, 51) AS numbers (bin)
+)
+SELECT bins.measure, bin, lower_edge, upper_edge, count(v) AS n, count(v) / area AS density
+FROM bins LEFT JOIN {values} AS counted
+    ON bins.measure = counted.measure AND v >= lower_edge AND (v < upper_edge OR bin = 50)
+GROUP BY bins.measure, bin, lower_edge, upper_edge, area
+"""
+
+
+SUMMARY_OF_V = f"""count(*) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS minimum,
+    {percentiles("v", [1, 5, 10, 25, 50, 75, 90, 95, 99])}, max(v) AS maximum"""
+
 _TEXT_COLUMNS = [name for name, kind in FLAT_SESSIONS.items() if kind == "string"][1:]
 _ALL_VALUES = for_each(FLAT_SESSIONS, "SELECT '$' AS column_name, $::VARCHAR AS v FROM flat_sessions")
 
@@ -35,12 +57,7 @@ _DESCRIBED = for_each(
               '$' AS measure, $::DOUBLE AS v FROM flat_sessions""",
 )
 
-DESCRIBE_MEASURES = f"""
-SELECT scope, measure, count(*) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS minimum,
-       {percentiles("v", [1, 5, 10, 25, 50, 75, 90, 95, 99])}, max(v) AS maximum
-FROM {_DESCRIBED}
-GROUP BY 1, 2
-"""
+DESCRIBE_MEASURES = f"SELECT scope, measure, {SUMMARY_OF_V} FROM {_DESCRIBED} GROUP BY 1, 2"
 
 REVENUE_QUALITY = f"""
 SELECT column_name, count(*) AS n, count(*) - count(v) AS n_missing,
@@ -106,23 +123,20 @@ CLASS_BALANCE = " UNION ALL ".join(
     for grain, counted in {"session": "*", "visitor": "DISTINCT visitor_id"}.items()
 )
 
-BUYER_REVENUE_HISTOGRAM = """
-WITH spend AS (
-    SELECT log10(sum(revenue)) AS x FROM flat_sessions WHERE revenue > 0 GROUP BY visitor_id
-), scale AS (
-    SELECT if(min(x) = max(x), 0.5, 0) AS padding, min(x) - padding AS low,
-           (max(x) + padding - low) / 50 AS width, count(*) AS total
-    FROM spend HAVING count(*) > 0
-), bins AS (
-    SELECT bin::INT AS bin, low + (bin - 1) * width AS lower_edge, low + bin * width AS upper_edge,
-           total * width AS area
-    FROM scale, range(1, 51) AS numbers (bin)
-)
-SELECT bin, lower_edge, upper_edge, count(x) AS buyers, count(x) / area AS density
-FROM bins LEFT JOIN spend ON x >= lower_edge AND (x < upper_edge OR bin = 50)
-GROUP BY bin, lower_edge, upper_edge, area
+_SPEND_PER_BUYER = """(
+    SELECT '' AS measure, log10(sum(revenue)) AS v
+    FROM flat_sessions WHERE revenue > 0 GROUP BY visitor_id)"""
+
+BUYER_REVENUE_HISTOGRAM = f"""
+SELECT bin, lower_edge, upper_edge, n AS buyers, density FROM ({histograms(_SPEND_PER_BUYER)})
 """
 
+PURCHASE_VALUE_HISTOGRAMS = histograms(
+    """(SELECT unnest(['revenue_usd', 'log_revenue']) AS measure,
+               unnest([revenue / 1e6, ln(1 + revenue)]) AS v
+        FROM flat_sessions WHERE revenue > 0)"""
+)
+
 _ENGAGEMENT = for_each(
     ["hits", "pageviews"],
     "SELECT '$' AS measure, (revenue > 0)::INT AS has_revenue, $ AS v FROM flat_sessions",

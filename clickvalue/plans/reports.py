@@ -9,7 +9,7 @@ from clickvalue.operators import cohorts, traffic
 from clickvalue.operators.churn import lapse_days
 from clickvalue.operators.cleaning import preprocess
 from clickvalue.operators.distributions import approx_percentiles
-from clickvalue.operators.reshape import derive, pick
+from clickvalue.operators.reshape import derive, pick, top_rows
 from clickvalue.plans import inputs
 from clickvalue.sources.tables import write_stage
 
@@ -52,7 +52,7 @@ def top_revenue_sessions(spark: SparkSession, data_dir: str, count: int = 20) ->
         "visitor_id", "visit_id", "start_time", "pageviews", "time_on_site", "revenue",
     )
     ties = ["visitor_id", "start_time", "visit_id", "pageviews", "time_on_site"]
-    return traffic.top_rows(sessions, "revenue", count, ties).withColumn("revenue_usd", to_usd("revenue"))
+    return top_rows(sessions, "revenue", count, ties).withColumn("revenue_usd", to_usd("revenue"))
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,6 +115,15 @@ def compare_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.compare_segments(inputs.audience(spark, data_dir), inputs.visitor_scores(spark, data_dir))
 
 
+def visitor_segment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the visitors of both lists with their historical segment and their predicted tier."""
+    history = pick(
+        inputs.audience(spark, data_dir), "visitor_id", "buyer_flag", "final_cluster", "segment_name"
+    )
+    predicted = pick(inputs.visitor_scores(spark, data_dir), "visitor_id", "tier")
+    return segments.pair_labels(history, predicted)
+
+
 def value_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the predicted value and make-up of each tier."""
     tagged = segments.tag_visitor_type(inputs.visitor_scores(spark, data_dir), inputs.audience(spark, data_dir))

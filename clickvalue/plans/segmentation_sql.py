@@ -110,6 +110,12 @@ GROUP BY CUBE (segment_name, tier)
 HAVING count(*) > 0
 """
 
+VISITOR_SEGMENT_PAIRS = """
+SELECT visitor_id, buyer_flag AS hist_buyer_flag, final_cluster AS hist_final_cluster,
+       segment_name AS hist_segment_name, tier AS pred_tier
+FROM audience JOIN visitor_scores USING (visitor_id)
+"""
+
 VALUE_BY_TIER = """
 SELECT tier, count(*) AS visitors, avg(p_buy) AS mean_p_buy, sum(usd) AS total_usd,
        avg(usd) AS mean_usd, quantile_cont(usd, 0.5) AS median_usd,

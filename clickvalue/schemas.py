@@ -28,6 +28,21 @@ RAW_SESSIONS = {
     "hit_list": "string",
 }
 
+# The headings under which web analytics tools export the same columns.
+EXPORT_HEADINGS = {
+    "fullVisitorId": "visitor_id",
+    "visitId": "visit_id",
+    "visitNumber": "visit_number",
+    "visitStartTime": "visit_start_time",
+    "date": "visit_date",
+    "channelGrouping": "channel",
+    "socialEngagementType": "social_engagement_type",
+    "geoNetwork": "geo_network",
+    "trafficSource": "traffic_source",
+    "customDimensions": "custom_dimensions",
+    "hits": "hit_list",
+}
+
 FLAT_SESSIONS = {
     "visitor_id": "string",
     "visit_id": "bigint",

@@ -11,8 +11,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from clickvalue.functions.expressions import quoted
-from clickvalue.schemas import RAW_SESSIONS, as_ddl, present, require_columns
-from clickvalue.sources.tables import stage_path
+from clickvalue.schemas import EXPORT_HEADINGS, RAW_SESSIONS, as_ddl, present, require_columns
+from clickvalue.sources.versions import MARK_COMPLETE, complete_versions, new_version
 from clickvalue.sources.workspace import new_folder
 
 _DIALECT = {"header": True, "escape": '"'}
@@ -28,40 +28,52 @@ READ_OPTIONS = {
 
 _WRITE_OPTIONS = {
     **_DIALECT,
+    **MARK_COMPLETE,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# The largest file that one task may read whole.
+LARGEST_UNSPLIT_BYTES = 256 * 1024 * 1024
+
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    types: Mapping[str, str],
-    required: Iterable[str] = (),
-    multiline: bool = True,
+    spark: SparkSession, path: str, types: Mapping[str, str], required: Iterable[str] = ()
 ) -> DataFrame:
     """Read headed CSV with declared ``types``, in whichever order the header lists them.
 
-    Undeclared columns are text; nothing is inferred. Spark cannot split a file whose values may
-    span lines, so pass ``multiline=False`` for very large files that have one row per line.
+    Undeclared columns are text; nothing is inferred.
     """
-    options = {**READ_OPTIONS, "multiLine": multiline}
+    options = {**READ_OPTIONS, "multiLine": not _should_split(spark, path)}
     header = spark.read.options(**options).csv(path)
     require_columns(header, required)
     schema = as_ddl({name: types.get(name, "string") for name in header.columns})
     return spark.read.options(**options).schema(schema).csv(path)
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether some file is too large for one task, and every row is known to be a single line.
+
+    Spark can only split files at line ends. A line that ends within a value has an unpaired quote.
+    """
+    sizes = spark.read.format("binaryFile").load(path).select("length")
+    if sizes.where(f"length > {LARGEST_UNSPLIT_BYTES}").isEmpty():
+        return False
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    return spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
+
+
 def read_sessions(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str] | None = None,
-    limit: int | None = None,
-    multiline: bool = True,
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, limit: int | None = None
 ) -> DataFrame:
-    """A raw session export in CSV; optionally just some columns, or a few rows for a preview."""
-    sessions = read_csv(spark, path, RAW_SESSIONS, columns or ["visitor_id"], multiline)
+    """A raw session export in CSV; optionally just some columns, or a few rows for a preview.
+
+    The header may use this library's column names or those in ``EXPORT_HEADINGS``.
+    """
+    types = RAW_SESSIONS | {heading: RAW_SESSIONS[name] for heading, name in EXPORT_HEADINGS.items()}
+    sessions = read_csv(spark, path, types).withColumnsRenamed(EXPORT_HEADINGS)
+    require_columns(sessions, columns or ["visitor_id"])
     if columns:
         sessions = sessions.select(*columns)
     return sessions if limit is None else sessions.limit(limit)
@@ -78,8 +90,8 @@ def export_csv(
     """Write the extract ``name`` as a folder of headed CSV files, and return its path.
 
     Listed columns that ``frame`` lacks are skipped, and lists become JSON text. With
-    ``order_by``, the files read in name order are sorted. An earlier extract of that name is
-    replaced unless ``append`` is set.
+    ``order_by``, the files read in name order are sorted. The extract takes the place of an
+    earlier one of that name, or with ``append`` is added to it.
     """
     types = dict(frame.dtypes)
     fields = [
@@ -87,7 +99,9 @@ def export_csv(
         for column in present(frame, columns or frame.columns)
     ]
     rows = frame.orderBy(*order_by) if order_by else frame
-    path = stage_path(output_dir or new_folder(frame.sparkSession), name)
-    writer = rows.selectExpr(*fields).write.options(**_WRITE_OPTIONS)
-    writer.mode("append" if append else "overwrite").csv(path)
+    spark = frame.sparkSession
+    folder = output_dir or new_folder(spark)
+    extended = complete_versions(spark, folder, name) if append else []
+    path = extended[-1] if extended else new_version(spark, folder, name)
+    rows.selectExpr(*fields).write.options(**_WRITE_OPTIONS).csv(path, mode="append")
     return path

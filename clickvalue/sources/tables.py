@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickvalue.sources.workspace import join_path, new_folder
+from clickvalue.sources.versions import MARK_COMPLETE, current_version, new_version
+from clickvalue.sources.workspace import find_paths, new_folder
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where the input table ``name`` lies: a Parquet file, or a folder of them."""
-    return join_path(data_dir, f"{name}.parquet")
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where an input table lies: at ``<name>.parquet``, or else in a job's stage of that name."""
+    delivered = find_paths(spark, data_dir, f"{name}.parquet")
+    return delivered[0] if delivered else current_version(spark, data_dir, name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(table_path(spark, data_dir, name))
 
 
 def spread(frame: DataFrame) -> DataFrame:
@@ -30,32 +31,24 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
 
 
-def stage_path(output_dir: str, stage: str) -> str:
-    """The folder of a stage. The name must be plain, so that it cannot point anywhere else."""
-    if not re.fullmatch(r"[A-Za-z0-9][\w-]*", stage):
-        raise ValueError(f"A stage name consists of letters, digits, '_' and '-', got {stage!r}")
-    return join_path(output_dir, stage)
-
-
 def write_stage(
     frame: DataFrame, output_dir: str | None, stage: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Store ``frame`` as the table ``stage`` and return the stored rows.
 
-    An earlier table of that name is replaced; other stages are left alone. Without
+    It takes the place of an earlier table of that name; other stages are left alone. Without
     ``output_dir`` the table goes to a new place in the shared folder.
     """
     spark = frame.sparkSession
-    path = stage_path(output_dir or new_folder(spark), stage)
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    path = new_version(spark, output_dir or new_folder(spark), stage)
+    frame.write.options(**MARK_COMPLETE).parquet(path, partitionBy=list(partition_by) or None)
     stored = spark.read.schema(frame.schema).parquet(path)
     return stored.select(*frame.columns) if partition_by else stored
 
 
 def read_stage(spark: SparkSession, output_dir: str, stage: str) -> DataFrame:
-    """A table that ``write_stage`` stored."""
-    return spark.read.parquet(stage_path(output_dir, stage))
+    """The table that ``write_stage`` stored last under that name."""
+    return spark.read.parquet(current_version(spark, output_dir, stage))
 
 
 def read_parts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -49,8 +49,8 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, on whichever file system it names."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder``, on whichever file system it lies, that match a glob pattern."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(join_path(folder, pattern))
     matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return [status.getPath().toString() for status in matches or ()]

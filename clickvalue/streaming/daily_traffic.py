@@ -9,7 +9,6 @@ from clickvalue.functions.expressions import named
 from clickvalue.operators.cleaning import remove_junk
 from clickvalue.operators.flatten import flatten_sessions
 from clickvalue.operators.traffic import dated
-from clickvalue.sources.tables import stage_path
 from clickvalue.streaming.files import FILES_PER_BATCH, arriving_exports, catch_up
 from clickvalue.streaming.upsert import UpsertTable
 
@@ -40,7 +39,7 @@ def update_daily_traffic(
     stays small all the same, at one row per day and channel. Only changed months are rewritten.
     """
     totals = daily_channel_traffic(arriving_exports(spark, inbox, files_per_batch))
-    table = UpsertTable(spark, stage_path(output_dir, TABLE))
+    table = UpsertTable(spark, output_dir, TABLE)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         table.merge(batch_id, changed, "month", month_label("visit_date"), _replace_rows)

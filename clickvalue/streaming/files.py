@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clickvalue.schemas import FLAT_SESSIONS, RAW_SESSIONS, as_ddl
 from clickvalue.sources.csv_files import READ_OPTIONS
-from clickvalue.sources.tables import stage_path
+from clickvalue.sources.versions import stage_folder
 
 # A backlog is worked off in batches of at most this many files, each committed by itself.
 FILES_PER_BATCH = 10_000
@@ -30,5 +30,5 @@ def catch_up(writer: DataStreamWriter, output_dir: str, table: str) -> None:
 
     Progress is kept beside the table that it describes, so the two cannot get separated.
     """
-    progress = stage_path(output_dir, f"{table}-progress")
+    progress = stage_folder(output_dir, f"{table}-progress")
     writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickvalue.operators.hits import funnel_sessions
-from clickvalue.sources.tables import stage_path
+from clickvalue.sources.versions import stage_folder
 from clickvalue.streaming.files import FILES_PER_BATCH, arriving_exports, catch_up
 
 TABLE = "funnel_records"
@@ -19,6 +19,6 @@ def ingest_incremental(
     Spark's file sink commits each batch once, so a stop at any point loses and doubles nothing.
     """
     records = funnel_sessions(arriving_exports(spark, inbox, files_per_batch))
-    path = stage_path(output_dir, TABLE)
+    path = stage_folder(output_dir, TABLE)
     catch_up(records.writeStream.format("parquet").option("path", path), output_dir, TABLE)
     return spark.read.schema(records.schema).parquet(path)

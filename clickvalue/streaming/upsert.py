@@ -2,28 +2,27 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clickvalue.sources.workspace import checkpoint, find_paths, join_path
-
-_PART = re.compile(r"/batch=(\d+)/(\w+)=([^/]+)$")
+from clickvalue.sources.versions import MARK_COMPLETE, complete_versions, new_version
+from clickvalue.sources.workspace import checkpoint, find_paths
 
 
+@dataclass(frozen=True)
 class UpsertTable:
-    """A Parquet table in parts, of which a batch rewrites only those that it touches.
+    """A partitioned stage, of which each batch rewrites only the partitions that it touches.
 
-    A batch writes its parts to ``batch=<id>/<part name>=<part>``, and counts once Spark has marked
-    that folder complete. The table is the newest complete copy of every part. Nothing is changed
-    in place, so a failure at any moment leaves the previous state readable.
+    The table consists of the newest complete copy of every partition. Nothing is changed in
+    place, so a failure at any moment leaves the previous state readable.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
+    spark: SparkSession
+    output_dir: str
+    stage: str
 
     def read(self, schema: StructType) -> DataFrame:
         """The current rows; none before the first batch."""
@@ -33,46 +32,41 @@ class UpsertTable:
         self,
         batch_id: int,
         changes: DataFrame,
-        part_name: str,
-        part: Column,
+        partition_name: str,
+        partition: Column,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
-        """Store ``combine(stored rows, changes)`` for the parts that ``changes`` fall in.
+        """Store ``combine(stored rows, changes)`` for the partitions that ``changes`` fall in.
 
-        A batch that is complete already is being delivered again, and changes nothing.
+        A batch that is complete already is being delivered again, and changes nothing. It is
+        computed all the same, because that is when a stream commits its own state.
         """
-        changes = checkpoint(changes)
-        if batch_id in self._complete_batches():
+        changes, label = checkpoint(changes), f"-batch{batch_id}"
+        if any(version.endswith(label) for version in self._versions()):
             return
         current = self._current()
-        if any(name != part_name for name, _ in current):
-            raise ValueError(f"The table at {self.path} is not divided by {part_name}")
-        touched = {row[0] for row in changes.select(part.cast("string")).distinct().collect()}
-        paths = [path for (_, value), path in current.items() if value in touched]
-        merged = combine(self.spark.read.schema(changes.schema).parquet(*paths), changes) if paths else changes
-        writer = merged.withColumn(part_name, part).write.partitionBy(part_name)
-        writer.options(
-            partitionOverwriteMode="static", **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-        ).parquet(join_path(self.path, f"batch={batch_id}"), mode="overwrite")
+        if not all(name.startswith(f"{partition_name}=") for name in current):
+            raise ValueError(f"The table {self.stage} is not partitioned by {partition_name}")
+        values = changes.select(partition).distinct().collect() if current else []
+        touched = {f"{partition_name}={value}" for (value,) in values} & current.keys()
+        if touched:
+            stored = self.spark.read.schema(changes.schema).parquet(*map(current.get, touched))
+            changes = combine(stored, changes)
+        writer = changes.withColumn(partition_name, partition).write.options(**MARK_COMPLETE)
+        path = new_version(self.spark, self.output_dir, self.stage) + label
+        writer.parquet(path, partitionBy=partition_name)
 
     def superseded(self) -> list[str]:
         """The folders that newer batches have replaced, for a retention job to dispose of."""
         current = set(self._current().values())
-        return [path for _, _, path in self._parts() if path not in current]
+        return [path for path in self._copies() if path not in current]
 
-    def _complete_batches(self) -> set[int]:
-        markers = find_paths(self.spark, join_path(self.path, "batch=*", "_SUCCESS"))
-        return {int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers}
+    def _versions(self) -> list[str]:
+        return complete_versions(self.spark, self.output_dir, self.stage)
 
-    def _parts(self) -> list[tuple[int, tuple[str, str], str]]:
-        """``(batch, part, path)`` for all complete batches, oldest first."""
-        complete = self._complete_batches()
-        found = map(_PART.search, find_paths(self.spark, join_path(self.path, "batch=*", "*=*")))
-        return sorted(
-            (int(match[1]), (match[2], match[3]), match.string)
-            for match in found
-            if int(match[1]) in complete
-        )
+    def _copies(self) -> list[str]:
+        """Every complete copy of a partition, oldest first."""
+        return [path for batch in self._versions() for path in find_paths(self.spark, batch, "*=*")]
 
-    def _current(self) -> dict[tuple[str, str], str]:
-        return {part: path for _, part, path in self._parts()}
+    def _current(self) -> dict[str, str]:
+        return {path.rsplit("/", 1)[1]: path for path in self._copies()}

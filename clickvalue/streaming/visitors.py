@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from clickvalue.functions.dates import utc_month
 from clickvalue.functions.expressions import named
-from clickvalue.sources.tables import stage_path
 from clickvalue.streaming.files import FILES_PER_BATCH, arriving_sessions, catch_up
 from clickvalue.streaming.upsert import UpsertTable
 
@@ -76,7 +75,7 @@ def upsert_visitors(
 ) -> DataFrame:
     """Merge the session files not seen before into the stored visitor table, and return it."""
     sessions = arriving_sessions(spark, inbox, files_per_batch)
-    table = UpsertTable(spark, stage_path(output_dir, TABLE))
+    table = UpsertTable(spark, output_dir, TABLE)
     writer = sessions.writeStream.foreachBatch(
         lambda batch, batch_id: merge_sessions(table, batch, batch_id, buckets)
     )

@@ -31,6 +31,11 @@ def connect_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stored(output_dir: Path | str, stage: str) -> Path:
+    """The folder of a stage's latest write."""
+    return max(Path(output_dir, stage).glob("v*"))
+
+
 def _plain(values: pa.ChunkedArray) -> pa.ChunkedArray:
     """The values in a sortable type that both engines share."""
     if pa.types.is_list(values.type):

@@ -7,7 +7,7 @@ from clickvalue.plans import campaigns as jobs
 from clickvalue.schemas import AUDIENCE
 from clickvalue.sources.csv_files import export_csv
 from tests.builders import frame, save_table
-from tests.support import column, keyed
+from tests.support import column, keyed, stored
 
 MEMBERS = """segment_name string, buyer_flag int, revenue_sum bigint, transactions_sum bigint,
              predicted_probability double"""
@@ -88,7 +88,7 @@ def test_the_value_extract_is_sorted_and_skips_absent_columns(spark, tmp_path):
     scored = export_csv(frame(spark, "p_buy double, visitor_id string, e_revenue double", rows), folder, "in")
     for _ in range(2):
         jobs.export_predicted_value(spark, scored, folder, folder)
-    (extract,) = (tmp_path / "predicted_value_csv").glob("*.csv")
+    (extract,) = stored(tmp_path, "predicted_value_csv").glob("*.csv")
     assert [line.split(",")[:-1] for line in extract.read_text().splitlines()] == [
         ["visitor_id", "visitor_type", "segment_name", "p_buy", "e_revenue", "final_score"],
         ["007", "Returning", "Hot", "0.5", "10.0", "5.0"],

@@ -11,7 +11,7 @@ from clickvalue.plans.ingestion_sql import CLEAN_ARCHIVE
 from clickvalue.plans.segmentation_sql import BEHAVIOUR_SCORES
 from clickvalue.sources.csv_files import read_csv
 from tests.builders import frame
-from tests.support import assert_same_rows, column, connect_tables, data_folder, keyed
+from tests.support import assert_same_rows, column, connect_tables, data_folder, keyed, stored
 
 SCORED = "tier string, p_buy double, e_revenue double"
 
@@ -114,11 +114,11 @@ def test_k_shrinks_to_the_number_of_patterns(spark):
 def test_profiles_describe_the_stored_members(spark, sample, scores, tmp_path, kind):
     job = getattr(segmentation, f"{kind}_segment_profiles")
     profiles = keyed(job(spark, sample, str(tmp_path)), "cluster_id")
-    stored = pd.read_parquet(tmp_path / f"{kind}_segments").merge(scores)
-    assert len(stored) == (scores.buyer_flag == (kind == "buyer")).sum()
-    for number, members in stored.groupby("cluster_id"):
+    visitors = pd.read_parquet(stored(tmp_path, f"{kind}_segments")).merge(scores)
+    assert len(visitors) == (scores.buyer_flag == (kind == "buyer")).sum()
+    for number, members in visitors.groupby("cluster_id"):
         profile = profiles[number].asDict()
-        assert profile["customer_share"] == pytest.approx(len(members) / len(stored))
+        assert profile["customer_share"] == pytest.approx(len(members) / len(visitors))
         assert set(members.segment_name) == {profile["segment_name"]}
         for letter in profile.keys() & MEDIAN_LETTERS.keys():
             assert profile[letter] == members[MEDIAN_LETTERS[letter]].median()
@@ -126,10 +126,10 @@ def test_profiles_describe_the_stored_members(spark, sample, scores, tmp_path, k
 
 def test_separation_describes_the_stored_clusters(spark, sample, scores, tmp_path):
     rows = segmentation.score_separation(spark, sample, str(tmp_path)).collect()
-    stored = pd.read_parquet(tmp_path / "visitor_clusters").merge(scores)
+    visitors = pd.read_parquet(stored(tmp_path, "visitor_clusters")).merge(scores)
     assert len(rows) == 17 + 14
     for row in rows:
-        medians = stored[stored.buyer_flag == row.buyer_flag].groupby("cluster_id")[row.score_name].median()
+        medians = visitors[visitors.buyer_flag == row.buyer_flag].groupby("cluster_id")[row.score_name].median()
         assert row[2:] == (len(medians), min(medians), max(medians), np.ptp(medians), medians.nunique())
 
 
@@ -145,7 +145,7 @@ def test_every_clean_visitor_gets_a_segment_and_its_advice(spark, sample, tmp_pa
     assert len(keyed(clusters, "final_cluster")) == 8
     for _, name, *advice in clusters.collect():
         assert advice == (list(playbook[name][1:]) if name in playbook else [None] * 4)
-    assert_same_rows(read_csv(spark, str(tmp_path / "segments_csv"), dict(result.dtypes)), result)
+    assert_same_rows(read_csv(spark, str(stored(tmp_path, "segments_csv")), dict(result.dtypes)), result)
 
 
 def test_tier_quality_equals_the_brute_force_one(spark):

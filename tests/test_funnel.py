@@ -5,7 +5,7 @@ from clickvalue.operators import funnel, hits
 from clickvalue.plans.funnels import funnel_from_csv_export
 from clickvalue.sources.csv_files import export_csv, read_csv
 from tests.builders import actions, raw_session, raw_sessions
-from tests.support import assert_same_rows, column, keyed
+from tests.support import assert_same_rows, column, keyed, stored
 
 ODD_HITS = [
     None,
@@ -81,6 +81,6 @@ def test_a_csv_export_gives_the_same_records_and_an_extract(spark, tmp_path):
     raw = raw_sessions(spark, raw_session("007", channel="", hit_list=ODD_HITS), raw_session("7"))
     records = funnel_from_csv_export(spark, export_csv(raw, str(tmp_path), "raw"), str(tmp_path))
     assert_same_rows(records, hits.funnel_sessions(raw))
-    extract = read_csv(spark, str(tmp_path / "funnel_sessions_csv"), {})
+    extract = read_csv(spark, str(stored(tmp_path, "funnel_sessions_csv")), {})
     lists = extract.withColumn("actions", F.from_json("actions", "array<int>"))
     assert column(lists, "actions", "visitor_id") == [[0, 3, 0, 0], []]

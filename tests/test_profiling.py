@@ -5,8 +5,9 @@ import pytest
 from clickvalue.operators import distributions, profiling
 from clickvalue.operators.cohorts import visits_per_user
 from clickvalue.operators.correlation import correlations
+from clickvalue.operators.reshape import top_rows
 from clickvalue.operators.screening import mutual_info_filter, variance_correlation_filter
-from clickvalue.operators.traffic import approx_reach, top_rows
+from clickvalue.operators.traffic import approx_reach
 from clickvalue.plans import quality, reports
 from clickvalue.plans.reports_sql import KPI_OVERVIEW
 from clickvalue.schemas import FLAT_SESSIONS
@@ -33,7 +34,7 @@ def test_nulls_and_nested_text_are_found(spark):
 
 @pytest.mark.parametrize("values", [[0.1 * n for n in range(11)], [2.5, 2.5], [-9.0, 0.3, 0.6, 7.0]])
 def test_histograms_equal_those_of_numpy(spark, values):
-    bins = distributions.histogram(frame(spark, "x double", zip([*values, None])), "x", 10, (-1, 3))
+    bins = distributions.histogram(frame(spark, "x double", zip([*values, None])), ["x"], 10, (-1, 3))
     counts, edges = np.histogram(np.clip(values, -1, 3), 10)
     assert column(bins, "n", "bin") == counts.tolist()
     assert column(bins, "lower_edge", "bin") == pytest.approx(edges[:-1])

@@ -4,11 +4,11 @@ import pytest
 
 from clickvalue.__main__ import main
 from clickvalue.schemas import FLAT_SESSIONS
-from clickvalue.sources import workspace
+from clickvalue.sources import csv_files, workspace
 from clickvalue.sources.csv_files import export_csv, read_csv, read_sessions
-from clickvalue.sources.tables import read_parts, write_stage
+from clickvalue.sources.tables import read_parts, read_stage, read_table, write_stage
 from tests.builders import frame, raw_session, raw_sessions, save_table, session
-from tests.support import assert_same_rows, column
+from tests.support import assert_same_rows, column, stored
 
 AWKWARD_TEXTS = [
     None, "", " padded ", "007", 'say "hi", twice', '"', '""', "line\nbreak", "line\r\nbreak",
@@ -31,7 +31,7 @@ def test_an_export_can_be_previewed_and_appended_to(spark, tmp_path):
     raw = raw_sessions(spark, raw_session("007"))
     for _ in range(3):
         path = export_csv(raw, str(tmp_path), "export", append=True)
-    assert read_sessions(spark, path, multiline=False).count() == 3
+    assert read_sessions(spark, path).count() == 3
     assert read_sessions(spark, path, ["channel", "visitor_id"], limit=1).collect() == [("Direct", "007")]
 
 
@@ -42,10 +42,38 @@ def test_a_file_with_another_header_fails_instead_of_shifting_values(spark, tmp_
         read_sessions(spark, str(tmp_path)).collect()
 
 
+def test_the_headings_of_analytics_tools_are_understood(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("date,fullVisitorId,hits,visitId\n20240101,007,[],5\n")
+    expected = {"visit_date": "20240101", "visitor_id": "007", "hit_list": "[]", "visit_id": 5}
+    assert read_sessions(spark, str(tmp_path)).first().asDict() == expected
+
+
+@pytest.mark.parametrize("text, is_split", [('one "line"', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_value_spans_lines(
+    spark, configure, monkeypatch, tmp_path, text, is_split
+):
+    monkeypatch.setattr(csv_files, "LARGEST_UNSPLIT_BYTES", 500)
+    configure("spark.sql.files.maxPartitionBytes", "500")
+    rows = frame(spark, "id int, text string", enumerate([text, "", None] * 50))
+    found = read_csv(spark, export_csv(rows.coalesce(1), str(tmp_path), "large"), {"id": "int"})
+    assert (found.rdd.getNumPartitions() > 1) == is_split
+    assert_same_rows(found, rows)
+
+
+def test_a_rerun_takes_the_place_of_a_stage_only_if_it_succeeds(spark, tmp_path):
+    folder = str(tmp_path)
+    earlier = write_stage(spark.range(1), folder, "numbers")
+    with pytest.raises(Exception, match="made-up failure"):
+        write_stage(spark.range(5).where("raise_error('made-up failure') IS NULL"), folder, "numbers")
+    assert read_stage(spark, folder, "numbers").count() == 1
+    write_stage(spark.range(3), folder, "numbers")
+    assert (read_table(spark, folder, "numbers").count(), earlier.count()) == (3, 1)
+
+
 def test_parts_are_aligned_by_column_name(spark, tmp_path):
     write_stage(frame(spark, "a int, b string", [(1, "x")]), str(tmp_path), "old")
     write_stage(frame(spark, "c double, a bigint", [(0.5, 2)]), str(tmp_path), "new")
-    combined = read_parts(spark, [str(tmp_path / "old"), str(tmp_path / "new")])
+    combined = read_parts(spark, [str(stored(tmp_path, stage)) for stage in ("old", "new")])
     assert combined.orderBy("a").collect() == [(1, "x", None), (2, None, 0.5)]
 
 

@@ -55,7 +55,7 @@ def test_merged_visitors_equal_those_of_one_batch(spark, tmp_path):
 
 
 def test_failed_and_repeated_batches_change_nothing(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path))
+    table = UpsertTable(spark, str(tmp_path), "visitors")
     batch = sessions(spark, session("a"))
     schema = visitor_summary(batch).schema
     assert table.read(schema).isEmpty()
@@ -63,13 +63,13 @@ def test_failed_and_repeated_batches_change_nothing(spark, tmp_path):
     merge_sessions(table, batch, 0)
 
     # A write that died half-way, made up for the test.
-    debris = tmp_path / "batch=1" / "bucket_of_8=0"
+    debris = tmp_path / "visitors" / "v000002-batch1" / "bucket_of_8=0"
     debris.mkdir(parents=True)
     (debris / "part-0.parquet").write_text("half a file")
     assert column(table.read(schema), "sessions") == [1]
 
     merge_sessions(table, batch, 1)
     assert column(table.read(schema), "sessions") == [2]
-    assert ["batch=0" in path for path in table.superseded()] == [True]
+    assert ["batch0" in path for path in table.superseded()] == [True]
     with pytest.raises(ValueError, match="bucket_of_4"):
         merge_sessions(table, batch, 2, buckets=4)
