@@ -18,7 +18,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        command = commands.add_parser(
+            name, help=description.split("\n")[0], description=description
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             required = parameter.default is parameter.empty
             command.add_argument(
@@ -27,7 +29,9 @@ def build_parser() -> argparse.ArgumentParser:
                 required=required,
                 default=None if required else parameter.default,
             )
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+        command.add_argument(
+            "--save", metavar="PATH", help="write the result to a new Parquet folder"
+        )
     return parser
 
 

@@ -45,7 +45,7 @@ def as_formula(formula: Column | str) -> Column:
 
 
 def named(**formulas: Column | str) -> list[Column]:
-    """Columns for ``select`` or ``agg``, written as ``name="SQL expression"`` or ``name=column``."""
+    """Columns for ``select`` or ``agg``, written as ``name="SQL formula"`` or ``name=column``."""
     return [
         F.expr(f"{formula} AS {quoted(name)}") if isinstance(formula, str) else formula.alias(name)
         for name, formula in formulas.items()

@@ -31,7 +31,9 @@ def parse_nested(column: str) -> Column:
     fails goes through the slower, quote-aware rewrite.
     """
     text = quoted(column)
-    json_only = " OR ".join(f"contains({text}, {text_literal(word)})" for word in _JSON_ONLY_SPELLINGS)
+    json_only = " OR ".join(
+        f"contains({text}, {text_literal(word)})" for word in _JSON_ONLY_SPELLINGS
+    )
     return F.expr(
         f"""coalesce(
             CASE WHEN NOT {text} RLIKE {text_literal(_OPENS_WITH_SINGLE_QUOTE)}
@@ -77,7 +79,8 @@ def _respell_syntax(text: str) -> str:
     valid in neither.
     """
     mark = "\0"
-    marked = f"regexp_replace({text}, {text_literal(_UP_TO_BARE_TOKEN)}, {text_literal(f'$1{mark}$2')})"
+    pattern, replacement = text_literal(_UP_TO_BARE_TOKEN), text_literal(f"$1{mark}$2")
+    marked = f"regexp_replace({text}, {pattern}, {replacement})"
     return _replace_all(marked, {mark + python: json for python, json in _SYNTAX.items()})
 
 

@@ -16,24 +16,32 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The largest number of distances held in memory at once.
 _BLOCK_SIZE = 200_000
 
+_ROUNDING_NOISE = 1e-12
 
-def pairwise_sums(blocks: Iterable[np.ndarray], width: int) -> np.ndarray:
-    """For each pair of columns, over the rows where neither is NaN: n, Σa, Σb, Σa², Σb² and Σab."""
+
+def pairwise_moments(blocks: Iterable[np.ndarray], width: int) -> np.ndarray:
+    """Six matrices that describe each pair of columns over the rows where neither is NaN.
+
+    They hold the number of rows, both means, both sums of squared deviations and the sum of the
+    deviations' products. Sums are taken around a typical value, so that they keep their precision
+    and those of a constant stay 0.
+    """
     count, linear, square, product = np.zeros((4, width, width))
+    origin = np.full(width, np.nan)
     for block in blocks:
         filled = ~np.isnan(block)
-        values = np.where(filled, block, 0.0)
+        unplaced = np.isnan(origin) & filled.any(axis=0)
+        if unplaced.any():
+            origin[unplaced] = np.nanmedian(block[:, unplaced], axis=0)
+        values, mask = np.where(filled, block - origin, 0.0), filled.astype(float)
+        count += mask.T @ mask
+        linear += values.T @ mask
+        square += (values**2).T @ mask
         product += values.T @ values
-        if filled.all():
-            count += len(block)
-            linear += values.sum(axis=0)[:, None]
-            square += (values**2).sum(axis=0)[:, None]
-        else:
-            mask = filled.astype(float)
-            count += mask.T @ mask
-            linear += values.T @ mask
-            square += (values**2).T @ mask
-    return np.stack([count, linear, linear.T, square, square.T, product])
+    offset = linear / np.maximum(count, 1)
+    mean, scatter = origin[:, None] + offset, square - linear * offset
+    scatter[scatter <= _ROUNDING_NOISE * square] = 0
+    return np.stack([count, mean, mean.T, scatter, scatter.T, product - linear * offset.T])
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -100,7 +108,9 @@ def silhouettes(
     """
 
     def summed_distances(block: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(np.sqrt(squared_distances(block, landmarks)) * weights, starts, axis=1)
+        return np.add.reduceat(
+            np.sqrt(squared_distances(block, landmarks)) * weights, starts, axis=1
+        )
 
     blocks = np.array_split(points, 1 + len(points) * len(landmarks) // _BLOCK_SIZE)
     totals = np.vstack([summed_distances(block) for block in blocks])

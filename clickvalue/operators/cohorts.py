@@ -59,7 +59,7 @@ def user_cohort_rfm(sessions: DataFrame) -> DataFrame:
 
 
 def cohort_retention(sessions: DataFrame) -> DataFrame:
-    """Of the visitors first seen in a UTC month, those active in each later one, and their spend."""
+    """Of the visitors first seen in a UTC month: those active in each later one, and revenue."""
     activity = sessions.groupBy(
         "visitor_id", F.trunc(utc_date("start_time"), "month").alias("month")
     ).agg(*named(revenue="sum(revenue)"))
@@ -151,7 +151,9 @@ def kpi_overview(sessions: DataFrame, lapse_days: float | None) -> DataFrame:
     )
 
 
-def revenue_concentration(sessions: DataFrame, percents: Sequence[int] = (1, 5, 10, 20)) -> DataFrame:
+def revenue_concentration(
+    sessions: DataFrame, percents: Sequence[int] = (1, 5, 10, 20)
+) -> DataFrame:
     """The share of revenue that the best ``floor(buyers * percent / 100) + 1`` buyers bring."""
     buyers = visitor_totals(sessions, ["revenue"]).where("revenue > 0")
     ranked = running_totals(value_counts(buyers, value="revenue"), [], [F.desc("value")], ["n"])
@@ -182,7 +184,9 @@ def visits_per_user(sessions: DataFrame, cap: int = 5) -> DataFrame:
 
 def engagement_bins(sessions: DataFrame, hit_edges: Sequence[int] = HIT_BIN_EDGES) -> DataFrame:
     """Visitors by their total sessions, hits, bounces, pageviews and new visits."""
-    hit_bins = [(f"hits < {end:d}", f"{start}-{end}") for start, end in zip([1, *hit_edges], hit_edges)]
+    hit_bins = [
+        (f"hits < {end:d}", f"{start}-{end}") for start, end in zip([1, *hit_edges], hit_edges)
+    ]
     bins = {
         "sessions": _capped("sessions", 5),
         "hits": first_match(hit_bins, f"{hit_edges[-1]}+"),

@@ -24,8 +24,14 @@ from clickvalue.functions.lifetime import (
 )
 from clickvalue.operators.baseline import latest
 from clickvalue.operators.churn import LAPSE_DEVIATIONS, has_lapsed
-from clickvalue.operators.encoding import CategoryEncoder
-from clickvalue.operators.reshape import derive, distinct_counts, pick
+from clickvalue.operators.diversity import (
+    DIVERSITY_FEATURES,
+    common_counts,
+    common_values,
+    with_diversity,
+)
+from clickvalue.operators.encoding import CategoryEncoder, top_n_group
+from clickvalue.operators.reshape import derive, pick
 from clickvalue.sources.workspace import checkpoint
 
 VISITOR = ("visitor_id",)
@@ -106,10 +112,6 @@ ENCODINGS = {
     for how in summaries
 }
 
-DIVERSITY_ATTRIBUTES = (
-    "city", "country", "source_name", "medium", "channel", "browser", "operating_system",
-)
-DIVERSITY_FEATURES = (*(f"{name}_nunique" for name in DIVERSITY_ATTRIBUTES), "diversity_score")
 LIFETIME_FEATURES = ("p_alive", "expected_purchases_92d", "expected_monetary")
 
 
@@ -150,24 +152,6 @@ def activity_features(sessions: DataFrame, keys: Sequence[str] = VISITOR) -> Dat
     return aggregate_sessions(sessions, keys, ACTIVITY | TIME_SHARES | INTERACTIONS)
 
 
-def with_diversity(
-    visitors: DataFrame, sessions: DataFrame, keys: Sequence[str] = VISITOR
-) -> DataFrame:
-    """Add how many different places, sources and devices each visitor came from, and the sum.
-
-    Counts that ``visitors`` holds already are not taken again.
-    """
-    counts = {f"{name}_nunique": name for name in DIVERSITY_ATTRIBUTES}
-    missing = {count: name for count, name in counts.items() if count not in visitors.columns}
-    if missing:
-        visitors = visitors.join(distinct_counts(sessions, keys, **missing), list(keys), "left")
-    return derive(
-        visitors,
-        **{count: f"CAST({count} AS int)" for count in counts},
-        diversity_score=f"CAST({' + '.join(counts)} AS int)",
-    )
-
-
 def encoded_features(
     sessions: DataFrame,
     encoder: CategoryEncoder,
@@ -180,10 +164,10 @@ def encoded_features(
     The families in ``also`` are computed by the same aggregation.
     """
     also = also or {}
-    grouped = [name for name in DIVERSITY_ATTRIBUTES if name in encoder.kept]
-    families = {**ENCODINGS, **{f"{name}_nunique": encoder.variety(name) for name in grouped}, **also}
+    common = common_values(encoder.encodings) | encoder.groups()
+    families = {**ENCODINGS, **common_counts(common), **also}
     visitors = aggregate_sessions(encoder.target_encode(sessions), keys, families, window)
-    varied = with_diversity(visitors, sessions, keys)
+    varied = with_diversity(visitors, top_n_group(sessions, encoder.kept), keys, common)
     return pick(varied, *keys, *ENCODINGS, *DIVERSITY_FEATURES, *also)
 
 
@@ -212,7 +196,9 @@ def purchase_summary(sessions: DataFrame, end: Column, keys: Sequence[str] = VIS
     That is the number of purchase days after the first, the days from the first to the last and
     to ``end``, and the mean spend on the later days.
     """
-    days = sessions.where("revenue > 0").groupBy(*keys, "visit_date").agg(*named(spent="sum(revenue)"))
+    days = sessions.where("revenue > 0").groupBy(*keys, "visit_date").agg(
+        *named(spent="sum(revenue)")
+    )
     return days.groupBy(*keys).agg(
         *named(
             repeat_days="CAST(count(*) - 1 AS int)",

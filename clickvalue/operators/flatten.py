@@ -140,7 +140,7 @@ def nullify_placeholders(
     sessions: DataFrame, placeholders: Sequence[str] = PLACEHOLDERS
 ) -> DataFrame:
     """Make null every text that is exactly a placeholder. Visitor ids are left alone."""
-    # A lambda reads its column once, and keeps this wide step out of one oversized generated method.
+    # A lambda reads its column once, and keeps this wide step out of one huge generated method.
     listed = ", ".join(map(text_literal, placeholders))
     formulas = {
         name: f"get(filter(array({quoted(name)}), text -> text NOT IN ({listed})), 0)"
@@ -170,8 +170,9 @@ def coerce_numeric(sessions: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS
 def parse_times(sessions: DataFrame) -> DataFrame:
     """Turn epoch seconds into ``start_time`` and ``yyyyMMdd`` into a date; bad values are null."""
     if "visit_start_time" in sessions.columns:
+        seconds = "try_cast(visit_start_time AS bigint)"
         sessions = derive(
-            sessions, start_time="timestamp_micros(try_multiply(try_cast(visit_start_time AS bigint), 1000000))"
+            sessions, start_time=f"timestamp_micros(try_multiply({seconds}, 1000000))"
         )
     if dict(sessions.dtypes).get("visit_date", "date") != "date":
         sessions = sessions.withColumn("visit_date", parse_day("visit_date"))

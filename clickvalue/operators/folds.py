@@ -82,7 +82,7 @@ class Folds:
         return self._assign(sessions, self.schedule.feature_days)
 
     def all_sessions(self, sessions: DataFrame) -> DataFrame:
-        """Each session once for every ``fold`` that holds it; ``in_target`` tells in which window."""
+        """Each session once for every ``fold`` that holds it, flagged if it is ``in_target``."""
         feature_end = f"(fold - 1) * {self.schedule.step_days} + {self.schedule.feature_days}"
         assigned = self._assign(sessions, self.schedule.total_days)
         return derive(assigned, in_target=f"{self._day} >= {feature_end}")
@@ -119,7 +119,9 @@ class Folds:
         first = f"CAST(greatest(floor(({self._day} - {length}) / {step}) + 2, 1) AS int)"
         last = f"CAST(least({self._day} DIV {step} + 1, {self.count}) AS int)"
         covered = sessions.where(self._within((self.count - 1) * step + length))
-        return derive(covered.where(f"{first} <= {last}"), fold=f"explode(sequence({first}, {last}))")
+        return derive(
+            covered.where(f"{first} <= {last}"), fold=f"explode(sequence({first}, {last}))"
+        )
 
 
 def time_folds(
@@ -171,7 +173,7 @@ def fold_calendar(sessions: DataFrame, folds: Folds) -> DataFrame:
 
 
 def with_targets(visitors: DataFrame, sessions: DataFrame, folds: Folds) -> DataFrame:
-    """Label rows of ``(fold, visitor_id)`` with the visitor's revenue in the fold's target window."""
+    """Label rows of ``(fold, visitor_id)`` with the visitor's revenue in the target window."""
     payments = folds.all_sessions(sessions.where("revenue != 0")).where("in_target")
     revenue = payments.groupBy(*FOLD_KEYS).agg(*named(target_revenue="sum(revenue)"))
     labelled = derive(
@@ -186,7 +188,9 @@ def with_targets(visitors: DataFrame, sessions: DataFrame, folds: Folds) -> Data
 
 def fold_targets(sessions: DataFrame, folds: Folds) -> DataFrame:
     """The labels of every visitor who was seen in a fold's feature window."""
-    return with_targets(folds.feature_sessions(sessions).select(*FOLD_KEYS).distinct(), sessions, folds)
+    return with_targets(
+        folds.feature_sessions(sessions).select(*FOLD_KEYS).distinct(), sessions, folds
+    )
 
 
 def fold_summary(labelled: DataFrame) -> DataFrame:

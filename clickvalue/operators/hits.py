@@ -102,7 +102,10 @@ def funnel_flags(sequences: DataFrame) -> DataFrame:
     """Add a 0/1 flag for every funnel step, in whichever order it came, and for abandonment."""
     return derive(
         sequences,
-        **{name: f"if(array_contains(actions, {code}), 1, 0)" for code, name in ACTION_FLAGS.items()},
+        **{
+            name: f"if(array_contains(actions, {code}), 1, 0)"
+            for code, name in ACTION_FLAGS.items()
+        },
         has_cart_page="if(exists(page_paths, path -> lower(path) RLIKE 'basket|cart'), 1, 0)",
         has_checkout_page="if(exists(page_paths, path -> contains(lower(path), 'checkout')), 1, 0)",
         cart_abandonment="has_add_to_cart * (1 - has_purchase)",

@@ -114,14 +114,15 @@ def fbeta_threshold(scored: DataFrame, by: Sequence[str] = (), beta: float = 2)
     judged = derive(
         confusion,
         threshold="candidate / 1000",
-        f_beta=f"coalesce(try_divide((1 + {weight}) * tp, (1 + {weight}) * tp + {weight} * fn + fp), 0)",
+        found=f"(1 + {weight}) * tp",
+        f_beta=f"coalesce(try_divide(found, found + {weight} * fn + fp), 0)",
     )
     best = "max_by(struct(threshold, f_beta, tp, fp, fn, tn), struct(f_beta, -candidate))"
     return _class_quality(judged.groupBy(*by).agg(*named(best=best)).select(*by, "best.*"))
 
 
 def prediction_errors(scored: DataFrame) -> DataFrame:
-    """Add the log ``actual`` revenue, the ``residual`` of ``prediction`` and its ``money_error``."""
+    """Add the log ``actual`` revenue, the ``residual`` of ``prediction`` and ``money_error``."""
     return derive(
         scored.where("prediction IS NOT NULL"),
         actual="log1p(greatest(target_revenue, 0))",
@@ -131,7 +132,7 @@ def prediction_errors(scored: DataFrame) -> DataFrame:
 
 
 def hurdle_scopes(scored: DataFrame) -> DataFrame:
-    """Each row's ``prediction`` in the scope ``all``, and for buyers also in the scope ``buyers``."""
+    """Each row's ``prediction`` in the scope ``all``, and for buyers in ``buyers`` as well."""
     return scored.selectExpr(
         "*",
         """explode(map(
@@ -166,7 +167,9 @@ def regression_errors(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def regression_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``regression_errors`` with the median absolute error and the quartiles of the residuals."""
-    scored = checkpoint(pick(scored, *by, "target_revenue", "prediction").dropna(subset="prediction"))
+    scored = checkpoint(
+        pick(scored, *by, "target_revenue", "prediction").dropna(subset="prediction")
+    )
     residuals = prediction_errors(scored).groupBy(*by, "residual").agg(*named(n="count(*)"))
     series = melt(derive(residuals, size="abs(residual)"), ["residual", "size"], [*by, "n"])
     keys = [*by, "measure"]
@@ -193,7 +196,7 @@ def regression_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def ensemble_report(scored: DataFrame, by: Sequence[str] = (), run: str = "model_run") -> DataFrame:
-    """Per metric, its mean and spread over the model runs, and its value for their mean prediction."""
+    """Per metric, its mean and spread over the runs, and its value for their mean prediction."""
     columns = ("p_buy", "e_revenue", "target_revenue")
     averaged = scored.groupBy(*by, "visitor_id").agg(
         *named(
@@ -245,7 +248,7 @@ def lift_capture(scored: DataFrame, by: Sequence[str] = (), top_pct: int = 10) -
             top_n="count_if(top)",
             top_buyers="sum(if(top, bought, 0))",
             top_revenue="sum(if(top, target_revenue, 0))",
-            revenue_capture="try_divide(sum(target_revenue) FILTER (WHERE top), sum(target_revenue))",
+            revenue_capture="try_divide(sum(if(top, target_revenue, NULL)), sum(target_revenue))",
             lift="try_divide(avg(bought) FILTER (WHERE top), avg(bought))",
             p_buy_ratio="try_divide(avg(p_buy) FILTER (WHERE top), avg(p_buy))",
         )

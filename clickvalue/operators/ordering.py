@@ -105,6 +105,7 @@ def summarize(
     size = "CAST(sum(n) AS double)"
     squares = "if(count(*) = 1, 0D, sum(n * deviation * deviation))"
     cubes = "sum(n * deviation * deviation * deviation)"
+    small_sample = f"try_divide({size} * sqrt({size} - 1), {size} - 2)"
     statistics = named(
         n="coalesce(sum(n), 0)",
         distinct_values="count(*)",
@@ -113,7 +114,7 @@ def summarize(
         mean="sum(mass) / sum(n)",
         std=f"sqrt(try_divide({squares}, {size} - 1))",
         population_std=f"sqrt({squares} / {size})",
-        skewness=f"try_divide({cubes} * {size} * sqrt({size} - 1), pow({squares}, 1.5) * ({size} - 2))",
+        skewness=f"try_divide({cubes}, pow({squares}, 1.5)) * {small_sample}",
         **{name: percentile_formula(fraction) for name, fraction in (percentiles or {}).items()},
         **extra,
     )

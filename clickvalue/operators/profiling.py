@@ -39,7 +39,7 @@ def column_profile(frame: DataFrame, protected: Sequence[str] = PROTECTED_COLUMN
         null_share="try_divide(null_count, _rows)",
         is_all_null="value.filled = 0",
         is_constant="null_count = 0 AND NOT is_all_null AND value.uniform",
-        droppable=F.expr("is_all_null OR is_constant") & ~F.col("column_name").isin(list(protected)),
+        droppable=F.expr("is_all_null OR is_constant") & ~F.col("column_name").isin(*protected),
         json_like_count="value.nested",
     )
     return profile.drop("_rows", "value")
@@ -102,7 +102,7 @@ def cardinality_profile(
 
 
 def revenue_quality(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per revenue column: missing, zero and negative values, spread, and skew with and without log."""
+    """Per revenue column: missing, zero and negative values, spread, and plain and log skew."""
     amounts = melt(frame, columns, name="column_name", value="amount")
     series = (
         amounts.groupBy("column_name", "amount")
@@ -158,7 +158,7 @@ def revenue_quality(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def column_consistency(frame: DataFrame, first: str, second: str) -> DataFrame:
-    """One row: how often and how far two columns disagree, and their ratio where both are positive."""
+    """One row: how often and how far two columns disagree, and the ratio of positive pairs."""
     pairs = frame.select(*named(a=quoted(first), b=quoted(second)))
     counts = checkpoint(pairs.groupBy("a", "b").agg(*named(n="count(*)")))
     ratios = counts.where("a > 0 AND b > 0").groupBy(*named(value="a / b")).agg(*named(n="sum(n)"))
@@ -184,7 +184,9 @@ def column_consistency(frame: DataFrame, first: str, second: str) -> DataFrame:
             both_positive=rows("a > 0 AND b > 0"),
         )
     )
-    return disagreement.withColumn("ratio", spread.scalar()).select(*disagreement.columns, "ratio.*")
+    return disagreement.withColumn("ratio", spread.scalar()).select(
+        *disagreement.columns, "ratio.*"
+    )
 
 
 def junk_audit(sessions: DataFrame, rules: Sequence[JunkRule] = JUNK_RULES) -> DataFrame:

@@ -103,7 +103,7 @@ def with_margins(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 
 
 def top_rows(frame: DataFrame, column: str, k: int, ties: Sequence[str] = ()) -> DataFrame:
-    """The ``k`` rows with the largest ``column``, with their ``position``; ``ties`` sort ascending."""
+    """The ``k`` rows with the largest ``column`` and their ``position``; ``ties`` ascend."""
     leaders = frame.where(F.col(column).isNotNull()).orderBy(F.desc(column), *ties).limit(k)
     entry = F.struct(-F.col(column), *ties, F.struct("*").alias("row"))
     ranking = leaders.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
@@ -125,11 +125,11 @@ def distinct_counts(frame: DataFrame, keys: Sequence[str], /, **formulas: str) -
     """Per key, the exact number of distinct non-null values of several formulas at once.
 
     Values are deduplicated by ``(key, value)`` first, so a key with very many values is spread
-    over all tasks, and no set of them is ever held in memory.
+    over all tasks, and no set of them is ever held in memory. A key without any value has no row.
     """
     values = ", ".join(f"CAST({formula} AS string)" for formula in formulas.values())
     seen = frame.selectExpr(*map(quoted, keys), f"posexplode(array({values})) AS (_slot, _value)")
     counts = {
         name: f"count(_value) FILTER (WHERE _slot = {slot})" for slot, name in enumerate(formulas)
     }
-    return seen.distinct().groupBy(*keys).agg(*named(**counts))
+    return seen.where("_value IS NOT NULL").distinct().groupBy(*keys).agg(*named(**counts))

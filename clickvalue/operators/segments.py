@@ -116,7 +116,9 @@ def name_segments(
     return lettered.withColumn("segment_name", first_match(rules))
 
 
-def segment_table(clustered: DataFrame, segments: DataFrame, playbook: DataFrame | None = None) -> DataFrame:
+def segment_table(
+    clustered: DataFrame, segments: DataFrame, playbook: DataFrame | None = None
+) -> DataFrame:
     """Give every visitor their cluster's code and name, and the playbook's advice for that name.
 
     ``segments`` is the result of ``name_segments``. With one row per cluster it is safe to
@@ -124,7 +126,9 @@ def segment_table(clustered: DataFrame, segments: DataFrame, playbook: DataFrame
     """
     labels = pick(segments, *CLUSTER_KEYS, "main_segment", "final_cluster", "segment_name")
     if playbook is not None:
-        labels = labels.join(pick(playbook, "segment_name", *ADVICE_COLUMNS), "segment_name", "left")
+        labels = labels.join(
+            pick(playbook, "segment_name", *ADVICE_COLUMNS), "segment_name", "left"
+        )
     return clustered.join(F.broadcast(labels), CLUSTER_KEYS)
 
 
@@ -137,7 +141,9 @@ def with_predicted_value(scored: DataFrame) -> DataFrame:
     )
 
 
-def tag_visitor_type(current: DataFrame, history: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+def tag_visitor_type(
+    current: DataFrame, history: DataFrame, columns: Sequence[str] = ()
+) -> DataFrame:
     """Mark visitors as ``Returning`` if ``history`` knows their id, else as ``New``.
 
     ``columns`` of the history are brought along; if it lists an id more than once, the greatest
@@ -153,7 +159,9 @@ def pair_labels(history: DataFrame, predicted: DataFrame) -> DataFrame:
     """The visitors of both tables, with their columns side by side as ``hist_*`` and ``pred_*``."""
 
     def prefixed(frame: DataFrame, prefix: str) -> DataFrame:
-        return frame.toDF(*(name if name == "visitor_id" else prefix + name for name in frame.columns))
+        return frame.toDF(
+            *(name if name == "visitor_id" else prefix + name for name in frame.columns)
+        )
 
     return prefixed(history, "hist_").join(prefixed(predicted, "pred_"), "visitor_id")
 

@@ -100,7 +100,10 @@ def dimension_performance(sessions: DataFrame, attributes: Sequence[str]) -> Dat
 
 
 def top_dimension_values(
-    sessions: DataFrame, lengths: Mapping[str, int], metrics: Sequence[str] = ("sessions", "revenue")
+    sessions: DataFrame, lengths: Mapping[str, int], metrics: Sequence[str] = (
+        "sessions",
+        "revenue",
+    )
 ) -> DataFrame:
     """The leading categories by each metric; ``lengths`` says how many for each attribute."""
     categories = category_traffic(sessions, list(lengths)).where("category IS NOT NULL")

@@ -28,15 +28,21 @@ def export_predicted_value(
     Returning visitors carry their segment in the audience table of ``data_dir``.
     """
     scored = read_csv(spark, predictions_csv, VISITOR_SCORES, ["visitor_id", "p_buy", "e_revenue"])
-    tagged = tag_visitor_type(with_predicted_value(scored), inputs.audience(spark, data_dir), ["segment_name"])
+    tagged = tag_visitor_type(
+        with_predicted_value(scored), inputs.audience(spark, data_dir), ["segment_name"]
+    )
     rows = checkpoint(pick(tagged, *present(tagged, DASHBOARD_COLUMNS)))
-    export_csv(rows, output_dir, "predicted_value_csv", order_by=[F.desc("final_score"), "visitor_id"])
+    export_csv(
+        rows, output_dir, "predicted_value_csv", order_by=[F.desc("final_score"), "visitor_id"]
+    )
     return rows
 
 
 def plan_segment_campaigns(spark: SparkSession, audience_csv: str) -> DataFrame:
     """Decide which segments of a CSV customer list are worth a paid campaign."""
-    return campaigns.segment_romi(read_csv(spark, audience_csv, AUDIENCE, campaigns.AUDIENCE_COLUMNS))
+    return campaigns.segment_romi(
+        read_csv(spark, audience_csv, AUDIENCE, campaigns.AUDIENCE_COLUMNS)
+    )
 
 
 def breakeven_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +55,10 @@ def segment_test_design(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.segment_test_design(inputs.audience(spark, data_dir))
 
 
-def export_tier_scenarios(spark: SparkSession, predictions_csv: str, output_dir: str | None = None) -> DataFrame:
-    """Export each tier's campaign profit over costs, responses and margins, from CSV predictions."""
+def export_tier_scenarios(
+    spark: SparkSession, predictions_csv: str, output_dir: str | None = None
+) -> DataFrame:
+    """From CSV predictions, export each tier's profit over costs, responses and margins."""
     scored = read_csv(spark, predictions_csv, VISITOR_SCORES, ["tier", "p_buy", "e_revenue"])
     grid = checkpoint(scenarios.clv_sensitivity(scored))
     export_csv(grid, output_dir, "tier_scenarios_csv")
@@ -64,7 +72,9 @@ def best_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.best_scenarios(grid)
 
 
-def experiment_feasibility(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def experiment_feasibility(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Say whether each campaign pays already, can be proven by a test, or is out of reach."""
     grid = scenarios.clv_sensitivity(inputs.visitor_scores(spark, data_dir))
     verdicts = checkpoint(scenarios.experiment_feasibility(grid))

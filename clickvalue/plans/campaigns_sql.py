@@ -62,7 +62,8 @@ SELECT tier, (row_number() OVER (
            PARTITION BY tier ORDER BY roi_pct DESC, cac_cents, response_pct, margin_pct
        ))::INT AS position,
        cac_cents, response_pct, margin_pct, profit_usd, roi_pct, breakeven_pct, profitable_share
-FROM (SELECT *, sum(is_profitable::INT) OVER (PARTITION BY tier, margin_pct) / 16 AS profitable_share
+FROM (SELECT *,
+             sum(is_profitable::INT) OVER (PARTITION BY tier, margin_pct) / 16 AS profitable_share
       FROM ({TIER_SCENARIOS}))
 WHERE is_profitable
 QUALIFY position <= 5

@@ -56,7 +56,7 @@ def rank_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact statistics and percentiles of the current predictions, to check them before use."""
+    """Give exact statistics and percentiles of the current predictions, as a check before use."""
     return distributions.describe_numeric(_predictions(spark, data_dir), PREDICTED_VALUES)
 
 

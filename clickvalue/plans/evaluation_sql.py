@@ -115,7 +115,8 @@ RANK_CUSTOMERS = """
 SELECT visitor_id, final_score,
        row_number() OVER (ORDER BY final_score DESC, visitor_id) AS position,
        100 * (rank() OVER (ORDER BY final_score) - 1
-              + (count(*) OVER (PARTITION BY final_score) + 1) / 2) / count(*) OVER () AS percentile,
+              + (count(*) OVER (PARTITION BY final_score) + 1) / 2)
+              / count(*) OVER () AS percentile,
        exp(final_score) - 1 AS score_revenue
 FROM (SELECT visitor_id, p_buy * e_revenue AS final_score FROM visitor_scores)
 """

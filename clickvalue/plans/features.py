@@ -82,20 +82,26 @@ def buyer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.lifetime_value(summary, GIVEN_REPEAT_MODEL, GIVEN_SPEND_MODEL)
 
 
-def baseline_fold_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def baseline_fold_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the baseline model's input: plain statistics and last-touch attributes per fold."""
     sessions = inputs.archive(spark, data_dir)
     table = fold_baseline_features(sessions, time_folds(sessions))
     return write_stage(table, output_dir, "baseline_features")
 
 
-def fit_feature_artifacts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_feature_artifacts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit and save what feature building needs, from training sessions only; list it as saved."""
     _, _, artifacts = _fit_and_save(spark, data_dir, output_dir or new_folder(spark))
     return artifacts.describe()
 
 
-def fold_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fold_training_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the 66 model features and the labels of every fold's visitors, and the artifacts."""
     folder = output_dir or new_folder(spark)
     sessions, folds, artifacts = _fit_and_save(spark, data_dir, folder)
@@ -103,7 +109,10 @@ def fold_training_table(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def scoring_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, artifacts_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    artifacts_dir: str | None = None,
 ) -> DataFrame:
     """Store the 66 model features of the export's visitors, the export being one window.
 

@@ -36,7 +36,8 @@ WITH counts AS (
     GROUP BY 1
 ), kept AS (
     SELECT attribute, (row_number() OVER (
-               PARTITION BY attribute ORDER BY sessions DESC, category NULLS LAST))::INT AS position,
+               PARTITION BY attribute ORDER BY sessions DESC, category NULLS LAST
+               ))::INT AS position,
            category, sessions, elbow
     FROM counts JOIN elbows USING (attribute)
     QUALIFY position <= elbow

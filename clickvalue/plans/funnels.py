@@ -13,7 +13,9 @@ from clickvalue.sources.tables import write_stage
 from clickvalue.sources.workspace import new_folder
 
 
-def funnel_from_csv_export(spark: SparkSession, export_path: str, output_dir: str | None = None) -> DataFrame:
+def funnel_from_csv_export(
+    spark: SparkSession, export_path: str, output_dir: str | None = None
+) -> DataFrame:
     """Build the funnel records of a raw CSV export, as a table and as a CSV extract."""
     folder = output_dir or new_folder(spark)
     raw = read_sessions(spark, export_path, hits.FUNNEL_INPUT_COLUMNS)

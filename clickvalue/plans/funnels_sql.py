@@ -47,7 +47,7 @@ FUNNEL_RECORDS = f"SELECT * EXCLUDE (device_category) FROM ({_RECORDS_WITH_DEVIC
 HIT_SUMMARY = f"""
 WITH lists AS (
     SELECT *, {_texts("type")} AS types, {_texts("transaction")} AS orders,
-           list_filter({_texts("time")}, lambda t: regexp_full_match(t, '[0-9]+'))::BIGINT[] AS times
+           list_filter({_texts("time")}, lambda t: t SIMILAR TO '[0-9]+')::BIGINT[] AS times
     FROM ({PARSED_EXPORT})
 )
 SELECT visitor_id, visit_id, visit_start_time,

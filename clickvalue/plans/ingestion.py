@@ -29,19 +29,23 @@ PREPROCESSED_COLUMNS = (
 )
 
 
-def flatten_csv_export(spark: SparkSession, export_path: str, output_dir: str | None = None) -> DataFrame:
+def flatten_csv_export(
+    spark: SparkSession, export_path: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn a raw CSV export into a stored table of flat, typed sessions.
 
     The stage ``flat_sessions`` also holds the calendar fields; the rows returned leave them out.
     """
     sessions = flatten.flatten_sessions(read_sessions(spark, export_path))
     columns = present(sessions, FLAT_COLUMNS)
-    stored = write_stage(flatten.calendar_features(pick(sessions, *columns)), output_dir, "flat_sessions")
+    stored = write_stage(
+        flatten.calendar_features(pick(sessions, *columns)), output_dir, "flat_sessions"
+    )
     return pick(stored, *columns)
 
 
 def clean_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the archive as the stage ``train``: junk removed, categories filled, sources grouped."""
+    """Store the archive as the stage ``train``: junk removed, gaps filled, sources grouped."""
     tally = Observation()
     clean = cleaning.clean_sessions(inputs.archive(spark, data_dir), tally)
     return _write_clean(clean, tally, output_dir, "train")
@@ -61,15 +65,21 @@ def preprocess_sessions(
         raw = spark.read.load(export_path, format=file_format)
     tally = Observation()
     clean = cleaning.preprocess(spread(raw), tally=tally)
-    return _write_clean(pick(clean, *present(clean, PREPROCESSED_COLUMNS)), tally, output_dir, stage)
+    return _write_clean(
+        pick(clean, *present(clean, PREPROCESSED_COLUMNS)), tally, output_dir, stage
+    )
 
 
-def preprocess_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def preprocess_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the newest export as the stage ``scoring``, cleaned just as the archive is."""
     return preprocess_sessions(spark, table_path(spark, data_dir, "raw_sessions"), output_dir)
 
 
-def _write_clean(clean: DataFrame, tally: Observation, output_dir: str | None, stage: str) -> DataFrame:
+def _write_clean(
+    clean: DataFrame, tally: Observation, output_dir: str | None, stage: str
+) -> DataFrame:
     stored = write_stage(clean, output_dir, stage)
     read, removed = tally.get.get("read", 0), tally.get.get("removed", 0)
     LOG.info(
@@ -79,7 +89,9 @@ def _write_clean(clean: DataFrame, tally: Observation, output_dir: str | None, s
     return stored
 
 
-def merge_session_stores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_session_stores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Combine the archive and the flattened export in one table, and count it by month.
 
     Each batch is stored with its own columns; the stage ``all_sessions`` has those of both.
@@ -119,7 +131,9 @@ def export_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every archived session the calendar fields that reports and models use."""
-    sessions = pick(inputs.archive(spark, data_dir), "visitor_id", "visit_id", "start_time", "visit_date")
+    sessions = pick(
+        inputs.archive(spark, data_dir), "visitor_id", "visit_id", "start_time", "visit_date"
+    )
     return flatten.calendar_features(sessions)
 
 

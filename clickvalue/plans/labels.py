@@ -68,7 +68,9 @@ def churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_summary(_churn_labels(inputs.archive(spark, data_dir)))
 
 
-def buyer_churn_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def buyer_churn_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export every buyer's purchase rhythm and present churn status as CSV."""
     sessions = inputs.archive(spark, data_dir)
     buyers = checkpoint(churn.buyer_churn(sessions, _reported_lapse(sessions)))

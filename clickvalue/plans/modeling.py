@@ -39,16 +39,16 @@ def variance_correlation_filter(spark: SparkSession, data_dir: str) -> DataFrame
 
 def mutual_information_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the baseline statistics by what they tell about future revenue."""
-    train = _train_statistics(spark, data_dir, "target_log_revenue")
+    train = checkpoint(_train_statistics(spark, data_dir))
     return screening.mutual_info_filter(train, baseline.BASELINE_STATISTICS, "target_log_revenue")
 
 
-def _train_statistics(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
+def _train_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions = inputs.archive(spark, data_dir)
     folds = time_folds(sessions)
     train = folds.feature_sessions(sessions).where(folds.split_type() == "TRAIN")
     table = with_targets(baseline.measure_statistics(train, FOLD_KEYS), sessions, folds)
-    return checkpoint(pick(table, *baseline.BASELINE_STATISTICS, *labels))
+    return pick(table, *baseline.BASELINE_STATISTICS, "target_log_revenue")
 
 
 def ordinal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,9 @@ def validate_hurdle_model(
     folder = output_dir or new_folder(spark)
     select_features(spark, data_dir, folder)
     table = read_stage(spark, folder, SELECTED_TABLE)
-    scored = _score_validation(HurdleModel.fit(table, FeatureLists.load(spark, folder), runs), table)
+    scored = _score_validation(
+        HurdleModel.fit(table, FeatureLists.load(spark, folder), runs), table
+    )
     concurrently(
         spark,
         [
@@ -139,7 +141,7 @@ def train_and_predict(
 ) -> DataFrame:
     """From stored feature tables and saved feature lists: validate, refit on all rows and predict.
 
-    Stores the predictions with their features, and the model too if ``model_dir`` names a new folder.
+    Stores the predictions with their features, and the model if ``model_dir`` names a new folder.
     """
     table = spark.read.parquet(training_path)
     validated = HurdleModel.fit(table, FeatureLists.load(spark, feature_lists_dir), runs)
@@ -161,7 +163,9 @@ def predict_with_saved_model(
     spark: SparkSession, scoring_path: str, model_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score a stored feature table with the model that ``train_and_predict`` saved."""
-    return _predict(HurdleModel.load(spark, model_dir), spark.read.parquet(scoring_path), output_dir)[0]
+    model = HurdleModel.load(spark, model_dir)
+    predictions, _ = _predict(model, spark.read.parquet(scoring_path), output_dir)
+    return predictions
 
 
 def _predict(
@@ -169,7 +173,9 @@ def _predict(
 ) -> tuple[DataFrame, float | None]:
     """The stored predictions and their mean ``p_buy``."""
     ranked = metrics.with_score_position(checkpoint(model.score(visitors).drop("runs")))
-    marked = derive(ranked, top_decile="position <= group_size DIV 10").drop("position", "group_size")
+    marked = derive(ranked, top_decile="position <= group_size DIV 10").drop(
+        "position", "group_size"
+    )
     predictions = write_stage(marked, output_dir, PREDICTIONS_TABLE)
     (summary,) = report(
         "Predictions",
@@ -201,7 +207,9 @@ def _report_validation(scored: DataFrame) -> float | None:
     ensemble = scored.selectExpr("'ensemble' AS model", "target_revenue", "p_buy", "e_revenue")
     models = seeds.unionByName(ensemble)
     buyers = derive(models.where("target_revenue > 0"), prediction="e_revenue")
-    errors = pick(metrics.regression_errors(buyers, ["model"]), "model", "n", "rmse", "r2", "baseline_rmse")
+    errors = pick(
+        metrics.regression_errors(buyers, ["model"]), "model", "n", "rmse", "r2", "baseline_rmse"
+    )
     report("Validation of e_revenue", errors)
     rows = report("Validation of p_buy", metrics.propensity_metrics(models, ["model"]))
     overall = next((row for row in rows if row.model == "ensemble" and row.buyers), None)
@@ -209,7 +217,9 @@ def _report_validation(scored: DataFrame) -> float | None:
         LOG.warning("The validation fold has no buyers, so calibration cannot be checked")
         return None
     mean_p_buy = overall.calibration_ratio * overall.buyer_rate
-    _check_calibration("validation fold", mean_p_buy, overall.buyer_rate, metrics.CALIBRATION_BANDS["good"])
+    _check_calibration(
+        "validation fold", mean_p_buy, overall.buyer_rate, metrics.CALIBRATION_BANDS["good"]
+    )
     return overall.buyer_rate
 
 

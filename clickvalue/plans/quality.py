@@ -30,7 +30,9 @@ def informative_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact statistics and percentiles of the measures, overall and split by purchase."""
-    sessions = derive(inputs.archive(spark, data_dir), scope="if(revenue > 0, 'purchase', 'no_purchase')")
+    sessions = derive(
+        inputs.archive(spark, data_dir), scope="if(revenue > 0, 'purchase', 'no_purchase')"
+    )
     return distributions.describe_numeric(sessions, DESCRIBED_MEASURES, by="scope")
 
 
@@ -41,9 +43,14 @@ def revenue_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often, and by how much, revenue with and without shipping disagree."""
-    comparison = profiling.column_consistency(inputs.archive(spark, data_dir), "revenue", "total_revenue")
+    comparison = profiling.column_consistency(
+        inputs.archive(spark, data_dir), "revenue", "total_revenue"
+    )
     return comparison.withColumnsRenamed(
-        {"only_first_positive": "only_revenue_positive", "only_second_positive": "only_total_positive"}
+        {
+            "only_first_positive": "only_revenue_positive",
+            "only_second_positive": "only_total_positive",
+        }
     )
 
 

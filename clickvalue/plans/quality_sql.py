@@ -38,8 +38,11 @@ GROUP BY bins.measure, bin, lower_edge, upper_edge, area
 SUMMARY_OF_V = f"""count(*) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS minimum,
     {percentiles("v", [1, 5, 10, 25, 50, 75, 90, 95, 99])}, max(v) AS maximum"""
 
+_COLUMN_VALUES = "SELECT '$' AS column_name, $ AS v FROM flat_sessions"
 _TEXT_COLUMNS = [name for name, kind in FLAT_SESSIONS.items() if kind == "string"][1:]
-_ALL_VALUES = for_each(FLAT_SESSIONS, "SELECT '$' AS column_name, $::VARCHAR AS v FROM flat_sessions")
+_ALL_VALUES = for_each(
+    FLAT_SESSIONS, "SELECT '$' AS column_name, $::VARCHAR AS v FROM flat_sessions"
+)
 
 COLUMN_PROFILE = f"""
 SELECT column_name, count(*) - count(v) AS null_count, null_count / count(*) AS null_share,
@@ -70,7 +73,7 @@ SELECT column_name, count(*) AS n, count(*) - count(v) AS n_missing,
             THEN skewness(v) FILTER (v > 0) END AS skew_positive,
        CASE WHEN count(DISTINCT v) FILTER (v > 0) > 1
             THEN skewness(CASE WHEN v > 0 THEN ln(1 + v) END) END AS skew_log_positive
-FROM {for_each(["revenue", "total_revenue"], "SELECT '$' AS column_name, $ AS v FROM flat_sessions")}
+FROM {for_each(["revenue", "total_revenue"], _COLUMN_VALUES)}
 GROUP BY 1
 """
 
@@ -82,7 +85,7 @@ SELECT count(*) AS n, count(*) FILTER (revenue != total_revenue) AS differing,
        count(ratio) AS both_positive, avg(ratio) AS ratio_mean, stddev_samp(ratio) AS ratio_std,
        min(ratio) AS ratio_min, {percentiles("ratio", [1, 5, 50, 95, 99], "ratio_")},
        max(ratio) AS ratio_max
-FROM (SELECT *, CASE WHEN least(revenue, total_revenue) > 0 THEN revenue / total_revenue END AS ratio
+FROM (SELECT *, if(least(revenue, total_revenue) > 0, revenue / total_revenue, NULL) AS ratio
       FROM flat_sessions)
 """
 
@@ -90,7 +93,7 @@ CARDINALITY_PROFILE = f"""
 WITH ranked AS (
     SELECT column_name, v, count(v) AS n, sum(n) OVER (PARTITION BY column_name) AS filled,
            row_number() OVER (PARTITION BY column_name ORDER BY n DESC, v) AS place
-    FROM {for_each(_TEXT_COLUMNS, "SELECT '$' AS column_name, $ AS v FROM flat_sessions")}
+    FROM {for_each(_TEXT_COLUMNS, _COLUMN_VALUES)}
     GROUP BY 1, 2
 )
 SELECT column_name, count(v) AS categories,

@@ -65,7 +65,9 @@ def visitor_engagement_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.engagement_bins(inputs.archive(spark, data_dir))
 
 
-def visitor_cohort_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def visitor_cohort_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store each visitor's cohort, lifetime, retention, recency, frequency and value."""
     visitors = cohorts.user_cohort_rfm(inputs.archive(spark, data_dir))
     return write_stage(visitors, output_dir, "visitor_cohorts")

@@ -39,7 +39,9 @@ def buyer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def behaviour_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each visitor from 1 to 5 on up to 17 behaviours, among buyers or among non-buyers."""
     summaries = ("rfm_code", "rfm_total", "lrfm_total", "total_score")
-    return pick(_scores(spark, data_dir), "visitor_id", "buyer_flag", *scoring.SCORE_COLUMNS, *summaries)
+    return pick(
+        _scores(spark, data_dir), "visitor_id", "buyer_flag", *scoring.SCORE_COLUMNS, *summaries
+    )
 
 
 def screen_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,25 +60,45 @@ def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.select_k(_scores(spark, data_dir))
 
 
-def buyer_segment_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def buyer_segment_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Profile and name the buyer clusters, and store each buyer's cluster and name."""
-    profiles = _profile_and_store(_scores(spark, data_dir, "buyer_flag = 1"), output_dir, "buyer_segments")
-    return pick(profiles, "cluster_id", "customers", "customer_share", "revenue_share", *"rfmlebqd", "segment_name")
+    profiles = _profile_and_store(
+        _scores(spark, data_dir, "buyer_flag = 1"), output_dir, "buyer_segments"
+    )
+    return pick(
+        profiles,
+        "cluster_id",
+        "customers",
+        "customer_share",
+        "revenue_share",
+        *"rfmlebqd",
+        "segment_name",
+    )
 
 
-def nonbuyer_segment_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def nonbuyer_segment_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Profile and name the non-buyer clusters, and store each non-buyer's cluster and name."""
-    profiles = _profile_and_store(_scores(spark, data_dir, "buyer_flag = 0"), output_dir, "nonbuyer_segments")
+    profiles = _profile_and_store(
+        _scores(spark, data_dir, "buyer_flag = 0"), output_dir, "nonbuyer_segments"
+    )
     return pick(profiles, "cluster_id", "customers", "customer_share", *"rflebqdh", "segment_name")
 
 
-def score_separation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_separation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Show which scores really tell the clusters apart, and store each visitor's cluster."""
     profiles = _profile_and_store(_scores(spark, data_dir), output_dir, "visitor_clusters")
     return segments.feature_separation(profiles)
 
 
-def segment_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Segment the clean archive's visitors, attach marketing advice and export the result.
 
     Stores the unscored features, the full segment table and a CSV extract for dashboards.
@@ -91,7 +113,10 @@ def segment_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     sizes = ("customers", "customer_share", "revenue_share")
     summary = pick(profiles, "final_cluster", "segment_name", *sizes, *segments.MEDIAN_LETTERS)
     concurrently(
-        spark, [lambda: export_csv(stored, folder, "segments_csv"), lambda: report("Cluster", summary)]
+        spark, [
+            lambda: export_csv(stored, folder, "segments_csv"),
+            lambda: report("Cluster", summary),
+        ]
     )
     return stored
 
@@ -100,25 +125,35 @@ def predictive_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the latest fold's visitors into Stars and Low Priority by their mean predictions."""
     scored = inputs.backtest(spark, data_dir).dropna(subset=["p_buy", "e_revenue"])
     latest = scored.where(scored["fold"] == scored.selectExpr("max(fold)").first()[0])
-    visitors = latest.groupBy("visitor_id").agg(*named(p_buy="avg(p_buy)", e_revenue="avg(e_revenue)"))
+    visitors = latest.groupBy("visitor_id").agg(
+        *named(p_buy="avg(p_buy)", e_revenue="avg(e_revenue)")
+    )
     return clustering.predictive_segments(visitors)
 
 
 def tier_cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the campaign tiers separate visitors by their two predictions."""
-    quality = grouping_quality(inputs.visitor_scores(spark, data_dir), "tier", ["p_buy", "e_revenue"])
+    quality = grouping_quality(
+        inputs.visitor_scores(spark, data_dir), "tier", ["p_buy", "e_revenue"]
+    )
     return quality.withColumnRenamed("clusters", "k")
 
 
 def compare_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate historical segments against predicted tiers."""
-    return segments.compare_segments(inputs.audience(spark, data_dir), inputs.visitor_scores(spark, data_dir))
+    return segments.compare_segments(
+        inputs.audience(spark, data_dir), inputs.visitor_scores(spark, data_dir)
+    )
 
 
 def visitor_segment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the visitors of both lists with their historical segment and their predicted tier."""
     history = pick(
-        inputs.audience(spark, data_dir), "visitor_id", "buyer_flag", "final_cluster", "segment_name"
+        inputs.audience(spark, data_dir),
+        "visitor_id",
+        "buyer_flag",
+        "final_cluster",
+        "segment_name",
     )
     predicted = pick(inputs.visitor_scores(spark, data_dir), "visitor_id", "tier")
     return segments.pair_labels(history, predicted)
@@ -126,13 +161,17 @@ def visitor_segment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the predicted value and make-up of each tier."""
-    tagged = segments.tag_visitor_type(inputs.visitor_scores(spark, data_dir), inputs.audience(spark, data_dir))
+    tagged = segments.tag_visitor_type(
+        inputs.visitor_scores(spark, data_dir), inputs.audience(spark, data_dir)
+    )
     return segments.value_by_segment(tagged)
 
 
 def _scores(spark: SparkSession, data_dir: str, group: str = "true") -> DataFrame:
     columns = ["visitor_id", "buyer_flag", *scoring.SCORE_RULES]
-    return scoring.score_table(lrfm.lrfm_table(inputs.dated_archive(spark, data_dir), columns).where(group))
+    return scoring.score_table(
+        lrfm.lrfm_table(inputs.dated_archive(spark, data_dir), columns).where(group)
+    )
 
 
 def _cluster_and_name(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -145,5 +184,7 @@ def _profile_and_store(scores: DataFrame, output_dir: str | None, stage: str) ->
     needed = pick(scores, "visitor_id", "buyer_flag", "monetary", *scoring.SCORE_COLUMNS)
     clustered, profiles = _cluster_and_name(needed)
     members = segments.segment_table(clustered, profiles)
-    write_stage(pick(members, "visitor_id", *segments.CLUSTER_KEYS, "segment_name"), output_dir, stage)
+    write_stage(
+        pick(members, "visitor_id", *segments.CLUSTER_KEYS, "segment_name"), output_dir, stage
+    )
     return profiles

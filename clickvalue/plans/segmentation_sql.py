@@ -10,7 +10,8 @@ from clickvalue.plans.quality_sql import for_each
 
 LRFM_TABLE = f"""
 WITH habits AS (
-    SELECT visitor_id, ({" + ".join(f"count(DISTINCT {name})" for name in VARIETY)})::INT AS diversity,
+    SELECT visitor_id,
+           ({" + ".join(f"count(DISTINCT {name})" for name in VARIETY)})::INT AS diversity,
            count(DISTINCT visit_id) FILTER (revenue > 0) AS purchase_frequency,
            list_sort(list(DISTINCT visit_date) FILTER (revenue > 0)) AS purchase_days
     FROM {DATED} GROUP BY 1

@@ -71,7 +71,9 @@ def read_sessions(
 
     The header may use this library's column names or those in ``EXPORT_HEADINGS``.
     """
-    types = RAW_SESSIONS | {heading: RAW_SESSIONS[name] for heading, name in EXPORT_HEADINGS.items()}
+    types = RAW_SESSIONS | {
+        heading: RAW_SESSIONS[name] for heading, name in EXPORT_HEADINGS.items()
+    }
     sessions = read_csv(spark, path, types).withColumnsRenamed(EXPORT_HEADINGS)
     require_columns(sessions, columns or ["visitor_id"])
     if columns:

@@ -17,7 +17,7 @@ KEYS = ["visit_date", "channel"]
 
 
 def daily_channel_traffic(raw: DataFrame) -> DataFrame:
-    """Clean sessions, purchases, bounces, orders and revenue per day and channel; batch or stream."""
+    """Clean sessions, purchases, bounces, orders and revenue per day and channel."""
     sessions = dated(remove_junk(flatten_sessions(raw))).fillna({"channel": "unknown"})
     return sessions.groupBy(*KEYS).agg(
         *named(

@@ -13,13 +13,17 @@ from clickvalue.sources.versions import stage_folder
 FILES_PER_BATCH = 10_000
 
 
-def arriving_exports(spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def arriving_exports(
+    spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The raw exports that arrive in ``inbox`` as headed CSV files."""
     reader = spark.readStream.options(**READ_OPTIONS, maxFilesPerTrigger=files_per_batch)
     return reader.schema(as_ddl(RAW_SESSIONS)).csv(inbox)
 
 
-def arriving_sessions(spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def arriving_sessions(
+    spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The flat sessions that arrive in ``inbox`` as Parquet files."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch)
     return reader.schema(as_ddl(FLAT_SESSIONS)).parquet(inbox)
@@ -31,4 +35,5 @@ def catch_up(writer: DataStreamWriter, output_dir: str, table: str) -> None:
     Progress is kept beside the table that it describes, so the two cannot get separated.
     """
     progress = stage_folder(output_dir, f"{table}-progress")
-    writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
+    query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+    query.awaitTermination()

@@ -95,7 +95,9 @@ def history(count: int = 700, days: int = 450, seed: int = 1) -> list[dict]:
                 is_mobile=draw.choice([True, False, None]),
                 channel=draw.choice(["Direct", "Social", None]),
                 medium=draw.choice(["none", "cpc"]),
-                city=draw.choice([None, None, "Ash", "Elm", "Other", f"Hamlet {draw.randrange(99)}"]),
+                city=draw.choice(
+                    [None, None, "Ash", "Elm", "Other", f"Hamlet {draw.randrange(99)}"]
+                ),
             )
         )
     return rows + rows[-20:]

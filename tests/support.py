@@ -80,6 +80,8 @@ def column(frame: DataFrame, name: str, order_by: str | None = None) -> list:
 def keyed(frame: DataFrame, *keys: str) -> dict:
     """The rows by their key, which must be unique."""
     rows = frame.collect()
-    result = {row[keys[0]] if len(keys) == 1 else tuple(row[key] for key in keys): row for row in rows}
+    result = {
+        row[keys[0]] if len(keys) == 1 else tuple(row[key] for key in keys): row for row in rows
+    }
     assert len(result) == len(rows)
     return result

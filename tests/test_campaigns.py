@@ -17,7 +17,9 @@ MEMBERS = """segment_name string, buyer_flag int, revenue_sum bigint, transactio
 def stars(spark):
     """The scenarios of 2,462 visitors who are worth 5,964 dollars together."""
     rows = [("Stars", 1.0, math.log1p(5964e6 / 2462))] * 2462
-    return scenarios.clv_sensitivity(frame(spark, "tier string, p_buy double, e_revenue double", rows))
+    return scenarios.clv_sensitivity(
+        frame(spark, "tier string, p_buy double, e_revenue double", rows)
+    )
 
 
 @pytest.mark.parametrize("unit", [1, 10**6])
@@ -52,14 +54,17 @@ def test_worked_example_of_tier_scenarios_and_tests(stars):
     assert best[2:6] == (1, 20, 50, 571.78) and best.breakeven_pct == 0.83
 
     tests = keyed(scenarios.experiment_feasibility(stars), "cac_cents", "margin_pct")
-    assert [(tests[case].breakeven_pct, *tests[case][-5:]) for case in [(5, 20), (20, 50), (5, 30)]] == [
+    cases = [tests[5, 20], tests[20, 50], tests[5, 30]]
+    assert [(case.breakeven_pct, *case[-5:]) for case in cases] == [
         (10.32, 388, 776, 8, 14, "Feasible"),
         (16.51, 110, 220, 3, 7, "Feasible"),
         (6.88, 2475, 4950, 50, 56, "Insufficient sample"),
     ]
 
 
-@pytest.mark.parametrize("cost, margin, action", [(1, 50, "launch"), (5, 20, "test"), (5, 30, "hold")])
+@pytest.mark.parametrize(
+    "cost, margin, action", [(1, 50, "launch"), (5, 20, "test"), (5, 30, "hold")]
+)
 def test_a_tier_is_tested_only_if_it_is_large_enough(stars, cost, margin, action):
     case = stars.where(f"cac_cents = {cost} AND margin_pct = {margin}")
     decided = decisions.tier_decisions(case, scenarios.experiment_feasibility(case))
@@ -83,9 +88,13 @@ def test_a_customer_list_without_a_required_column_is_refused(spark, tmp_path):
 
 
 def test_the_value_extract_is_sorted_and_skips_absent_columns(spark, tmp_path):
-    folder = save_table(tmp_path, "audience", [{"visitor_id": "007", "segment_name": "Hot"}], AUDIENCE)
+    folder = save_table(
+        tmp_path, "audience", [{"visitor_id": "007", "segment_name": "Hot"}], AUDIENCE
+    )
     rows = [(0.1, "7", 10.0), (0.0, "8", 20.0), (0.5, "007", 10.0)]
-    scored = export_csv(frame(spark, "p_buy double, visitor_id string, e_revenue double", rows), folder, "in")
+    scored = export_csv(
+        frame(spark, "p_buy double, visitor_id string, e_revenue double", rows), folder, "in"
+    )
     for _ in range(2):
         jobs.export_predicted_value(spark, scored, folder, folder)
     (extract,) = stored(tmp_path, "predicted_value_csv").glob("*.csv")

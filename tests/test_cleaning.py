@@ -101,7 +101,9 @@ def test_the_largest_amount_decides_the_unit(spark, largest, was_micros):
     [([1, 19_999], False), ([1, 20_001], True), ([1, 10_000, 10**9], False), ([], False)],
 )
 def test_the_median_order_value_decides_the_unit(spark, order_values, was_micros):
-    buyers = frame(spark, "spent bigint, orders bigint", [(9, 0), *((2 * v, 2) for v in order_values)])
+    buyers = frame(
+        spark, "spent bigint, orders bigint", [(9, 0), *((2 * v, 2) for v in order_values)]
+    )
     verdict = cleaning.micros_by_order_value(buyers, "spent", "orders")
     assert buyers.select(verdict).first()[0] is was_micros
 
@@ -115,7 +117,9 @@ def test_the_median_order_value_decides_the_unit(spark, order_values, was_micros
     ],
 )
 def test_time_and_revenue_come_from_the_first_column_present(spark, columns, seconds):
-    rows = flatten.canonical_columns(spark.sql(f"SELECT '1' visitor_id, 3 total_revenue, {columns}"))
+    rows = flatten.canonical_columns(
+        spark.sql(f"SELECT '1' visitor_id, 3 total_revenue, {columns}")
+    )
     assert rows.selectExpr("unix_seconds(start_time)", "revenue").first() == (seconds, 3)
 
 
@@ -162,10 +166,11 @@ def test_a_session_is_cleaned_alike_from_the_archive_and_from_an_export(spark, t
 def test_a_rerun_replaces_its_own_stage_only(spark, tmp_path, caplog):
     save_table(tmp_path, "raw_sessions", [raw_session()], RAW_SESSIONS)
     archive = [session("kept"), session("junk", city="Mountain View")]
-    data_dir, output_dir = save_table(tmp_path, "flat_sessions", archive, FLAT_SESSIONS), str(tmp_path)
+    data_dir = output_dir = save_table(tmp_path, "flat_sessions", archive, FLAT_SESSIONS)
     ingestion.preprocess_export(spark, data_dir, output_dir)
     with caplog.at_level(logging.INFO, "clickvalue"):
         for _ in range(2):
             ingestion.clean_archive(spark, data_dir, output_dir)
-    assert [read_stage(spark, output_dir, stage).count() for stage in ("train", "scoring")] == [1, 1]
+    for stage in ("train", "scoring"):
+        assert read_stage(spark, output_dir, stage).count() == 1
     assert "read 2 sessions, removed 1 (50.00%), kept 1" in caplog.text

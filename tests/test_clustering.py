@@ -129,8 +129,15 @@ def test_separation_describes_the_stored_clusters(spark, sample, scores, tmp_pat
     visitors = pd.read_parquet(stored(tmp_path, "visitor_clusters")).merge(scores)
     assert len(rows) == 17 + 14
     for row in rows:
-        medians = visitors[visitors.buyer_flag == row.buyer_flag].groupby("cluster_id")[row.score_name].median()
-        assert row[2:] == (len(medians), min(medians), max(medians), np.ptp(medians), medians.nunique())
+        group = visitors[visitors.buyer_flag == row.buyer_flag]
+        medians = group.groupby("cluster_id")[row.score_name].median()
+        assert row[2:] == (
+            len(medians),
+            min(medians),
+            max(medians),
+            np.ptp(medians),
+            medians.nunique(),
+        )
 
 
 def test_every_clean_visitor_gets_a_segment_and_its_advice(spark, sample, tmp_path):
@@ -145,7 +152,9 @@ def test_every_clean_visitor_gets_a_segment_and_its_advice(spark, sample, tmp_pa
     assert len(keyed(clusters, "final_cluster")) == 8
     for _, name, *advice in clusters.collect():
         assert advice == (list(playbook[name][1:]) if name in playbook else [None] * 4)
-    assert_same_rows(read_csv(spark, str(stored(tmp_path, "segments_csv")), dict(result.dtypes)), result)
+    assert_same_rows(
+        read_csv(spark, str(stored(tmp_path, "segments_csv")), dict(result.dtypes)), result
+    )
 
 
 def test_tier_quality_equals_the_brute_force_one(spark):
@@ -173,7 +182,9 @@ def test_the_grid_silhouette_copes_with_outliers_ties_and_a_lone_point(spark):
     assert row.silhouette == pytest.approx(silhouette, abs=0.01)
 
 
-@pytest.mark.parametrize("tiers, n, k", [(["a", "a", "a"], 3, 1), (["a", "b"], 2, 2), ([None], 0, 0)])
+@pytest.mark.parametrize(
+    "tiers, n, k", [(["a", "a", "a"], 3, 1), (["a", "b"], 2, 2), ([None], 0, 0)]
+)
 def test_indices_need_two_clusters_and_more_points(spark, tiers, n, k):
     scored = frame(spark, SCORED, [(tier, 0.5, float(place)) for place, tier in enumerate(tiers)])
     row = grouping_quality(scored, "tier", ["p_buy", "e_revenue"]).first()

@@ -12,12 +12,18 @@ SHORT = FoldSchedule(feature_days=4, target_days=2, step_days=3)
 
 
 @pytest.mark.parametrize(
-    "last_day, inclusive_end, count", [(637, False, 7), (380, False, 2), (380, True, 3), (9, True, 0)]
+    "last_day, inclusive_end, count", [
+        (637, False, 7),
+        (380, False, 2),
+        (380, True, 3),
+        (9, True, 0),
+    ]
 )
 def test_a_fold_must_end_before_the_history_does(spark, last_day, inclusive_end, count):
     rows = sessions(spark, session(day=0), session(day=last_day))
     for time_column in ("visit_date", "start_time"):
-        assert time_folds(rows, FoldSchedule(), time_column, inclusive_end, at_least=0).count == count
+        calendar = time_folds(rows, FoldSchedule(), time_column, inclusive_end, at_least=0)
+        assert calendar.count == count
 
 
 def test_fewer_than_three_folds_are_refused(spark):
@@ -32,7 +38,11 @@ def test_sessions_land_in_every_window_that_covers_them(spark, schedule):
     rows = sessions(spark, *(session(day=day) for day in range(30)), session(visit_date=None))
     calendar = time_folds(rows, schedule)
     expected = {
-        (fold + 1, FIRST_DAY + timedelta(fold * schedule.step_days + day), day >= schedule.feature_days)
+        (
+            fold + 1,
+            FIRST_DAY + timedelta(fold * schedule.step_days + day),
+            day >= schedule.feature_days,
+        )
         for fold in range(calendar.count)
         for day in range(schedule.total_days)
     }

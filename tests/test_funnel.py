@@ -18,7 +18,12 @@ ODD_HITS = [
     },
     "lost",
     {"type": "event", "time": 32, "page": "no object", "eCommerceAction": {"action_type": 3}},
-    {"time": "-40", "eCommerceAction": {"action_type": "n/a"}, "product": None, "transaction": None},
+    {
+        "time": "-40",
+        "eCommerceAction": {"action_type": "n/a"},
+        "product": None,
+        "transaction": None,
+    },
     {"time": "12.5", "product": [{"v2ProductName": "Men's True Tee"}], "transaction": ""},
 ]
 

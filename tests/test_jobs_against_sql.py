@@ -21,7 +21,7 @@ STATED_JOBS = [name for name in JOBS if _sql_of(name)]
 
 @pytest.fixture(scope="module")
 def barren_shop(tmp_path_factory) -> str:
-    """Nobody buys or returns, most columns are null or constant, and so most ratios are undefined."""
+    """Nobody buys or returns and most columns are null or constant, so few ratios are defined."""
     folder = tmp_path_factory.mktemp("barren")
     archive = [session(f"0{day}", day) for day in (0, 1, 70, 130, 131, 200, 390, 400)]
     archive += [session("undated", 5, visit_date=None), session("refund", 9, revenue=-1_000_000)]

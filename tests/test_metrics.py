@@ -17,7 +17,9 @@ def test_average_precision_is_not_interpolated(spark, many_tasks):
 
 
 def test_a_score_on_the_threshold_predicts_a_purchase(spark):
-    scored = frame(spark, OUTCOMES, [(0.0, 5), (0.056, 0), (0.057, 5), (0.9, 5), (0.9, -3), (None, 5)])
+    scored = frame(
+        spark, OUTCOMES, [(0.0, 5), (0.056, 0), (0.057, 5), (0.9, 5), (0.9, -3), (None, 5)]
+    )
     best = metrics.fbeta_threshold(scored).first()
     assert best[:6] == (0.057, pytest.approx(10 / 15), 2, 1, 1, 1)
     assert best[2:] == tuple(metrics.classification_report(scored, 0.057).first())
@@ -32,7 +34,7 @@ def test_tied_visitors_share_a_percentile_across_blocks(spark, many_tasks):
 
 
 def min_max_isotonic(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The isotonic fit by its definition: the greatest of the least means of runs around a score."""
+    """The isotonic fit by definition: the greatest of the least means of runs around a score."""
     counts = (rows.target_revenue > 0).groupby(rows.p_buy).agg(["sum", "size"])
     buyers, sizes = (np.concatenate([[0], counts[name].cumsum()]) for name in ("sum", "size"))
     fitted = np.zeros(len(counts))
@@ -46,7 +48,14 @@ def min_max_isotonic(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def data_dir(request, tmp_path) -> str:
     if request.param == "sample":
         return data_folder("sf0.1")
-    earlier = [("a", 0.2, 5), ("a", 0.2, 5), ("b", 0.2, 0), ("c", 0.4, 0), ("d", 0.6, 5), ("e", None, 5)]
+    earlier = [
+        ("a", 0.2, 5),
+        ("a", 0.2, 5),
+        ("b", 0.2, 0),
+        ("c", 0.4, 0),
+        ("d", 0.6, 5),
+        ("e", None, 5),
+    ]
     later = [("a", 0.0, 5), ("b", 0.5, 0), ("c", 1.0, 0), ("d", None, 0)]
     rows = [
         dict(zip(BACKTEST_SCORES, (visitor, fold, run, p_buy, None, revenue)))

@@ -10,7 +10,21 @@ from tests.builders import frame
 
 # Fragments that look like syntax, mixed with arbitrary characters.
 FRAGMENTS = st.sampled_from(
-    ["True", "': None", "null", "'", '"', "\\", "\\x41", "\xa0", "\U000e0001", ", ]", "(", "/", "\n"]
+    [
+        "True",
+        "': None",
+        "null",
+        "'",
+        '"',
+        "\\",
+        "\\x41",
+        "\xa0",
+        "\U000e0001",
+        ", ]",
+        "(",
+        "/",
+        "\n",
+    ]
 )
 TEXTS = st.lists(FRAGMENTS | st.text(max_size=3), max_size=5).map("".join)
 VALUES = st.recursive(

@@ -36,14 +36,17 @@ def values(spark, groups):
 
 def test_summaries_equal_those_of_pandas(values, groups):
     counts = ordering.value_counts(values, ["name"])
-    found = keyed(ordering.summarize(counts, ["name"], ordering.percentile_names([1, 50, 99])), "name")
+    found = keyed(
+        ordering.summarize(counts, ["name"], ordering.percentile_names([1, 50, 99])), "name"
+    )
     for name, members in groups.items():
         row, series = found[name], pd.Series(members)
         assert (row.n, row.distinct_values) == (len(members), series.nunique())
         assert [row.p01, row.p50, row.p99] == pytest.approx(np.percentile(members, [1, 50, 99]))
         assert (row.mean, row.population_std) == pytest.approx((series.mean(), series.std(ddof=0)))
     assert found["crowded"].skewness == pytest.approx(pd.Series(groups["crowded"]).skew())
-    assert (found["constant"].std, found["constant"].skewness, found["single"].std) == (0, None, None)
+    assert (found["constant"].std, found["constant"].skewness) == (0, None)
+    assert found["single"].std is None
 
 
 def test_cut_points_give_the_bin_of_the_share_strictly_below(values, groups):
@@ -83,7 +86,9 @@ def test_distinct_counts_skip_nulls(values, groups):
 def test_a_large_lookup_equals_a_left_join_and_spreads_hot_keys(spark, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
     # One frequent key has a match and the other has none.
-    rows = spark.range(0, 6000, 1, 30).selectExpr("id", "element_at(array(0, -1, id), int(id % 3) + 1) key")
+    rows = spark.range(0, 6000, 1, 30).selectExpr(
+        "id", "element_at(array(0, -1, id), int(id % 3) + 1) key"
+    )
     table = spark.range(0, 6000, 2).selectExpr("id AS key", "concat('v', id) AS label")
     found = joins.lookup(rows, table, ["key"])
     assert_same_rows(found, rows.join(table, "key", "left").select("id", "key", "label"))

@@ -20,21 +20,29 @@ def test_constant_and_empty_columns_are_dropped_unless_protected(spark, tmp_path
         session("1", 0, channel="it's", city="Ash", browser="a"),
         session("2", 1, channel="it's", browser="A"),
     ]
-    kept = quality.informative_sessions(spark, save_table(tmp_path, "flat_sessions", rows, FLAT_SESSIONS))
+    kept = quality.informative_sessions(
+        spark, save_table(tmp_path, "flat_sessions", rows, FLAT_SESSIONS)
+    )
     varying = ["visitor_id", "visit_id", "start_time", "visit_date", "browser", "city"]
     assert kept.columns == [*varying, "bounces", "new_visits", "revenue"]
     assert kept.count() == 2
 
 
 def test_nulls_and_nested_text_are_found(spark):
-    rows = frame(spark, "a string, b string, c int", [(None, " {", 1), (None, None, 2), ("[x", "", 3)])
+    rows = frame(
+        spark, "a string, b string, c int", [(None, " {", 1), (None, None, 2), ("[x", "", 3)]
+    )
     assert profiling.null_profile(rows).collect() == [("a", 2, 2 / 3), ("b", 1, 1 / 3)]
     assert profiling.json_like_columns(rows) == ["a"]
 
 
-@pytest.mark.parametrize("values", [[0.1 * n for n in range(11)], [2.5, 2.5], [-9.0, 0.3, 0.6, 7.0]])
+@pytest.mark.parametrize(
+    "values", [[0.1 * n for n in range(11)], [2.5, 2.5], [-9.0, 0.3, 0.6, 7.0]]
+)
 def test_histograms_equal_those_of_numpy(spark, values):
-    bins = distributions.histogram(frame(spark, "x double", zip([*values, None])), ["x"], 10, (-1, 3))
+    bins = distributions.histogram(
+        frame(spark, "x double", zip([*values, None])), ["x"], 10, (-1, 3)
+    )
     counts, edges = np.histogram(np.clip(values, -1, 3), 10)
     assert column(bins, "n", "bin") == counts.tolist()
     assert column(bins, "lower_edge", "bin") == pytest.approx(edges[:-1])
@@ -72,7 +80,9 @@ def test_mutual_information_of_a_copy_is_the_entropy(spark, many_tasks):
 
 
 def test_top_rows_give_each_copy_its_own_place(spark):
-    rows = frame(spark, "id string, amount int", [("b", 5), ("a", 5), ("a", 5), ("c", None), ("d", 9)])
+    rows = frame(
+        spark, "id string, amount int", [("b", 5), ("a", 5), ("a", 5), ("c", None), ("d", 9)]
+    )
     assert top_rows(rows, "amount", 3, ["id"]).collect() == [(1, "d", 9), (2, "a", 5), (3, "a", 5)]
 
 

@@ -25,7 +25,9 @@ from tests.support import column, keyed
     ],
 )
 def test_score_rules(spark, rule, values, scores):
-    visitors = frame(spark, "id int, x double, buyer_flag int", [(*row, 1) for row in enumerate(values)])
+    visitors = frame(
+        spark, "id int, x double, buyer_flag int", [(*row, 1) for row in enumerate(values)]
+    )
     assert column(scoring.score_table(visitors, {"x": rule}), "x_score", "id") == scores
 
 
@@ -69,7 +71,9 @@ def test_every_segment_name_can_be_earned(spark):
         for number, (name, (medians, share)) in enumerate(examples.items())
     ]
     numbers = ["customer_share", "revenue_share", *segments.MEDIAN_LETTERS.values()]
-    schema = "buyer_flag int, cluster_id int, expected string," + ",".join(f"{n} double" for n in numbers)
+    schema = "buyer_flag int, cluster_id int, expected string," + ",".join(
+        f"{n} double" for n in numbers
+    )
     named = segments.name_segments(frame(spark, schema, rows))
     assert column(named, "segment_name") == column(named, "expected")
 

@@ -12,12 +12,15 @@ from tests.support import assert_same_rows, column, stored
 
 AWKWARD_TEXTS = [
     None, "", " padded ", "007", 'say "hi", twice', '"', '""', "line\nbreak", "line\r\nbreak",
-    "return\ronly", "ends with \\", '\\"', "café\N{ZERO WIDTH SPACE} €", "#no comment", "x" * 300_000,
+    "return\ronly", "ends with \\", '\\"', "café\N{ZERO WIDTH SPACE} €", "#no comment",
+    "x" * 300_000,
 ]
 
 
 def test_every_text_survives_a_csv_round_trip(spark, tmp_path):
-    rows = frame(spark, "text string, id int, last string", [(t, n, t) for n, t in enumerate(AWKWARD_TEXTS)])
+    rows = frame(
+        spark, "text string, id int, last string", [(t, n, t) for n, t in enumerate(AWKWARD_TEXTS)]
+    )
     path = export_csv(rows.coalesce(1), str(tmp_path), "texts")
     assert_same_rows(read_csv(spark, path, {"id": "int"}), rows)
 
@@ -32,7 +35,8 @@ def test_an_export_can_be_previewed_and_appended_to(spark, tmp_path):
     for _ in range(3):
         path = export_csv(raw, str(tmp_path), "export", append=True)
     assert read_sessions(spark, path).count() == 3
-    assert read_sessions(spark, path, ["channel", "visitor_id"], limit=1).collect() == [("Direct", "007")]
+    preview = read_sessions(spark, path, ["channel", "visitor_id"], limit=1)
+    assert preview.collect() == [("Direct", "007")]
 
 
 def test_a_file_with_another_header_fails_instead_of_shifting_values(spark, tmp_path):
@@ -64,7 +68,9 @@ def test_a_rerun_takes_the_place_of_a_stage_only_if_it_succeeds(spark, tmp_path)
     folder = str(tmp_path)
     earlier = write_stage(spark.range(1), folder, "numbers")
     with pytest.raises(Exception, match="made-up failure"):
-        write_stage(spark.range(5).where("raise_error('made-up failure') IS NULL"), folder, "numbers")
+        write_stage(
+            spark.range(5).where("raise_error('made-up failure') IS NULL"), folder, "numbers"
+        )
     assert read_stage(spark, folder, "numbers").count() == 1
     write_stage(spark.range(3), folder, "numbers")
     assert (read_table(spark, folder, "numbers").count(), earlier.count()) == (3, 1)
@@ -96,7 +102,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_a_job_runs_from_the_command_line(spark, configure, tmp_path):
     configure("spark.sql.session.timeZone", "UTC")
-    data_dir = save_table(tmp_path, "flat_sessions", [session(revenue=n) for n in range(5)], FLAT_SESSIONS)
+    data_dir = save_table(
+        tmp_path, "flat_sessions", [session(revenue=n) for n in range(5)], FLAT_SESSIONS
+    )
     result = str(tmp_path / "result")
     main(["top_revenue_sessions", "--data-dir", data_dir, "--count", "2", "--save", result])
     assert column(spark.read.parquet(result), "revenue", "position") == [4, 3]

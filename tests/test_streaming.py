@@ -25,14 +25,20 @@ def test_a_late_session_counts_on_its_own_day(spark, tmp_path):
     order = {"transactionRevenue": "5", "pageviews": "4"}
     junk = raw_session(geo_network={"city": "Mountain View"})
     deliveries = [
-        [raw_session(), raw_session(visit_date="20231115"), raw_session(visit_date="20240501"), junk],
+        [
+            raw_session(),
+            raw_session(visit_date="20231115"),
+            raw_session(visit_date="20240501"),
+            junk,
+        ],
         [raw_session(totals=order), raw_session(channel="(not set)"), raw_session(visit_date="?")],
         [junk],
     ]
     for rows in deliveries:
         inbox = export_csv(raw_sessions(spark, *rows), str(tmp_path), "inbox", append=True)
         table = update_daily_traffic(spark, inbox, str(tmp_path))
-    assert sorted(table.selectExpr("string(visit_date)", "channel", "sessions", "revenue").collect()) == [
+    days = table.selectExpr("string(visit_date)", "channel", "sessions", "revenue")
+    assert sorted(days.collect()) == [
         ("2023-11-14", "Direct", 2, 5),
         ("2023-11-14", "unknown", 1, 0),
         ("2023-11-15", "Direct", 1, 0),
