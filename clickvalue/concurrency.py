@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,3 +22,10 @@ def concurrently(spark: SparkSession, steps: Sequence[Callable[[], Any]]) -> lis
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def map_concurrently[Item, Result](
+    spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """``concurrently`` for one step on each of several items."""
+    return concurrently(spark, [partial(step, item) for item in items])

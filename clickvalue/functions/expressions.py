@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import json
-import operator
 from collections.abc import Iterable
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column
@@ -68,9 +66,3 @@ def first_match(rules: Iterable[tuple[Column | str, Any]], otherwise: Any = None
     for condition, value in rules:
         result = (F if result is None else result).when(as_formula(condition), value)
     return F.lit(otherwise) if result is None else result.otherwise(otherwise)
-
-
-def mean_of(columns: Iterable[ColumnOrName]) -> Column:
-    """The row-wise mean of several columns."""
-    values = [as_column(column) for column in columns]
-    return reduce(operator.add, values) / len(values)

@@ -96,9 +96,8 @@ def validate_hurdle_model(
     folder = output_dir or new_folder(spark)
     select_features(spark, data_dir, folder)
     table = read_stage(spark, folder, SELECTED_TABLE)
-    scored = _score_validation(
-        HurdleModel.fit(table, FeatureLists.load(spark, folder), runs), table
-    )
+    model = HurdleModel.fit(table, FeatureLists.load(spark, folder), runs)
+    scored = _score_validation(model, table)
     concurrently(
         spark,
         [
@@ -173,10 +172,8 @@ def _predict(
 ) -> tuple[DataFrame, float | None]:
     """The stored predictions and their mean ``p_buy``."""
     ranked = metrics.with_score_position(checkpoint(model.score(visitors).drop("runs")))
-    marked = derive(ranked, top_decile="position <= group_size DIV 10").drop(
-        "position", "group_size"
-    )
-    predictions = write_stage(marked, output_dir, PREDICTIONS_TABLE)
+    marked = derive(ranked, top_decile="position <= group_size DIV 10")
+    predictions = write_stage(marked.drop("position", "group_size"), output_dir, PREDICTIONS_TABLE)
     (summary,) = report(
         "Predictions",
         predictions.selectExpr(
@@ -207,10 +204,8 @@ def _report_validation(scored: DataFrame) -> float | None:
     ensemble = scored.selectExpr("'ensemble' AS model", "target_revenue", "p_buy", "e_revenue")
     models = seeds.unionByName(ensemble)
     buyers = derive(models.where("target_revenue > 0"), prediction="e_revenue")
-    errors = pick(
-        metrics.regression_errors(buyers, ["model"]), "model", "n", "rmse", "r2", "baseline_rmse"
-    )
-    report("Validation of e_revenue", errors)
+    errors = metrics.regression_errors(buyers, ["model"])
+    report("Validation of e_revenue", pick(errors, "model", "n", "rmse", "r2", "baseline_rmse"))
     rows = report("Validation of p_buy", metrics.propensity_metrics(models, ["model"]))
     overall = next((row for row in rows if row.model == "ensemble" and row.buyers), None)
     if overall is None:

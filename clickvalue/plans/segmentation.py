@@ -22,6 +22,9 @@ SEGMENT_COLUMNS = (
     *segments.ADVICE_COLUMNS,
     "recency", "frequency", "monetary", "lifetime", "engagement", "diversity",
 )
+PROFILE_COLUMNS = (
+    "customers", "customer_share", "revenue_share", *segments.MEDIAN_LETTERS, "segment_name",
+)
 
 SEGMENTS_TABLE = "segments"
 
@@ -64,28 +67,18 @@ def buyer_segment_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Profile and name the buyer clusters, and store each buyer's cluster and name."""
-    profiles = _profile_and_store(
-        _scores(spark, data_dir, "buyer_flag = 1"), output_dir, "buyer_segments"
-    )
-    return pick(
-        profiles,
-        "cluster_id",
-        "customers",
-        "customer_share",
-        "revenue_share",
-        *"rfmlebqd",
-        "segment_name",
-    )
+    buyers = _scores(spark, data_dir, "buyer_flag = 1")
+    profiles = _profile_and_store(buyers, output_dir, "buyer_segments")
+    return pick(profiles, "cluster_id", *PROFILE_COLUMNS).drop("h")
 
 
 def nonbuyer_segment_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Profile and name the non-buyer clusters, and store each non-buyer's cluster and name."""
-    profiles = _profile_and_store(
-        _scores(spark, data_dir, "buyer_flag = 0"), output_dir, "nonbuyer_segments"
-    )
-    return pick(profiles, "cluster_id", "customers", "customer_share", *"rflebqdh", "segment_name")
+    non_buyers = _scores(spark, data_dir, "buyer_flag = 0")
+    profiles = _profile_and_store(non_buyers, output_dir, "nonbuyer_segments")
+    return pick(profiles, "cluster_id", *PROFILE_COLUMNS).drop("revenue_share", "m")
 
 
 def score_separation(
@@ -110,13 +103,10 @@ def segment_customers(
     clustered, profiles = _cluster_and_name(scoring.score_table(visitors))
     full = segments.segment_table(clustered, profiles, inputs.playbook(spark, data_dir))
     stored = pick(write_stage(full, folder, SEGMENTS_TABLE), *SEGMENT_COLUMNS)
-    sizes = ("customers", "customer_share", "revenue_share")
-    summary = pick(profiles, "final_cluster", "segment_name", *sizes, *segments.MEDIAN_LETTERS)
+    summary = pick(profiles, "final_cluster", *PROFILE_COLUMNS)
     concurrently(
-        spark, [
-            lambda: export_csv(stored, folder, "segments_csv"),
-            lambda: report("Cluster", summary),
-        ]
+        spark,
+        [lambda: export_csv(stored, folder, "segments_csv"), lambda: report("Cluster", summary)],
     )
     return stored
 
@@ -169,9 +159,8 @@ def value_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scores(spark: SparkSession, data_dir: str, group: str = "true") -> DataFrame:
     columns = ["visitor_id", "buyer_flag", *scoring.SCORE_RULES]
-    return scoring.score_table(
-        lrfm.lrfm_table(inputs.dated_archive(spark, data_dir), columns).where(group)
-    )
+    visitors = lrfm.lrfm_table(inputs.dated_archive(spark, data_dir), columns)
+    return scoring.score_table(visitors.where(group))
 
 
 def _cluster_and_name(scores: DataFrame) -> tuple[DataFrame, DataFrame]:

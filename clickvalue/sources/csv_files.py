@@ -105,5 +105,6 @@ def export_csv(
     folder = output_dir or new_folder(spark)
     extended = complete_versions(spark, folder, name) if append else []
     path = extended[-1] if extended else new_version(spark, folder, name)
-    rows.selectExpr(*fields).write.options(**_WRITE_OPTIONS).csv(path, mode="append")
+    writer = rows.selectExpr(*fields).write.options(**_WRITE_OPTIONS)
+    writer.csv(path, mode="append" if extended else "error")
     return path

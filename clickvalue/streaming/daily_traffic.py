@@ -4,30 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickvalue.functions.dates import month_label
 from clickvalue.functions.expressions import named
 from clickvalue.operators.cleaning import remove_junk
 from clickvalue.operators.flatten import flatten_sessions
+from clickvalue.operators.reshape import derive
 from clickvalue.operators.traffic import dated
 from clickvalue.streaming.files import FILES_PER_BATCH, arriving_exports, catch_up
 from clickvalue.streaming.upsert import UpsertTable
 
 TABLE = "daily_channel_traffic"
 KEYS = ["visit_date", "channel"]
+TOTALS = ("sessions", "purchases", "bounces", "transaction_count", "revenue")
 
 
 def daily_channel_traffic(raw: DataFrame) -> DataFrame:
     """Clean sessions, purchases, bounces, orders and revenue per day and channel."""
     sessions = dated(remove_junk(flatten_sessions(raw))).fillna({"channel": "unknown"})
-    return sessions.groupBy(*KEYS).agg(
-        *named(
-            sessions="count(*)",
-            purchases="count_if(revenue > 0)",
-            bounces="sum(bounces)",
-            transaction_count="sum(transaction_count)",
-            revenue="sum(revenue)",
-        )
-    )
+    return _add_up(derive(sessions, sessions="1", purchases="if(revenue > 0, 1, 0)"))
+
+
+def _add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*KEYS).agg(*named(**{name: f"sum({name})" for name in TOTALS}))
 
 
 def update_daily_traffic(
@@ -35,18 +32,14 @@ def update_daily_traffic(
 ) -> DataFrame:
     """Count the CSV exports not seen before into the stored table, and return it.
 
-    There is no watermark, since a session counts on its own day however late it comes. The state
-    stays small all the same, at one row per day and channel. Only changed months are rewritten.
+    Each batch's totals are added to the stored ones. That needs no watermark, so a session counts
+    on its own day however late it comes.
     """
-    totals = daily_channel_traffic(arriving_exports(spark, inbox, files_per_batch))
-    table = UpsertTable(spark, output_dir, TABLE)
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        table.merge(batch_id, changed, "month", month_label("visit_date"), _replace_rows)
-
-    catch_up(totals.writeStream.outputMode("update").foreachBatch(store), output_dir, TABLE)
-    return table.read(totals.schema)
-
-
-def _replace_rows(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    return stored.join(changed, KEYS, "left_anti").unionByName(changed)
+    exports = arriving_exports(spark, inbox, files_per_batch)
+    schema = daily_channel_traffic(exports).schema
+    table = UpsertTable(spark, output_dir, TABLE, schema, KEYS, _add_up)
+    writer = exports.writeStream.foreachBatch(
+        lambda batch, batch_id: table.merge(daily_channel_traffic(batch), batch_id)
+    )
+    catch_up(writer, output_dir, TABLE)
+    return table.read()

@@ -2,71 +2,75 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickvalue.operators.reshape import top_per_group
 from clickvalue.sources.versions import MARK_COMPLETE, complete_versions, new_version
-from clickvalue.sources.workspace import checkpoint, find_paths
+from clickvalue.sources.workspace import scratch_table
+
+# The table is written whole again once its updates reach this share of its rows, or this number.
+REWRITE_SHARE = 0.25
+MAX_UPDATES = 20
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A partitioned stage, of which each batch rewrites only the partitions that it touches.
+    """A stage with one current row per key. ``combine`` reduces rows that share a key to one.
 
-    The table consists of the newest complete copy of every partition. Nothing is changed in
-    place, so a failure at any moment leaves the previous state readable.
+    A small batch writes only the rows that it changes, as an update over the last whole version,
+    so writing costs in proportion to the batches and not to the table. Nothing is changed in
+    place: a failure at any moment leaves the previous state readable.
     """
 
     spark: SparkSession
     output_dir: str
     stage: str
+    schema: StructType
+    keys: list[str]
+    combine: Callable[[DataFrame], DataFrame]
 
-    def read(self, schema: StructType) -> DataFrame:
+    def read(self) -> DataFrame:
         """The current rows; none before the first batch."""
-        return self.spark.read.schema(schema).parquet(*self._current().values())
-
-    def merge(
-        self,
-        batch_id: int,
-        changes: DataFrame,
-        partition_name: str,
-        partition: Column,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> None:
-        """Store ``combine(stored rows, changes)`` for the partitions that ``changes`` fall in.
+        whole, *updates = self._layers()
+        if not updates:
+            return whole
+        changed = self._newest(updates)
+        return changed.unionByName(whole.join(changed, self.keys, "left_anti"))
 
-        A batch that is complete already is being delivered again, and changes nothing. It is
-        computed all the same, because that is when a stream commits its own state.
-        """
-        changes, label = checkpoint(changes), f"-batch{batch_id}"
-        if any(version.endswith(label) for version in self._versions()):
+    def merge(self, changes: DataFrame, batch_id: int) -> None:
+        """Combine a batch's rows with the stored ones, unless that batch was merged before."""
+        label = f"-batch{batch_id}-"
+        if any(label in version.rsplit("/", 1)[1] for version in self._versions()):
             return
-        current = self._current()
-        if not all(name.startswith(f"{partition_name}=") for name in current):
-            raise ValueError(f"The table {self.stage} is not partitioned by {partition_name}")
-        values = changes.select(partition).distinct().collect() if current else []
-        touched = {f"{partition_name}={value}" for (value,) in values} & current.keys()
-        if touched:
-            stored = self.spark.read.schema(changes.schema).parquet(*map(current.get, touched))
-            changes = combine(stored, changes)
-        writer = changes.withColumn(partition_name, partition).write.options(**MARK_COMPLETE)
-        path = new_version(self.spark, self.output_dir, self.stage) + label
-        writer.parquet(path, partitionBy=partition_name)
-
-    def superseded(self) -> list[str]:
-        """The folders that newer batches have replaced, for a retention job to dispose of."""
-        current = set(self._current().values())
-        return [path for path in self._copies() if path not in current]
+        changes = scratch_table(changes)
+        whole, *updates = self._layers()
+        pending = reduce(DataFrame.unionByName, updates, changes)
+        if len(updates) >= MAX_UPDATES or pending.count() >= REWRITE_SHARE * whole.count():
+            kind, stored = "whole", self.read()
+        else:
+            known = [layer.join(changes, self.keys, "left_semi") for layer in (whole, *updates)]
+            kind, stored = "update", self._newest(known)
+        path = new_version(self.spark, self.output_dir, self.stage) + label + kind
+        self.combine(stored.unionByName(changes)).write.options(**MARK_COMPLETE).parquet(path)
 
     def _versions(self) -> list[str]:
         return complete_versions(self.spark, self.output_dir, self.stage)
 
-    def _copies(self) -> list[str]:
-        """Every complete copy of a partition, oldest first."""
-        return [path for batch in self._versions() for path in find_paths(self.spark, batch, "*=*")]
+    def _layers(self) -> list[DataFrame]:
+        """The last whole version, which is empty at first, and then the updates since."""
+        paths = []
+        for version in self._versions():
+            paths = [version] if version.endswith("-whole") else [*paths, version]
+        reader = self.spark.read.schema(self.schema)
+        return [reader.parquet(path) for path in paths] or [reader.parquet()]
 
-    def _current(self) -> dict[str, str]:
-        return {path.rsplit("/", 1)[1]: path for path in self._copies()}
+    def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
+        numbered = [layer.withColumn("_layer", F.lit(age)) for age, layer in enumerate(layers)]
+        rows = reduce(DataFrame.unionByName, numbered)
+        return top_per_group(rows, self.keys, [F.desc("_layer")], 1).select(*self.schema.names)

@@ -15,7 +15,6 @@ from clickvalue.streaming.files import FILES_PER_BATCH, arriving_sessions, catch
 from clickvalue.streaming.upsert import UpsertTable
 
 TABLE = "visitors"
-BUCKETS = 8
 
 
 def visitor_summary(sessions: DataFrame) -> DataFrame:
@@ -49,35 +48,15 @@ def _combine(summaries: DataFrame) -> DataFrame:
     )
 
 
-def merge_sessions(
-    table: UpsertTable, sessions: DataFrame, batch_id: int, buckets: int = BUCKETS
-) -> None:
-    """Insert one batch's new visitors and update its known ones.
-
-    Buckets use the hash of Spark's shuffle. If their number divides that of the shuffle
-    partitions, each task writes into a single bucket and no further shuffle is needed.
-    """
-    table.merge(
-        batch_id,
-        visitor_summary(sessions),
-        f"bucket_of_{buckets:d}",
-        F.pmod(F.hash("visitor_id"), F.lit(buckets)),
-        lambda stored, changes: _combine(stored.unionByName(changes)),
-    )
-
-
 def upsert_visitors(
-    spark: SparkSession,
-    inbox: str,
-    output_dir: str,
-    buckets: int = BUCKETS,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, inbox: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Merge the session files not seen before into the stored visitor table, and return it."""
     sessions = arriving_sessions(spark, inbox, files_per_batch)
-    table = UpsertTable(spark, output_dir, TABLE)
+    schema = visitor_summary(sessions).schema
+    table = UpsertTable(spark, output_dir, TABLE, schema, ["visitor_id"], _combine)
     writer = sessions.writeStream.foreachBatch(
-        lambda batch, batch_id: merge_sessions(table, batch, batch_id, buckets)
+        lambda batch, batch_id: table.merge(visitor_summary(batch), batch_id)
     )
     catch_up(writer, output_dir, TABLE)
-    return table.read(visitor_summary(sessions).schema)
+    return table.read()

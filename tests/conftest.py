@@ -18,10 +18,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # A join that lacks a condition fails instead of running.
         "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "4g",
-        # The optimising compiler costs more than it saves on a few rows.
+        "spark.default.parallelism": "4",
+        # The optimising compiler and full plan descriptions cost more than they give on a few rows.
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = create_session("local[4]", settings)
+    session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

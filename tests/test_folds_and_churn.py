@@ -12,12 +12,8 @@ SHORT = FoldSchedule(feature_days=4, target_days=2, step_days=3)
 
 
 @pytest.mark.parametrize(
-    "last_day, inclusive_end, count", [
-        (637, False, 7),
-        (380, False, 2),
-        (380, True, 3),
-        (9, True, 0),
-    ]
+    "last_day, inclusive_end, count",
+    [(637, False, 7), (380, False, 2), (380, True, 3), (9, True, 0)],
 )
 def test_a_fold_must_end_before_the_history_does(spark, last_day, inclusive_end, count):
     rows = sessions(spark, session(day=0), session(day=last_day))

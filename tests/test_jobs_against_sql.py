@@ -1,5 +1,6 @@
 """Every job that has DuckDB SQL beside it must return what that SQL returns."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -51,11 +52,21 @@ def _check(spark, name: str, data_dir: str) -> None:
     assert_same_rows(JOBS[name](spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_the_sample_tables(spark, name):
-    _check(spark, name, data_folder("sf0.01"))
+@pytest.fixture(scope="module")
+def checks(request, spark, barren_shop) -> dict[tuple[str, str], Future]:
+    """The outcome of every selected comparison. They run side by side, as each mostly waits."""
+    folders = {"sample": data_folder("sf0.01"), "barren": barren_shop}
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            (case["name"], case["shop"]): pool.submit(
+                _check, spark, case["name"], folders[case["shop"]]
+            )
+            for case in selected
+        }
 
 
+@pytest.mark.parametrize("shop", ["sample", "barren"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_a_shop_without_sales(spark, barren_shop, name):
-    _check(spark, name, barren_shop)
+def test_the_job_returns_what_its_sql_does(checks, name, shop):
+    checks[name, shop].result()

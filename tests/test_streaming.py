@@ -1,13 +1,14 @@
-import pytest
+import pandas as pd
+from pyspark.sql import functions as F
 
 from clickvalue.operators.hits import funnel_sessions
 from clickvalue.sources.csv_files import export_csv
 from clickvalue.streaming.daily_traffic import update_daily_traffic
 from clickvalue.streaming.funnel import ingest_incremental
 from clickvalue.streaming.upsert import UpsertTable
-from clickvalue.streaming.visitors import merge_sessions, upsert_visitors, visitor_summary
-from tests.builders import actions, history, raw_session, raw_sessions, session, sessions
-from tests.support import assert_same_rows, column, keyed
+from clickvalue.streaming.visitors import upsert_visitors, visitor_summary
+from tests.builders import actions, frame, history, raw_session, raw_sessions, session, sessions
+from tests.support import assert_same_rows, keyed, stored
 
 
 def test_funnel_records_are_appended_once_across_restarts(spark, tmp_path):
@@ -60,22 +61,39 @@ def test_merged_visitors_equal_those_of_one_batch(spark, tmp_path):
     assert keyed(table, "visitor_id")["mover"][-2:] == ("2022-01", "Social")
 
 
+def counts(spark, *ids):
+    return frame(spark, "id int, n bigint", [(key, 1) for key in ids])
+
+
+def counter_table(spark, folder):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    return UpsertTable(spark, str(folder), "counts", counts(spark).schema, ["id"], add_up)
+
+
+def test_small_batches_write_only_their_rows_until_a_rewrite_pays(spark, tmp_path):
+    table, written = counter_table(spark, tmp_path), []
+    batches = [range(20), [0, 20], [0], [], [0, 1, 20]]
+    for number, ids in enumerate(batches):
+        table.merge(counts(spark, *ids), number)
+        written.append(len(pd.read_parquet(stored(tmp_path, "counts"))))
+        so_far = pd.Series([key for batch in batches[: number + 1] for key in batch])
+        assert sorted(table.read().collect()) == sorted(so_far.value_counts().items())
+    assert written == [20, 2, 1, 0, 21]
+
+
 def test_failed_and_repeated_batches_change_nothing(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "visitors")
-    batch = sessions(spark, session("a"))
-    schema = visitor_summary(batch).schema
-    assert table.read(schema).isEmpty()
-    merge_sessions(table, batch, 0)
-    merge_sessions(table, batch, 0)
+    table = counter_table(spark, tmp_path)
+    assert table.read().isEmpty()
+    table.merge(counts(spark, 7), 0)
+    table.merge(counts(spark, 7), 0)
 
     # A write that died half-way, made up for the test.
-    debris = tmp_path / "visitors" / "v000002-batch1" / "bucket_of_8=0"
-    debris.mkdir(parents=True)
+    debris = tmp_path / "counts" / "v000002-batch1-whole"
+    debris.mkdir()
     (debris / "part-0.parquet").write_text("half a file")
-    assert column(table.read(schema), "sessions") == [1]
+    assert table.read().collect() == [(7, 1)]
 
-    merge_sessions(table, batch, 1)
-    assert column(table.read(schema), "sessions") == [2]
-    assert ["batch0" in path for path in table.superseded()] == [True]
-    with pytest.raises(ValueError, match="bucket_of_4"):
-        merge_sessions(table, batch, 2, buckets=4)
+    table.merge(counts(spark, 7), 1)
+    assert table.read().collect() == [(7, 2)]
