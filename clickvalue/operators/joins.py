@@ -13,8 +13,8 @@ from clickvalue.sources.workspace import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.clickvalue.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# How many of the most frequent keys are served by broadcast when the whole lookup is too large.
-HOT_KEYS = 10_000
+# A key with this share of the rows is hot. There can be at most 10,000 such keys to broadcast.
+HOT_SHARE = 1e-4
 
 
 def join_groups(
@@ -29,8 +29,8 @@ def join_groups(
 def lookup(frame: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of ``table``, which has one row per key, to ``frame``; null if it has none.
 
-    The table is measured and broadcast if it is small. Otherwise only its rows for the most
-    frequent keys of ``frame`` are, and the remaining rows meet theirs in a shuffle.
+    The table is measured and broadcast if it is small. Otherwise only its rows for the hot keys
+    of ``frame`` are, and the remaining rows meet theirs in a shuffle.
     """
     table = checkpoint(table)
     return _attach(frame, table, keys, table.agg(_size_in_bytes(table)).first()[0], frame)
@@ -75,7 +75,7 @@ def _attach(
     values = [name for name in table.columns if name not in keys]
     hot_names = {name: f"_hot_{name}" for name in values}
     frequencies = key_source.groupBy(*keys).agg(F.count("*").alias("_hot_rows"))
-    hot_keys = frequencies.orderBy(F.desc("_hot_rows"), *keys).limit(HOT_KEYS)
+    hot_keys = frequencies.where(F.col("_hot_rows") >= HOT_SHARE * key_source.count())
     hot = checkpoint(join_groups(hot_keys, table.withColumnsRenamed(hot_names), keys, "left"))
 
     # Rows that are served already pass through the shuffle in lanes of their own, one for each

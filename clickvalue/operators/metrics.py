@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickvalue.functions.expressions import first_match, named, number_literal
+from clickvalue.functions.expressions import first_match, named, number_literal, quoted
 from clickvalue.operators.ordering import running_totals, summarize, with_position
 from clickvalue.operators.reshape import derive, melt, pick
 from clickvalue.sources.workspace import checkpoint
@@ -255,13 +255,16 @@ def lift_capture(scored: DataFrame, by: Sequence[str] = (), top_pct: int = 10) -
     )
 
 
-def rank_customers(scored: DataFrame, block_rows: int = _TIE_BLOCK_ROWS) -> DataFrame:
+def rank_customers(
+    scored: DataFrame, keep: Sequence[str] = (), block_rows: int = _TIE_BLOCK_ROWS
+) -> DataFrame:
     """Every visitor's position by predicted value, and a percentile that tied visitors share.
 
     One score may be held by a large part of all visitors, so its first and last position are
-    gathered and handed back per block of ``block_rows`` positions.
+    gathered and handed back per block of ``block_rows`` positions. ``keep`` names columns to bring
+    along, such as a label.
     """
-    positions = with_score_position(pick(scored, "visitor_id", "p_buy", "e_revenue"))
+    positions = with_score_position(pick(scored, "visitor_id", "p_buy", "e_revenue", *keep))
     ranked = derive(positions, block=f"position DIV {block_rows:d}")
     blocks = ranked.groupBy("final_score", "block").agg(
         *named(first="min(position)", last="max(position)")
@@ -274,4 +277,5 @@ def rank_customers(scored: DataFrame, block_rows: int = _TIE_BLOCK_ROWS) -> Data
         "position",
         "100 * (group_size + 1 - mean_position) / group_size AS percentile",
         "expm1(final_score) AS score_revenue",
+        *map(quoted, keep),
     )

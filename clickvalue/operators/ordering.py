@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickvalue.functions.expressions import named, number_literal, quoted
-from clickvalue.operators.joins import join_groups
 from clickvalue.operators.reshape import derive
 from clickvalue.sources.workspace import checkpoint
 
@@ -31,28 +30,27 @@ def running_totals(
     )
     by = by or ["_table"]
     keys = [*by, "_range"]
-    # These two windows see one row per range, not the rows themselves.
+
+    # Each range gets an opening row that carries what came before it. These windows see one row
+    # per range, not the rows themselves.
     group = Window.partitionBy(*by)
     earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy(*keys)
-        .agg(*named(**{amount: f"sum({quoted(amount)})" for amount in amounts}))
-        .select(
-            *keys,
-            *[F.sum(amount).over(earlier_ranges).alias(f"{amount}_before") for amount in amounts],
-            *[F.sum(amount).over(group).alias(f"{amount}_total") for amount in amounts],
-        )
-    )
-    earlier_rows = (
-        Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy(*keys).agg(*[F.sum(amount).alias(amount) for amount in amounts])
+    openings = ranges.select(
+        *keys,
+        F.lit(True).alias("_opening"),
+        *[F.sum(amount).over(group).alias(f"{amount}_total") for amount in amounts],
+        *[F.sum(amount).over(earlier_ranges).alias(amount) for amount in amounts],
     )
-    zero = F.lit(0)
-    totals = {
-        f"{amount}_before": F.coalesce(f"{amount}_before", zero)
-        + F.coalesce(F.sum(amount).over(earlier_rows), zero)
-        for amount in amounts
-    }
-    return join_groups(ranged, offsets, keys).withColumns(totals).drop("_table", "_range")
+
+    in_range = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_opening"), *order_by)
+    earlier_rows = in_range.rowsBetween(Window.unboundedPreceding, -1)
+    totals = {}
+    for amount in amounts:
+        totals[f"{amount}_before"] = F.coalesce(F.sum(amount).over(earlier_rows), F.lit(0))
+        totals[f"{amount}_total"] = F.first(f"{amount}_total").over(earlier_rows)
+    rows = ranged.unionByName(openings, allowMissingColumns=True).withColumns(totals)
+    return rows.where("_opening IS NULL").drop("_opening", "_table", "_range")
 
 
 def with_position(
@@ -123,7 +121,8 @@ def summarize(
 
 def percentile(frame: DataFrame, column: str, fraction: float) -> float | None:
     """One exact, interpolated percentile of a column; ``None`` if it has no values."""
-    return summarize(value_counts(frame, value=column), percentiles={"p": fraction}).first().p
+    ranked = running_totals(value_counts(frame, value=column), [], ["value"], ["n"])
+    return ranked.selectExpr(percentile_formula(fraction)).first()[0]
 
 
 def cut_points(counts: DataFrame, by: Sequence[str], bins: Column | int) -> DataFrame:

@@ -13,10 +13,9 @@ from clickvalue.operators.lrfm import MAIN_SEGMENT
 from clickvalue.operators.ordering import summarize
 from clickvalue.operators.reshape import derive, melt, pick, with_margins, with_shares
 from clickvalue.operators.scoring import SCORE_COLUMNS
-from clickvalue.schemas import present
+from clickvalue.schemas import ADVICE_COLUMNS, present
 
 CLUSTER_KEYS = ["buyer_flag", "cluster_id"]
-ADVICE_COLUMNS = ("objective", "recommended_strategy", "avoid", "kpi")
 
 # The letter by which the naming rules refer to a cluster's median of each score.
 MEDIAN_LETTERS = {

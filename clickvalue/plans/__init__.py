@@ -1,7 +1,7 @@
 """The runnable jobs.
 
 A job takes a Spark session and the place of its input, and returns its result as a DataFrame.
-``data_dir`` is a folder of the Parquet tables that ``inputs`` lists. Jobs that store something
+``data_dir`` is a folder of the tables that ``inputs`` lists. Jobs that store something
 also take ``output_dir``; without it they write to a new place below ``spark.checkpoint.dir``.
 
 Beside each module of jobs, a ``*_sql`` module states the same results in DuckDB SQL. The tests

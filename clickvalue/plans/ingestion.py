@@ -14,7 +14,7 @@ from clickvalue.plans import inputs
 from clickvalue.reporting import LOG
 from clickvalue.schemas import FLAT_SESSIONS, present
 from clickvalue.sources.csv_files import read_sessions
-from clickvalue.sources.tables import read_parts, spread, table_path, write_stage
+from clickvalue.sources.tables import read_parts, spread, write_stage
 from clickvalue.sources.versions import current_version
 from clickvalue.sources.workspace import new_folder
 
@@ -63,18 +63,21 @@ def preprocess_sessions(
         raw = read_sessions(spark, export_path)
     else:
         raw = spark.read.load(export_path, format=file_format)
-    tally = Observation()
-    clean = cleaning.preprocess(spread(raw), tally=tally)
-    return _write_clean(
-        pick(clean, *present(clean, PREPROCESSED_COLUMNS)), tally, output_dir, stage
-    )
+    return _preprocess(spread(raw), output_dir, stage)
 
 
 def preprocess_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: str = "scoring"
 ) -> DataFrame:
-    """Store the newest export as the stage ``scoring``, cleaned just as the archive is."""
-    return preprocess_sessions(spark, table_path(spark, data_dir, "raw_sessions"), output_dir)
+    """Store the newest export as ``stage``, cleaned just as the archive is and ready to score."""
+    return _preprocess(inputs.raw_export(spark, data_dir), output_dir, stage)
+
+
+def _preprocess(raw: DataFrame, output_dir: str | None, stage: str) -> DataFrame:
+    tally = Observation()
+    sessions = cleaning.preprocess(raw, tally=tally)
+    clean = pick(sessions, *present(sessions, PREPROCESSED_COLUMNS))
+    return _write_clean(clean, tally, output_dir, stage)
 
 
 def _write_clean(

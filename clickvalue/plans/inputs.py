@@ -1,16 +1,21 @@
-"""The tables in a data folder."""
+"""The tables in a data folder. Each may be Parquet, headed CSV or the stage of an earlier job."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickvalue.operators.traffic import dated
+from clickvalue.schemas import AUDIENCE, BACKTEST_SCORES, FLAT_SESSIONS, PLAYBOOK, VISITOR_SCORES
+from clickvalue.sources.csv_files import read_csv, read_sessions
 from clickvalue.sources.tables import read_table, spread
+from clickvalue.sources.workspace import find_paths
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of flat sessions, not yet cleaned."""
-    return read_table(spark, data_dir, "flat_sessions")
+    return _read(spark, data_dir, "flat_sessions", FLAT_SESSIONS)
 
 
 def dated_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,24 +25,32 @@ def dated_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest export as it was delivered, spread over all cores for parsing."""
+    if files := find_paths(spark, data_dir, "raw_sessions.csv"):
+        return spread(read_sessions(spark, files[0]))
     return spread(read_table(spark, data_dir, "raw_sessions"))
 
 
 def audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer list, with each visitor's historical segment."""
-    return read_table(spark, data_dir, "audience")
+    return _read(spark, data_dir, "audience", AUDIENCE)
 
 
 def visitor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current predictions, with each visitor's campaign tier."""
-    return read_table(spark, data_dir, "visitor_scores")
+    return _read(spark, data_dir, "visitor_scores", VISITOR_SCORES)
 
 
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past predictions with their outcomes, once per visitor, fold and model run."""
-    return read_table(spark, data_dir, "backtest_scores").distinct()
+    return _read(spark, data_dir, "backtest_scores", BACKTEST_SCORES).distinct()
 
 
 def playbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketing advice for each segment name."""
-    return read_table(spark, data_dir, "playbook")
+    return _read(spark, data_dir, "playbook", PLAYBOOK)
+
+
+def _read(spark: SparkSession, data_dir: str, name: str, types: Mapping[str, str]) -> DataFrame:
+    if files := find_paths(spark, data_dir, f"{name}.csv"):
+        return read_csv(spark, files[0], types)
+    return read_table(spark, data_dir, name)

@@ -13,13 +13,13 @@ from clickvalue.operators.cluster_quality import grouping_quality
 from clickvalue.operators.reshape import pick
 from clickvalue.plans import inputs
 from clickvalue.reporting import report
+from clickvalue.schemas import ADVICE_COLUMNS
 from clickvalue.sources.csv_files import export_csv
 from clickvalue.sources.tables import write_stage
 from clickvalue.sources.workspace import checkpoint, new_folder
 
 SEGMENT_COLUMNS = (
-    "visitor_id", "buyer_flag", "main_segment", "final_cluster", "segment_name",
-    *segments.ADVICE_COLUMNS,
+    "visitor_id", "buyer_flag", "main_segment", "final_cluster", "segment_name", *ADVICE_COLUMNS,
     "recency", "frequency", "monetary", "lifetime", "engagement", "diversity",
 )
 PROFILE_COLUMNS = (

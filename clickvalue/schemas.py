@@ -107,6 +107,18 @@ VISITOR_SCORES = {
     "hibernation_flag": "int",
 }
 
+BACKTEST_SCORES = {
+    "visitor_id": "string",
+    "fold": "int",
+    "model_run": "int",
+    "p_buy": "double",
+    "e_revenue": "double",
+    "target_revenue": "bigint",
+}
+
+ADVICE_COLUMNS = ("objective", "recommended_strategy", "avoid", "kpi")
+PLAYBOOK = dict.fromkeys(["segment_name", *ADVICE_COLUMNS], "string")
+
 SESSION_MEASURES = (
     "visits",
     "hits",

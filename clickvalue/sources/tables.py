@@ -11,15 +11,10 @@ from clickvalue.sources.versions import MARK_COMPLETE, current_version, new_vers
 from clickvalue.sources.workspace import find_paths, new_folder
 
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where an input table lies: at ``<name>.parquet``, or else in a job's stage of that name."""
-    delivered = find_paths(spark, data_dir, f"{name}.parquet")
-    return delivered[0] if delivered else current_version(spark, data_dir, name)
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables."""
-    return spark.read.parquet(table_path(spark, data_dir, name))
+    """The input table at ``<name>.parquet``, or else a job's stage of that name."""
+    delivered = find_paths(spark, data_dir, f"{name}.parquet")
+    return spark.read.parquet(*delivered) if delivered else read_stage(spark, data_dir, name)
 
 
 def spread(frame: DataFrame) -> DataFrame:

@@ -16,15 +16,6 @@ from clickvalue.schemas import FLAT_SESSIONS, RAW_SESSIONS, SESSION_MEASURES
 
 FIRST_DAY = date(2022, 1, 1)
 
-BACKTEST_SCORES = {
-    "visitor_id": "string",
-    "fold": "int",
-    "model_run": "int",
-    "p_buy": "double",
-    "e_revenue": "double",
-    "target_revenue": "bigint",
-}
-
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),

@@ -5,10 +5,11 @@ import pytest
 from clickvalue.models import clustering
 from clickvalue.models.clustering import CLUSTER_PLANS
 from clickvalue.operators.cluster_quality import grouping_quality
-from clickvalue.operators.segments import ADVICE_COLUMNS, MEDIAN_LETTERS
+from clickvalue.operators.segments import MEDIAN_LETTERS
 from clickvalue.plans import segmentation
 from clickvalue.plans.ingestion_sql import CLEAN_ARCHIVE
 from clickvalue.plans.segmentation_sql import BEHAVIOUR_SCORES
+from clickvalue.schemas import ADVICE_COLUMNS
 from clickvalue.sources.csv_files import read_csv
 from tests.builders import frame
 from tests.support import assert_same_rows, column, connect_tables, data_folder, keyed, stored

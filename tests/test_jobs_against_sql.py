@@ -7,8 +7,14 @@ from importlib.util import find_spec
 import pytest
 
 from clickvalue.catalog import JOBS
-from clickvalue.schemas import AUDIENCE, FLAT_SESSIONS, RAW_SESSIONS, VISITOR_SCORES
-from tests.builders import BACKTEST_SCORES, raw_session, save_table, session
+from clickvalue.schemas import (
+    AUDIENCE,
+    BACKTEST_SCORES,
+    FLAT_SESSIONS,
+    RAW_SESSIONS,
+    VISITOR_SCORES,
+)
+from tests.builders import raw_session, save_table, session
 from tests.support import assert_same_rows, connect_tables, data_folder
 
 

@@ -4,7 +4,8 @@ import pytest
 
 from clickvalue.operators import metrics
 from clickvalue.plans import evaluation
-from tests.builders import BACKTEST_SCORES, frame, save_table
+from clickvalue.schemas import BACKTEST_SCORES
+from tests.builders import frame, save_table
 from tests.support import column, data_folder
 
 OUTCOMES = "p_buy double, target_revenue bigint"
@@ -29,7 +30,9 @@ def test_tied_visitors_share_a_percentile_across_blocks(spark, many_tasks):
     chances = [0.0] * 20 + [0.5] * 9 + [0.7]
     rows = [(f"{n:02d}", p, 10.0) for n, p in enumerate(chances)]
     scored = frame(spark, "visitor_id string, p_buy double, e_revenue double", rows)
-    percentiles = column(metrics.rank_customers(scored, block_rows=4), "percentile", "visitor_id")
+    ranked = metrics.rank_customers(scored, keep=["p_buy"], block_rows=4)
+    assert column(ranked, "p_buy", "position") == chances[::-1]
+    percentiles = column(ranked, "percentile", "visitor_id")
     assert percentiles == pytest.approx(list(100 * pd.Series(chances).rank(pct=True)))
 
 

@@ -84,7 +84,7 @@ def test_distinct_counts_skip_nulls(values, groups):
 
 
 def test_a_large_lookup_equals_a_left_join_and_spreads_hot_keys(spark, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    monkeypatch.setattr(joins, "HOT_SHARE", 0.1)
     # One frequent key has a match and the other has none.
     rows = spark.range(0, 6000, 1, 30).selectExpr(
         "id", "element_at(array(0, -1, id), int(id % 3) + 1) key"

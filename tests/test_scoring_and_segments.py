@@ -1,13 +1,14 @@
+import pandas as pd
 import pytest
 
-from clickvalue.operators import scoring, segments
+from clickvalue.operators import lrfm, scoring, segments
 from clickvalue.operators.scoring import (
     score_base_aware,
     score_binary,
     score_percentile,
     score_positive_lower,
 )
-from tests.builders import frame
+from tests.builders import frame, history, session, sessions
 from tests.support import column, keyed
 
 
@@ -31,6 +32,16 @@ def test_score_rules(spark, rule, values, scores):
     assert column(scoring.score_table(visitors, {"x": rule}), "x_score", "id") == scores
 
 
+def test_diversity_counts_common_and_rare_values_exactly(spark, many_tasks):
+    rows = [
+        *history(),
+        *(session("nomad", city=f"Town {n}", medium=f"it's \\ {n % 90}") for n in range(200)),
+    ]
+    expected = pd.DataFrame(rows).groupby("visitor_id")[["city", "channel", "medium"]].nunique()
+    found = lrfm.lrfm_table(sessions(spark, *rows), ["visitor_id", "diversity"])
+    assert dict(found.collect()) == expected.sum(axis=1).to_dict()
+
+
 def test_groups_are_scored_apart_and_totals_skip_missing_scores(spark):
     rows = [("a", 1, 100, 5), ("b", 1, 200, 9), ("c", 0, 200, 0), ("d", 0, 300, 0)]
     visitors = frame(spark, "id string, buyer_flag int, recency int, monetary bigint", rows)

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from clickvalue.__main__ import main
+from clickvalue.plans import inputs
 from clickvalue.schemas import FLAT_SESSIONS
 from clickvalue.sources import csv_files, workspace
 from clickvalue.sources.csv_files import export_csv, read_csv, read_sessions
@@ -47,9 +48,15 @@ def test_a_file_with_another_header_fails_instead_of_shifting_values(spark, tmp_
 
 
 def test_the_headings_of_analytics_tools_are_understood(spark, tmp_path):
-    (tmp_path / "export.csv").write_text("date,fullVisitorId,hits,visitId\n20240101,007,[],5\n")
+    export = tmp_path / "raw_sessions.csv"
+    export.write_text("date,fullVisitorId,hits,visitId\n20240101,007,[],5\n")
     expected = {"visit_date": "20240101", "visitor_id": "007", "hit_list": "[]", "visit_id": 5}
-    assert read_sessions(spark, str(tmp_path)).first().asDict() == expected
+    assert inputs.raw_export(spark, str(tmp_path)).first().asDict() == expected
+
+
+def test_an_input_table_may_be_csv(spark, tmp_path):
+    (tmp_path / "visitor_scores.csv").write_text("visitor_id,p_buy\n007,0.5\n")
+    assert inputs.visitor_scores(spark, str(tmp_path)).collect() == [("007", 0.5)]
 
 
 @pytest.mark.parametrize("text, is_split", [('one "line"', True), ("two\nlines", False)])
