@@ -23,6 +23,13 @@ _ESCAPE_OR_PLAIN = r"(?s)\\(?:U\p{XDigit}{8}|x\p{XDigit}{2}|[0-7]{1,3}|.?)|[^\\]
 _OPENS_WITH_SINGLE_QUOTE = r"\A[\[{\s]*+'"
 _JSON_ONLY_SPELLINGS = ("true", "false", "null", "\\/")
 
+# Spark's readers overlook text after the first value. Parsing inside an envelope exposes it.
+_ENVELOPE = "struct<content array<variant>, closed boolean>"
+_STRICT_READER = f"try_cast(try_parse_json(%s) AS {_ENVELOPE})"
+_QUICK_READER = f"from_json(%s, '{_ENVELOPE}', map('allowNonNumericNumbers', 'false'))"
+_THOROUGH_READER = f"""from_json(%s, '{_ENVELOPE}',
+    map('allowNonNumericNumbers', 'false', 'allowUnquotedControlChars', 'true'))"""
+
 
 def parse_nested(column: str) -> Column:
     """The value in a text column as a variant; null unless the whole text is readable.
@@ -37,11 +44,11 @@ def parse_nested(column: str) -> Column:
     return F.expr(
         f"""coalesce(
             CASE WHEN NOT {text} RLIKE {text_literal(_OPENS_WITH_SINGLE_QUOTE)}
-                     THEN {_read_whole(text, allowSingleQuotes="false")}
+                     THEN {_read_whole(text, _STRICT_READER)}
                  WHEN NOT ({json_only})
-                     THEN {_read_whole(_respell_quickly(text))}
+                     THEN {_read_whole(_respell_quickly(text), _QUICK_READER)}
             END,
-            {_read_whole(_respell_escapes(_respell_syntax(text)), allowUnquotedControlChars="true")}
+            {_read_whole(_respell_escapes(_respell_syntax(text)), _THOROUGH_READER)}
         )"""
     )
 
@@ -52,13 +59,8 @@ def _replace_all(text: str, replacements: dict[str, str]) -> str:
     return text
 
 
-def _read_whole(text: str, **options: str) -> str:
-    """Parse inside an envelope, because the reader alone overlooks text after the first value."""
-    options = {"allowNonNumericNumbers": "false", **options}
-    settings = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
-    envelope = f"""from_json(
-        concat('{{"content": [', {text}, '], "closed": true}}'),
-        'content array<variant>, closed boolean', map({settings}))"""
+def _read_whole(text: str, reader: str) -> str:
+    envelope = reader % f"""concat('{{"content": [', {text}, '], "closed": true}}')"""
     return f"get(filter(array({envelope}), e -> e.closed AND size(e.content) = 1), 0).content[0]"
 
 

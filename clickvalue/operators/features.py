@@ -196,9 +196,8 @@ def purchase_summary(sessions: DataFrame, end: Column, keys: Sequence[str] = VIS
     That is the number of purchase days after the first, the days from the first to the last and
     to ``end``, and the mean spend on the later days.
     """
-    days = sessions.where("revenue > 0").groupBy(*keys, "visit_date").agg(
-        *named(spent="sum(revenue)")
-    )
+    purchases = sessions.where("revenue > 0")
+    days = purchases.groupBy(*keys, "visit_date").agg(*named(spent="sum(revenue)"))
     return days.groupBy(*keys).agg(
         *named(
             repeat_days="CAST(count(*) - 1 AS int)",

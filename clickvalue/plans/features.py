@@ -76,10 +76,18 @@ def _fit_as_row(
     return from_rows(spark, [(fit.buyers, *parameters, fit.objective)], types)
 
 
-def buyer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every buyer's chance of being active, expected purchases and expected order value."""
-    summary = purchase_summary(spark, data_dir)
-    return features.lifetime_value(summary, GIVEN_REPEAT_MODEL, GIVEN_SPEND_MODEL)
+def buyer_lifetime_value(
+    spark: SparkSession, data_dir: str, artifacts_dir: str | None = None
+) -> DataFrame:
+    """Give every buyer's chance of being active, expected purchases and expected order value.
+
+    The models are those fitted into ``artifacts_dir``, or else the given ones.
+    """
+    repeat, spend = GIVEN_REPEAT_MODEL, GIVEN_SPEND_MODEL
+    if artifacts_dir is not None:
+        artifacts = FeatureArtifacts.load(spark, artifacts_dir)
+        repeat, spend = artifacts.repeat, artifacts.spend
+    return features.lifetime_value(purchase_summary(spark, data_dir), repeat, spend)
 
 
 def baseline_fold_table(

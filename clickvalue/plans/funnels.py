@@ -32,8 +32,8 @@ def hit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where sessions leave the purchase funnel, overall and by channel and device."""
-    sessions = flatten_sessions(inputs.raw_export(spark, data_dir))
-    flagged = hits.funnel_flags(hits.hit_sequences(sessions))
+    raw = pick(inputs.raw_export(spark, data_dir), "channel", "device", "hit_list")
+    flagged = hits.funnel_flags(hits.hit_sequences(flatten_sessions(raw)))
     return funnel.funnel_dropoff(flagged, ["channel", "device_category"])
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clickvalue.functions.money import to_usd
 from clickvalue.operators import cohorts, traffic
 from clickvalue.operators.churn import lapse_days
-from clickvalue.operators.cleaning import preprocess
+from clickvalue.operators.cleaning import remove_junk
 from clickvalue.operators.distributions import approx_percentiles
+from clickvalue.operators.flatten import flatten_sessions
 from clickvalue.operators.reshape import derive, pick, top_rows
 from clickvalue.plans import inputs
 from clickvalue.sources.tables import write_stage
@@ -21,7 +22,8 @@ REPORTED_DIMENSIONS = (
 
 def channel_conversion_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight from the raw export, without junk: which channels convert, and for how much."""
-    return traffic.channel_conversion(preprocess(inputs.raw_export(spark, data_dir)))
+    raw = inputs.raw_export(spark, data_dir).drop("traffic_source", "custom_dimensions")
+    return traffic.channel_conversion(remove_junk(flatten_sessions(raw)))
 
 
 def classify_networks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Feature tables pass the default of 100 columns, beyond which stages are not compiled whole.
     "spark.sql.codegen.maxFields": "200",
+    # The JVM never compiles a longer method; beyond it, Spark falls back to code that it can.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The long jobs reuse more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A key that comes twice in one nested object takes its last value, as JSON readers do.
