@@ -264,7 +264,8 @@ def rank_customers(
     gathered and handed back per block of ``block_rows`` positions. ``keep`` names columns to bring
     along, such as a label.
     """
-    positions = with_score_position(pick(scored, "visitor_id", "p_buy", "e_revenue", *keep))
+    needed = dict.fromkeys(["visitor_id", "p_buy", "e_revenue", *keep])
+    positions = with_score_position(pick(scored, *needed))
     ranked = derive(positions, block=f"position DIV {block_rows:d}")
     blocks = ranked.groupBy("final_score", "block").agg(
         *named(first="min(position)", last="max(position)")

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from clickvalue.schemas import FLAT_SESSIONS, RAW_SESSIONS, SESSION_MEASURES
+from clickvalue.schemas import FLAT_SESSIONS, PLAYBOOK, RAW_SESSIONS, SESSION_MEASURES
 
 FIRST_DAY = date(2022, 1, 1)
 
@@ -117,3 +117,44 @@ def raw_sessions(spark: SparkSession, *rows: Mapping) -> DataFrame:
 def actions(*codes) -> list[dict]:
     """A hit list with one e-commerce action per hit."""
     return [{"type": "PAGE", "eCommerceAction": {"action_type": str(code)}} for code in codes]
+
+
+def save_small_shop(folder: Path) -> str:
+    """A data folder with regulars, passers-by, junk, undated and unreadable rows, and advice."""
+    draw = random.Random(2)
+    passers_by = [
+        session(
+            str(number),
+            draw.randrange(450),
+            hits=draw.randint(1, 9),
+            bounces=draw.randint(0, 1),
+            quality=draw.randrange(20),
+            time_on_site=draw.randrange(300),
+        )
+        for number in range(400)
+    ]
+    oddities = [
+        session("staff", 30, city="Mountain View", revenue=10**9),
+        session("undated", visit_date=None),
+    ]
+    export = [
+        raw_session(
+            f"{number:03d}",
+            visit_date=f"2023{draw.randint(4, 9):02d}{draw.randint(1, 28):02d}",
+            totals={
+                "hits": str(draw.randint(1, 40)),
+                "pageviews": draw.randint(2, 20),
+                "transactionRevenue": draw.choice([None, "n/a", "25000000"]),
+            },
+        )
+        for number in [*range(30, 90), *(draw.randrange(30, 45) for _ in range(60))]
+    ]
+    # The cut-off text is broken on purpose.
+    export += [raw_session("cut", totals='{"hits": "3'), raw_session("undated", visit_date="never")]
+    advice = [
+        {"segment_name": name, "objective": 'Say "hello",\nthen wait', "avoid": ""}
+        for name in ("High-Value Engaged Buyers", "General Non-Buyers", "Warm Prospects", "Nobody")
+    ]
+    save_table(folder, "flat_sessions", [*history(), *passers_by, *oddities], FLAT_SESSIONS)
+    save_table(folder, "raw_sessions", export, RAW_SESSIONS)
+    return save_table(folder, "playbook", advice, PLAYBOOK)

@@ -9,9 +9,9 @@ from clickvalue.operators.segments import MEDIAN_LETTERS
 from clickvalue.plans import segmentation
 from clickvalue.plans.ingestion_sql import CLEAN_ARCHIVE
 from clickvalue.plans.segmentation_sql import BEHAVIOUR_SCORES
-from clickvalue.schemas import ADVICE_COLUMNS
+from clickvalue.schemas import ADVICE_COLUMNS, BACKTEST_SCORES
 from clickvalue.sources.csv_files import read_csv
-from tests.builders import frame
+from tests.builders import frame, save_small_shop, save_table
 from tests.support import assert_same_rows, column, connect_tables, data_folder, keyed, stored
 
 SCORED = "tier string, p_buy double, e_revenue double"
@@ -62,9 +62,11 @@ def points_of(scores, group):
     return scores[[f"{name}_score" for name in CLUSTER_PLANS[group].features]].to_numpy(float)
 
 
-@pytest.fixture(scope="module")
-def sample() -> str:
-    return data_folder("sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "built"])
+def sample(request, tmp_path_factory) -> str:
+    if request.param == "built":
+        return save_small_shop(tmp_path_factory.mktemp("shop"))
+    return data_folder(request.param)
 
 
 @pytest.fixture(scope="module")
@@ -206,6 +208,25 @@ def test_stars_are_the_more_valuable_of_two_converged_clusters(spark):
     assert found.groupby("cluster_label").expected_revenue_usd.mean().idxmax() == "Stars"
 
 
+def test_tiers_use_each_complete_prediction_of_the_latest_fold_once(spark, tmp_path):
+    scores = [
+        ("star", 2, 0, 0.9, 20.0),
+        ("star", 2, 0, 0.9, 20.0),
+        ("star", 2, 1, 0.7, 20.0),
+        ("star", 2, 2, 0.0, None),
+        ("042", 2, 0, 0.01, 15.0),
+        ("42", 2, 0, 0.02, 15.0),
+        ("hopeless", 2, 0, 0.0, 20.0),
+        ("former", 1, 0, 0.9, 20.0),
+    ]
+    rows = [dict(zip(BACKTEST_SCORES, (*row, 0))) for row in scores]
+    data_dir = save_table(tmp_path, "backtest_scores", rows, BACKTEST_SCORES)
+    tiers = segmentation.predictive_segments(spark, data_dir).orderBy("visitor_id")
+    assert tiers.select("visitor_id", "p_buy", "cluster_label").collect() == [
+        ("042", 0.01, "Low Priority"), ("42", 0.02, "Low Priority"), ("star", 0.8, "Stars"),
+    ]
+
+
 def test_equal_predictions_make_no_stars(spark):
     scored = frame(spark, SCORED, [("a", 0.1, 17.0), ("b", 0.1, 17.0), ("hopeless", 0.0, 19.0)])
     assert column(clustering.predictive_segments(scored), "cluster_label") == ["Low Priority"] * 2

@@ -42,7 +42,7 @@ def parse(spark, texts):
     return [UNREADABLE if text is None else json.loads(text) for (text,) in parsed]
 
 
-@settings(max_examples=15, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.dictionaries(TEXTS, VALUES, max_size=3), min_size=15, max_size=15))
 def test_values_survive_both_notations(spark, values):
     assert parse(spark, [*map(repr, values), *map(json.dumps, values)]) == values * 2
