@@ -26,6 +26,13 @@ def join_groups(
     return left.join(right.withColumnsRenamed(twins), F.expr(same), how).drop(*twins.values())
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute and measure ``table``; joins broadcast it if it is small, and else shuffle it."""
+    table = checkpoint(table)
+    size = table.agg(_size_in_bytes(table)).first()[0]
+    return F.broadcast(table) if size <= _broadcast_limit(table) else table.hint("merge")
+
+
 def lookup(frame: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of ``table``, which has one row per key, to ``frame``; null if it has none.
 
@@ -54,6 +61,10 @@ def lookup_categories(
     return result
 
 
+def _broadcast_limit(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _size_in_bytes(table: DataFrame) -> Column:
     """An aggregate that errs on the large side: 16 bytes a field, plus its text or elements."""
     contents = [
@@ -68,8 +79,7 @@ def _size_in_bytes(table: DataFrame) -> Column:
 def _attach(
     frame: DataFrame, table: DataFrame, keys: Sequence[str], size: int, key_source: DataFrame
 ) -> DataFrame:
-    limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    if size <= int(limit):
+    if size <= _broadcast_limit(frame):
         return join_groups(frame, F.broadcast(table), keys, "left")
 
     values = [name for name in table.columns if name not in keys]
