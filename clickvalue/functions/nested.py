@@ -1,21 +1,35 @@
-"""Reading nested text that is either JSON or a Python literal, without leaving the JVM.
+"""Reading nested text that is either JSON or a Python literal.
 
-Spark's JSON reader already accepts single quotes, so a Python literal only needs its keywords
-and a few escapes respelled. That must not touch quoted text such as ``'True Blue Tee'``.
+Spark's JSON reader already accepts single quotes, so an ordinary Python literal only needs its
+keywords and a few escapes respelled. That must not touch quoted text such as ``'True Blue Tee'``.
+Rarer spellings, such as ``u'text'``, ``.5``, tuples or a repeated key, are left to Python itself.
 """
 
 from __future__ import annotations
 
+import ast
+import json
+import math
+import sys
+import warnings
+from typing import Any
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickvalue.functions.expressions import quoted, text_literal
 
+# The reader of rare spellings travels with the tasks, so executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _KEYWORDS = {"True": "true", "False": "false", "None": "null"}
 
 # Python syntax outside quotes and its JSON spelling. The comma is one before a closing bracket.
-_SYNTAX = {**_KEYWORDS, "(": "[", ")": "]", ",": ""}
-_BARE_TOKEN = r"True|False|None|true|false|null|(?!\A)[()]|(?<![\[{(]),(?=\s*[\]})])"
+_SYNTAX = {**_KEYWORDS, ",": ""}
+_BARE_TOKEN = r"True|False|None|true|false|null|(?<![\[{]),(?=\s*[\]}])"
 _QUOTED_TEXT = r"'(?:[^'\\]++|\\.)*+'" + r'|"(?:[^"\\]++|\\.)*+"'
 _UP_TO_BARE_TOKEN = rf"""(?s)\G((?:{_QUOTED_TEXT}|(?!{_BARE_TOKEN})[^'"])*+)({_BARE_TOKEN})"""
 _ESCAPE_OR_PLAIN = r"(?s)\\(?:U\p{XDigit}{8}|x\p{XDigit}{2}|[0-7]{1,3}|.?)|[^\\]+"
@@ -32,7 +46,7 @@ _THOROUGH_READER = f"""from_json(%s, '{_ENVELOPE}',
 
 
 def parse_nested(column: str) -> Column:
-    """The value in a text column as a variant; null unless the whole text is readable.
+    """The value in a text column as a variant; null unless the JVM can read the whole text.
 
     JSON and the usual output of ``repr`` are read in a single pass. Only text on which that
     fails goes through the slower, quote-aware rewrite.
@@ -53,6 +67,49 @@ def parse_nested(column: str) -> Column:
     )
 
 
+def parse_rejected(column: str, parsed: str) -> Column:
+    """The column ``parsed``, which ``parse_nested`` filled, with what only Python can read too.
+
+    Only texts without a value so far are sent to Python. They must hold an object or a list.
+    """
+    rejected = F.when(F.col(parsed).isNull(), F.col(column))
+    return F.coalesce(parsed, F.try_parse_json(F.arrow_udf(_respell_all, "string")(rejected)))
+
+
+def _respell_all(texts: pa.Array) -> pa.Array:
+    respelled = [_as_json(text) for text in texts.drop_null().cast(pa.binary()).to_pylist()]
+    return pc.replace_with_mask(texts, texts.is_valid(), pa.array(respelled, texts.type))
+
+
+def _as_json(text: bytes) -> str | None:
+    for read in (json.loads, ast.literal_eval):
+        try:
+            with warnings.catch_warnings(action="ignore"):
+                value = read(text.decode().strip())
+            return json.dumps(_plain(value)) if isinstance(value, dict | list) else None
+        except (ValueError, SyntaxError, TypeError, OverflowError, MemoryError, RecursionError):
+            continue
+    return None
+
+
+def _plain(value: Any) -> Any:
+    """The nearest thing that JSON has: keys and bytes become text, tuples and sets lists."""
+    match value:
+        case dict():
+            return {str(key): _plain(member) for key, member in value.items()}
+        case list() | tuple():
+            return [_plain(member) for member in value]
+        case set():
+            return _plain(sorted(value, key=repr))
+        case bytes():
+            return value.decode(errors="replace")
+        case float():
+            return value if math.isfinite(value) else None
+        case str() | int() | None:
+            return value
+    return str(value)
+
+
 def _replace_all(text: str, replacements: dict[str, str]) -> str:
     for old, new in replacements.items():
         text = f"replace({text}, {text_literal(old)}, {text_literal(new)})"
@@ -70,7 +127,7 @@ def _respell_quickly(text: str) -> str:
     Each keyword gets a line break, which is blank space between values but an error inside
     quotes. A wrong guess therefore fails to parse instead of changing anybody's text.
     """
-    keywords = {f"': {python}": f"':\n{json}" for python, json in _KEYWORDS.items()}
+    keywords = {f"': {python}": f"':\n{word}" for python, word in _KEYWORDS.items()}
     return _replace_all(text, {**keywords, "\\\\": "\\u005c", "\\x": "\\u00"})
 
 
@@ -83,7 +140,7 @@ def _respell_syntax(text: str) -> str:
     mark = "\0"
     pattern, replacement = text_literal(_UP_TO_BARE_TOKEN), text_literal(f"$1{mark}$2")
     marked = f"regexp_replace({text}, {pattern}, {replacement})"
-    return _replace_all(marked, {mark + python: json for python, json in _SYNTAX.items()})
+    return _replace_all(marked, {mark + python: word for python, word in _SYNTAX.items()})
 
 
 def _respell_escapes(text: str) -> str:

@@ -6,7 +6,7 @@ skip the columns that their input lacks.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, StringType, StructType
 from clickvalue.functions.dates import parse_day, utc_hour, utc_midnight
 from clickvalue.functions.expressions import quoted, text_literal
 from clickvalue.functions.money import log_revenue, to_usd
-from clickvalue.functions.nested import parse_nested
+from clickvalue.functions.nested import parse_nested, parse_rejected
 from clickvalue.functions.traffic import PLACEHOLDERS
 from clickvalue.operators.reshape import derive
 from clickvalue.schemas import (
@@ -92,13 +92,25 @@ Fields = Mapping[str, Mapping[str, str]]
 def decode_nested(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn nested columns into variants, be they text or, in typed exports, structs and arrays."""
     types = dict(raw.dtypes)
-    return raw.withColumns(
-        {
-            name: parse_nested(name) if types[name] == "string" else F.to_variant_object(name)
-            for name in present(raw, columns)
-            if types[name] != "variant"
-        }
-    )
+    nested = [name for name in present(raw, columns) if types[name] != "variant"]
+    parsed = {name: f"_parsed_{name}" for name in nested if types[name] == "string"}
+    decoded = {
+        name: parse_rejected(name, parsed[name]) if name in parsed else F.to_variant_object(name)
+        for name in nested
+    }
+    in_jvm = raw.withColumns({parsed[name]: parse_nested(name) for name in parsed})
+    return in_jvm.withColumns(decoded).drop(*parsed.values())
+
+
+def fields_without(absent: Collection[str], fields: Fields = EXPORT_FIELDS) -> Fields:
+    """The fields of an export that never has the keys ``absent``, such as ``isMobile``."""
+    unknown = set(absent).difference(*(keys.values() for keys in fields.values()))
+    if unknown:
+        raise ValueError(f"No export has the fields {', '.join(sorted(unknown))}")
+    return {
+        source: {column: key for column, key in keys.items() if key not in absent}
+        for source, keys in fields.items()
+    }
 
 
 def list_length(column: str) -> str:

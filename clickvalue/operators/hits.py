@@ -56,7 +56,10 @@ def _hits(fields: str) -> str:
 def hit_summary(raw: DataFrame) -> DataFrame:
     """Replace the hit list by its length, first type, three flags and the sum and peak of times."""
     require_columns(raw, ["hit_list"])
-    timed = rf"filter({_hits('time string')}, hit -> hit.time RLIKE r'\A[0-9]+\z')"
+    # As text, the number 5.0 would read 5, so the type counts too.
+    timed = rf"""filter({_hits("time variant")}, hit ->
+        schema_of_variant(hit.time) IN ('STRING', 'BIGINT')
+        AND CAST(hit.time AS string) RLIKE r'\A[0-9]+\z')"""
     lists = derive(
         decode_nested(raw, ["hit_list"]),
         _types=f"{_hits('type string')}.type",
@@ -98,6 +101,19 @@ def hit_sequences(raw: DataFrame) -> DataFrame:
     return sequences.drop("hit_list", "_products")
 
 
+def added_products(raw: DataFrame) -> DataFrame:
+    """Add the names of the products in the hits that put something in the cart."""
+    require_columns(raw, ["hit_list"])
+    hits = _hits(
+        "eCommerceAction struct<action_type string>, product array<struct<v2ProductName string>>"
+    )
+    additions = f"filter({hits}, hit -> try_cast(hit.eCommerceAction.action_type AS int) = 3)"
+    return derive(
+        decode_nested(raw, ["hit_list"]),
+        added_products=f"array_compact(flatten(array_compact({additions}.product)).v2ProductName)",
+    )
+
+
 def funnel_flags(sequences: DataFrame) -> DataFrame:
     """Add a 0/1 flag for every funnel step, in whichever order it came, and for abandonment."""
     return derive(

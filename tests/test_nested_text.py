@@ -6,7 +6,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clickvalue.functions.nested import parse_nested
-from tests.builders import frame
+from clickvalue.operators.cleaning import preprocess
+from clickvalue.operators.flatten import decode_nested
+from clickvalue.operators.hits import hit_summary
+from tests.builders import frame, raw_session, raw_sessions
+from tests.support import column
 
 # Fragments that look like syntax, mixed with arbitrary characters.
 FRAGMENTS = st.sampled_from(
@@ -36,16 +40,19 @@ VALUES = st.recursive(
 UNREADABLE = object()
 
 
-def parse(spark, texts):
+def parse(spark, texts, jvm_only=False):
     rows = frame(spark, "text string", [(text,) for text in texts])
-    parsed = rows.select(F.to_json(parse_nested("text"))).collect()
+    in_jvm = rows.withColumn("text", parse_nested("text"))
+    decoded = in_jvm if jvm_only else decode_nested(rows, ["text"])
+    parsed = decoded.select(F.to_json("text")).collect()
     return [UNREADABLE if text is None else json.loads(text) for (text,) in parsed]
 
 
 @settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.dictionaries(TEXTS, VALUES, max_size=3), min_size=15, max_size=15))
 def test_values_survive_both_notations(spark, values):
-    assert parse(spark, [*map(repr, values), *map(json.dumps, values)]) == values * 2
+    texts = [*map(repr, values), *map(json.dumps, values)]
+    assert parse(spark, texts, jvm_only=True) == values * 2
 
 
 def test_python_literals_read_as_python_reads_them(spark):
@@ -57,7 +64,35 @@ def test_python_literals_read_as_python_reads_them(spark):
         "{'word': 'true or null', 'tab': 'a\tb'}",
         " [ ] ",
     ]
-    assert parse(spark, texts) == [ast.literal_eval(text) for text in texts]
+    assert parse(spark, texts, jvm_only=True) == [ast.literal_eval(text) for text in texts]
+
+
+def test_rare_spellings_read_as_python_reads_them_in_any_session(spark, configure):
+    configure("spark.sql.variant.allowDuplicateKeys", "false")
+    expected = {
+        "{u'browser': u'Chrome'}": {"browser": "Chrome"},
+        "[.5, 5., +5, 1_000, 0x10]": [0.5, 5, 5, 1000, 16],
+        "{1: 'one', None: 2, (3, 4): 5}": {"1": "one", "None": 2, "(3, 4)": 5},
+        "{'set': {2, 1}, 'bytes': b'raw'}": {"set": [1, 2], "bytes": "raw"},
+        "{'browser': ('A'), 'joined': 'a' 'b'}  # note": {"browser": "A", "joined": "ab"},
+        r"{'raw': r'\n'}": {"raw": "\\n"},
+        '{"browser":"A","browser":"B"}': {"browser": "B"},
+        "{'browser': 'A', 'browser': 'B'}": {"browser": "B"},
+    }
+    assert parse(spark, expected) == list(expected.values())
+
+
+def test_revenue_survives_a_rare_spelling_beside_it(spark):
+    totals = ["{u'transactionRevenue': u'9000000', u'pageviews': 4}"]
+    totals += ["{'transactionRevenue': 9000000, 'pageviews': 4, 'share': .5}"]
+    raw = raw_sessions(spark, *(raw_session(totals=text) for text in totals))
+    assert column(preprocess(raw), "revenue") == [9_000_000] * 2
+
+
+def test_only_times_written_as_digits_count(spark):
+    hits = [{"time": time} for time in (5.0, "5.0", 1e3, True, -1, None, 20, "300")]
+    row = hit_summary(raw_sessions(spark, raw_session(hit_list=hits))).first()
+    assert (row.total_time, row.max_time) == (320, 300)
 
 
 def test_tuples_within_a_value_read_as_lists(spark):
