@@ -11,6 +11,14 @@ from clickvalue.catalog import JOBS
 from clickvalue.reporting import LOG
 from clickvalue.session import create_session
 
+# How a parameter is given, by its annotation; any other is text.
+_OPTION_KINDS = {
+    "int": {"type": int},
+    "float": {"type": float},
+    "bool": {"action": argparse.BooleanOptionalAction},
+    "Sequence[str]": {"nargs": "*"},
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its parameters."""
@@ -25,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
             required = parameter.default is parameter.empty
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
-                type=int if parameter.annotation == "int" else str,
+                **_OPTION_KINDS.get(parameter.annotation, {}),
                 required=required,
                 default=None if required else parameter.default,
             )

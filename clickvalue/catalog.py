@@ -20,11 +20,11 @@ from clickvalue.plans import (
     reports,
     segmentation,
 )
-from clickvalue.streaming import daily_traffic, funnel, visitors
+from clickvalue.streaming import daily_traffic, funnel, history, visitors
 
 _MODULES = (
     ingestion, funnels, quality, reports, labels, features, modeling, evaluation, segmentation,
-    campaigns, decisions, funnel, daily_traffic, visitors,
+    campaigns, decisions, funnel, daily_traffic, history, visitors,
 )
 
 # A job is a public function of these modules whose first parameter is the session.

@@ -13,9 +13,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickvalue.functions.dates import MICROS_PER_DAY, elapsed_days
+from clickvalue.functions.dates import MICROS_PER_DAY, elapsed_days, month_label
 from clickvalue.functions.expressions import named, quoted
 from clickvalue.operators.reshape import derive, pick
+from clickvalue.schemas import MONTH_PARTITION
 
 SPLITS = ("TRAIN", "VAL", "TEST")
 FOLD_KEYS = ("fold", "visitor_id")
@@ -91,7 +92,7 @@ class Folds:
         """The sessions in any TRAIN feature window, each once."""
         step, length = self.schedule.step_days, self.schedule.feature_days
         end = (self.train_count - 1) * step + length if self.train_count else 0
-        return sessions.where(self._within(end)).where(f"{self._day} % {step} < {length}")
+        return self._within(sessions, end).where(f"{self._day} % {step} < {length}")
 
     @property
     def _day(self) -> str:
@@ -109,16 +110,20 @@ class Folds:
     def _after(self, days: int) -> Column:
         return F.expr(self._time(f"(fold - 1) * {self.schedule.step_days} + {days}"))
 
-    def _within(self, days: int) -> str:
-        """The first ``days`` of the history, as plain bounds that reach the scan."""
-        time = quoted(self.time_column)
-        return f"{time} >= {self._time(0)} AND {time} < {self._time(days)}"
+    def _within(self, sessions: DataFrame, days: int) -> DataFrame:
+        """The first ``days`` of the history, by plain bounds that reach the scan and its folders."""
+        start, end = F.expr(self._time(0)), F.expr(self._time(days))
+        if self.time_column == "visit_date" and MONTH_PARTITION in sessions.columns:
+            months = F.col(MONTH_PARTITION).between(month_label(start), month_label(end))
+            sessions = sessions.where(months)
+        time = F.col(quoted(self.time_column))
+        return sessions.where((time >= start) & (time < end))
 
     def _assign(self, sessions: DataFrame, length: int) -> DataFrame:
         step = self.schedule.step_days
         first = f"CAST(greatest(floor(({self._day} - {length}) / {step}) + 2, 1) AS int)"
         last = f"CAST(least({self._day} DIV {step} + 1, {self.count}) AS int)"
-        covered = sessions.where(self._within((self.count - 1) * step + length))
+        covered = self._within(sessions, (self.count - 1) * step + length)
         return derive(
             covered.where(f"{first} <= {last}"), fold=f"explode(sequence({first}, {last}))"
         )

@@ -21,13 +21,18 @@ DASHBOARD_COLUMNS = (
 
 
 def export_predicted_value(
-    spark: SparkSession, predictions_csv: str, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    predictions_csv: str,
+    data_dir: str,
+    output_dir: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Export CSV predictions in dollars, best first, each visitor marked new or returning.
 
     Returning visitors carry their segment in the audience table of ``data_dir``.
     """
-    scored = read_csv(spark, predictions_csv, VISITOR_SCORES, ["visitor_id", "p_buy", "e_revenue"])
+    required = ["visitor_id", "p_buy", "e_revenue"]
+    scored = read_csv(spark, predictions_csv, VISITOR_SCORES, required, multi_line)
     tagged = tag_visitor_type(
         with_predicted_value(scored), inputs.audience(spark, data_dir), ["segment_name"]
     )
@@ -38,10 +43,12 @@ def export_predicted_value(
     return rows
 
 
-def plan_segment_campaigns(spark: SparkSession, audience_csv: str) -> DataFrame:
+def plan_segment_campaigns(
+    spark: SparkSession, audience_csv: str, multi_line: bool = False
+) -> DataFrame:
     """Decide which segments of a CSV customer list are worth a paid campaign."""
     return campaigns.segment_romi(
-        read_csv(spark, audience_csv, AUDIENCE, campaigns.AUDIENCE_COLUMNS)
+        read_csv(spark, audience_csv, AUDIENCE, campaigns.AUDIENCE_COLUMNS, multi_line)
     )
 
 
@@ -56,10 +63,14 @@ def segment_test_design(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_tier_scenarios(
-    spark: SparkSession, predictions_csv: str, output_dir: str | None = None
+    spark: SparkSession,
+    predictions_csv: str,
+    output_dir: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """From CSV predictions, export each tier's profit over costs, responses and margins."""
-    scored = read_csv(spark, predictions_csv, VISITOR_SCORES, ["tier", "p_buy", "e_revenue"])
+    required = ["tier", "p_buy", "e_revenue"]
+    scored = read_csv(spark, predictions_csv, VISITOR_SCORES, required, multi_line)
     grid = checkpoint(scenarios.clv_sensitivity(scored))
     export_csv(grid, output_dir, "tier_scenarios_csv")
     return grid

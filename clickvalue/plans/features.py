@@ -13,7 +13,7 @@ from clickvalue.operators.folds import Folds, time_folds
 from clickvalue.operators.reshape import from_rows
 from clickvalue.operators.traffic import category_traffic, dated
 from clickvalue.plans import ingestion, inputs
-from clickvalue.sources.tables import write_stage
+from clickvalue.sources.tables import read_stage, write_stage
 from clickvalue.sources.workspace import checkpoint, new_folder
 
 # Parameters to apply until the shop's own are fitted; ``gamma`` is in micro-units.
@@ -139,7 +139,8 @@ def _fit_and_save(
     spark: SparkSession, data_dir: str, folder: str
 ) -> tuple[DataFrame, Folds, FeatureArtifacts]:
     """The dated clean archive, its folds, and the artifacts as loaded back from ``folder``."""
-    sessions = dated(ingestion.clean_archive(spark, data_dir, folder))
+    ingestion.clean_archive(spark, data_dir, folder)
+    sessions = dated(read_stage(spark, folder, ingestion.ARCHIVE_STAGE))
     folds = time_folds(sessions)
     FeatureArtifacts.fit(folds.train_sessions(sessions)).save(folder)
     return sessions, folds, FeatureArtifacts.load(spark, folder)

@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickvalue.operators import funnel, hits
+from clickvalue.operators.carts import open_carts
+from clickvalue.operators.cleaning import remove_junk
 from clickvalue.operators.flatten import flatten_sessions
 from clickvalue.operators.reshape import pick
 from clickvalue.plans import inputs
 from clickvalue.sources.csv_files import export_csv, read_sessions
 from clickvalue.sources.tables import write_stage
-from clickvalue.sources.workspace import new_folder
+from clickvalue.sources.workspace import checkpoint, new_folder
 
 
 def funnel_from_csv_export(
-    spark: SparkSession, export_path: str, output_dir: str | None = None
+    spark: SparkSession, export_path: str, output_dir: str | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Build the funnel records of a raw CSV export, as a table and as a CSV extract."""
     folder = output_dir or new_folder(spark)
-    raw = read_sessions(spark, export_path, hits.FUNNEL_INPUT_COLUMNS)
+    raw = read_sessions(spark, export_path, hits.FUNNEL_INPUT_COLUMNS, multi_line=multi_line)
     records = write_stage(hits.funnel_sessions(raw), folder, "funnel_sessions")
     export_csv(records, folder, "funnel_sessions_csv")
     return records
@@ -52,5 +54,16 @@ def funnel_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.funnel_profit(_records(spark, data_dir))
 
 
+def cart_retargeting_list(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the real visitors who left a cart and have not bought since, with what they added."""
+    sessions = remove_junk(flatten_sessions(inputs.raw_export(spark, data_dir)))
+    records = hits.funnel_flags(hits.hit_sequences(hits.added_products(sessions)))
+    audience = checkpoint(open_carts(records))
+    export_csv(audience, output_dir, "cart_retargeting_csv")
+    return audience
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.funnel_sessions(inputs.raw_export(spark, data_dir))

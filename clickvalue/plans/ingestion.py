@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from clickvalue.concurrency import concurrently
-from clickvalue.functions.dates import month_label
 from clickvalue.functions.expressions import named
 from clickvalue.functions.money import log_revenue
 from clickvalue.operators import cleaning, export_audit, flatten
 from clickvalue.operators.reshape import pick
 from clickvalue.plans import inputs
 from clickvalue.reporting import LOG
-from clickvalue.schemas import FLAT_SESSIONS, present
+from clickvalue.schemas import FLAT_SESSIONS, MONTH_PARTITION, present
 from clickvalue.sources.csv_files import read_sessions
-from clickvalue.sources.tables import read_parts, spread, write_stage
+from clickvalue.sources.tables import read_parts, spread, write_sessions, write_stage
 from clickvalue.sources.versions import current_version
 from clickvalue.sources.workspace import new_folder
 
@@ -28,17 +29,20 @@ PREPROCESSED_COLUMNS = (
     "listed_hits", "visit_year", "visit_month", "visit_weekday", "visit_hour", "log_revenue",
 )
 
+ARCHIVE_STAGE = "train"
+EXPORT_STAGE = "scoring"
+
 
 def flatten_csv_export(
-    spark: SparkSession, export_path: str, output_dir: str | None = None
+    spark: SparkSession, export_path: str, output_dir: str | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Turn a raw CSV export into a stored table of flat, typed sessions.
 
     The stage ``flat_sessions`` also holds the calendar fields; the rows returned leave them out.
     """
-    sessions = flatten.flatten_sessions(read_sessions(spark, export_path))
+    sessions = flatten.flatten_sessions(read_sessions(spark, export_path, multi_line=multi_line))
     columns = present(sessions, FLAT_COLUMNS)
-    stored = write_stage(
+    stored = write_sessions(
         flatten.calendar_features(pick(sessions, *columns)), output_dir, "flat_sessions"
     )
     return pick(stored, *columns)
@@ -48,34 +52,49 @@ def clean_archive(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Store the archive as the stage ``train``: junk removed, gaps filled, sources grouped."""
     tally = Observation()
     clean = cleaning.clean_sessions(inputs.archive(spark, data_dir), tally)
-    return _write_clean(clean, tally, output_dir, "train")
+    return _write_clean(clean, tally, output_dir, ARCHIVE_STAGE)
 
 
 def preprocess_sessions(
     spark: SparkSession,
     export_path: str,
     output_dir: str | None = None,
-    stage: str = "scoring",
+    stage: str = EXPORT_STAGE,
     file_format: str = "parquet",
+    multi_line: bool = False,
+    absent_fields: Sequence[str] = (),
 ) -> DataFrame:
-    """Take a raw export, in ``parquet`` or ``csv``, to clean sessions stored as ``stage``."""
+    """Take a raw export, in ``parquet`` or ``csv``, to clean sessions stored as ``stage``.
+
+    ``absent_fields`` is as for ``preprocess_export``.
+    """
     if file_format == "csv":
-        raw = read_sessions(spark, export_path)
+        raw = read_sessions(spark, export_path, multi_line=multi_line)
     else:
         raw = spark.read.load(export_path, format=file_format)
-    return _preprocess(spread(raw), output_dir, stage)
+    return _preprocess(spread(raw), absent_fields, output_dir, stage)
 
 
 def preprocess_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: str = "scoring"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stage: str = EXPORT_STAGE,
+    absent_fields: Sequence[str] = (),
 ) -> DataFrame:
-    """Store the newest export as ``stage``, cleaned just as the archive is and ready to score."""
-    return _preprocess(inputs.raw_export(spark, data_dir), output_dir, stage)
+    """Store the newest export as ``stage``, cleaned just as the archive is and ready to score.
+
+    Nested text has no schema, so ``absent_fields`` declares the keys that this export never has.
+    Their columns are left out, but without ``isMobile`` the flag follows from the device category.
+    """
+    return _preprocess(inputs.raw_export(spark, data_dir), absent_fields, output_dir, stage)
 
 
-def _preprocess(raw: DataFrame, output_dir: str | None, stage: str) -> DataFrame:
+def _preprocess(
+    raw: DataFrame, absent_fields: Sequence[str], output_dir: str | None, stage: str
+) -> DataFrame:
     tally = Observation()
-    sessions = cleaning.preprocess(raw, tally=tally)
+    sessions = cleaning.preprocess(raw, flatten.fields_without(absent_fields), tally)
     clean = pick(sessions, *present(sessions, PREPROCESSED_COLUMNS))
     return _write_clean(clean, tally, output_dir, stage)
 
@@ -83,7 +102,7 @@ def _preprocess(raw: DataFrame, output_dir: str | None, stage: str) -> DataFrame
 def _write_clean(
     clean: DataFrame, tally: Observation, output_dir: str | None, stage: str
 ) -> DataFrame:
-    stored = write_stage(clean, output_dir, stage)
+    stored = write_sessions(clean, output_dir, stage).drop(MONTH_PARTITION)
     read, removed = tally.get.get("read", 0), tally.get.get("removed", 0)
     LOG.info(
         "Stage %s: read %d sessions, removed %d (%.2f%%), kept %d",
@@ -109,8 +128,8 @@ def merge_session_stores(
         ],
     )
     batches = [current_version(spark, folder, name) for name in ("archive_batch", "export_batch")]
-    combined = write_stage(read_parts(spark, batches), folder, "all_sessions")
-    months = combined.groupBy(month_label("visit_date").alias("visit_month")).agg(
+    combined = write_sessions(read_parts(spark, batches), folder, "all_sessions")
+    return combined.groupBy(*named(visit_month=MONTH_PARTITION)).agg(
         *named(
             sessions="count(*)",
             visitors="count(DISTINCT visitor_id)",
@@ -119,7 +138,6 @@ def merge_session_stores(
             revenue_usd="sum(revenue_usd)",
         )
     )
-    return months.fillna({"visit_month": "undated"})
 
 
 def export_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The tables in a data folder. Each may be Parquet, headed CSV or the stage of an earlier job."""
+"""The tables in a data folder. Each may be Parquet, headed CSV or the stage of an earlier job.
+
+In CSV, only the playbook's values may span lines.
+"""
 
 from __future__ import annotations
 
@@ -47,10 +50,16 @@ def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketing advice for each segment name."""
-    return _read(spark, data_dir, "playbook", PLAYBOOK)
+    return _read(spark, data_dir, "playbook", PLAYBOOK, multi_line=True)
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, types: Mapping[str, str]) -> DataFrame:
+def _read(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    types: Mapping[str, str],
+    multi_line: bool = False,
+) -> DataFrame:
     if files := find_paths(spark, data_dir, f"{name}.csv"):
-        return read_csv(spark, files[0], types)
+        return read_csv(spark, files[0], types, multi_line=multi_line)
     return read_table(spark, data_dir, name)

@@ -88,6 +88,9 @@ FLAT_SESSIONS = {
     "dimension_value": "string",
 }
 
+# Stored sessions are partitioned by this column: the yyyy-MM of their day, or "undated".
+MONTH_PARTITION = "session_month"
+
 AUDIENCE = {
     "visitor_id": "string",
     "final_cluster": "string",

@@ -1,7 +1,7 @@
 """Headed CSV files: exports that come in and dashboard extracts that go out.
 
-Quotes are doubled and values may span lines. An empty field is null and ``""`` is empty text,
-so every value reads back as it was written.
+Quotes are doubled. An empty field is null and ``""`` is empty text, so every value reads back as
+it was written.
 """
 
 from __future__ import annotations
@@ -11,15 +11,18 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from clickvalue.functions.expressions import quoted
+from clickvalue.reporting import LOG
 from clickvalue.schemas import EXPORT_HEADINGS, RAW_SESSIONS, as_ddl, present, require_columns
 from clickvalue.sources.versions import MARK_COMPLETE, complete_versions, new_version
 from clickvalue.sources.workspace import new_folder
 
 _DIALECT = {"header": True, "escape": '"'}
 
-READ_OPTIONS = {
+_READ_OPTIONS = {
     **_DIALECT,
-    "multiLine": True,
+    # A record with too few or too many fields fails, which shows only if all of them are parsed.
+    "mode": "FAILFAST",
+    "columnPruning": False,
     # By default the reader takes quoted empty text for null too. Naming another marker stops that.
     "nullValue": "\0",
     # A file whose header differs from the schema fails, instead of filling the wrong columns.
@@ -34,38 +37,33 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# The largest file that one task may read whole.
-LARGEST_UNSPLIT_BYTES = 256 * 1024 * 1024
-
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str], required: Iterable[str] = ()
+    spark: SparkSession,
+    path: str | list[str],
+    types: Mapping[str, str],
+    required: Iterable[str] = (),
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read headed CSV with declared ``types``, in whichever order the header lists them.
 
-    Undeclared columns are text; nothing is inferred.
+    Undeclared columns are text; nothing is inferred. Files are split over tasks at line ends, and
+    a record that is broken across lines fails the read. Declare ``multi_line`` if values may hold
+    line breaks; each file is then read by one task.
     """
-    options = {**READ_OPTIONS, "multiLine": not _should_split(spark, path)}
+    options = {**_READ_OPTIONS, "multiLine": multi_line}
     header = spark.read.options(**options).csv(path)
     require_columns(header, required)
     schema = as_ddl({name: types.get(name, "string") for name in header.columns})
     return spark.read.options(**options).schema(schema).csv(path)
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether some file is too large for one task, and every row is known to be a single line.
-
-    Spark can only split files at line ends. A line that ends within a value has an unpaired quote.
-    """
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    if sizes.where(f"length > {LARGEST_UNSPLIT_BYTES}").isEmpty():
-        return False
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
-
-
 def read_sessions(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None, limit: int | None = None
+    spark: SparkSession,
+    path: str | list[str],
+    columns: Sequence[str] | None = None,
+    limit: int | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """A raw session export in CSV; optionally just some columns, or a few rows for a preview.
 
@@ -74,7 +72,8 @@ def read_sessions(
     types = RAW_SESSIONS | {
         heading: RAW_SESSIONS[name] for heading, name in EXPORT_HEADINGS.items()
     }
-    sessions = read_csv(spark, path, types).withColumnsRenamed(EXPORT_HEADINGS)
+    delivered = read_csv(spark, path, types, multi_line=multi_line)
+    sessions = delivered.withColumnsRenamed(EXPORT_HEADINGS)
     require_columns(sessions, columns or ["visitor_id"])
     if columns:
         sessions = sessions.select(*columns)
@@ -107,4 +106,5 @@ def export_csv(
     path = extended[-1] if extended else new_version(spark, folder, name)
     writer = rows.selectExpr(*fields).write.options(**_WRITE_OPTIONS)
     writer.csv(path, mode="append" if extended else "error")
+    LOG.info("Extract %s is now at %s", name, path)
     return path

@@ -6,7 +6,10 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickvalue.functions.dates import month_label
+from clickvalue.schemas import MONTH_PARTITION
 from clickvalue.sources.versions import MARK_COMPLETE, current_version, new_version
 from clickvalue.sources.workspace import find_paths, new_folder
 
@@ -37,10 +40,24 @@ def write_stage(
     spark = frame.sparkSession
     path = new_version(spark, output_dir or new_folder(spark), stage)
     frame.write.options(**MARK_COMPLETE).parquet(path, partitionBy=list(partition_by) or None)
+    if partition_by and not find_paths(spark, path, "*=*"):
+        # Without rows there is no partition, and so no file that tells readers the columns.
+        frame.limit(0).write.parquet(path, mode="append")
     stored = spark.read.schema(frame.schema).parquet(path)
     return stored.select(*frame.columns) if partition_by else stored
 
 
+def with_month(sessions: DataFrame) -> DataFrame:
+    """Add the column by which stored sessions are partitioned."""
+    day = F.col("visit_date") if "visit_date" in sessions.columns else F.lit(None).cast("date")
+    return sessions.withColumn(MONTH_PARTITION, F.coalesce(month_label(day), F.lit("undated")))
+
+
+def write_sessions(sessions: DataFrame, output_dir: str | None, stage: str) -> DataFrame:
+    """``write_stage`` with a folder for each month, so that a time window reads only its own."""
+    return write_stage(with_month(sessions), output_dir, stage, [MONTH_PARTITION])
+
+
 def read_stage(spark: SparkSession, output_dir: str, stage: str) -> DataFrame:
     """The table that ``write_stage`` stored last under that name."""
     return spark.read.parquet(current_version(spark, output_dir, stage))

@@ -6,9 +6,11 @@ the folder a retention rule.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -51,6 +53,29 @@ def scratch_table(frame: DataFrame) -> DataFrame:
 
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder``, on whichever file system it lies, that match a glob pattern."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(join_path(folder, pattern))
+    path = _hadoop_path(spark, join_path(folder, pattern))
     matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return [status.getPath().toString() for status in matches or ()]
+
+
+def literal_path(path: str) -> str:
+    """The path as a glob pattern that matches nothing else; Spark's readers take patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, compressed or not; ``None`` if the file is empty."""
+    settings, file = spark._jsc.hadoopConfiguration(), _hadoop_path(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
+    stream = file.getFileSystem(settings).open(file)
+    try:
+        if (codec := codecs.getCodec(file)) is not None:
+            stream = codec.createInputStream(stream)
+        text = getattr(spark._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
+        return getattr(spark._jvm, "java.io.BufferedReader")(text).readLine()
+    finally:
+        stream.close()
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

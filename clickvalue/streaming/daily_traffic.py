@@ -9,11 +9,12 @@ from clickvalue.operators.cleaning import remove_junk
 from clickvalue.operators.flatten import flatten_sessions
 from clickvalue.operators.reshape import derive
 from clickvalue.operators.traffic import dated
-from clickvalue.streaming.files import FILES_PER_BATCH, arriving_exports, catch_up
+from clickvalue.streaming.files import FILES_PER_BATCH, catch_up, for_arriving_exports, no_exports
 from clickvalue.streaming.upsert import UpsertTable
 
 TABLE = "daily_channel_traffic"
 KEYS = ["visit_date", "channel"]
+INPUT_COLUMNS = (*KEYS, "device", "geo_network", "totals")
 TOTALS = ("sessions", "purchases", "bounces", "transaction_count", "revenue")
 
 
@@ -28,18 +29,23 @@ def _add_up(rows: DataFrame) -> DataFrame:
 
 
 def update_daily_traffic(
-    spark: SparkSession, inbox: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Count the CSV exports not seen before into the stored table, and return it.
 
     Each batch's totals are added to the stored ones. That needs no watermark, so a session counts
     on its own day however late it comes.
     """
-    exports = arriving_exports(spark, inbox, files_per_batch)
-    schema = daily_channel_traffic(exports).schema
+    schema = daily_channel_traffic(no_exports(spark).select(*INPUT_COLUMNS)).schema
     table = UpsertTable(spark, output_dir, TABLE, schema, KEYS, _add_up)
-    writer = exports.writeStream.foreachBatch(
-        lambda batch, batch_id: table.merge(daily_channel_traffic(batch), batch_id)
-    )
+
+    def count(raw: DataFrame, batch: int) -> None:
+        table.merge(daily_channel_traffic(raw), batch)
+
+    writer = for_arriving_exports(spark, inbox, INPUT_COLUMNS, count, files_per_batch, multi_line)
     catch_up(writer, output_dir, TABLE)
     return table.read()

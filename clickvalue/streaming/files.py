@@ -2,23 +2,72 @@
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickvalue.schemas import FLAT_SESSIONS, RAW_SESSIONS, as_ddl
-from clickvalue.sources.csv_files import READ_OPTIONS
+from clickvalue.concurrency import map_concurrently
+from clickvalue.schemas import EXPORT_HEADINGS, FLAT_SESSIONS, RAW_SESSIONS, as_ddl
+from clickvalue.sources.csv_files import read_sessions
 from clickvalue.sources.versions import stage_folder
+from clickvalue.sources.workspace import first_line, literal_path
 
 # A backlog is worked off in batches of at most this many files, each committed by itself.
 FILES_PER_BATCH = 10_000
 
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
-def arriving_exports(
-    spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The raw exports that arrive in ``inbox`` as headed CSV files."""
-    reader = spark.readStream.options(**READ_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    return reader.schema(as_ddl(RAW_SESSIONS)).csv(inbox)
+
+def for_arriving_exports(
+    spark: SparkSession,
+    inbox: str,
+    columns: Sequence[str],
+    handle: Callable[[DataFrame, int], None],
+    files_per_batch: int = FILES_PER_BATCH,
+    multi_line: bool = False,
+) -> DataStreamWriter:
+    """Hand ``columns`` of each batch of the CSV exports in ``inbox``, and its number, to ``handle``.
+
+    The stream tracks file names only, so that every file is read by its own header: under the
+    export's headings or this library's, in any order, and with any further columns ignored. A file
+    that lacks one of ``columns`` is refused by name, before anything of its batch is stored.
+    """
+
+    def read_batch(files: DataFrame, number: int) -> None:
+        # A set, because Spark lists files twice in a batch in which some name looks like a pattern.
+        paths = sorted({row.path for row in files.collect()})
+        layouts = defaultdict(list)
+        for path, header in zip(paths, map_concurrently(spark, partial(first_line, spark), paths)):
+            if header is not None:
+                _require_headings(path, header, columns)
+                layouts[header].append(literal_path(path))
+        parts = [
+            read_sessions(spark, alike, columns, multi_line=multi_line)
+            for alike in layouts.values()
+        ]
+        if parts:
+            handle(reduce(DataFrame.unionByName, parts), number)
+
+    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+    names = reader.schema(_FILE_LISTING).load(inbox).select("path")
+    return names.writeStream.foreachBatch(read_batch)
+
+
+def _require_headings(path: str, header: str, columns: Sequence[str]) -> None:
+    headings = next(csv.reader([header.removeprefix("\ufeff")]))
+    found = {EXPORT_HEADINGS.get(heading, heading) for heading in headings}
+    exported_as = {name: heading for heading, name in EXPORT_HEADINGS.items()}
+    if missing := [exported_as.get(name, name) for name in columns if name not in found]:
+        raise ValueError(f"{path} lacks required headings: {', '.join(missing)}")
+
+
+def no_exports(spark: SparkSession) -> DataFrame:
+    """A raw export without rows, from which a job learns the columns of its result."""
+    return spark.read.schema(as_ddl(RAW_SESSIONS)).parquet()
 
 
 def arriving_sessions(

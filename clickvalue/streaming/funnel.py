@@ -4,21 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickvalue.operators.hits import funnel_sessions
-from clickvalue.sources.versions import stage_folder
-from clickvalue.streaming.files import FILES_PER_BATCH, arriving_exports, catch_up
+from clickvalue.operators.hits import FUNNEL_INPUT_COLUMNS, funnel_sessions
+from clickvalue.streaming.append import AppendTable
+from clickvalue.streaming.files import FILES_PER_BATCH, catch_up, for_arriving_exports, no_exports
 
 TABLE = "funnel_records"
 
 
 def ingest_incremental(
-    spark: SparkSession, inbox: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Append the funnel records of the CSV exports not seen before, and return the whole table.
 
-    Spark's file sink commits each batch once, so a stop at any point loses and doubles nothing.
+    Each batch is stored once, so a stop at any point loses and doubles nothing.
     """
-    records = funnel_sessions(arriving_exports(spark, inbox, files_per_batch))
-    path = stage_folder(output_dir, TABLE)
-    catch_up(records.writeStream.format("parquet").option("path", path), output_dir, TABLE)
-    return spark.read.schema(records.schema).parquet(path)
+    table = AppendTable(spark, output_dir, TABLE, funnel_sessions(no_exports(spark)).schema)
+
+    def store(raw: DataFrame, batch: int) -> None:
+        table.append(funnel_sessions(raw), batch)
+
+    writer = for_arriving_exports(
+        spark, inbox, FUNNEL_INPUT_COLUMNS, store, files_per_batch, multi_line
+    )
+    catch_up(writer, output_dir, TABLE)
+    return table.read()

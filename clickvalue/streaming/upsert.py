@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickvalue.operators.joins import broadcast_if_small
 from clickvalue.operators.reshape import top_per_group
 from clickvalue.sources.versions import MARK_COMPLETE, complete_versions, new_version
 from clickvalue.sources.workspace import scratch_table
@@ -24,8 +25,9 @@ class UpsertTable:
     """A stage with one current row per key. ``combine`` reduces rows that share a key to one.
 
     A small batch writes only the rows that it changes, as an update over the last whole version,
-    so writing costs in proportion to the batches and not to the table. Nothing is changed in
-    place: a failure at any moment leaves the previous state readable.
+    so writing costs in proportion to the batches and not to the table. A whole version lies in
+    hash ``buckets`` of the key, of which a batch reads only those that it touches. Nothing is
+    changed in place: a failure at any moment leaves the previous state readable.
     """
 
     spark: SparkSession
@@ -34,10 +36,11 @@ class UpsertTable:
     schema: StructType
     keys: list[str]
     combine: Callable[[DataFrame], DataFrame]
+    buckets: int = 1
 
     def read(self) -> DataFrame:
         """The current rows; none before the first batch."""
-        whole, *updates = self._layers()
+        whole, *updates = (layer.select(*self.schema.names) for layer in self._layers())
         if not updates:
             return whole
         changed = self._newest(updates)
@@ -51,13 +54,21 @@ class UpsertTable:
         changes = scratch_table(changes)
         whole, *updates = self._layers()
         pending = reduce(DataFrame.unionByName, updates, changes)
+        path = new_version(self.spark, self.output_dir, self.stage) + label
+        # The name holds the count, so a version with other buckets is read whole and not wrongly.
+        name, bucket = f"bucket_of_{self.buckets}", F.pmod(F.xxhash64(*self.keys), self.buckets)
         if len(updates) >= MAX_UPDATES or pending.count() >= REWRITE_SHARE * whole.count():
-            kind, stored = "whole", self.read()
-        else:
-            known = [layer.join(changes, self.keys, "left_semi") for layer in (whole, *updates)]
-            kind, stored = "update", self._newest(known)
-        path = new_version(self.spark, self.output_dir, self.stage) + label + kind
-        self.combine(stored.unionByName(changes)).write.options(**MARK_COMPLETE).parquet(path)
+            rows = self.combine(self.read().unionByName(changes)).withColumn(name, bucket)
+            rows.write.options(**MARK_COMPLETE).parquet(f"{path}whole", partitionBy=name)
+            return
+        if name in whole.columns:
+            touched = changes.agg(F.collect_set(bucket)).first()[0]
+            whole = whole.where(F.col(name).isin(touched))
+        keys = broadcast_if_small(changes.select(*self.keys))
+        layers = whole.select(*self.schema.names), *updates
+        stored = self._newest([layer.join(keys, self.keys, "left_semi") for layer in layers])
+        rows = self.combine(stored.unionByName(changes))
+        rows.write.options(**MARK_COMPLETE).parquet(f"{path}update")
 
     def _versions(self) -> list[str]:
         return complete_versions(self.spark, self.output_dir, self.stage)

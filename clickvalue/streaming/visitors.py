@@ -49,12 +49,16 @@ def _combine(summaries: DataFrame) -> DataFrame:
 
 
 def upsert_visitors(
-    spark: SparkSession, inbox: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = 16,
 ) -> DataFrame:
     """Merge the session files not seen before into the stored visitor table, and return it."""
     sessions = arriving_sessions(spark, inbox, files_per_batch)
     schema = visitor_summary(sessions).schema
-    table = UpsertTable(spark, output_dir, TABLE, schema, ["visitor_id"], _combine)
+    table = UpsertTable(spark, output_dir, TABLE, schema, ["visitor_id"], _combine, buckets)
     writer = sessions.writeStream.foreachBatch(
         lambda batch, batch_id: table.merge(visitor_summary(batch), batch_id)
     )

@@ -5,7 +5,7 @@ import pytest
 from clickvalue.__main__ import main
 from clickvalue.plans import inputs
 from clickvalue.schemas import FLAT_SESSIONS
-from clickvalue.sources import csv_files, workspace
+from clickvalue.sources import workspace
 from clickvalue.sources.csv_files import export_csv, read_csv, read_sessions
 from clickvalue.sources.tables import read_parts, read_stage, read_table, write_stage
 from tests.builders import frame, raw_session, raw_sessions, save_table, session
@@ -23,7 +23,7 @@ def test_every_text_survives_a_csv_round_trip(spark, tmp_path):
         spark, "text string, id int, last string", [(t, n, t) for n, t in enumerate(AWKWARD_TEXTS)]
     )
     path = export_csv(rows.coalesce(1), str(tmp_path), "texts")
-    assert_same_rows(read_csv(spark, path, {"id": "int"}), rows)
+    assert_same_rows(read_csv(spark, path, {"id": "int"}, multi_line=True), rows)
 
 
 def test_files_with_windows_line_ends_are_read(spark, tmp_path):
@@ -59,16 +59,32 @@ def test_an_input_table_may_be_csv(spark, tmp_path):
     assert inputs.visitor_scores(spark, str(tmp_path)).collect() == [("007", 0.5)]
 
 
-@pytest.mark.parametrize("text, is_split", [('one "line"', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(
-    spark, configure, monkeypatch, tmp_path, text, is_split
-):
-    monkeypatch.setattr(csv_files, "LARGEST_UNSPLIT_BYTES", 500)
+def test_a_file_is_split_over_tasks_unless_values_may_span_lines(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", "500")
-    rows = frame(spark, "id int, text string", enumerate([text, "", None] * 50))
-    found = read_csv(spark, export_csv(rows.coalesce(1), str(tmp_path), "large"), {"id": "int"})
-    assert (found.rdd.getNumPartitions() > 1) == is_split
-    assert_same_rows(found, rows)
+    rows = frame(spark, "id int, text string", enumerate(['one "line"', "", None] * 50))
+    path = export_csv(rows.coalesce(1), str(tmp_path), "large")
+    for multi_line in (False, True):
+        found = read_csv(spark, path, {"id": "int"}, multi_line=multi_line)
+        assert (found.rdd.getNumPartitions() == 1) == multi_line
+        assert_same_rows(found, rows)
+
+
+def test_an_undeclared_line_break_fails_the_read_of_any_column(spark, tmp_path):
+    rows = frame(spark, "name string, text string", [("a", "two\nlines")])
+    found = read_csv(spark, export_csv(rows, str(tmp_path), "broken"), {})
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        found.select("name").collect()
+
+
+def test_the_path_of_an_extract_is_logged(spark, tmp_path, caplog):
+    with caplog.at_level("INFO", "clickvalue"):
+        path = export_csv(spark.range(1), str(tmp_path), "numbers")
+    assert path in caplog.text
+
+
+def test_an_empty_partitioned_stage_keeps_its_columns(spark, tmp_path):
+    write_stage(frame(spark, "a int, b string", []), str(tmp_path), "empty", partition_by=["b"])
+    assert read_stage(spark, str(tmp_path), "empty").dtypes == [("a", "int"), ("b", "string")]
 
 
 def test_a_rerun_takes_the_place_of_a_stage_only_if_it_succeeds(spark, tmp_path):

@@ -1,13 +1,27 @@
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from clickvalue.operators.hits import funnel_sessions
+from clickvalue.schemas import EXPORT_HEADINGS, FLAT_SESSIONS, RAW_SESSIONS
 from clickvalue.sources.csv_files import export_csv
+from clickvalue.streaming.append import AppendTable
 from clickvalue.streaming.daily_traffic import update_daily_traffic
+from clickvalue.streaming.files import catch_up, for_arriving_exports
 from clickvalue.streaming.funnel import ingest_incremental
+from clickvalue.streaming.history import extend_history
 from clickvalue.streaming.upsert import UpsertTable
 from clickvalue.streaming.visitors import upsert_visitors, visitor_summary
-from tests.builders import actions, frame, history, raw_session, raw_sessions, session, sessions
+from tests.builders import (
+    actions,
+    frame,
+    history,
+    raw_session,
+    raw_sessions,
+    save_table,
+    session,
+    sessions,
+)
 from tests.support import assert_same_rows, keyed, stored
 
 
@@ -22,6 +36,69 @@ def test_funnel_records_are_appended_once_across_restarts(spark, tmp_path):
     assert_same_rows(table, funnel_sessions(raw_sessions(spark, *sum(deliveries, []))))
 
 
+def deliver(path, *rows, order=slice(None), without=()):
+    """Write raw sessions as an analytics tool would, with a column that nobody asked for."""
+    path.parent.mkdir(exist_ok=True)
+    table = pd.DataFrame(rows, columns=[*RAW_SESSIONS, "unasked"][order]).drop(columns=[*without])
+    headings = {name: heading for heading, name in EXPORT_HEADINGS.items()}
+    table.rename(columns=headings).to_csv(path, index=False)
+
+
+def test_every_stream_reads_export_headings_in_any_order_and_resumes(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", str(tmp_path)
+    archive = [session("old"), session("staff", city="Mountain View")]
+    save_table(tmp_path, "flat_sessions", archive, FLAT_SESSIONS)
+
+    def run():
+        tables = (
+            ingest_incremental(spark, str(inbox), folder).select("visitor_id", "n_hits"),
+            update_daily_traffic(spark, str(inbox), folder).select("channel", "sessions"),
+            extend_history(spark, str(inbox), folder, folder).select("visitor_id", "session_month"),
+        )
+        return [sorted(table.collect()) for table in tables]
+
+    shopper = raw_session("007", hit_list=actions(2, 3))
+    deliver(inbox / "monday [1].csv", shopper)
+    deliver(inbox / "tuesday.csv.gz", raw_session("7", visit_date="?"), order=slice(None, None, -1))
+    (inbox / "empty.csv").touch()
+    run()
+    deliver(inbox / "wednesday.csv", shopper, order=slice(None, None, -1))
+    assert run() == run() == [
+        [("007", 2), ("007", 2), ("7", 0)],
+        [("Direct", 2)],
+        [("007", "2023-11"), ("007", "2023-11"), ("7", "undated"), ("old", "2022-01")],
+    ]
+
+
+def test_a_delivery_without_a_required_heading_is_refused_by_name(spark, tmp_path):
+    deliver(tmp_path / "inbox" / "short.csv", raw_session(), without=["visitor_id"])
+    with pytest.raises(Exception, match="short.csv lacks required headings: fullVisitorId"):
+        ingest_incremental(spark, str(tmp_path / "inbox"), str(tmp_path))
+
+
+def test_one_large_delivery_is_split_over_tasks(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    deliver(tmp_path / "inbox" / "large.csv", *[raw_session()] * 100)
+    shares = []
+
+    def count(raw, _):
+        shares.extend(n for _, n in raw.groupBy(F.spark_partition_id()).count().collect())
+
+    writer = for_arriving_exports(spark, str(tmp_path / "inbox"), ["visitor_id"], count)
+    catch_up(writer, str(tmp_path), "shares")
+    assert len(shares) > 1 and sum(shares) == 100
+
+
+def test_a_part_is_appended_once_however_often_it_fails_or_repeats(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "numbers", spark.range(0).schema)
+    with pytest.raises(Exception, match="made-up failure"):
+        table.append(spark.range(5).where("raise_error('made-up failure') IS NULL"), 1)
+    assert table.read().isEmpty()
+    for name in (11, 1, 1):
+        table.append(spark.range(2), name)
+    assert table.read().count() == 4
+
+
 def test_a_late_session_counts_on_its_own_day(spark, tmp_path):
     order = {"transactionRevenue": "5", "pageviews": "4"}
     junk = raw_session(geo_network={"city": "Mountain View"})
@@ -69,7 +146,7 @@ def counter_table(spark, folder):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    return UpsertTable(spark, str(folder), "counts", counts(spark).schema, ["id"], add_up)
+    return UpsertTable(spark, str(folder), "counts", counts(spark).schema, ["id"], add_up, buckets=4)
 
 
 def test_small_batches_write_only_their_rows_until_a_rewrite_pays(spark, tmp_path):
@@ -83,6 +160,18 @@ def test_small_batches_write_only_their_rows_until_a_rewrite_pays(spark, tmp_pat
     assert written == [20, 2, 1, 0, 21]
 
 
+def test_a_small_batch_reads_only_the_buckets_that_it_touches(spark, tmp_path):
+    table = counter_table(spark, tmp_path)
+    table.merge(counts(spark, *range(40)), 0)
+    own, other, *_ = sorted(stored(tmp_path, "counts").glob("bucket*"))
+    key = int(pd.read_parquet(own).id[0])
+
+    # A file of the wrong type, made up for the test, that fails any read of its values.
+    pd.DataFrame({"id": ["trap"], "n": ["trap"]}).to_parquet(other / "trap.parquet")
+    table.merge(counts(spark, key), 1)
+    assert pd.read_parquet(stored(tmp_path, "counts")).values.tolist() == [[key, 2]]
+
+
 def test_failed_and_repeated_batches_change_nothing(spark, tmp_path):
     table = counter_table(spark, tmp_path)
     assert table.read().isEmpty()
