@@ -47,19 +47,27 @@ def common_counts(common: CommonValues) -> dict[str, str]:
 
 
 def with_diversity(
-    visitors: DataFrame, sessions: DataFrame, keys: Sequence[str], common: CommonValues
+    visitors: DataFrame,
+    sessions: DataFrame,
+    keys: Sequence[str],
+    common: CommonValues,
+    open_ended: Sequence[str] = DIVERSITY_ATTRIBUTES,
 ) -> DataFrame:
-    """Complete the ``common_counts`` in ``visitors`` with the rare values, and add their sum."""
+    """Complete the ``common_counts`` in ``visitors`` with the rare values, and add their sum.
+
+    Rare values are looked for in the ``open_ended`` attributes only.
+    """
     rare = {
         f"_rare_{name}": f"if({_place(name, common)} = 0, {quoted(name)}, NULL)"
-        for name in DIVERSITY_ATTRIBUTES
-    }
-    counts = {
-        f"{name}_nunique": f"CAST(coalesce({name}_nunique, 0) + coalesce(_rare_{name}, 0) AS int)"
-        for name in DIVERSITY_ATTRIBUTES
+        for name in open_ended
     }
-    joined = visitors.join(distinct_counts(sessions, keys, **rare), list(keys), "left")
-    return derive(joined, **counts, diversity_score=" + ".join(counts)).drop(*rare)
+    if rare:
+        visitors = visitors.join(distinct_counts(sessions, keys, **rare), list(keys), "left")
+    counts = {}
+    for name in DIVERSITY_ATTRIBUTES:
+        more = f"coalesce(_rare_{name}, 0)" if name in open_ended else "0"
+        counts[f"{name}_nunique"] = f"CAST(coalesce({name}_nunique, 0) + {more} AS int)"
+    return derive(visitors, **counts, diversity_score=" + ".join(counts)).drop(*rare)
 
 
 def _place(attribute: str, common: CommonValues) -> str:

@@ -25,12 +25,13 @@ from clickvalue.functions.lifetime import (
 from clickvalue.operators.baseline import latest
 from clickvalue.operators.churn import LAPSE_DEVIATIONS, has_lapsed
 from clickvalue.operators.diversity import (
+    DIVERSITY_ATTRIBUTES,
     DIVERSITY_FEATURES,
     common_counts,
     common_values,
     with_diversity,
 )
-from clickvalue.operators.encoding import CategoryEncoder, top_n_group
+from clickvalue.operators.encoding import CategoryEncoder
 from clickvalue.operators.reshape import derive, pick
 from clickvalue.sources.workspace import checkpoint
 
@@ -161,13 +162,18 @@ def encoded_features(
 ) -> DataFrame:
     """Summaries of each visitor's category encodings, and their diversity after grouping.
 
-    The families in ``also`` are computed by the same aggregation.
+    The families in ``also`` are computed by the same aggregation. Only the last touch, which Spark
+    finds by sorting, has a narrow one of its own, so that the wide one can use a hash table.
     """
     also = also or {}
     common = common_values(encoder.encodings) | encoder.groups()
-    families = {**ENCODINGS, **common_counts(common), **also}
-    visitors = aggregate_sessions(encoder.target_encode(sessions), keys, families, window)
-    varied = with_diversity(visitors, top_n_group(sessions, encoder.kept), keys, common)
+    encoded = encoder.target_encode(sessions)
+    touches = {name: formula for name, formula in ENCODINGS.items() if name.endswith("_last")}
+    sums = {name: formula for name, formula in ENCODINGS.items() if name not in touches}
+    visitors = aggregate_sessions(encoded, keys, {**sums, **common_counts(common), **also}, window)
+    visitors = visitors.join(encoded.groupBy(*keys).agg(*named(**touches)), list(keys))
+    ungrouped = [name for name in DIVERSITY_ATTRIBUTES if name not in encoder.kept]
+    varied = with_diversity(visitors, sessions, keys, common, ungrouped)
     return pick(varied, *keys, *ENCODINGS, *DIVERSITY_FEATURES, *also)
 
 

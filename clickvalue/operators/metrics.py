@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickvalue.functions.expressions import first_match, named, number_literal, quoted
+from clickvalue.operators.joins import lookup
 from clickvalue.operators.ordering import running_totals, summarize, with_position
 from clickvalue.operators.reshape import derive, melt, pick
 from clickvalue.sources.workspace import checkpoint
@@ -131,6 +132,24 @@ def prediction_errors(scored: DataFrame) -> DataFrame:
     )
 
 
+def error_table(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How far each row's ``p_buy * e_revenue`` misses, as a logarithm and in micro-units."""
+    return prediction_errors(derive(scored, prediction="p_buy * e_revenue")).select(
+        *keys,
+        *named(
+            actual_log="actual",
+            predicted_log="prediction",
+            residual_log="residual",
+            abs_error_log="abs(residual)",
+            squared_error_log="residual * residual",
+            target_revenue="target_revenue",
+            predicted_revenue="greatest(expm1(prediction), 0)",
+            residual_revenue="money_error",
+            abs_error_revenue="abs(money_error)",
+        ),
+    )
+
+
 def hurdle_scopes(scored: DataFrame) -> DataFrame:
     """Each row's ``prediction`` in the scope ``all``, and for buyers in ``buyers`` as well."""
     return scored.selectExpr(
@@ -195,16 +214,21 @@ def regression_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return parts.groupBy(*by).agg(*named(**{name: f"max({name})" for name in columns}))
 
 
-def ensemble_report(scored: DataFrame, by: Sequence[str] = (), run: str = "model_run") -> DataFrame:
-    """Per metric, its mean and spread over the runs, and its value for their mean prediction."""
-    columns = ("p_buy", "e_revenue", "target_revenue")
-    averaged = scored.groupBy(*by, "visitor_id").agg(
+def mean_predictions(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each visitor's mean prediction over the runs, rounded so that the order of adding is moot."""
+    return scored.groupBy(*by, "visitor_id").agg(
         *named(
             p_buy="round(avg(p_buy), 9)",
             e_revenue="round(avg(e_revenue), 9)",
             target_revenue="max(target_revenue)",
         )
     )
+
+
+def ensemble_report(scored: DataFrame, by: Sequence[str] = (), run: str = "model_run") -> DataFrame:
+    """Per metric, its mean and spread over the runs, and its value for their mean prediction."""
+    columns = ("p_buy", "e_revenue", "target_revenue")
+    averaged = mean_predictions(scored, by)
     singles = derive(pick(scored, *by, run, *columns), is_ensemble="false")
     ensemble = derive(pick(averaged, *by, *columns), is_ensemble="true")
     together = checkpoint(singles.unionByName(ensemble, allowMissingColumns=True))
@@ -256,27 +280,41 @@ def lift_capture(scored: DataFrame, by: Sequence[str] = (), top_pct: int = 10) -
 
 
 def rank_customers(
-    scored: DataFrame, keep: Sequence[str] = (), block_rows: int = _TIE_BLOCK_ROWS
+    scored: DataFrame,
+    keep: Sequence[str] = (),
+    by: Sequence[str] = (),
+    block_rows: int = _TIE_BLOCK_ROWS,
+    score: str = "p_buy * e_revenue",
 ) -> DataFrame:
     """Every visitor's position by predicted value, and a percentile that tied visitors share.
 
-    One score may be held by a large part of all visitors, so its first and last position are
-    gathered and handed back per block of ``block_rows`` positions. ``keep`` names columns to bring
-    along, such as a label.
+    One score may be held by a large part of all visitors, so ties are measured within blocks of
+    ``block_rows`` positions. Only a block's highest and lowest score can run on into other blocks,
+    and those are looked up. ``keep`` names columns to bring along, such as a label.
     """
-    needed = dict.fromkeys(["visitor_id", "p_buy", "e_revenue", *keep])
-    positions = with_score_position(pick(scored, *needed))
+    rows = pick(scored, *dict.fromkeys([*by, "visitor_id", "p_buy", "e_revenue", *keep]))
+    rows = derive(rows.dropna(subset=["p_buy", "e_revenue"]), final_score=score)
+    positions = with_position(rows, by, [F.desc("final_score"), "visitor_id"])
     ranked = derive(positions, block=f"position DIV {block_rows:d}")
-    blocks = ranked.groupBy("final_score", "block").agg(
-        *named(first="min(position)", last="max(position)")
-    )
-    tied = "OVER (PARTITION BY final_score)"
-    ties = derive(blocks, mean_position=f"(min(first) {tied} + max(last) {tied}) / 2")
-    return ranked.join(ties, ["final_score", "block"]).selectExpr(
+
+    ends = [
+        "max(struct(final_score, position))",
+        "struct(max(final_score) AS final_score, min(position) AS position)",
+        "min(struct(final_score, position))",
+        "struct(min(final_score) AS final_score, max(position) AS position)",
+    ]
+    edges = ranked.groupBy(*by, "block").agg(*named(ends=f"array({', '.join(ends)})"))
+    long_ties = edges.select(*by, F.inline("ends")).groupBy(*by, "final_score")
+    long_ties = long_ties.agg(*named(middle="(min(position) + max(position)) / 2"))
+
+    in_block = F.avg("position").over(Window.partitionBy(*by, "block", "final_score"))
+    tied = lookup(ranked, long_ties, [*by, "final_score"])
+    return tied.withColumn("middle", F.coalesce("middle", in_block)).selectExpr(
+        *map(quoted, by),
         "visitor_id",
         "final_score",
         "position",
-        "100 * (group_size + 1 - mean_position) / group_size AS percentile",
+        "100 * (group_size + 1 - middle) / group_size AS percentile",
         "expm1(final_score) AS score_revenue",
         *map(quoted, keep),
     )

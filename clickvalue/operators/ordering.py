@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickvalue.functions.expressions import named, number_literal, quoted
+from clickvalue.operators.joins import lookup
 from clickvalue.operators.reshape import derive
 from clickvalue.sources.workspace import checkpoint
 
@@ -56,10 +57,23 @@ def running_totals(
 def with_position(
     frame: DataFrame, by: Sequence[str], order_by: Sequence[Column | str]
 ) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
-    counted = running_totals(derive(frame, _row="1L"), by, order_by, ["_row"])
-    numbered = derive(counted, position="_row_before + 1", group_size="_row_total")
-    return numbered.drop("_row", "_row_before", "_row_total")
+    """Add each row's ``position`` in its group, from 1, and the ``group_size``.
+
+    The rows are shuffled once, into sorted ranges, and then look up the offset of their range.
+    """
+    ordered = frame.repartitionByRange(*by, *order_by).sortWithinPartitions(*by, *order_by)
+    marks = {"_range": "spark_partition_id()", "_row": "monotonically_increasing_id()"}
+    ranged = checkpoint(derive(ordered, _table="0", **marks))
+    keys = [*by, "_range"]
+    ranges = ranged.groupBy("_table", *keys).agg(*named(_rows="count(*)", _last="max(_row)"))
+    group = Window.partitionBy("_table", *by)
+    offsets = ranges.select(
+        *keys,
+        (F.sum("_rows").over(group.orderBy("_range")) - F.col("_last")).alias("position"),
+        F.sum("_rows").over(group).alias("group_size"),
+    )
+    numbered = derive(lookup(ranged, offsets, keys), position="position + _row")
+    return numbered.drop("_table", *marks)
 
 
 def value_counts(frame: DataFrame, by: Sequence[str] = (), value: str = "value") -> DataFrame:

@@ -95,10 +95,12 @@ def with_margins(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Repeat pre-aggregated rows under ``ALL`` for every subset of ``dimensions``.
 
     Grouping the result gives a cube, but only the cells are multiplied and not the input rows,
-    and a partitioning by other columns is kept.
+    and a partitioning by other columns is kept. A category that is itself called ``ALL`` counts
+    once, in the total.
     """
     for dimension in dimensions:
-        cells = cells.withColumn(dimension, F.explode(F.array(dimension, F.lit(ALL))))
+        places = F.array_distinct(F.array(dimension, F.lit(ALL)))
+        cells = cells.withColumn(dimension, F.explode(places))
     return cells
 
 

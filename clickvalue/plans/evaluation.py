@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from clickvalue.models.calibration import calibrate
 from clickvalue.operators import distributions, metrics
-from clickvalue.operators.reshape import pick, top_rows
+from clickvalue.operators.ordering import percentile_names, summarize, value_counts
+from clickvalue.operators.reshape import melt, pick, top_rows
 from clickvalue.operators.segments import with_predicted_value
 from clickvalue.plans import inputs
+from clickvalue.reporting import report
+from clickvalue.sources.workspace import checkpoint
 
 RUN_KEYS = ("fold", "model_run")
 PREDICTED_VALUES = ("p_buy", "e_revenue", "final_score", "expected_revenue_usd")
+RANKING_COLUMNS = (
+    "fold", "visitor_id", "position", "p_buy", "e_revenue", "final_score", "percentile",
+    "score_revenue", "target_revenue",
+)
 
 
 def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +62,28 @@ def rank_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.rank_customers(inputs.visitor_scores(spark, data_dir))
 
 
+def backtest_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each past fold's visitors by the ensemble's predicted value, beside what they spent."""
+    ranked = metrics.rank_customers(
+        metrics.mean_predictions(inputs.backtest(spark, data_dir), ["fold"]),
+        keep=["p_buy", "e_revenue", "target_revenue"],
+        by=["fold"],
+        score="greatest(p_buy * e_revenue, 0)",
+    )
+    return ranked.selectExpr(*RANKING_COLUMNS, "if(target_revenue > 0, 1, 0) AS is_buyer")
+
+
+def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the error of every past prediction on both scales, and report how each is spread."""
+    keys = ["visitor_id", *RUN_KEYS]
+    errors = checkpoint(metrics.error_table(inputs.backtest(spark, data_dir), keys))
+    values = melt(errors, errors.drop(*keys).columns, RUN_KEYS)
+    groups, quartiles = [*RUN_KEYS, "measure"], percentile_names([25, 50, 75])
+    summary = summarize(value_counts(values, groups), groups, quartiles).orderBy(*groups)
+    report("Errors", pick(summary, *groups, "n", "mean", "std", "minimum", *quartiles, "maximum"))
+    return errors
+
+
 def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact statistics and percentiles of the current predictions, as a check before use."""
     return distributions.describe_numeric(_predictions(spark, data_dir), PREDICTED_VALUES)

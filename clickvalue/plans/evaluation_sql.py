@@ -121,6 +121,34 @@ SELECT visitor_id, final_score,
 FROM (SELECT visitor_id, p_buy * e_revenue AS final_score FROM visitor_scores)
 """
 
+BACKTEST_RANKING = f"""
+WITH means AS (
+    SELECT fold, visitor_id, round(avg(p_buy), 9) AS p_buy, round(avg(e_revenue), 9) AS e_revenue,
+           max(target_revenue) AS target_revenue
+    FROM {_SCORES} GROUP BY ALL
+)
+SELECT fold, visitor_id,
+       row_number() OVER (PARTITION BY fold ORDER BY final_score DESC, visitor_id) AS position,
+       p_buy, e_revenue, final_score,
+       100 * (rank() OVER (PARTITION BY fold ORDER BY final_score) - 1
+              + (count(*) OVER (PARTITION BY fold, final_score) + 1) / 2)
+              / count(*) OVER (PARTITION BY fold) AS percentile,
+       exp(final_score) - 1 AS score_revenue, target_revenue, (target_revenue > 0)::INT AS is_buyer
+FROM (SELECT *, greatest(p_buy * e_revenue, 0) AS final_score FROM means)
+WHERE p_buy * e_revenue IS NOT NULL
+"""
+
+PREDICTION_ERRORS = f"""
+SELECT visitor_id, fold, model_run, ln(1 + target_revenue) AS actual_log,
+       p_buy * e_revenue AS predicted_log, actual_log - predicted_log AS residual_log,
+       abs(residual_log) AS abs_error_log, residual_log * residual_log AS squared_error_log,
+       target_revenue, greatest(exp(predicted_log) - 1, 0) AS predicted_revenue,
+       target_revenue - predicted_revenue AS residual_revenue,
+       abs(residual_revenue) AS abs_error_revenue
+FROM {_SCORES}
+WHERE predicted_log IS NOT NULL
+"""
+
 _PREDICTIONS = """(
     SELECT visitor_id, p_buy, e_revenue, p_buy * e_revenue AS final_score,
            (exp(e_revenue) - 1) * p_buy / 1e6 AS expected_revenue_usd

@@ -16,7 +16,7 @@ TABLES = (
 
 
 def data_folder(scale: str) -> str:
-    """The sample tables of one scale, such as ``sf0.01``."""
+    """The sample tables of one scale, such as ``sf0.01``, or their ``odd`` copy with nulls."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

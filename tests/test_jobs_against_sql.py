@@ -3,6 +3,7 @@
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import pytest
 
@@ -61,7 +62,7 @@ def _check(spark, name: str, data_dir: str) -> None:
 @pytest.fixture(scope="module")
 def checks(request, spark, barren_shop) -> dict[tuple[str, str], Future]:
     """The outcome of every selected comparison. They run side by side, as each mostly waits."""
-    folders = {"sample": data_folder("sf0.01"), "barren": barren_shop}
+    folders = {"sample": data_folder("sf0.01"), "odd": data_folder("odd"), "barren": barren_shop}
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     with ThreadPoolExecutor(5) as pool:
         return {
@@ -72,7 +73,10 @@ def checks(request, spark, barren_shop) -> dict[tuple[str, str], Future]:
         }
 
 
-@pytest.mark.parametrize("shop", ["sample", "barren"])
+HAS_ODD_TABLES = pytest.mark.skipif(not Path(data_folder("odd")).exists(), reason="no odd tables")
+
+
+@pytest.mark.parametrize("shop", ["sample", pytest.param("odd", marks=HAS_ODD_TABLES), "barren"])
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_the_job_returns_what_its_sql_does(checks, name, shop):
     checks[name, shop].result()

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from clickvalue.catalog import JOBS
+from clickvalue.operators.baseline import fold_baseline_features
 from clickvalue.operators.cleaning import preprocess
 from clickvalue.operators.flatten import flatten_sessions
+from clickvalue.operators.folds import time_folds
 from clickvalue.operators.hits import funnel_sessions
-from clickvalue.sources.tables import read_table
+from clickvalue.sources.tables import read_stage, read_table
 from tests.support import data_folder
 
 
@@ -41,8 +43,11 @@ def scanned_columns(plan: str) -> list[set[str]]:
 
 
 @pytest.mark.parametrize("step", [preprocess, funnel_sessions])
-def test_parsing_needs_neither_a_shuffle_nor_python(raw, plan_of, step):
-    assert not re.search("Exchange|Python", plan_of(step(raw)))
+def test_parsing_needs_no_shuffle_and_python_only_for_rejected_text(raw, plan_of, step):
+    plan = plan_of(step(raw))
+    assert not re.search("Exchange|BatchEvalPython", plan)
+    arguments = re.findall(r"_respell_all\((.{24})", plan)
+    assert set(arguments) == {"CASE WHEN isnull(_parsed"}
 
 
 def test_junk_rules_do_not_parse_the_text_again(raw, plan_of):
@@ -78,3 +83,29 @@ def test_exact_ranks_never_gather_rows_in_one_task(job_plan, name):
 
 def test_estimated_reach_shuffles_no_visitor_id(job_plan):
     assert not re.search("Exchange.*visitor_id", job_plan("approx_visitor_reach"))
+
+
+def test_the_wide_features_are_aggregated_without_sorting(job_plan):
+    kinds = re.findall(r"(\w+Aggregate)\(key.*mean\(", job_plan("visitor_encoded_features"))
+    assert kinds == ["HashAggregate"] * 2
+
+
+def test_a_fold_reads_only_the_stored_months_that_it_needs(spark, plan_of, tmp_path):
+    JOBS["clean_archive"](spark, data_folder("sf0.001"), str(tmp_path))
+    sessions = read_stage(spark, str(tmp_path), "train")
+    folds = time_folds(sessions)
+    pruned = folds.train_sessions(sessions)
+    assert re.search(r"PartitionFilters: .*session_month#\d+ <= 20", plan_of(pruned))
+    assert pruned.count() == folds.train_sessions(sessions.drop("session_month")).count()
+
+
+def test_the_baseline_table_scans_once_for_features_and_once_for_labels(spark, plan_of):
+    sessions = read_table(spark, data_folder("sf0.001"), "flat_sessions")
+    plan = plan_of(fold_baseline_features(sessions, time_folds(sessions)))
+    assert len(scanned_columns(plan)) == plan.count("Exchange hashpartitioning") == 2
+
+
+def test_customers_are_ranked_in_one_pass_over_their_sorted_ranges(job_plan):
+    plan = job_plan("rank_customers")
+    assert len(re.findall(r"Scan ExistingRDD\[visitor_id", plan)) == 1
+    assert plan.count("Exchange hashpartitioning") == plan.count("Window ") == 1
