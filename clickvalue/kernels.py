@@ -99,6 +99,7 @@ def silhouettes(
     points: np.ndarray,
     labels: np.ndarray,
     landmarks: np.ndarray,
+    blurs: np.ndarray,
     weights: np.ndarray,
     starts: np.ndarray,
 ) -> np.ndarray:
@@ -108,9 +109,8 @@ def silhouettes(
     """
 
     def summed_distances(block: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(
-            np.sqrt(squared_distances(block, landmarks)) * weights, starts, axis=1
-        )
+        distances = np.sqrt(squared_distances(block, landmarks) + blurs)
+        return np.add.reduceat(distances * weights, starts, axis=1)
 
     blocks = np.array_split(points, 1 + len(points) * len(landmarks) // _BLOCK_SIZE)
     totals = np.vstack([summed_distances(block) for block in blocks])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickvalue.concurrency import concurrently
@@ -10,7 +12,7 @@ from clickvalue.models import clustering
 from clickvalue.operators import lrfm, scoring, segments
 from clickvalue.operators.cleaning import clean_sessions
 from clickvalue.operators.cluster_quality import grouping_quality
-from clickvalue.operators.reshape import pick
+from clickvalue.operators.reshape import derive, pick
 from clickvalue.plans import inputs
 from clickvalue.reporting import report
 from clickvalue.schemas import ADVICE_COLUMNS
@@ -22,6 +24,24 @@ SEGMENT_COLUMNS = (
     "visitor_id", "buyer_flag", "main_segment", "final_cluster", "segment_name", *ADVICE_COLUMNS,
     "recency", "frequency", "monetary", "lifetime", "engagement", "diversity",
 )
+# What the dashboards show beside the unscored features, and how it follows from them.
+DASHBOARD_FORMULAS = {
+    "buyer_segment": "main_segment",
+    "buyer_cluster": "if(buyer_flag = 1, cluster_id, NULL)",
+    "nonbuyer_cluster": "if(buyer_flag = 0, cluster_id, NULL)",
+    "log_monetary": "log1p(greatest(monetary, 0))",
+    "log_purchase_frequency": "log1p(purchase_frequency)",
+    "repeat_buyer_flag": "if(purchase_frequency >= 2, 1, 0)",
+}
+DASHBOARD_COLUMNS = (
+    "visitor_id", "buyer_flag", "buyer_segment", "main_segment", "buyer_cluster",
+    "nonbuyer_cluster", "final_cluster", "segment_name", *ADVICE_COLUMNS, "recency", "frequency",
+    "monetary", "log_monetary", "lifetime", "purchase_frequency", "log_purchase_frequency",
+    "purchase_gap", "repeat_buyer_flag", "pageviews_sum", "hits_sum", "time_on_site_sum",
+    "engagement", "bounces_mean", "quality_mean", "quality_max", "funnel_depth", "pct_weekend",
+    "pct_evening", "hibernation_flag", "vel_pageviews", "vel_hits", "vel_sessions",
+    "first_visit_date", "last_visit_date", "first_purchase_date", "last_purchase_date",
+)
 PROFILE_COLUMNS = (
     "customers", "customer_share", "revenue_share", *segments.MEDIAN_LETTERS, "segment_name",
 )
@@ -97,11 +117,7 @@ def segment_customers(
     Stores the unscored features, the full segment table and a CSV extract for dashboards.
     """
     folder = output_dir or new_folder(spark)
-    sessions = clean_sessions(inputs.dated_archive(spark, data_dir))
-    table = lrfm.lrfm_table(sessions, [*lrfm.LRFM_COLUMNS, "transaction_count_sum"])
-    visitors = write_stage(table, folder, "visitor_features")
-    clustered, profiles = _cluster_and_name(scoring.score_table(visitors))
-    full = segments.segment_table(clustered, profiles, inputs.playbook(spark, data_dir))
+    full, profiles = _segment_archive(spark, data_dir, folder)
     stored = pick(write_stage(full, folder, SEGMENTS_TABLE), *SEGMENT_COLUMNS)
     summary = pick(profiles, "final_cluster", *PROFILE_COLUMNS)
     concurrently(
@@ -111,6 +127,33 @@ def segment_customers(
     return stored
 
 
+def segment_dashboard_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export each visitor's segment, advice, purchase rhythm, engagement, pace and dates.
+
+    This is the wide extract behind the buyer and non-buyer dashboards, as a table and as CSV.
+    """
+    folder = output_dir or new_folder(spark)
+    totals = ("pageviews_sum", "hits_sum", "time_on_site_sum", *lrfm.VISIT_DATES)
+    full, _ = _segment_archive(spark, data_dir, folder, totals)
+    extract = pick(derive(full, **DASHBOARD_FORMULAS), *DASHBOARD_COLUMNS)
+    stored = write_stage(extract, folder, "segment_dashboard")
+    export_csv(stored, folder, "segment_dashboard_csv")
+    return stored
+
+
+def _segment_archive(
+    spark: SparkSession, data_dir: str, folder: str, also: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The clean archive's visitors with features, scores, segment and advice, and the profiles."""
+    sessions = clean_sessions(inputs.dated_archive(spark, data_dir))
+    table = lrfm.lrfm_table(sessions, [*lrfm.LRFM_COLUMNS, "transaction_count_sum", *also])
+    visitors = write_stage(table, folder, "visitor_features")
+    clustered, profiles = _cluster_and_name(scoring.score_table(visitors))
+    return segments.segment_table(clustered, profiles, inputs.playbook(spark, data_dir)), profiles
+
+
 def predictive_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the latest fold's visitors into Stars and Low Priority by their mean predictions."""
     scored = inputs.backtest(spark, data_dir).dropna(subset=["p_buy", "e_revenue"])

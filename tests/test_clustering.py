@@ -1,17 +1,23 @@
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from clickvalue.models import clustering
 from clickvalue.models.clustering import CLUSTER_PLANS
-from clickvalue.operators.cluster_quality import grouping_quality
+from clickvalue.operators.cluster_quality import (
+    cluster_quality,
+    grouping_quality,
+    orthant_landmarks,
+)
 from clickvalue.operators.segments import MEDIAN_LETTERS
 from clickvalue.plans import segmentation
 from clickvalue.plans.ingestion_sql import CLEAN_ARCHIVE
 from clickvalue.plans.segmentation_sql import BEHAVIOUR_SCORES
-from clickvalue.schemas import ADVICE_COLUMNS, BACKTEST_SCORES
+from clickvalue.schemas import ADVICE_COLUMNS, BACKTEST_SCORES, FLAT_SESSIONS, PLAYBOOK
 from clickvalue.sources.csv_files import read_csv
-from tests.builders import frame, save_small_shop, save_table
+from tests.builders import frame, save_small_shop, save_table, session
 from tests.support import assert_same_rows, column, connect_tables, data_folder, keyed, stored
 
 SCORED = "tier string, p_buy double, e_revenue double"
@@ -91,13 +97,14 @@ def test_clusters_are_converged_ordered_and_as_good_as_plain_kmeans(clustered, g
     assert nearest.sum() <= 1.1 * plain_kmeans_cost(points, k)
 
 
-def test_candidate_counts_are_measured_exactly(spark, sample, clustered):
+def test_candidate_counts_are_measured_as_by_brute_force(spark, sample, clustered):
     found = keyed(segmentation.choose_cluster_count(spark, sample), "buyer_flag", "k")
     for group, plan in CLUSTER_PLANS.items():
         members, row = clustered[clustered.buyer_flag == group], found[group, plan.k]
         expected = brute_force_quality(points_of(members, group), members.cluster_id.to_numpy())
         measured = (row.wcss, row.calinski_harabasz, row.davies_bouldin, row.silhouette)
-        assert measured == pytest.approx(expected)
+        assert measured[:3] == pytest.approx(expected[:3])
+        assert measured[3] == pytest.approx(expected[3], abs=0.02)
         assert row.wcss_drop == pytest.approx(abs(row.wcss - found[group, plan.k + 1].wcss))
         assert row.next_drop_pct == found[group, plan.k + 1].drop_pct
         rows = [found[group, k] for k in plan.candidates]
@@ -105,6 +112,20 @@ def test_candidate_counts_are_measured_exactly(spark, sample, clustered):
         assert rows[-1].wcss_drop is None
 
 
+def test_the_silhouette_of_many_score_patterns_rests_on_a_summary_of_fixed_size(spark):
+    random = np.random.default_rng(4)
+    mood = random.normal(size=(6000, 1))
+    scores = np.clip(np.rint(3 + mood + random.normal(size=(6000, 8))), 1, 5)
+    labels = np.digitize(scores.sum(axis=1), [20, 28])
+    rows = spark.createDataFrame(zip(labels.tolist(), scores.tolist()), ["cluster", "point"])
+    points = rows.groupBy("cluster", "point").count().withColumnRenamed("count", "weight")
+    landmarks = orthant_landmarks(points, 8)
+    assert landmarks.count() <= 3 * 2**8 < points.count() / 5
+    assert sum(column(landmarks, "weight")) == 6000
+    silhouette = cluster_quality(points, landmarks).first().silhouette
+    assert silhouette == pytest.approx(brute_force_quality(scores, labels)[3], abs=0.01)
+
+
 def test_k_shrinks_to_the_number_of_patterns(spark):
     rows = frame(spark, "buyer_flag int, x_score int", [(1, 5), (1, 2), (1, 5), (0, 3)])
     plans = dict.fromkeys([0, 1], clustering.ClusterPlan(("x",), 3, [2, 3]))
@@ -155,9 +176,45 @@ def test_every_clean_visitor_gets_a_segment_and_its_advice(spark, sample, tmp_pa
     assert len(keyed(clusters, "final_cluster")) == 8
     for _, name, *advice in clusters.collect():
         assert advice == (list(playbook[name][1:]) if name in playbook else [None] * 4)
-    assert_same_rows(
-        read_csv(spark, str(stored(tmp_path, "segments_csv")), dict(result.dtypes)), result
-    )
+    assert_same_rows(read_extract(spark, tmp_path, "segments_csv", result), result)
+
+
+def read_extract(spark, folder, name, like):
+    return read_csv(spark, str(stored(folder, name)), dict(like.dtypes), multi_line=True)
+
+
+def test_the_wide_extract_by_hand(spark, tmp_path):
+    rows = [
+        session("007", 0, revenue=30_000_000, hits=10),
+        session("007", 9, 21, revenue=10_000_000),
+        session("007", 14),
+        session("7", 1, revenue=5),
+        session("7", 4, revenue=5),
+        session("7", 5, revenue=-20),
+        session("staff", 2, city="Mountain View"),
+    ]
+    save_table(tmp_path, "flat_sessions", rows, FLAT_SESSIONS)
+    data_dir = save_table(tmp_path, "playbook", [], PLAYBOOK)
+    result = segmentation.segment_dashboard_export(spark, data_dir, data_dir)
+    expected = {
+        "buyer_segment": ("Buyer", "Non-Buyer"),
+        "buyer_cluster": (0, None),
+        "nonbuyer_cluster": (None, 0),
+        "objective": (None, None),
+        "recency": (1, 10),
+        "log_monetary": (pytest.approx(np.log1p(4e7)), 0),
+        "log_purchase_frequency": (pytest.approx(np.log(3)),) * 2,
+        "purchase_gap": (9, 3),
+        "repeat_buyer_flag": (1, 1),
+        "hits_sum": (16, 9),
+        "first_visit_date": (date(2022, 1, 1), date(2022, 1, 2)),
+        "last_visit_date": (date(2022, 1, 15), date(2022, 1, 6)),
+        "last_purchase_date": (date(2022, 1, 10), date(2022, 1, 5)),
+    }
+    buyer, refunded = result.orderBy("visitor_id").collect()
+    assert {name: (buyer[name], refunded[name]) for name in expected} == expected
+    assert len(result.columns) == 39
+    assert_same_rows(read_extract(spark, tmp_path, "segment_dashboard_csv", result), result)
 
 
 def test_tier_quality_equals_the_brute_force_one(spark):
