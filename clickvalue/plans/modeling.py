@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickvalue.concurrency import concurrently
 from clickvalue.models import forest, selection
-from clickvalue.models.artifacts import MODEL_FEATURES
+from clickvalue.models.artifacts import MODEL_FEATURES, FeatureArtifacts
+from clickvalue.models.boosting import TOLERANCE
 from clickvalue.models.hurdle import RUNS, HurdleModel
+from clickvalue.models.scorer import Scorer
 from clickvalue.models.selection import FeatureLists
 from clickvalue.operators import baseline, encoding, metrics, screening
 from clickvalue.operators.folds import FOLD_KEYS, LABEL_COLUMNS, time_folds, with_targets
 from clickvalue.operators.reshape import derive, pick
-from clickvalue.plans import features, inputs
+from clickvalue.plans import features, ingestion, inputs
 from clickvalue.reporting import LOG, report
 from clickvalue.sources.tables import read_stage, write_stage
 from clickvalue.sources.versions import current_version
@@ -26,6 +29,10 @@ PREDICTION_COLUMNS = (
     "visitor_id", "has_purchased", "p_buy", "e_revenue", "final_score", "expected_revenue_usd",
     "top_decile",
 )
+BATCH_COLUMNS = (
+    "visitor_id", "sessions", "recency_days", "has_purchased", "hibernation_flag", "p_buy",
+    "e_revenue", "final_score", "expected_revenue_usd",
+)
 
 SELECTED_TABLE = "selected_features"
 PREDICTIONS_TABLE = "predictions"
@@ -69,34 +76,48 @@ def baseline_forest(spark: SparkSession, data_dir: str, output_dir: str | None =
     return pick(stored, *FOLD_KEYS, "split_type", "target_log_revenue", "prediction", "residual")
 
 
-def select_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def select_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Choose the features of both model stages, and say why each of the others was dropped.
 
-    Saves the lists as JSON, and each split cut down to its ids, labels and chosen features.
+    Saves the lists as JSON, and each split cut down to its ids, labels and chosen features. The
+    model jobs take that folder as ``stages_dir``, and then do not build it again.
+
+    Here and in those jobs, boosting ends at the first tree that lowers the held-out loss by less
+    than the fraction ``tolerance``. A larger one is quicker and stops short of the best model.
     """
     folder = output_dir or new_folder(spark)
-    return _select_and_store(features.fold_training_table(spark, data_dir, folder), folder)
-
-
-def _select_and_store(table: DataFrame, folder: str) -> DataFrame:
-    lists, verdicts = selection.select_features(table, MODEL_FEATURES)
-    lists.save(table.sparkSession, folder)
+    table = features.fold_training_table(spark, data_dir, folder)
+    lists, verdicts = selection.select_features(table, MODEL_FEATURES, tolerance)
+    lists.save(spark, folder)
     selected = pick(table, *FOLD_KEYS, *LABEL_COLUMNS, *lists.union)
     write_stage(selected, folder, SELECTED_TABLE, partition_by=["split_type"])
     return verdicts
 
 
+def _build_stages(spark: SparkSession, data_dir: str, folder: str, tolerance: float) -> str:
+    select_features(spark, data_dir, folder, tolerance)
+    return folder
+
+
 def validate_hurdle_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = RUNS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    runs: int = RUNS,
+    tolerance: float = TOLERANCE,
+    stages_dir: str | None = None,
 ) -> DataFrame:
     """Train the two-stage model on past folds, and judge it on the validation fold.
 
-    Each run's predictions are stored as ``backtest_scores``, which the evaluation jobs read.
+    Each run's predictions are stored as ``backtest_scores``, which the evaluation jobs read. For
+    ``tolerance`` and ``stages_dir``, see ``select_features``.
     """
     folder = output_dir or new_folder(spark)
-    select_features(spark, data_dir, folder)
-    table = read_stage(spark, folder, SELECTED_TABLE)
-    model = HurdleModel.fit(table, FeatureLists.load(spark, folder), runs)
+    stages = stages_dir or _build_stages(spark, data_dir, folder, tolerance)
+    table = read_stage(spark, stages, SELECTED_TABLE)
+    model = HurdleModel.fit(table, FeatureLists.load(spark, stages), runs, tolerance)
     scored = _score_validation(model, table)
     concurrently(
         spark,
@@ -111,22 +132,77 @@ def validate_hurdle_model(
 
 
 def score_new_visitors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = RUNS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    runs: int = RUNS,
+    tolerance: float = TOLERANCE,
+    stages_dir: str | None = None,
+) -> DataFrame:
+    """Train on all labelled history, then store a prediction for every visitor of the export.
+
+    The model is saved in ``output_dir``, for ``score_sessions``. For ``tolerance`` and
+    ``stages_dir``, see ``select_features``.
+    """
+    folder = output_dir or new_folder(spark)
+    stages = stages_dir or _build_stages(spark, data_dir, folder, tolerance)
+    (model, buyer_rate), visitors = concurrently(
+        spark,
+        [
+            lambda: _train_and_save(spark, stages, folder, runs, tolerance),
+            lambda: features.scoring_features(spark, data_dir, folder, artifacts_dir=stages),
+        ],
+    )
+    return pick(_predict(model, visitors, folder, buyer_rate), *PREDICTION_COLUMNS)
+
+
+def score_from_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    runs: int = RUNS,
+    tolerance: float = TOLERANCE,
+    stages_dir: str | None = None,
 ) -> DataFrame:
-    """Train on all labelled history, then store a prediction for every visitor of the export."""
+    """Train and save the model, then score the clean archive and export from what was saved.
+
+    A visitor of both gets a row for each ``batch``. For ``tolerance`` and ``stages_dir``, see
+    ``select_features``.
+    """
     folder = output_dir or new_folder(spark)
-    table = features.fold_training_table(spark, data_dir, folder)
+    stages = stages_dir or _build_stages(spark, data_dir, folder, tolerance)
     concurrently(
         spark,
         [
-            lambda: _select_and_store(table, folder),
-            lambda: features.scoring_features(spark, data_dir, folder, artifacts_dir=folder),
+            lambda: _train_and_save(spark, stages, folder, runs, tolerance),
+            lambda: ingestion.preprocess_export(spark, data_dir, folder),
         ],
     )
-    training_path = current_version(spark, folder, SELECTED_TABLE)
-    scoring_path = current_version(spark, folder, features.SCORING_TABLE)
-    predictions = train_and_predict(spark, training_path, scoring_path, folder, folder, runs)
-    return pick(predictions, *PREDICTION_COLUMNS)
+    batches = {
+        "archive": current_version(spark, stages, ingestion.ARCHIVE_STAGE),
+        "export": current_version(spark, folder, ingestion.EXPORT_STAGE),
+    }
+    archive, export = map_concurrently(
+        spark, lambda batch: score_sessions(spark, folder, batches[batch], folder, batch), batches
+    )
+    return archive.unionByName(export)
+
+
+def score_sessions(
+    spark: SparkSession,
+    model_dir: str,
+    sessions_path: str,
+    output_dir: str | None = None,
+    batch: str = "export",
+) -> DataFrame:
+    """Score the visitors of stored clean sessions with a saved model, fitting nothing.
+
+    The sessions are one window. The result is stored as ``<batch>_predictions``, so the
+    predictions of other batches stay as they are.
+    """
+    scored = Scorer.load(spark, model_dir).score(spark.read.parquet(sessions_path))
+    rows = scored.select(F.lit(batch).alias("batch"), *BATCH_COLUMNS)
+    return write_stage(rows, output_dir, f"{batch}_{PREDICTIONS_TABLE}")
 
 
 def train_and_predict(
@@ -137,13 +213,32 @@ def train_and_predict(
     output_dir: str | None = None,
     runs: int = RUNS,
     model_dir: str | None = None,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """From stored feature tables and saved feature lists: validate, refit on all rows and predict.
 
     Stores the predictions with their features, and the model if ``model_dir`` names a new folder.
     """
+    model, buyer_rate = _train(spark, training_path, feature_lists_dir, runs, tolerance)
+    if model_dir:
+        model.save(spark, model_dir)
+    return _predict(model, spark.read.parquet(scoring_path), output_dir, buyer_rate)
+
+
+def predict_with_saved_model(
+    spark: SparkSession, scoring_path: str, model_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score a stored feature table with the model that ``train_and_predict`` saved."""
+    model = HurdleModel.load(spark, model_dir)
+    return _predict(model, spark.read.parquet(scoring_path), output_dir)
+
+
+def _train(
+    spark: SparkSession, training_path: str, feature_lists_dir: str, runs: int, tolerance: float
+) -> tuple[HurdleModel, float | None]:
+    """The model refitted on all rows, and the buyer rate of the fold on which it was validated."""
     table = spark.read.parquet(training_path)
-    validated = HurdleModel.fit(table, FeatureLists.load(spark, feature_lists_dir), runs)
+    validated = HurdleModel.fit(table, FeatureLists.load(spark, feature_lists_dir), runs, tolerance)
     model, buyer_rate = concurrently(
         spark,
         [
@@ -151,26 +246,22 @@ def train_and_predict(
             lambda: _report_validation(_score_validation(validated, table)),
         ],
     )
-    if model_dir:
-        model.save(spark, model_dir)
-    predictions, mean_p_buy = _predict(model, spark.read.parquet(scoring_path), output_dir)
-    _check_calibration("export", mean_p_buy, buyer_rate, metrics.CALIBRATION_BANDS["fair"])
-    return predictions
+    return model, buyer_rate
 
 
-def predict_with_saved_model(
-    spark: SparkSession, scoring_path: str, model_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Score a stored feature table with the model that ``train_and_predict`` saved."""
-    model = HurdleModel.load(spark, model_dir)
-    predictions, _ = _predict(model, spark.read.parquet(scoring_path), output_dir)
-    return predictions
+def _train_and_save(
+    spark: SparkSession, stages: str, model_dir: str, runs: int, tolerance: float
+) -> tuple[HurdleModel, float | None]:
+    training_path = current_version(spark, stages, SELECTED_TABLE)
+    model, buyer_rate = _train(spark, training_path, stages, runs, tolerance)
+    Scorer(FeatureArtifacts.load(spark, stages), model).save(spark, model_dir)
+    return model, buyer_rate
 
 
 def _predict(
-    model: HurdleModel, visitors: DataFrame, output_dir: str | None
-) -> tuple[DataFrame, float | None]:
-    """The stored predictions and their mean ``p_buy``."""
+    model: HurdleModel, visitors: DataFrame, output_dir: str | None, buyer_rate: float | None = None
+) -> DataFrame:
+    """Store the predictions, and warn if their mean ``p_buy`` is far from ``buyer_rate``."""
     ranked = metrics.with_score_position(checkpoint(model.score(visitors).drop("runs")))
     marked = derive(ranked, top_decile="position <= group_size DIV 10")
     predictions = write_stage(marked.drop("position", "group_size"), output_dir, PREDICTIONS_TABLE)
@@ -182,7 +273,8 @@ def _predict(
             "try_divide(avg(p_buy) FILTER (WHERE top_decile), avg(p_buy)) AS top_decile_ratio",
         ),
     )
-    return predictions, summary.mean_p_buy
+    _check_calibration("export", summary.mean_p_buy, buyer_rate, metrics.CALIBRATION_BANDS["fair"])
+    return predictions
 
 
 def _score_validation(model: HurdleModel, table: DataFrame) -> DataFrame:

@@ -155,6 +155,10 @@ def save_small_shop(folder: Path) -> str:
         {"segment_name": name, "objective": 'Say "hello",\nthen wait', "avoid": ""}
         for name in ("High-Value Engaged Buyers", "General Non-Buyers", "Warm Prospects", "Nobody")
     ]
-    save_table(folder, "flat_sessions", [*history(), *passers_by, *oddities], FLAT_SESSIONS)
+    regulars = [
+        row | {"revenue": 10 * row["revenue"], "transaction_count": int(row["revenue"] > 0)}
+        for row in history()
+    ]
+    save_table(folder, "flat_sessions", [*regulars, *passers_by, *oddities], FLAT_SESSIONS)
     save_table(folder, "raw_sessions", export, RAW_SESSIONS)
     return save_table(folder, "playbook", advice, PLAYBOOK)
