@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from clickvalue.catalog import JOBS
+from clickvalue.catalog import JOBS, Jobs
 from clickvalue.reporting import LOG
 from clickvalue.session import create_session
 
@@ -20,11 +20,11 @@ _OPTION_KINDS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its parameters."""
-    parser = argparse.ArgumentParser("clickvalue", description="Customer analytics on Spark.")
+    parser = argparse.ArgumentParser("clickvalue", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.split("\n")[0], description=description
@@ -43,10 +43,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job, then save its result or show the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, destination = JOBS[arguments.pop("job")], arguments.pop("save")
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job, destination = jobs[arguments.pop("job")], arguments.pop("save")
     logging.basicConfig(format="%(levelname)s %(message)s")
     LOG.setLevel(logging.INFO)
     result = job(create_session(), **arguments)

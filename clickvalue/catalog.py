@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,18 +23,23 @@ from clickvalue.plans import (
 )
 from clickvalue.streaming import daily_traffic, funnel, history, visitors
 
-_MODULES = (
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions of these modules whose first parameter is the session."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and next(iter(inspect.signature(function).parameters)) == "spark"
+    }
+
+
+JOBS = jobs_in(
     ingestion, funnels, quality, reports, labels, features, modeling, evaluation, segmentation,
     campaigns, decisions, funnel, daily_traffic, history, visitors,
 )
-
-# A job is a public function of these modules whose first parameter is the session.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and next(iter(inspect.signature(function).parameters)) == "spark"
-}

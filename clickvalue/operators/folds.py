@@ -111,7 +111,7 @@ class Folds:
         return F.expr(self._time(f"(fold - 1) * {self.schedule.step_days} + {days}"))
 
     def _within(self, sessions: DataFrame, days: int) -> DataFrame:
-        """The first ``days`` of the history, by plain bounds that reach the scan and its folders."""
+        """The first ``days`` of the history, by bounds that prune folders and row groups."""
         start, end = F.expr(self._time(0)), F.expr(self._time(days))
         if self.time_column == "visit_date" and MONTH_PARTITION in sessions.columns:
             months = F.col(MONTH_PARTITION).between(month_label(start), month_label(end))

@@ -41,6 +41,11 @@ def f2_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.withColumnRenamed("f_beta", "f2")
 
 
+def classification_report(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Give the confusion counts and per-class quality at a chosen probability threshold."""
+    return metrics.classification_report(inputs.backtest(spark, data_dir), threshold, RUN_KEYS)
+
+
 def regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure revenue errors on the log and money scales, for everyone and for buyers."""
     scoped = metrics.hurdle_scopes(inputs.backtest(spark, data_dir))

@@ -23,6 +23,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_profile(inputs.archive(spark, data_dir))
 
 
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns that have missing values, the emptiest first, in one cheap pass."""
+    return profiling.null_profile(inputs.archive(spark, data_dir))
+
+
 def informative_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the archive without its constant and empty columns."""
     return profiling.drop_constant(inputs.archive(spark, data_dir))

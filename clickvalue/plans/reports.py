@@ -62,6 +62,11 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.revenue_concentration(inputs.archive(spark, data_dir))
 
 
+def visit_frequency(spark: SparkSession, data_dir: str, cap: int = 5) -> DataFrame:
+    """Count visitors by their number of sessions, with one bin for all above ``cap``."""
+    return cohorts.visits_per_user(inputs.archive(spark, data_dir), cap)
+
+
 def visitor_engagement_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count visitors by how often they came and how much they did in total."""
     return cohorts.engagement_bins(inputs.archive(spark, data_dir))

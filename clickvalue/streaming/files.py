@@ -30,7 +30,7 @@ def for_arriving_exports(
     files_per_batch: int = FILES_PER_BATCH,
     multi_line: bool = False,
 ) -> DataStreamWriter:
-    """Hand ``columns`` of each batch of the CSV exports in ``inbox``, and its number, to ``handle``.
+    """Give ``handle`` the ``columns`` of each batch of CSV exports in ``inbox``, and its number.
 
     The stream tracks file names only, so that every file is read by its own header: under the
     export's headings or this library's, in any order, and with any further columns ignored. A file

@@ -43,8 +43,8 @@ def test_kpi_overview(spark, shop):
 
 
 def test_cohort_retention(spark, shop):
-    names = ["cohort_month", "months_since", "cohort_size", "active_visitors", "retention", "revenue"]
-    assert sorted(reports.cohort_retention(spark, shop).select(*names).collect()) == [
+    names = ["cohort_month", "months_since", "cohort_size", "active_visitors", "retention"]
+    assert sorted(reports.cohort_retention(spark, shop).select(*names, "revenue").collect()) == [
         ("2022-01", 0, 2, 2, 1.0, 30 * DOLLAR),
         ("2022-01", 2, 2, 1, 0.5, -5 * DOLLAR),
         ("2022-02", 0, 1, 1, 1.0, 0),

@@ -146,7 +146,8 @@ def counter_table(spark, folder):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    return UpsertTable(spark, str(folder), "counts", counts(spark).schema, ["id"], add_up, buckets=4)
+    schema = counts(spark).schema
+    return UpsertTable(spark, str(folder), "counts", schema, ["id"], add_up, buckets=4)
 
 
 def test_small_batches_write_only_their_rows_until_a_rewrite_pays(spark, tmp_path):
