@@ -108,8 +108,8 @@ def _digest(text: str) -> Column:
 def _seeds(texts: DataFrame, rule: OverlapRule, *keep: str) -> DataFrame:
     """One row for each mask and ``place`` in ``words``, with the hash of its ``seed``."""
     places = f"greatest(size(words) - {rule.span - 1}, 0)"
-    shifted = [f"slice(words, {offset + 1}, {places})" for offset in range(rule.span)]
-    spans = texts.selectExpr(*keep, f"posexplode(arrays_zip({', '.join(shifted)})) AS (place, span)")
+    shifted = ", ".join(f"slice(words, {offset + 1}, {places})" for offset in range(rule.span))
+    spans = texts.selectExpr(*keep, f"posexplode(arrays_zip({shifted})) AS (place, span)")
     seeds = [
         F.xxhash64(F.lit(mask), *[F.col("span")[str(offset)] for offset in offsets])
         for mask, offsets in enumerate(rule.offsets)
@@ -137,7 +137,8 @@ def _verify(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
         # The places that differ, between fences that stand for the two ends.
         """concat(
             array(-1),
-            array_compact(transform(quoted, (word, i) -> if(word = words[item_offset + i], NULL, i))),
+            array_compact(
+                transform(quoted, (word, i) -> if(word = words[item_offset + i], NULL, i))),
             array_repeat(size(quoted), allowed + 1)) AS fences""",
     )
     # Every longest stretch with no more than the allowed differences lies between two fences.

@@ -17,6 +17,12 @@ UNKNOWN = "unknown"
 _NGRAM_WIDTHS = (1, 2, 3)
 _FILTER_BITS = 18
 
+# A background paragraph with this share of a notice's n-grams may be one, and is not learnt from.
+_SUSPECT_SHARE = 0.6
+
+# A word in the notices of this many families, such as "under", names none of them.
+_GENERIC_FAMILIES = 4
+
 _VARIANTS = 6
 _HELD_OUT_SHARE = 0.2
 _PENALTY = 0.05
@@ -108,7 +114,7 @@ class LicenseModel:
         """
         templates = Templates.of(notices)
         resemblance = templates.features_of(background).times(templates.shares).max(1)
-        prose = [text for text, share in zip(background, resemblance) if share < 0.6]
+        prose = [text for text, share in zip(background, resemblance) if share < _SUSPECT_SHARE]
         classes = [UNKNOWN, *sorted({family for family, _ in notices})]
         examples = _examples(notices, prose or [""], random.Random(seed))
         held_out = int(_HELD_OUT_SHARE * len(examples))
@@ -141,12 +147,14 @@ def _examples(
     for family, text in notices:
         for word in text.split():
             families_by_word.setdefault(word, set()).add(family)
+    generic = {word for word, users in families_by_word.items() if len(users) >= _GENERIC_FAMILIES}
     examples = [(UNKNOWN, text) for text in prose]
     for family, text in notices:
         words = text.split()
-        nameless = [word if len(families_by_word[word]) > 3 else "other" for word in words]
+        nameless = [word if word in generic else "other" for word in words]
         examples += [(family, in_prose(text)) for _ in range(_VARIANTS)]
-        examples += [(UNKNOWN, in_prose(" ".join(nameless))), (UNKNOWN, in_prose(draw.choice(words)))]
+        lookalikes = " ".join(nameless), draw.choice(words)
+        examples += [(UNKNOWN, in_prose(lookalike)) for lookalike in lookalikes]
     draw.shuffle(examples)
     return examples
 

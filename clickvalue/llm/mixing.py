@@ -63,7 +63,9 @@ def mix_sources(
     targets = _targets(draws, weights, budgets, max_repeats)
     cuts = join_groups(targets, _thresholds(draws, targets), ["source", "budget"], "left")
     cut = "struct(budget, target, passes, coalesce(threshold, 0) AS threshold)"
-    plans = cuts.groupBy("source", "source_size").agg(*named(cuts=f"sort_array(collect_list({cut}))"))
+    plans = cuts.groupBy("source", "source_size").agg(
+        *named(cuts=f"sort_array(collect_list({cut}))")
+    )
     return unwrap(
         lookup(rows, plans, ["source"]),
         source_size="source_size",
@@ -147,4 +149,4 @@ def _thresholds(draws: DataFrame, targets: DataFrame) -> DataFrame:
         searches = boundaries.where("low < high")
         if searches.isEmpty():
             break
-    return reduce(lambda left, right: left.union(right), found)
+    return reduce(DataFrame.union, found)

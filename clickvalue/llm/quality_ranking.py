@@ -92,7 +92,7 @@ def rank_documents(documents: DataFrame, weights: np.ndarray) -> DataFrame:
 def best_quantile(ranked: DataFrame, labels: DataFrame) -> float:
     """The share of all documents to reject so that the fewest ``labels`` are contradicted.
 
-    It lies midway between equally good shares, and is 0 if no label is.
+    It lies midway between equally good shares, and is 0 without a document of ``quality`` 0.
     """
     known = labels.groupBy("doc_id").agg(*named(quality="min(quality)"))
     rows = ranked.select("doc_id", "strength").join(known, "doc_id", "left")

@@ -24,6 +24,7 @@ from clickvalue.llm.rows import unwrap, wrap
 from clickvalue.sources.workspace import checkpoint
 
 _DRAWS = 1 << 62
+_RUN = pa.schema(dict.fromkeys(["arc", "start", "stop", "shard", "first_slot"], pa.int64()))
 
 
 @dataclass(frozen=True)
@@ -95,8 +96,8 @@ def assign_shards(
     table stays empty.
     """
     ring = Ring.of(shards, virtual_nodes)
-    plain = [quoted(name) for name, kind in documents.dtypes if "<" not in kind and kind != "variant"]
-    draw = F.pmod(F.xxhash64(F.lit("order"), *plain), F.lit(_DRAWS))
+    plain = [name for name, kind in documents.dtypes if "<" not in kind and kind != "variant"]
+    draw = F.pmod(F.xxhash64(F.lit("order"), *map(quoted, plain)), F.lit(_DRAWS))
     rows = wrap(documents, arc=ring.arc(F.xxhash64(quoted(key))), draw=draw)
 
     # An arc is ranked in lanes, which are ranges of draws, so that a hot key fills no single task.
@@ -108,8 +109,7 @@ def assign_shards(
 
     keys = dict(lanes.groupBy("arc").sum("count").collect())
     placed = ring.place(keys, shard_capacities(sum(keys.values()), shards, slack))
-    fields = dict.fromkeys(["arc", "start", "stop", "shard", "first_slot"], pa.int64())
-    runs = documents.sparkSession.createDataFrame(pa.Table.from_pylist([*placed], pa.schema(fields)))
+    runs = documents.sparkSession.createDataFrame(pa.Table.from_pylist([*placed], _RUN))
 
     in_lane = F.row_number().over(Window.partitionBy("arc", "lane").orderBy("draw"))
     ranked = rows.withColumn("in_lane", in_lane).join(lanes.hint("merge"), ["arc", "lane"])

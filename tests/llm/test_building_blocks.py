@@ -48,7 +48,8 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     chain = random.Random(0).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *[(200, leaf) for leaf in range(100, 130)], (7, 7), (300, 300)]
     result = connected_components(spark.createDataFrame(links, "a long, b long"))
-    expected = [(node, 0) for node in range(1, 40)] + [(node, 100) for node in [*range(101, 130), 200]]
+    expected = [(node, 0) for node in range(1, 40)]
+    expected += [(node, 100) for node in [*range(101, 130), 200]]
     assert values(result, "doc_id", "leader") == expected
 
 

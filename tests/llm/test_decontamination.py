@@ -5,7 +5,15 @@ import re
 import pytest
 
 from clickvalue.llm.decontamination import OverlapRule, flag_contamination
-from tests.llm.corpora import LONG, PLAIN, assert_keeps_columns, documents, odd_documents, prose, values
+from tests.llm.corpora import (
+    LONG,
+    PLAIN,
+    assert_keeps_columns,
+    documents,
+    odd_documents,
+    prose,
+    values,
+)
 
 
 def benchmark(spark, texts):
@@ -29,10 +37,12 @@ def test_flags_equal_those_of_brute_force(spark, any_limits):
     for item in items * 25:
         quoted = [word if draw.random() < 0.88 else "other" for word in item.split()]
         part = ",\n".join(quoted[draw.choice([0, 0, 1, 9]) :]).upper()
-        texts.append(f"{prose(draw, draw.randrange(3))} “{part}” {prose(draw, draw.randrange(3))}")
+        before, after = (prose(draw, draw.randrange(3)) for _ in range(2))
+        texts.append(f"{before} “{part}” {after}")
     result = flag_contamination(documents(spark, texts), benchmark(spark, items))
-    found = [sorted({hit.item_id for hit in hits}) for _, hits in values(result, "doc_id", "overlaps")]
-    assert found == [[at for at, item in enumerate(items) if overlaps(text, item)] for text in texts]
+    found = [{hit.item_id for hit in hits} for _, hits in values(result, "doc_id", "overlaps")]
+    for text, item_ids in zip(texts, found, strict=True):
+        assert item_ids == {at for at, item in enumerate(items) if overlaps(text, item)}
     assert 40 < sum(map(bool, found)) < len(texts) - 40
 
 

@@ -18,7 +18,7 @@ from tests.llm.corpora import (
 
 def corpus() -> list[str | None]:
     draw = random.Random(3)
-    texts = [None, "", " \n", "one", "ONE ", "one two", "two one", "É", "é", "a a a a a a", "a a a a a"]
+    texts = [None, "", " \n", "one", "ONE ", "one two", "two one", "É", "é", "a " * 6, "a " * 5]
     for length, copies in [(8, 6), (30, 10), (60, 50), (200, 12)]:
         original = prose(draw, length)
         texts += [edited(draw, original, draw.randrange(length // 20 + 2)) for _ in range(copies)]

@@ -3,7 +3,15 @@ import random
 import pytest
 
 from clickvalue.llm.license_scan import fit_license_model, scan_licenses
-from tests.llm.corpora import LONG, ODD_ROWS, assert_keeps_columns, documents, odd_documents, prose, values
+from tests.llm.corpora import (
+    LONG,
+    ODD_ROWS,
+    assert_keeps_columns,
+    documents,
+    odd_documents,
+    prose,
+    values,
+)
 
 # Made-up notices, none of them worded quite like a template.
 NOTICES = {

@@ -35,7 +35,8 @@ def brute_force(texts, percent):
         kept, removed = [], []
         for number, line in enumerate(text.split("\n")):
             one = set(words_of(ascii_lower(line)))
-            if one and any(100 * len(one & other) >= percent * len(one | other) for other in earlier):
+            alike = (100 * len(one & other) >= percent * len(one | other) for other in earlier)
+            if one and any(alike):
                 removed.append(number)
             else:
                 kept.append(line)

@@ -9,7 +9,14 @@ from clickvalue.llm.quality_ranking import (
     rank_documents,
     threshold_at_quantile,
 )
-from tests.llm.corpora import ODD_ROWS, assert_keeps_columns, documents, odd_documents, prose, values
+from tests.llm.corpora import (
+    ODD_ROWS,
+    assert_keeps_columns,
+    documents,
+    odd_documents,
+    prose,
+    values,
+)
 
 
 def labels(spark, rows):

@@ -8,7 +8,14 @@ import pytest
 
 from clickvalue.llm.line_crf import LineCrf
 from clickvalue.llm.quality_rules import PRIOR, apply_quality_rules, fit_line_model
-from tests.llm.corpora import assert_keeps_columns, documents, odd_documents, prose, values, words_of
+from tests.llm.corpora import (
+    assert_keeps_columns,
+    documents,
+    odd_documents,
+    prose,
+    values,
+    words_of,
+)
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -21,7 +28,8 @@ def base_counts(text):
     covered = {at + step for at, run in enumerate(windows) if times[run] > 1 for step in range(8)}
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     failed = len(words) < 20 or 100 * len(covered) > 30 * len(words)
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered), failed
+    copies = len(lines) - len(set(lines))
+    return len(words), sum(map(len, words)), symbols, copies, len(covered), failed
 
 
 def labels(spark, rows):
@@ -38,7 +46,8 @@ def test_viterbi_and_the_likelihood_agree_with_trying_every_labelling(seed):
     draw = np.random.default_rng(seed)
     model = LineCrf(draw.normal(size=3), 2 * draw.normal(size=(2, 2)))
     features = draw.normal(size=(7, 3))
-    scores = {path: path_score(model, features, path) for path in itertools.product((0, 1), repeat=7)}
+    paths = itertools.product((0, 1), repeat=7)
+    scores = {path: path_score(model, features, path) for path in paths}
     best = max(scores, key=scores.get)
     twice = model.decode(np.vstack([features, features]), np.array([0, 7, 7, 14]))
     assert tuple(twice) == best * 2
@@ -52,7 +61,8 @@ def test_viterbi_and_the_likelihood_agree_with_trying_every_labelling(seed):
 
 
 def test_counts_equal_those_of_brute_force(spark, any_limits):
-    parts = [" ", " ", "\n", "\r\n", "a ", "a ", "b ", "é🙂", "|", "<b>", "\xa0", "a b a b a b a b\n"]
+    parts = [" ", " ", "\n", "\r\n", "a ", "a ", "b ", "é🙂", "|", "<b>", "\xa0"]
+    parts += ["a b a b a b a b\n"]
     draw = random.Random(10)
     texts = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(400)]
     result = apply_quality_rules(documents(spark, texts), PRIOR)

@@ -24,8 +24,8 @@ def assert_counts_as_the_library(result, whole, rows):
 
 
 def test_counts_equal_those_of_the_library(spark, whole, any_limits):
-    parts = [" ", " ", " " * 17, "▁", "\n", "\r", "\t", "the", "ing", "<s>", "</s>", "<unk>", "<0x41>"]
-    parts += ["12", "é", "é", "梦", "🙂", "\x00", "\xa0", "�", "{", ";", "a"]
+    parts = [" ", " ", " " * 17, "▁", "\n", "\r", "\t", "the", "ing", "<s>", "</s>", "<unk>"]
+    parts += ["<0x41>", "12", "é", "é", "梦", "🙂", "\x00", "\xa0", "�", "{", ";", "a"]
     draw = random.Random(6)
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3000)]
     assert_counts_as_the_library(count_tokens(documents(spark, texts), whole), whole, len(texts))
