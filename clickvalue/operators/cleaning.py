@@ -23,6 +23,7 @@ from clickvalue.operators.flatten import (
     Fields,
     calendar_features,
     decode_nested,
+    decode_texts,
     fill_by_type,
     flatten_sessions,
     list_length,
@@ -129,6 +130,7 @@ def preprocess(
 ) -> DataFrame:
     """Take a raw export to clean sessions with calendar fields, in one stage without a shuffle."""
     require_columns(raw, ["visitor_id"])
+    raw = decode_texts(raw, [*fields, "custom_dimensions", "hit_list"])
     if "hit_list" in raw.columns:
         decoded = decode_nested(raw, ["hit_list"])
         raw = derive(decoded, listed_hits=list_length("hit_list")).drop("hit_list")

@@ -102,6 +102,11 @@ def decode_nested(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return in_jvm.withColumns(decoded).drop(*parsed.values())
 
 
+def decode_texts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Decode those of ``columns`` that are text; done together, they share one Python worker."""
+    return decode_nested(raw, [name for name in text_columns(raw) if name in columns])
+
+
 def fields_without(absent: Collection[str], fields: Fields = EXPORT_FIELDS) -> Fields:
     """The fields of an export that never has the keys ``absent``, such as ``isMobile``."""
     unknown = set(absent).difference(*(keys.values() for keys in fields.values()))
@@ -229,7 +234,7 @@ def calendar_features(sessions: DataFrame) -> DataFrame:
 def flatten_sessions(raw: DataFrame, fields: Fields = EXPORT_FIELDS) -> DataFrame:
     """One flat, typed session per raw row. Other columns, the hit list among them, pass through."""
     return (
-        flatten_json(raw, fields)
+        flatten_json(decode_texts(raw, [*fields, "custom_dimensions"]), fields)
         .transform(custom_dimensions)
         .transform(parse_times)
         .transform(coerce_numeric)

@@ -11,6 +11,7 @@ from clickvalue.operators.flatten import (
     EXPORT_FIELDS,
     coerce_numeric,
     decode_nested,
+    decode_texts,
     flatten_json,
     list_length,
     parse_times,
@@ -133,8 +134,9 @@ def funnel_sessions(raw: DataFrame) -> DataFrame:
     """One funnel record per raw row: ids, times, channel, revenue, sequences and flags."""
     require_columns(raw, FUNNEL_INPUT_COLUMNS)
     revenue_only = {"totals": {"revenue": EXPORT_FIELDS["totals"]["revenue"]}}
+    decoded = decode_texts(pick(raw, *FUNNEL_INPUT_COLUMNS), ["totals", "hit_list"])
     records = (
-        flatten_json(pick(raw, *FUNNEL_INPUT_COLUMNS), revenue_only)
+        flatten_json(decoded, revenue_only)
         .transform(coerce_numeric)
         .transform(revenue_features)
         .transform(parse_times)
