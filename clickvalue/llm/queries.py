@@ -13,11 +13,12 @@ from clickvalue.llm.jaccard_join import similarity_components
 from clickvalue.llm.license_scan import fit_license_model, scan_licenses
 from clickvalue.llm.line_dedup import remove_repeated_lines
 from clickvalue.llm.mixing import cyclic_weights, mix_sources
-from clickvalue.llm.quality_rules import apply_quality_rules, fit_line_model
+from clickvalue.llm.quality_rules import PRIOR, apply_quality_rules, fit_line_model
 from clickvalue.llm.sharding import assign_shards
 from clickvalue.llm.substring_dedup import remove_repeated_spans
 from clickvalue.llm.token_counts import WholeTokens, count_tokens
 from clickvalue.llm.words import WORD
+from clickvalue.reporting import LOG
 from clickvalue.sources.tables import read_table, spread
 from clickvalue.sources.workspace import scratch_table
 
@@ -37,6 +38,21 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def production_rules(documents: DataFrame, data_dir: str) -> DataFrame:
+    """``apply_quality_rules`` with a line model trained on the folder's labelled documents.
+
+    A folder without ``labels`` gets the untrained model, and a warning.
+    """
+    spark = documents.sparkSession
+    try:
+        labels = read_table(spark, data_dir, "labels")
+    except FileNotFoundError:
+        LOG.warning("Found no labels in %s, so the line model stays at its prior", data_dir)
+        return apply_quality_rules(documents, PRIOR)
+    model = fit_line_model(read_table(spark, data_dir, "documents"), labels)
+    return apply_quality_rules(documents, model)
+
+
 def production_mix(documents: DataFrame, size: Column | str) -> DataFrame:
     """``mix_sources`` with the weights and the one budget used in production."""
     weights = cyclic_weights(documents, WEIGHT_CYCLE)
@@ -131,9 +147,7 @@ def license_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its counts and by the share of its words in content lines."""
-    texts = _texts(spark, data_dir)
-    model = fit_line_model(texts, read_table(spark, data_dir, "labels"))
-    return apply_quality_rules(texts, model).drop("text")
+    return production_rules(_texts(spark, data_dir), data_dir).drop("text")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
