@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from clickvalue.llm.decontamination import flag_contamination
 from clickvalue.llm.jaccard_join import similarity_components
 from clickvalue.llm.mixing import repeat_rows
-from clickvalue.llm.quality_rules import apply_quality_rules, fit_line_model
-from clickvalue.llm.queries import SHARDS, production_mix, word_count
+from clickvalue.llm.queries import SHARDS, production_mix, production_rules, word_count
 from clickvalue.llm.rows import unwrap, wrap
 from clickvalue.llm.sharding import assign_shards
 from clickvalue.sources.tables import read_table, spread, write_stage
@@ -28,9 +27,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     The line model is trained on the folder's labelled documents. Repeated rows and rows without
     an id are judged like any others.
     """
-    labelled = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
-    judged = apply_quality_rules(wrap(spread(docs), text="text"), fit_line_model(*labelled))
-    return unwrap(judged.where("kept"))
+    return unwrap(production_rules(wrap(spread(docs), text="text"), sf_dir).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
