@@ -54,6 +54,11 @@ def test_filtering_stages_on_odd_rows(spark, stage, kept):
     assert values(result, "doc_id") == [(doc_id,) for doc_id in kept]
 
 
+def test_a_folder_without_labels_is_judged_by_the_prior(spark, tmp_path, caplog):
+    assert corpus_pipeline.keep_quality(spark, odd_documents(spark), str(tmp_path)).count() == 6
+    assert "Found no labels" in caplog.text
+
+
 def test_mixing_odd_rows_repeats_them_unchanged(spark):
     docs = odd_documents(spark)
     given = Counter(docs.collect())
