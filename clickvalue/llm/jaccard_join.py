@@ -23,7 +23,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickvalue.functions.expressions import named
@@ -201,12 +201,23 @@ def _sharing_rare_shingles(
         return _in_company(postings, run_starts(postings["key"]) | too_large)
 
     expected = int(counts.sum() * float(1 - threshold + _PREFIX_SURPLUS))
-    members = checkpoint(tiles.candidate_groups(texts, post, settle, lambda _: _POSTING, expected))
-    # A partner has at least ``threshold * size`` shingles, and its surplus is shared in full.
-    needed = threshold * min(_PREFIX_SURPLUS, threshold)
-    shared = members.groupBy("doc_id", "size").agg(*named(shared="sum(postings)"))
-    enough = shared.where(f"shared * {needed.denominator} >= size * {needed.numerator}L")
-    return members.join(enough, "doc_id", "semi")
+    members = tiles.candidate_groups(texts, post, settle, lambda _: _POSTING, expected)
+    return _without_strays(members, threshold)
+
+
+def _without_strays(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Drop the memberships that rest on a few shingles, which most documents share by chance.
+
+    A partner has at least ``threshold * size`` shingles, and its whole surplus is shared. A
+    document with fewer postings than that has no partner. Any other may give up its weakest
+    groups while they hold under half as many: two partners then still meet in one.
+    """
+    share = threshold * min(_PREFIX_SURPLUS, threshold)
+    needed = F.col("size").cast("long") * share.numerator
+    document = Window.partitionBy("doc_id")
+    total = F.sum("postings").over(document) * share.denominator
+    so_far = F.sum("postings").over(document.orderBy("postings", "group")) * share.denominator
+    return members.withColumn("kept", (total >= needed) & (2 * so_far >= needed)).where("kept")
 
 
 def _in_company(postings: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
