@@ -63,8 +63,8 @@ def similarity_components(
         labelled = divided.join(leaders, "doc_id", "left").withColumn(
             "label", F.coalesce("leader", "doc_id")
         )
-        sizes = labelled.groupBy("group", "label").count()
-        largest = sizes.groupBy("group").agg(*named(largest="max_by(label, struct(count, label))"))
+        parts = labelled.groupBy("group", "label").count()
+        largest = parts.groupBy("group").agg(*named(largest="max_by(label, struct(count, label))"))
         marked = lookup(labelled, largest, ["group"]).withColumn("open", F.expr("label <> largest"))
         more = checkpoint(join.links_across_blocks(checkpoint(marked), every_pair=False))
         if not more.isEmpty():
@@ -72,10 +72,13 @@ def similarity_components(
 
     classes = lookup(
         join.classes, leaders.toDF("representative_id", "leader"), ["representative_id"]
-    ).selectExpr("doc_id", "n_shingles", "coalesce(leader, representative_id) AS leader")
-    rows = wrap(documents, doc_id="doc_id").join(broadcast_if_small(classes), "doc_id", "left")
+    ).selectExpr("doc_id", "coalesce(leader, representative_id) AS leader")
+    followers = broadcast_if_small(classes.where("leader <> doc_id"))
+    # Grouping tells Catalyst that ids are unique here, so that it skips this join if it is unused.
+    sizes = join.classes.groupBy("doc_id").agg(*named(n_shingles="max(n_shingles)"))
+    rows = wrap(documents, doc_id="doc_id").join(followers, "doc_id", "left")
     return unwrap(
-        rows,
+        rows.join(sizes, "doc_id", "left"),
         n_shingles="if(doc_id IS NULL, NULL, coalesce(n_shingles, 0))",
         component_id="coalesce(leader, doc_id)",
     )
