@@ -33,7 +33,7 @@ CHUNK_CROWD = 16
 BUCKET_CROWD = 20_000
 
 # What a block holds on average, at most.
-BLOCK_SETS = 256
+BLOCK_SETS = 64
 BLOCK_TOKENS = 400_000
 
 _MEMBER = ["doc_id", "line", "size"]
