@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickvalue.functions.expressions import named
-from clickvalue.llm.groups import with_totals
+from clickvalue.llm.groups import shuffle_width, with_totals
 from clickvalue.llm.packing import BUCKET, Batches, bucket_count, read_buckets, send_to_buckets
 from clickvalue.llm.repeats import OCCURRENCE, gather_occurrences, read_repeats
 from clickvalue.llm.rows import describe_texts, identified_texts, one_row_per_id, unwrap, wrap
@@ -75,7 +75,7 @@ def remove_repeated_spans(
 
     A null text stays null and has no words; texts of any length are read whole. Rows that share an
     id count as one document (see ``one_row_per_id``), a row without an id is left as it is, and an
-    empty table stays empty. A shard indexes about ``shard_words``, and the broadcast automata
+    empty table stays empty. A shard indexes up to about ``shard_words``, and the broadcast automata
     together no more than ``broadcast_words``; neither changes the result.
     """
     if min_words < 1:
@@ -145,19 +145,24 @@ def _sources(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _plan_stretches(sources: DataFrame, shard_words: int) -> DataFrame:
-    """The stretches that each shard has ``indexed`` or is visited by, and its ``load`` of words."""
+    """What each shard has ``indexed`` or is visited by, with its ``load`` and its ``lanes``."""
     references = sources.groupBy(F.col("source").alias("doc_id")).agg(
         *named(start="min(source_start)", stop="max(source_stop)")
     )
-    words = references.agg(F.expr("sum(stop - start)")).first()[0] or 1
-    shards = F.lit(math.ceil(words / shard_words))
+    indexed_words, visiting_words = (
+        table.agg(F.expr("sum(stop - start)")).first()[0] or 1 for table in (references, sources)
+    )
+    tasks = 2 * shuffle_width(sources)
+    shards = F.lit(max(math.ceil(indexed_words / shard_words), tasks))
     visits = sources.groupBy("doc_id", F.pmod(F.xxhash64("source"), shards).alias("shard")).agg(
         *named(start="min(start)", stop="max(stop)", indexed="false")
     )
     placed = {"shard": F.pmod(F.xxhash64("doc_id"), shards), "indexed": F.lit(True)}
     stretches = visits.unionByName(references.withColumns(placed))
     load = F.expr("if(indexed, 0, stop - start)")
-    return checkpoint(with_totals(stretches, "shard", "doc_id", load=(F.sum, load)))
+    loaded = with_totals(stretches, "shard", "doc_id", load=(F.sum, load))
+    lane_words = min(LANE_WORDS, 2 * visiting_words / tasks)
+    return checkpoint(loaded.withColumn("lanes", F.ceil(F.col("load") / lane_words)))
 
 
 def _busiest_shards(stretches: DataFrame, broadcast_words: int) -> list[int]:
@@ -172,7 +177,7 @@ def _busiest_shards(stretches: DataFrame, broadcast_words: int) -> list[int]:
 
 
 def _cut_passages(texts: DataFrame, stretches: DataFrame) -> DataFrame:
-    stretch = f"struct(shard, ceil(load / {LANE_WORDS}) AS lanes, indexed, start, stop)"
+    stretch = "struct(shard, lanes, indexed, start, stop)"
     wanted = stretches.groupBy("doc_id").agg(*named(stretches=f"collect_list({stretch})"))
     rows = texts.join(broadcast_if_small(wanted), "doc_id")
     rows = rows.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
@@ -200,8 +205,7 @@ def _match_by_broadcast(passages: DataFrame, min_words: int) -> DataFrame:
             automaton = SuffixAutomaton(*pickle.loads(automata.value[shard]))
             yield from _stream(automaton, rows, min_words)
 
-    # In no order, so that the visitors of one shard are spread over tasks like any rows.
-    visitors = passages.where("NOT indexed").hint("rebalance").sortWithinPartitions("shard")
+    visitors = passages.where("NOT indexed").repartition("doc_id").sortWithinPartitions("shard")
     return visitors.mapInArrow(match, "doc_id long, start long, stop long")
 
 
