@@ -41,7 +41,10 @@ def fit_license_model(
     The unknown class is learnt from a sample of ``max_background`` of its lines, each of at most
     ``max_background_chars``. An empty corpus still gives a model, from the notices alone.
     """
-    lines = documents.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
+    # Drawing documents first keeps every partition from offering a full sample of its own.
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), max(documents.count(), 1))
+    drawn = documents.where(draw < max_background)
+    lines = drawn.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
     fitting = lines.where(F.length("line").between(1, max_background_chars))
     sample = fitting.orderBy(F.xxhash64(F.lit(seed), "doc_id", "line")).limit(max_background)
     background = [row.line for row in sample.collect()]
