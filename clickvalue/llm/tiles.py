@@ -32,8 +32,8 @@ POSTING = [BUCKET, ("crowded", "?"), ("doc_id", "<i8"), ("line", "<i4"), ("size"
 CHUNK_CROWD = 16
 BUCKET_CROWD = 20_000
 
-# What a block holds on average, at most.
-BLOCK_SETS = 64
+# What a block holds on average, at most. Smaller blocks mean more copies of each open member.
+BLOCK_SETS = 256
 BLOCK_TOKENS = 400_000
 
 _MEMBER = ["doc_id", "line", "size"]
