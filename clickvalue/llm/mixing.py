@@ -19,8 +19,8 @@ from clickvalue.operators.joins import join_groups, lookup
 from clickvalue.operators.ordering import with_position
 from clickvalue.sources.workspace import checkpoint, scratch_table
 
-_DRAW_BITS = 60
-_BUCKET_BITS = 12
+_DRAW_BITS = 56
+_BUCKET_BITS = 8
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -132,7 +132,9 @@ def _thresholds(draws: DataFrame, targets: DataFrame) -> DataFrame:
         parents = parents.agg(*named(searches="collect_list(struct(budget, wanted))"))
         inside = rows.withColumn("parent", F.shiftright("draw", shift + _BUCKET_BITS))
         inside = lookup(inside, parents, ["source", "parent"]).where("searches IS NOT NULL")
-        histogram = inside.groupBy("source", "parent", F.shiftright("draw", shift).alias("bucket"))
+        # From the second level on these are few, and the next level starts from them alone.
+        rows = checkpoint(inside.drop("searches")) if found else inside.drop("searches")
+        histogram = rows.groupBy("source", "parent", F.shiftright("draw", shift).alias("bucket"))
         histogram = histogram.agg(*named(tokens="sum(size)", low="min(draw)", high="max(draw)"))
 
         # This window sees one histogram, of a fixed number of buckets.

@@ -35,7 +35,7 @@ def test_thresholds_take_what_sorting_by_hash_would_and_are_nested(spark, many_t
         "id AS doc_id", "if(id % 10 < 8, 'hot', 'cold') AS source", "id % 97 AS size"
     )
     mix = mix_sources(sized, weights(spark, hot=3, cold=1), "size", [0.1, 0.7, 1.3], 2)
-    rows = mix.orderBy("source", F.expr("shiftrightunsigned(xxhash64(0, doc_id, size), 4)"))
+    rows = mix.orderBy("source", F.expr("shiftrightunsigned(xxhash64(0, doc_id, size), 8)"))
     for _, members in itertools.groupby(rows.where("size > 0").collect(), lambda row: row.source):
         members = list(members)
         assert all(row.copies == sorted(row.copies) for row in members)
