@@ -26,11 +26,21 @@ def join_groups(
     return left.join(right.withColumnsRenamed(twins), F.expr(same), how).drop(*twins.values())
 
 
+def broadcast_limit(frame: DataFrame) -> int:
+    """The bytes up to which the session broadcasts a measured table."""
+    return int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def table_bytes(table: DataFrame) -> int:
+    """The memory that a stored table would take in a join, erring on the large side."""
+    return table.agg(_size_in_bytes(table)).first()[0]
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute and measure ``table``; joins broadcast it if it is small, and else shuffle it."""
     table = checkpoint(table)
-    size = table.agg(_size_in_bytes(table)).first()[0]
-    return F.broadcast(table) if size <= _broadcast_limit(table) else table.hint("merge")
+    size = table_bytes(table)
+    return F.broadcast(table) if size <= broadcast_limit(table) else table.hint("merge")
 
 
 def lookup(frame: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,7 +50,7 @@ def lookup(frame: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     of ``frame`` are, and the remaining rows meet theirs in a shuffle.
     """
     table = checkpoint(table)
-    return _attach(frame, table, keys, table.agg(_size_in_bytes(table)).first()[0], frame)
+    return _attach(frame, table, keys, table_bytes(table), frame)
 
 
 def lookup_categories(
@@ -61,10 +71,6 @@ def lookup_categories(
     return result
 
 
-def _broadcast_limit(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
 def _size_in_bytes(table: DataFrame) -> Column:
     """An aggregate that errs on the large side: 16 bytes a field, plus its text or elements."""
     contents = [
@@ -79,7 +85,7 @@ def _size_in_bytes(table: DataFrame) -> Column:
 def _attach(
     frame: DataFrame, table: DataFrame, keys: Sequence[str], size: int, key_source: DataFrame
 ) -> DataFrame:
-    if size <= _broadcast_limit(frame):
+    if size <= broadcast_limit(frame):
         return join_groups(frame, F.broadcast(table), keys, "left")
 
     values = [name for name in table.columns if name not in keys]

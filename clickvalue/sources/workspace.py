@@ -51,6 +51,17 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def bucketed_table(frame: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like ``scratch_table``, in hash buckets of ``key``: no join on it shuffles the rows again."""
+    spark, name = frame.sparkSession, f"clickvalue_{uuid.uuid4().hex}"
+    writer = frame.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, "parquet", path=new_folder(spark, "buckets"))
+    stored = spark.table(name)
+    # The plan now knows the buckets, so the name can go; an external table's files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder``, on whichever file system it lies, that match a glob pattern."""
     path = _hadoop_path(spark, join_path(folder, pattern))
