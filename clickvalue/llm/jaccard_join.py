@@ -28,13 +28,14 @@ from pyspark.sql import functions as F
 
 from clickvalue.functions.expressions import named
 from clickvalue.llm import tiles
+from clickvalue.llm.corpus import Corpus
 from clickvalue.llm.groups import connected_components
 from clickvalue.llm.packing import Batches
 from clickvalue.llm.rarity import count_tokens, rarest_first, rarity_levels, sorted_sets
-from clickvalue.llm.rows import annotate, identified_texts, one_row_per_id, unwrap, wrap
+from clickvalue.llm.rows import annotate, unwrap
 from clickvalue.llm.tiles import read_tiles, scale_up
 from clickvalue.llm.words import Words, bounds_of, expand, run_starts, window_hashes
-from clickvalue.operators.joins import broadcast_if_small, lookup
+from clickvalue.operators.joins import lookup
 from clickvalue.sources.workspace import checkpoint, scratch_table
 
 _POSTING = np.dtype([*tiles.POSTING, ("key", "<u8")])
@@ -55,7 +56,6 @@ def similarity_components(
     as much as its size. Both columns are null for a row without an id, and replace any of their
     names. An empty table stays empty. Raise ``counter_bits`` with the corpus: see ``rarity``.
     """
-    documents = one_row_per_id(documents)
     join = _Join.prepare(documents, threshold, shingle_words, counter_bits)
     leaders = connected_components(join.links_within_blocks(every_pair=False))
     divided = join.members.where("blocks > 1")
@@ -73,12 +73,11 @@ def similarity_components(
     classes = lookup(
         join.classes, leaders.toDF("representative_id", "leader"), ["representative_id"]
     ).selectExpr("doc_id", "coalesce(leader, representative_id) AS leader")
-    followers = broadcast_if_small(classes.where("leader <> doc_id"))
+    followers = classes.where("leader <> doc_id")
     # Grouping tells Catalyst that ids are unique here, so that it skips this join if it is unused.
     sizes = join.classes.groupBy("doc_id").agg(*named(n_shingles="max(n_shingles)"))
-    rows = wrap(documents, doc_id="doc_id").join(followers, "doc_id", "left")
     return unwrap(
-        rows.join(sizes, "doc_id", "left"),
+        join.corpus.join_rows(followers).join(sizes, "doc_id", "left"),
         n_shingles="if(doc_id IS NULL, NULL, coalesce(n_shingles, 0))",
         component_id="coalesce(leader, doc_id)",
     )
@@ -92,7 +91,7 @@ def similar_pairs(
     The links are ``doc_id``, a lesser ``other_id`` and their ``similarity``. The members are the
     ``doc_id``, ``n_shingles`` and ``representative_id`` of every document with an id and a text.
     """
-    join = _Join.prepare(one_row_per_id(documents), threshold, shingle_words, counter_bits)
+    join = _Join.prepare(documents, threshold, shingle_words, counter_bits)
     divided = join.members.where("blocks > 1").selectExpr("*", "doc_id AS label", "true AS open")
     links = join.links_within_blocks(every_pair=True).union(
         join.links_across_blocks(divided, every_pair=True)
@@ -102,7 +101,7 @@ def similar_pairs(
 
 @dataclass(frozen=True)
 class _Join:
-    texts: DataFrame
+    corpus: Corpus
     classes: DataFrame
     members: DataFrame
     threshold: Fraction
@@ -113,13 +112,13 @@ class _Join:
         if width < 1:
             raise ValueError(f"A shingle has at least one word, got {width}")
         threshold = tiles.exact_threshold(level)
-        texts = identified_texts(documents)
-        classes = _classes_of_equal_sets(texts, width)
+        corpus = Corpus(documents)
+        classes = _classes_of_equal_sets(corpus.texts, width)
         copies = classes.where("doc_id <> representative_id").select("doc_id")
-        distinct = texts.join(broadcast_if_small(copies), "doc_id", "anti")
+        distinct = corpus.join_texts(copies, "anti")
         candidates = _sharing_rare_shingles(distinct, threshold, width, counter_bits)
         members = tiles.deal_blocks(_in_size_bands(candidates, threshold))
-        return cls(texts, classes, members, threshold, width)
+        return cls(corpus, classes, members, threshold, width)
 
     def links_within_blocks(self, every_pair: bool) -> DataFrame:
         members = self.members.withColumn("label", F.col("doc_id"))
@@ -137,7 +136,7 @@ class _Join:
                     columns = [list(column) for column in zip(*links)]
                     yield pa.record_batch(columns, ["doc_id", "other_id", "similarity"])
 
-        placed = tiles.join_texts(self.texts, places, "label")
+        placed = tiles.join_texts(self.corpus, places, "label")
         rows = placed.selectExpr("doc_id", "text", "inline(places)")
         links = (
             rows.repartition("tile")

@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from clickvalue.functions.expressions import named
 from clickvalue.llm import tiles
+from clickvalue.llm.corpus import Corpus
 from clickvalue.llm.packing import Batches
 from clickvalue.llm.rarity import count_tokens, rarest_first, rarity_levels
 from clickvalue.llm.repeats import OCCURRENCE, gather_occurrences, read_repeats
-from clickvalue.llm.rows import identified_texts, one_row_per_id, unwrap, wrap
+from clickvalue.llm.rows import unwrap
 from clickvalue.llm.tiles import POSTING, read_tiles, scale_up
 from clickvalue.llm.words import Words, bounds_of, expand, run_starts, split_lines
-from clickvalue.operators.joins import broadcast_if_small
 from clickvalue.sources.workspace import scratch_table
 
 _LINE = np.dtype([*OCCURRENCE, ("rest_of_key", "<u8")])
@@ -52,15 +52,12 @@ def remove_repeated_lines(
     without an id is left as it is, and an empty table stays empty. Raise ``counter_bits`` with
     the vocabulary: see ``rarity``.
     """
-    documents = one_row_per_id(documents)
-    later = _later_lines(
-        identified_texts(documents), tiles.exact_threshold(threshold), counter_bits
-    )
+    corpus = Corpus(documents)
+    later = _later_lines(corpus, tiles.exact_threshold(threshold), counter_bits)
     removed = later.groupBy("doc_id").agg(*named(removed="sort_array(collect_set(line))"))
-    rows = wrap(documents, doc_id="doc_id").join(broadcast_if_small(removed), "doc_id", "left")
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), line -> lines[line])"
     return unwrap(
-        rows.withColumn("lines", F.split("row.text", "\n")),
+        corpus.join_rows(removed).withColumn("lines", F.split("row.text", "\n")),
         text=f"if(removed IS NULL, row.text, array_join({kept}, chr(10)))",
         n_lines="CAST(coalesce(array_size(lines), 0) AS bigint)",
         n_removed="CAST(coalesce(array_size(removed), 0) AS bigint)",
@@ -68,26 +65,27 @@ def remove_repeated_lines(
     )
 
 
-def _later_lines(texts: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
+def _later_lines(corpus: Corpus, threshold: Fraction, counter_bits: int) -> DataFrame:
+    texts = corpus.texts
     counts = count_tokens(texts, lambda chunk: Words(chunk, lower=True).hashes(), counter_bits)
     levels = texts.sparkSession.sparkContext.broadcast(rarity_levels(counts))
     words = int(counts.sum())
     copies = scratch_table(_verbatim_copies(texts, words))
     copied = copies.groupBy("doc_id").agg(*named(copied="collect_set(line)"))
     groups = tiles.candidate_groups(
-        texts.join(broadcast_if_small(copied), "doc_id", "left"),
+        corpus.join_texts(copied, "left"),
         post=lambda chunk: _prefix_postings(chunk, levels.value, threshold),
         settle=lambda postings: _filter_candidates(postings, threshold),
         layout=lambda size: _posting_type((size - _posting_type(0).itemsize) // 8),
         expected=int(words * (1.05 - threshold)),
     )
     members = tiles.deal_blocks(groups)
-    matched = scratch_table(_verify(texts, tiles.tiles_within_blocks(members), threshold))
+    matched = scratch_table(_verify(corpus, tiles.tiles_within_blocks(members), threshold))
     divided = members.where("blocks > 1")
     if not divided.isEmpty():
         settled = matched.distinct().withColumn("open", F.lit(False))
         marked = divided.join(settled, ["doc_id", "line"], "left").fillna(True, ["open"])
-        matched = matched.union(_verify(texts, tiles.tiles_across_blocks(marked), threshold))
+        matched = matched.union(_verify(corpus, tiles.tiles_across_blocks(marked), threshold))
     return copies.union(matched)
 
 
@@ -215,7 +213,7 @@ def _unite(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             labels[:] = roots
 
 
-def _verify(texts: DataFrame, places: DataFrame, threshold: Fraction) -> DataFrame:
+def _verify(corpus: Corpus, places: DataFrame, threshold: Fraction) -> DataFrame:
     """The probing lines that match an earlier line of one of their tiles."""
     share = threshold / (1 + threshold)
     numerator, denominator = share.as_integer_ratio()
@@ -241,7 +239,7 @@ def _verify(texts: DataFrame, places: DataFrame, threshold: Fraction) -> DataFra
                 found = []
         yield pa.RecordBatch.from_pylist(found, schema)
 
-    placed = tiles.join_texts(texts, places, "line").withColumn("lines", F.split("text", "\n"))
+    placed = tiles.join_texts(corpus, places, "line").withColumn("lines", F.split("text", "\n"))
     rows = placed.selectExpr("doc_id", "lines", "inline(places)")
     return (
         rows.withColumn("text", F.expr("lines[line]"))

@@ -67,8 +67,3 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     least = "min_by(row, struct(row.text IS NULL, row.text, to_json(row)))"
     chosen = rows.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(*named(row=least))
     return unwrap(rows.join(repeated, "doc_id", "anti").unionByName(chosen))
-
-
-def identified_texts(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of the rows that have both."""
-    return documents.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text").dropna()

@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickvalue.functions.expressions import named
+from clickvalue.llm.corpus import Corpus
 from clickvalue.llm.groups import shuffle_width, with_totals
 from clickvalue.llm.packing import BUCKET, Batches, bucket_count, read_buckets, send_to_buckets
 from clickvalue.llm.repeats import OCCURRENCE, gather_occurrences, read_repeats
-from clickvalue.llm.rows import describe_texts, identified_texts, one_row_per_id, unwrap, wrap
+from clickvalue.llm.rows import describe_texts, unwrap
 from clickvalue.llm.suffix_automaton import Passage, SuffixAutomaton
 from clickvalue.llm.words import (
     WORD,
@@ -37,7 +38,6 @@ from clickvalue.llm.words import (
     sum_between,
     window_hashes,
 )
-from clickvalue.operators.joins import broadcast_if_small
 from clickvalue.sources.workspace import checkpoint, scratch_table
 
 # The words that one task streams through one shard, at most and on average.
@@ -80,18 +80,17 @@ def remove_repeated_spans(
     """
     if min_words < 1:
         raise ValueError(f"A span has at least one word, got {min_words}")
-    documents = one_row_per_id(documents)
-    texts = identified_texts(documents)
-    stretches = _plan_stretches(_sources(texts, min_words), shard_words)
+    corpus = Corpus(documents)
+    stretches = _plan_stretches(_sources(corpus.texts, min_words), shard_words)
     busiest = _busiest_shards(stretches, broadcast_words)
-    passages = scratch_table(_cut_passages(texts, stretches))
+    passages = scratch_table(_cut_passages(corpus, stretches))
     is_broadcast = F.col("shard").isin(busiest)
     spans = _match_by_broadcast(passages.where(is_broadcast), min_words).union(
         _match_in_lanes(passages.where(~is_broadcast), min_words)
     )
 
     found = spans.groupBy("doc_id").agg(*named(spans="sort_array(collect_set((start, stop)))"))
-    rows = wrap(documents, doc_id="doc_id").join(broadcast_if_small(found), "doc_id", "left")
+    rows = corpus.join_rows(found)
     cleaned = rows.withColumn("cleaned", describe_texts(_cut_out, _RESULT, "row.text", "spans"))
     results = {name: f"cleaned.{name}" for name in _RESULT}
     return unwrap(cleaned, **results | {"text": "nvl2(row.text, cleaned.text, NULL)"})
@@ -176,10 +175,10 @@ def _busiest_shards(stretches: DataFrame, broadcast_words: int) -> list[int]:
     return chosen
 
 
-def _cut_passages(texts: DataFrame, stretches: DataFrame) -> DataFrame:
+def _cut_passages(corpus: Corpus, stretches: DataFrame) -> DataFrame:
     stretch = "struct(shard, lanes, indexed, start, stop)"
     wanted = stretches.groupBy("doc_id").agg(*named(stretches=f"collect_list({stretch})"))
-    rows = texts.join(broadcast_if_small(wanted), "doc_id")
+    rows = corpus.join_texts(wanted)
     rows = rows.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
     return rows.selectExpr("doc_id", "words", "inline(stretches)").selectExpr(
         "shard",

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickvalue.functions.expressions import named
+from clickvalue.llm.corpus import Corpus
 from clickvalue.llm.groups import with_totals
 from clickvalue.llm.packing import BUCKET, Batches, bucket_count, read_buckets, send_to_buckets
 from clickvalue.llm.words import batch_chunks, scramble
-from clickvalue.operators.joins import broadcast_if_small
 from clickvalue.sources.workspace import checkpoint
 
 # One prefix token of one set. Callers may add fields.
@@ -126,11 +126,11 @@ def tiles_across_blocks(members: DataFrame) -> DataFrame:
     return sized.selectExpr("*", places).withColumn("probed", ~F.col("probing"))
 
 
-def join_texts(texts: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
+def join_texts(corpus: Corpus, places: DataFrame, *columns: str) -> DataFrame:
     """The documents that have a place in some tile, with the list of their ``places``."""
     place = F.struct("tile", "probing", "probed", *columns)
     wanted = places.groupBy("doc_id").agg(*named(places=F.collect_list(place)))
-    return texts.join(broadcast_if_small(wanted), "doc_id")
+    return corpus.join_texts(wanted)
 
 
 def read_tiles(
