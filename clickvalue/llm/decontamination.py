@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickvalue.functions.expressions import named
+from clickvalue.llm.probing import join_on_hash
 from clickvalue.llm.rows import unwrap, wrap
-from clickvalue.operators.joins import broadcast_if_small, lookup
+from clickvalue.operators.joins import lookup
 from clickvalue.sources.workspace import checkpoint
 
 # Case, punctuation and spacing often change when a passage is quoted, so they do not count.
@@ -79,7 +80,7 @@ def flag_contamination(
 
     texts = documents.select(_digest("text").alias("digest"), "text")
     seeds = _seeds(texts.withColumn("words", _words("text")), rule, "digest")
-    hits = seeds.join(broadcast_if_small(item_seeds), "seed").selectExpr(
+    hits = join_on_hash(seeds, item_seeds, "seed").selectExpr(
         "digest", "struct(item, length, place - item_place AS shift) AS alignment"
     )
     suspects = hits.groupBy("digest").agg(*named(alignments="collect_set(alignment)"))
@@ -128,7 +129,7 @@ def _verify(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
         "greatest(-shift, 0) AS item_offset",
         "slice(words, offset + 1, length - item_offset) AS quoted",
     )
-    compared = aligned.join(broadcast_if_small(items), ["item", "length"]).selectExpr(
+    compared = join_on_hash(aligned, items, "item", "length").selectExpr(
         "digest",
         "item_id",
         "offset",
