@@ -86,7 +86,8 @@ def flag_contamination(
     suspects = hits.groupBy("digest").agg(*named(alignments="collect_set(alignment)"))
 
     # A text with many copies is verified once.
-    suspected = lookup(texts, suspects, ["digest"]).where("alignments IS NOT NULL")
+    key = F.xxhash64("digest").alias("key")
+    suspected = join_on_hash(texts.select("*", key), suspects.select("*", key), "key", "digest")
     verified = _verify(suspected.dropDuplicates(["digest"]), items, rule)
     overlaps = verified.groupBy("digest").agg(
         *named(overlaps="sort_array(collect_set(struct(item_id, start, stop)))")
