@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -137,7 +138,10 @@ def _words(texts: Sequence[str]) -> Words:
 def _examples(
     notices: Sequence[tuple[str, str]], prose: Sequence[str], draw: random.Random
 ) -> list[tuple[str, str]]:
-    """Notices alone and inside prose; as unknown, prose and what merely sounds like a notice."""
+    """Notices alone and inside prose; as unknown, prose and what merely sounds like a notice.
+
+    A notice also comes without its generic opening, so that the name carries the prediction.
+    """
 
     def in_prose(text: str) -> str:
         before, after = (draw.choice(prose) if draw.random() < 0.4 else "" for _ in range(2))
@@ -153,6 +157,9 @@ def _examples(
         words = text.split()
         nameless = [word if word in generic else "other" for word in words]
         examples += [(family, in_prose(text)) for _ in range(_VARIANTS)]
+        name = list(itertools.dropwhile(generic.__contains__, words))
+        if 1 < len(name) < len(words):
+            examples.append((family, in_prose(" ".join(name))))
         lookalikes = " ".join(nameless), draw.choice(words)
         examples += [(UNKNOWN, in_prose(lookalike)) for lookalike in lookalikes]
     draw.shuffle(examples)

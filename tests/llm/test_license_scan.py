@@ -2,7 +2,9 @@ import random
 
 import pytest
 
+from clickvalue.llm.license_model import LicenseModel
 from clickvalue.llm.license_scan import fit_license_model, scan_licenses
+from clickvalue.llm.license_templates import standard_templates
 from tests.llm.corpora import (
     LONG,
     ODD_ROWS,
@@ -63,6 +65,19 @@ def test_a_prediction_that_no_template_confirms_names_no_license(spark, model):
     assert row.license == "unknown"
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_bare_name_is_recognised_whatever_the_seed(seed):
+    names = {
+        "Mozilla Public License, v. 2.0": "mpl",
+        "Apache License, Version 2.0": "apache",
+        "GNU Lesser General Public License": "lgpl",
+    }
+    model = LicenseModel.train(standard_templates(), corpus(), seed)
+    chances = model.probabilities(model.templates.features_of(list(names)))
+    assert [model.classes[best] for best in chances.argmax(1)] == list(names.values())
+    assert chances.max(1).min() > 0.8
+
+
 def test_a_notice_at_the_end_of_a_long_text_is_found(spark, model):
     texts = documents(spark, [f"{LONG} Released under the MIT License."])
     assert scan_licenses(texts, model).first().license == "mit"
