@@ -2,11 +2,12 @@
 
 The operators take a table of documents with an integer ``doc_id`` and a ``text``:
 
-- filtering: ``quality_rules``, ``quality_ranking``, ``license_scan``, ``decontamination``
+- filtering: ``quality_rules``, ``quality_ranking``, ``toxicity``, ``license_scan``,
+  ``decontamination``
 - removing repeats: ``jaccard_join``, ``line_dedup``, ``substring_dedup``
-- laying out: ``token_counts``, ``mixing``, ``sharding``
+- laying out: ``token_counts``, ``token_alignment``, ``mixing``, ``sharding``
 
-``queries`` applies each of them to a data folder.
+``queries`` applies each of them to a data folder. ``conversation_repair`` takes a table of turns.
 """
 
 import sys

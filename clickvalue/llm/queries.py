@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickvalue.functions.expressions import named
 from clickvalue.llm import quality_ranking
 from clickvalue.llm.decontamination import flag_contamination
 from clickvalue.llm.jaccard_join import similarity_components
@@ -16,7 +17,9 @@ from clickvalue.llm.mixing import cyclic_weights, mix_sources
 from clickvalue.llm.quality_rules import PRIOR, apply_quality_rules, fit_line_model
 from clickvalue.llm.sharding import assign_shards
 from clickvalue.llm.substring_dedup import remove_repeated_spans
+from clickvalue.llm.token_alignment import TokenizerPair, encode_documents, link_counts, score_links
 from clickvalue.llm.token_counts import WholeTokens, count_tokens
+from clickvalue.llm.toxicity import fit_toxicity, score_toxicity
 from clickvalue.llm.words import WORD
 from clickvalue.reporting import LOG
 from clickvalue.sources.tables import read_table, spread
@@ -32,6 +35,9 @@ MAX_REPEATS = 2
 TOKENIZER_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 
+# The tokenizer whose tokens are aligned with those of the one above.
+OTHER_TOKENIZER_FILE = "byte_bpe_50k.json"
+
 
 def word_count(text: str) -> Column:
     """The number of words in a column of texts; 0 for null."""
@@ -150,5 +156,38 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return production_rules(_texts(spark, data_dir), data_dir).drop("text")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, having learnt from four fifths of the labels."""
+    held_out = F.expr("crc32(CAST(doc_id AS string)) % 5 = 0")
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+    return score_toxicity(_texts(spark, data_dir), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        *named(score="toxicity", predicted="CAST(toxicity >= 0.5 AS int)"),
+        "toxic_spans",
+    )
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align every document's tokens under two tokenizers, and say how usual its links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    paths = (os.path.join(folder, name) for name in (OTHER_TOKENIZER_FILE, TOKENIZER_FILE))
+    pair = TokenizerPair.load(spark, *paths)
+    encoded = scratch_table(encode_documents(_texts(spark, data_dir), pair).drop("text"))
+    return score_links(encoded, pair, link_counts(encoded, pair)).selectExpr(
+        "doc_id",
+        "n_a",
+        "n_b",
+        "n_links AS n_groups",
+        "n_links",
+        "n_best",
+        "count_sum",
+        "if(n_links = 0, '', sha2(notation, 256)) AS groups_sha256",
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))

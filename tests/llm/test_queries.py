@@ -1,13 +1,42 @@
 """The production queries on the sample corpus."""
 
+import hashlib
+import zlib
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from clickvalue.llm import queries, queries_sql
 from clickvalue.sources.tables import read_table
+from tests.llm.alignments import libraries, plain_scores
 from tests.llm.corpora import values
 from tests.support import assert_same_rows, connect_tables, data_folder
 
+# The columns that each query promises beside doc_id.
+COLUMNS = {
+    queries.ring_shards: (
+        "size bigint, text_crc32 bigint, law string, shard int, slot bigint, grown_shard int"
+    ),
+    queries.source_mix: "size bigint, source_size bigint, target double, taken bigint",
+    queries.token_counts: "n_bytes bigint, n_tokens bigint, over_limit boolean",
+    queries.substring_dedup: "n_words bigint, n_removed bigint, kept_sha256 string",
+    queries.quality_scores: "held_out boolean, score double, predicted int",
+    queries.jaccard_components: "n_shingles bigint, component_id bigint",
+    queries.line_dedup: "text string",
+    queries.benchmark_overlaps: "contaminated boolean",
+    queries.license_families: "licenses array<string>",
+    queries.quality_verdicts: (
+        "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
+        "n_repeat_words bigint, base_failed boolean, kept boolean"
+    ),
+    queries.toxicity_scores: "held_out boolean, score double, predicted int",
+    queries.token_alignment: (
+        "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
+        "count_sum bigint, groups_sha256 string"
+    ),
+}
+
 
 @pytest.fixture
 def sample() -> str:
@@ -68,3 +97,41 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, sample):
     rows = sources.agg(F.sum("taken").alias("taken"), F.max("size").alias("largest")).collect()
     assert sum(row.target for row in rows) == pytest.approx(1.5 * sum(row[1] for row in rows))
     assert all(abs(row.taken - row.target) <= row.largest / 2 for row in rows)
+
+
+def test_toxicity_scores_are_right_on_held_out_labels(spark):
+    scored = with_table(spark, data_folder("sf0.1"), queries.toxicity_scores, "labels")
+    flagged = dict(scored.where("held_out").groupBy("toxic").avg("predicted").collect())
+    assert flagged[0] < 0.03 and flagged[1] > 0.9
+
+
+def test_token_alignment_is_that_of_the_libraries(spark, sample):
+    rows = with_table(spark, sample, queries.token_alignment, "documents").collect()
+    for row, (*counts, notation) in zip(rows, plain_scores([row.text for row in rows])[1]):
+        assert [row.n_a, row.n_b, row.n_groups, row.n_best, row.count_sum] == counts
+        assert row.groups_sha256 == (notation and hashlib.sha256(notation.encode()).hexdigest())
+
+
+def test_token_counts_and_their_limit_are_those_of_the_library(spark, sample):
+    rows = with_table(spark, sample, queries.token_counts, "documents").collect()
+    counts = map(len, libraries()[1].encode([row.text for row in rows]))
+    assert [(row.n_tokens, row.over_limit) for row in rows] == [(n, n > 4096) for n in counts]
+    assert any(row.over_limit for row in rows)
+
+
+def test_shards_carry_sizes_and_checksums_and_keep_their_law(spark, sample):
+    sharded = with_table(spark, sample, queries.ring_shards, "documents")
+    for row in sharded.collect():
+        data = row.text.encode()
+        assert (row.size, row.text_crc32, row.law) == (len(data) + 8, zlib.crc32(data), "rows")
+    counts = [count for _, count in sharded.groupBy("shard").count().collect()]
+    assert len(counts) == queries.SHARDS and max(counts) - min(counts) <= 1
+
+
+@pytest.mark.skipif(not Path(data_folder("odd")).exists(), reason="no odd tables")
+@pytest.mark.parametrize("query", COLUMNS, ids=lambda query: query.__name__)
+def test_every_odd_document_gets_one_row_of_the_promised_columns(spark, query):
+    result = query(spark, data_folder("odd"))
+    assert set(result.dtypes) >= {tuple(column.split()) for column in COLUMNS[query].split(", ")}
+    ids = sorted((row.doc_id,) for row in result.collect())
+    assert ids == values(read_table(spark, data_folder("odd"), "documents"), "doc_id")
