@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from clickvalue.plans import (
     campaigns,
+    dashboards,
     decisions,
     evaluation,
     features,
@@ -41,5 +42,5 @@ def jobs_in(*modules: ModuleType) -> Jobs:
 
 JOBS = jobs_in(
     ingestion, funnels, quality, reports, labels, features, modeling, evaluation, segmentation,
-    campaigns, decisions, funnel, daily_traffic, history, visitors,
+    campaigns, dashboards, decisions, funnel, daily_traffic, history, visitors,
 )

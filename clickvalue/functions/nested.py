@@ -31,9 +31,12 @@ _KEYWORDS = {"True": "true", "False": "false", "None": "null"}
 _SYNTAX = {**_KEYWORDS, ",": ""}
 _BARE_TOKEN = r"True|False|None|true|false|null|(?<![\[{]),(?=\s*[\]}])"
 _QUOTED_TEXT = r"'(?:[^'\\]++|\\.)*+'" + r'|"(?:[^"\\]++|\\.)*+"'
-_UP_TO_BARE_TOKEN = rf"""(?s)\G((?:{_QUOTED_TEXT}|(?!{_BARE_TOKEN})[^'"])*+)({_BARE_TOKEN})"""
 _ESCAPE_OR_PLAIN = r"(?s)\\(?:U\p{XDigit}{8}|x\p{XDigit}{2}|[0-7]{1,3}|.?)|[^\\]+"
 
+# A number with a point or an exponent, and a code point that Unicode keeps out of all text.
+_FRACTION = r"(?<=[:,(\[\s])-?(?:\d++\.\d*+|\.\d++|\d++(?=[eE]))(?:[eE][-+]?\d++)?(?=\s*[,)\]}])"
+_NUMBER_MARK = "\ufdd0"
+
 _OPENS_WITH_SINGLE_QUOTE = r"\A[\[{\s]*+'"
 _JSON_ONLY_SPELLINGS = ("true", "false", "null", "\\/")
 
@@ -67,6 +70,34 @@ def parse_nested(column: str) -> Column:
     )
 
 
+def may_be_literal(column: str) -> str:
+    """A formula that is false only for text that Python cannot read as an object or a list either.
+
+    Empty values, error messages and nearly all that are cut off fail it.
+    """
+    text = quoted(column)
+    return rf"({text} RLIKE r'(?U)[\]}})]\s*+(?:#|\z)' AND {text} RLIKE r'(?U)\A\s*+[\[{{(#\\]')"
+
+
+def quote_fractions(column: str) -> str:
+    """A formula for nested text whose fractions are marked strings, so that ``2.50`` stays so."""
+    text, marked = quoted(column), text_literal(f'$1"{_NUMBER_MARK}$2"')
+    rewritten = f"regexp_replace({text}, {text_literal(_up_to(_FRACTION))}, {marked})"
+    return f"if({text} RLIKE {text_literal(_FRACTION)}, {rewritten}, {text})"
+
+
+def unquote_fractions(text: str) -> str:
+    """A formula that undoes ``quote_fractions`` in a decoded value, or in a list as JSON."""
+    marked = text_literal(f'"{_NUMBER_MARK}([^"]*)"|\\A{_NUMBER_MARK}')
+    is_marked = f"contains({text}, {text_literal(_NUMBER_MARK)})"
+    return f"if({is_marked}, regexp_replace({text}, {marked}, '$1'), {text})"
+
+
+def _up_to(token: str) -> str:
+    """A pattern for the text up to the next ``token`` outside quotes, and for that token."""
+    return rf"""(?s)\G((?:{_QUOTED_TEXT}|(?!{token})[^'"])*+)({token})"""
+
+
 def parse_rejected(column: str, parsed: str) -> Column:
     """The column ``parsed``, which ``parse_nested`` filled, with what only Python can read too.
 
@@ -138,7 +169,7 @@ def _respell_syntax(text: str) -> str:
     valid in neither.
     """
     mark = "\0"
-    pattern, replacement = text_literal(_UP_TO_BARE_TOKEN), text_literal(f"$1{mark}$2")
+    pattern, replacement = text_literal(_up_to(_BARE_TOKEN)), text_literal(f"$1{mark}$2")
     marked = f"regexp_replace({text}, {pattern}, {replacement})"
     return _replace_all(marked, {mark + python: word for python, word in _SYNTAX.items()})
 

@@ -11,7 +11,7 @@ from clickvalue.operators.joins import lookup
 from clickvalue.operators.reshape import pick
 from clickvalue.sources.workspace import scratch_table
 
-_RECORD_COLUMNS = (
+RECORD_COLUMNS = (
     "visitor_id", "visit_id", "start_time", "cart_abandonment", "has_checkout", "has_purchase",
     "added_products",
 )
@@ -23,7 +23,7 @@ def open_carts(records: DataFrame) -> DataFrame:
     It counts those visits, says whether one reached the checkout and lists the products added in
     them. ``recency_days`` runs from the last of them to the latest of all ``records``.
     """
-    sessions = scratch_table(pick(records, *_RECORD_COLUMNS))
+    sessions = scratch_table(pick(records, *RECORD_COLUMNS))
     purchases = sessions.where("has_purchase = 1").groupBy("visitor_id")
     abandoned = lookup(
         sessions.where("cart_abandonment = 1"),

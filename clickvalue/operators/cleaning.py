@@ -21,12 +21,13 @@ from clickvalue.functions.traffic import (
 from clickvalue.operators.flatten import (
     EXPORT_FIELDS,
     Fields,
+    Parser,
     calendar_features,
     decode_nested,
-    decode_texts,
     fill_by_type,
     flatten_sessions,
     list_length,
+    parse_inline,
 )
 from clickvalue.operators.reshape import derive, where_computed
 from clickvalue.schemas import require_columns
@@ -126,15 +127,22 @@ def clean_sessions(sessions: DataFrame, tally: Observation | None = None) -> Dat
 
 
 def preprocess(
-    raw: DataFrame, fields: Fields = EXPORT_FIELDS, tally: Observation | None = None
+    raw: DataFrame,
+    fields: Fields = EXPORT_FIELDS,
+    tally: Observation | None = None,
+    parse: Parser = parse_inline,
 ) -> DataFrame:
-    """Take a raw export to clean sessions with calendar fields, in one stage without a shuffle."""
+    """Take a raw export to clean sessions with calendar fields, without a shuffle."""
     require_columns(raw, ["visitor_id"])
-    raw = decode_texts(raw, [*fields, "custom_dimensions", "hit_list"])
-    if "hit_list" in raw.columns:
-        decoded = decode_nested(raw, ["hit_list"])
-        raw = derive(decoded, listed_hits=list_length("hit_list")).drop("hit_list")
-    return calendar_features(clean_sessions(flatten_sessions(raw, fields), tally))
+
+    def flatten(rows: DataFrame) -> DataFrame:
+        if "hit_list" in rows.columns:
+            decoded = decode_nested(rows, ["hit_list"])
+            rows = derive(decoded, listed_hits=list_length("hit_list")).drop("hit_list")
+        return flatten_sessions(rows, fields)
+
+    sessions = parse(raw, [*fields, "custom_dimensions", "hit_list"], flatten)
+    return calendar_features(clean_sessions(sessions, tally))
 
 
 def micros_by_maximum(frame: DataFrame, revenue: str = "revenue") -> Column:

@@ -6,7 +6,7 @@ skip the columns that their input lacks.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +15,9 @@ from pyspark.sql.types import DataType, StringType, StructType
 from clickvalue.functions.dates import parse_day, utc_hour, utc_midnight
 from clickvalue.functions.expressions import quoted, text_literal
 from clickvalue.functions.money import log_revenue, to_usd
-from clickvalue.functions.nested import parse_nested, parse_rejected
+from clickvalue.functions.nested import may_be_literal, parse_nested, parse_rejected
 from clickvalue.functions.traffic import PLACEHOLDERS
-from clickvalue.operators.reshape import derive
+from clickvalue.operators.reshape import derive, pick
 from clickvalue.schemas import (
     FLAT_SESSIONS,
     SESSION_MEASURES,
@@ -25,6 +25,7 @@ from clickvalue.schemas import (
     require_columns,
     text_columns,
 )
+from clickvalue.sources.workspace import scratch_table
 
 # For each nested object of the export, the flat columns that it yields and their keys.
 EXPORT_FIELDS = {
@@ -71,6 +72,7 @@ EXPORT_FIELDS = {
     },
 }
 
+NESTED_COLUMNS = (*EXPORT_FIELDS, "custom_dimensions", "hit_list")
 NUMERIC_COLUMNS = (*SESSION_MEASURES, "ad_page", "dimension_index")
 
 # What it means when the export leaves a value out.
@@ -87,6 +89,10 @@ ABSENT_VALUES = {
 }
 
 Fields = Mapping[str, Mapping[str, str]]
+Step = Callable[[DataFrame], DataFrame]
+
+# ``parse_inline`` or ``parse_apart``.
+Parser = Callable[..., DataFrame]
 
 
 def decode_nested(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -102,9 +108,40 @@ def decode_nested(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return in_jvm.withColumns(decoded).drop(*parsed.values())
 
 
-def decode_texts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Decode those of ``columns`` that are text; done together, they share one Python worker."""
-    return decode_nested(raw, [name for name in text_columns(raw) if name in columns])
+def parse_inline(
+    raw: DataFrame, columns: Sequence[str], step: Step, keep: Sequence[str] | None = None
+) -> DataFrame:
+    """Decode the nested ``columns``, apply ``step`` and ``keep`` those columns of it that exist.
+
+    Nothing is stored, so this suits a stream or a further plan. But every row then waits beside
+    the Python worker that reads the few texts which the JVM rejects.
+    """
+    result = step(decode_nested(raw, [name for name in text_columns(raw) if name in columns]))
+    return pick(result, *present(result, keep)) if keep else result
+
+
+def parse_apart(
+    raw: DataFrame, columns: Sequence[str], step: Step, keep: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows of ``parse_inline``, by one pass in the JVM alone whose results are stored at once.
+
+    A row with a rejected text is stored raw instead, and only those rows are read again with
+    Python's help. ``step`` must keep all rows, and the columns that it does not know.
+    """
+    parsed = {name: f"_parsed_{name}" for name in text_columns(raw) if name in columns}
+    if not parsed:
+        return parse_inline(raw, columns, step, keep)
+    rejections = [f"{parsed[name]} IS NULL AND {may_be_literal(name)}" for name in parsed]
+    in_jvm = raw.withColumns({parsed[name]: parse_nested(name) for name in parsed}).withColumn(
+        "_rejected", F.when(F.expr(" OR ".join(rejections)), F.struct(*map(quoted, raw.columns)))
+    )
+    result = step(derive(in_jvm, **parsed).drop(*parsed.values()))
+    both = scratch_table(pick(result, *present(result, keep), "_rejected") if keep else result)
+    rejected = both.where("_rejected IS NOT NULL").select("_rejected.*")
+    ordinary = both.where("_rejected IS NULL").drop("_rejected")
+    if rejected.isEmpty():
+        return ordinary
+    return ordinary.unionByName(parse_inline(rejected, columns, step, keep))
 
 
 def fields_without(absent: Collection[str], fields: Fields = EXPORT_FIELDS) -> Fields:
@@ -234,7 +271,7 @@ def calendar_features(sessions: DataFrame) -> DataFrame:
 def flatten_sessions(raw: DataFrame, fields: Fields = EXPORT_FIELDS) -> DataFrame:
     """One flat, typed session per raw row. Other columns, the hit list among them, pass through."""
     return (
-        flatten_json(decode_texts(raw, [*fields, "custom_dimensions"]), fields)
+        parse_inline(raw, [*fields, "custom_dimensions"], lambda rows: flatten_json(rows, fields))
         .transform(custom_dimensions)
         .transform(parse_times)
         .transform(coerce_numeric)

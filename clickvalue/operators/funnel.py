@@ -115,3 +115,25 @@ def funnel_profit(
     }
     grid = with_scenarios(funnel_baseline(funnel), scenarios)
     return pick(derive(grid, **outcomes), *scenarios, *outcomes)
+
+
+def product_page_metrics(visits: DataFrame) -> DataFrame:
+    """For each viewed product of ``hits.product_visits``: cart rate, checkout success, view time.
+
+    Counts are of sessions, whatever the order of their steps.
+    """
+    products = visits.selectExpr("inline(products)")
+    viewed, added, checked_out, bought = (f"array_contains(actions, {n})" for n in (2, 3, 5, 6))
+    carted, completed = f"count_if({viewed} AND {added})", f"count_if({checked_out} AND {bought})"
+    seconds = "sum(aggregate(view_times, 0D, (total, time) -> total + time)) / 1000"
+    metrics = named(
+        view_sessions=f"count_if({viewed})",
+        view_cart_sessions=carted,
+        add_to_cart_rate=f"try_divide({carted}, count_if({viewed}))",
+        checkout_sessions=f"count_if({checked_out})",
+        checkout_purchase_sessions=completed,
+        checkout_success_rate=f"try_divide({completed}, count_if({checked_out}))",
+        timed_views="sum(size(view_times))",
+        mean_view_seconds=f"try_divide({seconds}, sum(size(view_times)))",
+    )
+    return products.groupBy("product_name").agg(*metrics).where("view_sessions > 0")

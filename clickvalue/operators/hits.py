@@ -5,15 +5,18 @@ Hits stay an array in their session's row: nothing is exploded or shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from clickvalue.operators.flatten import (
     EXPORT_FIELDS,
+    Parser,
     coerce_numeric,
     decode_nested,
-    decode_texts,
     flatten_json,
     list_length,
+    parse_inline,
     parse_times,
     revenue_features,
 )
@@ -48,6 +51,10 @@ FUNNEL_COLUMNS = (
     *FUNNEL_FLAGS,
 )
 
+# Whether the time of a hit is all digits. As text the number 5.0 would read 5, so its type counts.
+_HAS_TIME = r"""schema_of_variant(hit.time) IN ('STRING', 'BIGINT')
+    AND CAST(hit.time AS string) RLIKE r'\A[0-9]+\z'"""
+
 
 def _hits(fields: str) -> str:
     """The decoded hit list as structs of just these fields; a hit that is no object is null."""
@@ -57,10 +64,7 @@ def _hits(fields: str) -> str:
 def hit_summary(raw: DataFrame) -> DataFrame:
     """Replace the hit list by its length, first type, three flags and the sum and peak of times."""
     require_columns(raw, ["hit_list"])
-    # As text, the number 5.0 would read 5, so the type counts too.
-    timed = rf"""filter({_hits("time variant")}, hit ->
-        schema_of_variant(hit.time) IN ('STRING', 'BIGINT')
-        AND CAST(hit.time AS string) RLIKE r'\A[0-9]+\z')"""
+    timed = f"filter({_hits('time variant')}, hit -> {_HAS_TIME})"
     lists = derive(
         decode_nested(raw, ["hit_list"]),
         _types=f"{_hits('type string')}.type",
@@ -115,6 +119,42 @@ def added_products(raw: DataFrame) -> DataFrame:
     )
 
 
+def product_visits(raw: DataFrame) -> DataFrame:
+    """Add ``products``: for each product in the hits, their ``actions`` and its ``view_times``.
+
+    A view lasts until the next page of the list, in milliseconds. It has no length if there is no
+    such page, if either time is not all digits, or if that page claims to be earlier.
+    """
+    require_columns(raw, ["hit_list"])
+    hits = _hits(
+        """type string, time variant, eCommerceAction struct<action_type string>,
+           product array<struct<v2ProductName string>>"""
+    )
+    next_page = "get(_hits, locate('P', _pages, place + 2) - 1)"
+    lists = derive(
+        decode_nested(raw, ["hit_list"]),
+        _hits=f"""transform({hits}, hit -> struct(
+            if(hit.type = 'PAGE', 'P', '-') AS mark,
+            if({_HAS_TIME}, try_cast(hit.time AS decimal(37, 0)), NULL) AS time,
+            try_cast(hit.eCommerceAction.action_type AS int) AS action,
+            array_compact(hit.product.v2ProductName) AS names))""",
+        _pages="array_join(_hits.mark, '')",
+        _steps=f"""filter(
+            transform(_hits, (hit, place) -> struct(
+                hit.names AS names,
+                hit.action AS action,
+                if(hit.action = 2, double({next_page}.time - hit.time), NULL) AS length)),
+            step -> size(step.names) > 0 AND step.action > 0)""",
+        products="""transform(array_distinct(flatten(_steps.names)), name -> struct(
+            name AS product_name,
+            array_distinct(filter(_steps, step -> array_contains(step.names, name)).action)
+                AS actions,
+            filter(_steps, step -> step.length >= 0 AND array_contains(step.names, name)).length
+                AS view_times))""",
+    )
+    return lists.drop("_hits", "_pages", "_steps")
+
+
 def funnel_flags(sequences: DataFrame) -> DataFrame:
     """Add a 0/1 flag for every funnel step, in whichever order it came, and for abandonment."""
     return derive(
@@ -130,17 +170,21 @@ def funnel_flags(sequences: DataFrame) -> DataFrame:
     )
 
 
-def funnel_sessions(raw: DataFrame) -> DataFrame:
+def funnel_sessions(
+    raw: DataFrame, parse: Parser = parse_inline, columns: Sequence[str] = FUNNEL_COLUMNS
+) -> DataFrame:
     """One funnel record per raw row: ids, times, channel, revenue, sequences and flags."""
     require_columns(raw, FUNNEL_INPUT_COLUMNS)
     revenue_only = {"totals": {"revenue": EXPORT_FIELDS["totals"]["revenue"]}}
-    decoded = decode_texts(pick(raw, *FUNNEL_INPUT_COLUMNS), ["totals", "hit_list"])
-    records = (
-        flatten_json(decoded, revenue_only)
-        .transform(coerce_numeric)
-        .transform(revenue_features)
-        .transform(parse_times)
-        .transform(hit_sequences)
-        .transform(funnel_flags)
-    )
-    return pick(records, *FUNNEL_COLUMNS)
+
+    def describe(decoded: DataFrame) -> DataFrame:
+        return (
+            flatten_json(decoded, revenue_only)
+            .transform(coerce_numeric)
+            .transform(revenue_features)
+            .transform(parse_times)
+            .transform(hit_sequences)
+            .transform(funnel_flags)
+        )
+
+    return parse(pick(raw, *FUNNEL_INPUT_COLUMNS), ["totals", "hit_list"], describe, columns)

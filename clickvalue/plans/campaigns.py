@@ -25,14 +25,13 @@ def export_predicted_value(
     predictions_csv: str,
     data_dir: str,
     output_dir: str | None = None,
-    multi_line: bool = False,
 ) -> DataFrame:
     """Export CSV predictions in dollars, best first, each visitor marked new or returning.
 
     Returning visitors carry their segment in the audience table of ``data_dir``.
     """
     required = ["visitor_id", "p_buy", "e_revenue"]
-    scored = read_csv(spark, predictions_csv, VISITOR_SCORES, required, multi_line)
+    scored = read_csv(spark, predictions_csv, VISITOR_SCORES, required)
     tagged = tag_visitor_type(
         with_predicted_value(scored), inputs.audience(spark, data_dir), ["segment_name"]
     )
@@ -43,12 +42,10 @@ def export_predicted_value(
     return rows
 
 
-def plan_segment_campaigns(
-    spark: SparkSession, audience_csv: str, multi_line: bool = False
-) -> DataFrame:
+def plan_segment_campaigns(spark: SparkSession, audience_csv: str) -> DataFrame:
     """Decide which segments of a CSV customer list are worth a paid campaign."""
     return campaigns.segment_romi(
-        read_csv(spark, audience_csv, AUDIENCE, campaigns.AUDIENCE_COLUMNS, multi_line)
+        read_csv(spark, audience_csv, AUDIENCE, campaigns.AUDIENCE_COLUMNS)
     )
 
 
@@ -66,11 +63,10 @@ def export_tier_scenarios(
     spark: SparkSession,
     predictions_csv: str,
     output_dir: str | None = None,
-    multi_line: bool = False,
 ) -> DataFrame:
     """From CSV predictions, export each tier's profit over costs, responses and margins."""
     required = ["tier", "p_buy", "e_revenue"]
-    scored = read_csv(spark, predictions_csv, VISITOR_SCORES, required, multi_line)
+    scored = read_csv(spark, predictions_csv, VISITOR_SCORES, required)
     grid = checkpoint(scenarios.clv_sensitivity(scored))
     export_csv(grid, output_dir, "tier_scenarios_csv")
     return grid

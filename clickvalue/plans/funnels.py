@@ -5,23 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickvalue.operators import funnel, hits
-from clickvalue.operators.carts import open_carts
+from clickvalue.operators.carts import RECORD_COLUMNS, open_carts
 from clickvalue.operators.cleaning import remove_junk
-from clickvalue.operators.flatten import flatten_sessions
+from clickvalue.operators.flatten import NESTED_COLUMNS, flatten_sessions, parse_apart
 from clickvalue.operators.reshape import pick
 from clickvalue.plans import inputs
+from clickvalue.schemas import FLAT_SESSIONS
 from clickvalue.sources.csv_files import export_csv, read_sessions
 from clickvalue.sources.tables import write_stage
 from clickvalue.sources.workspace import checkpoint, new_folder
 
 
 def funnel_from_csv_export(
-    spark: SparkSession, export_path: str, output_dir: str | None = None, multi_line: bool = False
+    spark: SparkSession, export_path: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the funnel records of a raw CSV export, as a table and as a CSV extract."""
     folder = output_dir or new_folder(spark)
-    raw = read_sessions(spark, export_path, hits.FUNNEL_INPUT_COLUMNS, multi_line=multi_line)
-    records = write_stage(hits.funnel_sessions(raw), folder, "funnel_sessions")
+    raw = read_sessions(spark, export_path, hits.FUNNEL_INPUT_COLUMNS)
+    records = write_stage(hits.funnel_sessions(raw, parse_apart), folder, "funnel_sessions")
     export_csv(records, folder, "funnel_sessions_csv")
     return records
 
@@ -29,14 +30,23 @@ def funnel_from_csv_export(
 def hit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each exported session's hit list in a few numbers."""
     raw = inputs.raw_export(spark, data_dir)
-    return hits.hit_summary(pick(raw, "visitor_id", "visit_id", "visit_start_time", "hit_list"))
+    lists = pick(raw, "visitor_id", "visit_id", "visit_start_time", "hit_list")
+    return parse_apart(lists, NESTED_COLUMNS, hits.hit_summary)
 
 
 def funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where sessions leave the purchase funnel, overall and by channel and device."""
     raw = pick(inputs.raw_export(spark, data_dir), "channel", "device", "hit_list")
-    flagged = hits.funnel_flags(hits.hit_sequences(flatten_sessions(raw)))
-    return funnel.funnel_dropoff(flagged, ["channel", "device_category"])
+    by = ["channel", "device_category"]
+    flagged = parse_apart(raw, NESTED_COLUMNS, _flagged, [*by, *hits.ACTION_FLAGS.values()])
+    return funnel.funnel_dropoff(flagged, by)
+
+
+def product_page_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each product's cart rate, checkout success and view time, to find weak pages."""
+    raw = pick(inputs.raw_export(spark, data_dir), "hit_list")
+    visits = parse_apart(raw, NESTED_COLUMNS, hits.product_visits, ["products"])
+    return funnel.product_page_metrics(visits)
 
 
 def funnel_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +68,22 @@ def cart_retargeting_list(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the real visitors who left a cart and have not bought since, with what they added."""
-    sessions = remove_junk(flatten_sessions(inputs.raw_export(spark, data_dir)))
-    records = hits.funnel_flags(hits.hit_sequences(hits.added_products(sessions)))
-    audience = checkpoint(open_carts(records))
+    raw = inputs.raw_export(spark, data_dir).drop("traffic_source", "custom_dimensions")
+    records = parse_apart(
+        raw,
+        NESTED_COLUMNS,
+        lambda rows: _flagged(hits.added_products(rows)),
+        keep=list(dict.fromkeys([*FLAT_SESSIONS, *RECORD_COLUMNS])),
+    )
+    audience = checkpoint(open_carts(remove_junk(records)))
     export_csv(audience, output_dir, "cart_retargeting_csv")
     return audience
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hits.funnel_sessions(inputs.raw_export(spark, data_dir))
+    columns = ["visit_date", "revenue", "revenue_usd", *hits.ACTION_FLAGS.values()]
+    return hits.funnel_sessions(inputs.raw_export(spark, data_dir), parse_apart, columns)
+
+
+def _flagged(raw: DataFrame) -> DataFrame:
+    return hits.funnel_flags(hits.hit_sequences(flatten_sessions(raw)))

@@ -124,3 +124,33 @@ FROM ({FUNNEL_BASELINE}),
      unnest([100, 250, 500, 1000, 2500, 5000, 10000]) AS costs (cost_usd),
      unnest([10, 20, 30, 40, 50, 60]) AS margins (margin_pct)
 """
+
+PRODUCT_PAGE_METRICS = f"""
+WITH lists AS MATERIALIZED (
+    SELECT row_number() OVER () AS line, hit_list->'$[*]' AS hits FROM ({PARSED_EXPORT})
+), hits AS (
+    SELECT line, place, (hit->>'type') = 'PAGE' AS is_page,
+           try_cast(regexp_extract(hit->>'time', '^[0-9]+$') AS HUGEINT) AS time,
+           try_cast(regexp_extract(hit->>'$.eCommerceAction.action_type', '^-?[0-9]+$') AS INT)
+               AS action,
+           list_distinct(hit->>'$.product[*].v2ProductName') AS names
+    FROM (SELECT line, unnest(hits) AS hit, generate_subscripts(hits, 1) AS place FROM lists)
+), steps AS (
+    SELECT hits.line, hits.action, unnest(hits.names) AS product_name,
+           if(hits.action = 2 AND page.time >= hits.time, page.time - hits.time, NULL) AS length
+    FROM hits ASOF LEFT JOIN (FROM hits WHERE is_page) page
+        ON hits.line = page.line AND hits.place < page.place
+), visits AS (
+    SELECT product_name, list(action) AS actions, count(length) AS timed, sum(length) AS length
+    FROM steps GROUP BY line, product_name
+)
+SELECT product_name,
+       count(*) FILTER (2 IN actions) AS view_sessions,
+       count(*) FILTER (2 IN actions AND 3 IN actions) AS view_cart_sessions,
+       view_cart_sessions / view_sessions AS add_to_cart_rate,
+       count(*) FILTER (5 IN actions) AS checkout_sessions,
+       count(*) FILTER (5 IN actions AND 6 IN actions) AS checkout_purchase_sessions,
+       checkout_purchase_sessions / nullif(checkout_sessions, 0) AS checkout_success_rate,
+       sum(timed)::BIGINT AS timed_views, sum(length) / 1000 / sum(timed) AS mean_view_seconds
+FROM visits GROUP BY 1 HAVING view_sessions > 0
+"""

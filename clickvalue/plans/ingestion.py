@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from clickvalue.concurrency import concurrently
 from clickvalue.functions.expressions import named
 from clickvalue.functions.money import log_revenue
-from clickvalue.operators import cleaning, export_audit, flatten
+from clickvalue.operators import cleaning, export_audit, flatten, undeclared
+from clickvalue.operators.flatten import parse_apart
 from clickvalue.operators.reshape import pick
 from clickvalue.plans import inputs
 from clickvalue.reporting import LOG
@@ -17,7 +18,7 @@ from clickvalue.schemas import FLAT_SESSIONS, MONTH_PARTITION, present
 from clickvalue.sources.csv_files import read_sessions
 from clickvalue.sources.tables import read_parts, spread, write_sessions, write_stage
 from clickvalue.sources.versions import current_version
-from clickvalue.sources.workspace import new_folder
+from clickvalue.sources.workspace import new_folder, scratch_table
 
 FLAT_COLUMNS = (*FLAT_SESSIONS, "revenue_usd", "log_revenue")
 CLEAN_COLUMNS = (
@@ -34,18 +35,48 @@ EXPORT_STAGE = "scoring"
 
 
 def flatten_csv_export(
-    spark: SparkSession, export_path: str, output_dir: str | None = None, multi_line: bool = False
+    spark: SparkSession, export_path: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn a raw CSV export into a stored table of flat, typed sessions.
 
     The stage ``flat_sessions`` also holds the calendar fields; the rows returned leave them out.
     """
-    sessions = flatten.flatten_sessions(read_sessions(spark, export_path, multi_line=multi_line))
-    columns = present(sessions, FLAT_COLUMNS)
-    stored = write_sessions(
-        flatten.calendar_features(pick(sessions, *columns)), output_dir, "flat_sessions"
-    )
-    return pick(stored, *columns)
+    sessions = flat_export(read_sessions(spark, export_path))
+    stored = write_sessions(flatten.calendar_features(sessions), output_dir, "flat_sessions")
+    return pick(stored, *sessions.columns)
+
+
+def flatten_all_fields(
+    spark: SparkSession, export_path: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a raw CSV export with a text column for every nested key that any row has.
+
+    Logs the fields that ``flatten_csv_export`` would drop, and returns the stored values, a row
+    for each. If two fields differ only in case, reading the stage ``all_fields`` takes
+    ``spark.sql.caseSensitive``.
+    """
+    raw = read_sessions(spark, export_path).drop(*export_audit.LIST_COLUMNS)
+    entries = undeclared.with_entries(raw)
+    fields = undeclared.find_fields(entries)
+    LOG.info("Undeclared fields: %s", ", ".join(undeclared.unknown_fields(fields)) or "none")
+
+    def store(rows: DataFrame) -> DataFrame:
+        table = write_stage(undeclared.to_columns(rows, fields), output_dir, "all_fields")
+        keys = present(raw, ["visitor_id", "visit_id", "visit_start_time"])
+        return undeclared.field_values(table, keys, fields)
+
+    if len(set(map(str.lower, fields))) == len(fields):
+        return store(entries)
+    # A session of its own, so that the caller's other jobs keep their way of matching names.
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", True)
+    return scratch_table(store(scratch_table(entries, exact)), spark)
+
+
+def flat_export(raw: DataFrame) -> DataFrame:
+    """The flat sessions of a raw export, parsed once and with Python only where it is needed."""
+    objects = raw.drop("hit_list")
+    return parse_apart(objects, flatten.NESTED_COLUMNS, flatten.flatten_sessions, FLAT_COLUMNS)
 
 
 def clean_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,7 +92,6 @@ def preprocess_sessions(
     output_dir: str | None = None,
     stage: str = EXPORT_STAGE,
     file_format: str = "parquet",
-    multi_line: bool = False,
     absent_fields: Sequence[str] = (),
 ) -> DataFrame:
     """Take a raw export, in ``parquet`` or ``csv``, to clean sessions stored as ``stage``.
@@ -69,7 +99,7 @@ def preprocess_sessions(
     ``absent_fields`` is as for ``preprocess_export``.
     """
     if file_format == "csv":
-        raw = read_sessions(spark, export_path, multi_line=multi_line)
+        raw = read_sessions(spark, export_path)
     else:
         raw = spark.read.load(export_path, format=file_format)
     return _preprocess(spread(raw), absent_fields, output_dir, stage)
@@ -94,7 +124,7 @@ def _preprocess(
     raw: DataFrame, absent_fields: Sequence[str], output_dir: str | None, stage: str
 ) -> DataFrame:
     tally = Observation()
-    sessions = cleaning.preprocess(raw, flatten.fields_without(absent_fields), tally)
+    sessions = cleaning.preprocess(raw, flatten.fields_without(absent_fields), tally, parse_apart)
     clean = pick(sessions, *present(sessions, PREPROCESSED_COLUMNS))
     return _write_clean(clean, tally, output_dir, stage)
 
@@ -119,7 +149,7 @@ def merge_session_stores(
     Each batch is stored with its own columns; the stage ``all_sessions`` has those of both.
     """
     folder = output_dir or new_folder(spark)
-    export = pick(flatten.flatten_sessions(inputs.raw_export(spark, data_dir)), *FLAT_COLUMNS)
+    export = flat_export(inputs.raw_export(spark, data_dir))
     concurrently(
         spark,
         [

@@ -203,6 +203,27 @@ WHERE json_type(member) NOT IN ('OBJECT', 'NULL')
 GROUP BY 1, 2
 """
 
+_OBJECTS = [name for name, opening in _NESTED_OPENINGS.items() if opening == "{"]
+
+EXPORT_FIELD_VALUES = f"""
+WITH RECURSIVE numbered AS MATERIALIZED (
+    SELECT row_number() OVER () AS line, * FROM raw_sessions
+), members AS (
+    SELECT line, unnest({_OBJECTS}) AS field, '_' AS joint,
+           unnest([{", ".join(as_json(name, "{") for name in _OBJECTS)}]) AS member
+    FROM numbered
+    UNION ALL
+    SELECT line, field || joint || entry.key, '.', entry.value
+    FROM (SELECT line, field, joint, unnest(map_entries(member::MAP(VARCHAR, JSON))) AS entry
+          FROM members WHERE json_type(member) = 'OBJECT')
+), informative AS (
+    SELECT line, field, {known("member->>'$'")} AS value
+    FROM members WHERE json_type(member) NOT IN ('OBJECT', 'NULL') AND value IS NOT NULL
+)
+SELECT visitor_id, visit_id, visit_start_time, field, value
+FROM numbered LEFT JOIN informative USING (line)
+"""
+
 CALENDAR_FEATURES = """
 SELECT visitor_id, visit_id, start_time, visit_date,
        year(visit_date)::INT AS visit_year, month(visit_date)::INT AS visit_month,

@@ -9,7 +9,7 @@ from clickvalue.operators import cohorts, traffic
 from clickvalue.operators.churn import lapse_days
 from clickvalue.operators.cleaning import remove_junk
 from clickvalue.operators.distributions import approx_percentiles
-from clickvalue.operators.flatten import flatten_sessions
+from clickvalue.operators.flatten import NESTED_COLUMNS, flatten_sessions, parse_apart
 from clickvalue.operators.reshape import derive, pick, top_rows
 from clickvalue.plans import inputs
 from clickvalue.sources.tables import write_stage
@@ -22,8 +22,9 @@ REPORTED_DIMENSIONS = (
 
 def channel_conversion_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight from the raw export, without junk: which channels convert, and for how much."""
-    raw = inputs.raw_export(spark, data_dir).drop("traffic_source", "custom_dimensions")
-    return traffic.channel_conversion(remove_junk(flatten_sessions(raw)))
+    raw = inputs.raw_export(spark, data_dir).drop("traffic_source", "custom_dimensions", "hit_list")
+    sessions = parse_apart(raw, NESTED_COLUMNS, flatten_sessions)
+    return traffic.channel_conversion(remove_junk(sessions))
 
 
 def classify_networks(spark: SparkSession, data_dir: str) -> DataFrame:

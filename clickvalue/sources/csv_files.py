@@ -9,12 +9,23 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickvalue.functions.expressions import quoted
 from clickvalue.reporting import LOG
 from clickvalue.schemas import EXPORT_HEADINGS, RAW_SESSIONS, as_ddl, present, require_columns
-from clickvalue.sources.versions import MARK_COMPLETE, complete_versions, new_version
-from clickvalue.sources.workspace import new_folder
+from clickvalue.sources.csv_records import FILE_ID, find_layout, is_among, read_lines
+from clickvalue.sources.versions import MARK_COMPLETE, complete_versions, new_version, stage_folder
+from clickvalue.sources.workspace import (
+    find_paths,
+    join_path,
+    literal_path,
+    new_folder,
+    replace_text,
+)
+
+# The file in an extract's folder that names its newest complete CSV files, one on each line.
+MANIFEST = "manifest.txt"
 
 _DIALECT = {"header": True, "escape": '"'}
 
@@ -43,19 +54,33 @@ def read_csv(
     path: str | list[str],
     types: Mapping[str, str],
     required: Iterable[str] = (),
-    multi_line: bool = False,
 ) -> DataFrame:
     """Read headed CSV with declared ``types``, in whichever order the header lists them.
 
-    Undeclared columns are text; nothing is inferred. Files are split over tasks at line ends, and
-    a record that is broken across lines fails the read. Declare ``multi_line`` if values may hold
-    line breaks; each file is then read by one task.
+    Undeclared columns are text; nothing is inferred. Quoted values may hold line breaks. Files
+    that are large enough to share among tasks are still split, after one pass over their quotes.
     """
-    options = {**_READ_OPTIONS, "multiLine": multi_line}
-    header = spark.read.options(**options).csv(path)
+    header = spark.read.options(**_READ_OPTIONS).csv(path)
     require_columns(header, required)
     schema = as_ddl({name: types.get(name, "string") for name in header.columns})
-    return spark.read.options(**options).schema(schema).csv(path)
+
+    def read(multi_line: bool) -> DataFrame:
+        return spark.read.options(**_READ_OPTIONS, multiLine=multi_line).schema(schema).csv(path)
+
+    unsplit, lines = read(multi_line=True), read_lines(spark, path)
+    if lines.rdd.getNumPartitions() <= unsplit.rdd.getNumPartitions():
+        return unsplit
+    layout = find_layout(lines, header.columns)
+    if layout.whole:
+        LOG.warning("%d CSV files are irregular, so one task reads each", len(layout.whole))
+    rows = read(multi_line=False).where(is_among(FILE_ID, layout.by_line))
+    rows = rows.union(unsplit.where(is_among(FILE_ID, layout.whole)))
+    if layout.records is None:
+        return rows
+    options = {name: str(value) for name, value in _READ_OPTIONS.items() if name != "header"}
+    # In a generator, so that no filter on a field has the record parsed a second time.
+    fields = F.inline(F.array(F.from_csv("record", schema, options)))
+    return rows.union(layout.records.select(fields))
 
 
 def read_sessions(
@@ -63,7 +88,6 @@ def read_sessions(
     path: str | list[str],
     columns: Sequence[str] | None = None,
     limit: int | None = None,
-    multi_line: bool = False,
 ) -> DataFrame:
     """A raw session export in CSV; optionally just some columns, or a few rows for a preview.
 
@@ -72,7 +96,7 @@ def read_sessions(
     types = RAW_SESSIONS | {
         heading: RAW_SESSIONS[name] for heading, name in EXPORT_HEADINGS.items()
     }
-    delivered = read_csv(spark, path, types, multi_line=multi_line)
+    delivered = read_csv(spark, path, types)
     sessions = delivered.withColumnsRenamed(EXPORT_HEADINGS)
     require_columns(sessions, columns or ["visitor_id"])
     if columns:
@@ -92,7 +116,8 @@ def export_csv(
 
     Listed columns that ``frame`` lacks are skipped, and lists become JSON text. With
     ``order_by``, the files read in name order are sorted. The extract takes the place of an
-    earlier one of that name, or with ``append`` is added to it.
+    earlier one of that name, or with ``append`` is added to it. Once it is complete, the
+    ``MANIFEST`` in ``<output_dir>/<name>`` names its files.
     """
     types = dict(frame.dtypes)
     fields = [
@@ -106,5 +131,16 @@ def export_csv(
     path = extended[-1] if extended else new_version(spark, folder, name)
     writer = rows.selectExpr(*fields).write.options(**_WRITE_OPTIONS)
     writer.csv(path, mode="append" if extended else "error")
-    LOG.info("Extract %s is now at %s", name, path)
+    manifest = join_path(stage_folder(folder, name), MANIFEST)
+    files = sorted(find_paths(spark, path, "*.csv"))
+    replace_text(spark, manifest, "".join(f"{file}\n" for file in files))
+    LOG.info("Extract %s is now at %s, as %s says", name, path, manifest)
     return path
+
+
+def read_extract(
+    spark: SparkSession, output_dir: str, name: str, types: Mapping[str, str] | None = None
+) -> DataFrame:
+    """What a dashboard finds now through the ``MANIFEST`` of an extract."""
+    files = spark.read.text(join_path(stage_folder(output_dir, name), MANIFEST)).collect()
+    return read_csv(spark, [literal_path(file.value) for file in files], types or {})

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickvalue.functions.dates import month_label
+from clickvalue.functions.expressions import quoted
 from clickvalue.schemas import MONTH_PARTITION
 from clickvalue.sources.versions import MARK_COMPLETE, current_version, new_version
 from clickvalue.sources.workspace import find_paths, new_folder
@@ -29,17 +30,33 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
 
 
+def by_folder(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather the rows of each folder of a partitioned write, in tasks of about equal bytes.
+
+    Otherwise every task writes a small file into every folder. A folder with many rows is still
+    shared among tasks; only adaptive execution can do that, so without it nothing is moved.
+    """
+    is_adaptive = frame.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    folders = [F.col(quoted(name)) for name in partition_by]
+    return frame.hint("rebalance", *folders) if folders and is_adaptive else frame
+
+
 def write_stage(
-    frame: DataFrame, output_dir: str | None, stage: str, partition_by: Sequence[str] = ()
+    frame: DataFrame,
+    output_dir: str | None,
+    stage: str,
+    partition_by: Sequence[str] = (),
+    in_order: bool = False,
 ) -> DataFrame:
     """Store ``frame`` as the table ``stage`` and return the stored rows.
 
     It takes the place of an earlier table of that name; other stages are left alone. Without
-    ``output_dir`` the table goes to a new place in the shared folder.
+    ``output_dir`` the table goes to a new place in the shared folder. Rows are gathered by their
+    ``partition_by`` folders first, unless the caller knows them to be ``in_order`` already.
     """
-    spark = frame.sparkSession
+    spark, rows = frame.sparkSession, frame if in_order else by_folder(frame, partition_by)
     path = new_version(spark, output_dir or new_folder(spark), stage)
-    frame.write.options(**MARK_COMPLETE).parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.options(**MARK_COMPLETE).parquet(path, partitionBy=list(partition_by) or None)
     if partition_by and not find_paths(spark, path, "*=*"):
         # Without rows there is no partition, and so no file that tells readers the columns.
         frame.limit(0).write.parquet(path, mode="append")

@@ -44,11 +44,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def scratch_table(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: for wide tables whose readers need a few columns."""
+def scratch_table(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: for wide tables whose readers need a few columns.
+
+    The result belongs to the session ``reader``, if one is given.
+    """
     path = new_folder(frame.sparkSession, "table")
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
 
 def bucketed_table(frame: DataFrame, key: str, buckets: int) -> DataFrame:
@@ -62,6 +65,15 @@ def bucketed_table(frame: DataFrame, key: str, buckets: int) -> DataFrame:
     return stored
 
 
+def with_fixed_partitions(frame: DataFrame) -> DataFrame:
+    """Plan a scan now, storing nothing, so that all later jobs get the same splits.
+
+    Spark otherwise sizes them anew for each job, by the number of cores that it has at the time.
+    """
+    spark, rows = frame.sparkSession, frame._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.javaRDD(), rows.schema()), spark)
+
+
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder``, on whichever file system it lies, that match a glob pattern."""
     path = _hadoop_path(spark, join_path(folder, pattern))
@@ -88,5 +100,16 @@ def first_line(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file, so that no reader sees it half written."""
+    target, draft = (_hadoop_path(spark, name) for name in (path, f"{path}.{uuid.uuid4().hex}"))
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    files = hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+    hadoop.FileUtil.write(files, draft, text.encode())
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    files.rename(draft, target, options)
+
+
 def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clickvalue.sources.tables import by_folder
 from clickvalue.sources.versions import MARK_COMPLETE, stage_folder
 from clickvalue.sources.workspace import find_paths, join_path
 
@@ -27,8 +28,8 @@ class AppendTable:
         """Add the rows as the part ``name``, unless the table has that part already."""
         if not self._parts(name):
             path = join_path(self._folder, f"part={name}-{uuid.uuid4().hex}")
-            writer = rows.to(self.schema).write.options(**MARK_COMPLETE)
-            writer.parquet(path, partitionBy=list(self.partition_by) or None)
+            writer = by_folder(rows.to(self.schema), self.partition_by).write
+            writer.options(**MARK_COMPLETE).parquet(path, partitionBy=[*self.partition_by] or None)
 
     def read(self) -> DataFrame:
         """The rows of all complete parts; none before the first."""

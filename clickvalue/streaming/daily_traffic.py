@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickvalue.functions.expressions import named
 from clickvalue.operators.cleaning import remove_junk
-from clickvalue.operators.flatten import flatten_sessions
+from clickvalue.operators.flatten import (
+    NESTED_COLUMNS,
+    Parser,
+    flatten_sessions,
+    parse_apart,
+    parse_inline,
+)
 from clickvalue.operators.reshape import derive
 from clickvalue.operators.traffic import dated
 from clickvalue.streaming.files import FILES_PER_BATCH, catch_up, for_arriving_exports, no_exports
@@ -18,9 +24,10 @@ INPUT_COLUMNS = (*KEYS, "device", "geo_network", "totals")
 TOTALS = ("sessions", "purchases", "bounces", "transaction_count", "revenue")
 
 
-def daily_channel_traffic(raw: DataFrame) -> DataFrame:
+def daily_channel_traffic(raw: DataFrame, parse: Parser = parse_inline) -> DataFrame:
     """Clean sessions, purchases, bounces, orders and revenue per day and channel."""
-    sessions = dated(remove_junk(flatten_sessions(raw))).fillna({"channel": "unknown"})
+    flat = parse(raw, NESTED_COLUMNS, flatten_sessions)
+    sessions = dated(remove_junk(flat)).fillna({"channel": "unknown"})
     return _add_up(derive(sessions, sessions="1", purchases="if(revenue > 0, 1, 0)"))
 
 
@@ -33,7 +40,6 @@ def update_daily_traffic(
     inbox: str,
     output_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
-    multi_line: bool = False,
 ) -> DataFrame:
     """Count the CSV exports not seen before into the stored table, and return it.
 
@@ -44,8 +50,8 @@ def update_daily_traffic(
     table = UpsertTable(spark, output_dir, TABLE, schema, KEYS, _add_up)
 
     def count(raw: DataFrame, batch: int) -> None:
-        table.merge(daily_channel_traffic(raw), batch)
+        table.merge(daily_channel_traffic(raw, parse_apart), batch)
 
-    writer = for_arriving_exports(spark, inbox, INPUT_COLUMNS, count, files_per_batch, multi_line)
+    writer = for_arriving_exports(spark, inbox, INPUT_COLUMNS, count, files_per_batch)
     catch_up(writer, output_dir, TABLE)
     return table.read()

@@ -28,7 +28,6 @@ def for_arriving_exports(
     columns: Sequence[str],
     handle: Callable[[DataFrame, int], None],
     files_per_batch: int = FILES_PER_BATCH,
-    multi_line: bool = False,
 ) -> DataStreamWriter:
     """Give ``handle`` the ``columns`` of each batch of CSV exports in ``inbox``, and its number.
 
@@ -45,10 +44,7 @@ def for_arriving_exports(
             if header is not None:
                 _require_headings(path, header, columns)
                 layouts[header].append(literal_path(path))
-        parts = [
-            read_sessions(spark, alike, columns, multi_line=multi_line)
-            for alike in layouts.values()
-        ]
+        parts = [read_sessions(spark, alike, columns) for alike in layouts.values()]
         if parts:
             handle(reduce(DataFrame.unionByName, parts), number)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickvalue.operators.flatten import parse_apart
 from clickvalue.operators.hits import FUNNEL_INPUT_COLUMNS, funnel_sessions
 from clickvalue.streaming.append import AppendTable
 from clickvalue.streaming.files import FILES_PER_BATCH, catch_up, for_arriving_exports, no_exports
@@ -16,19 +17,17 @@ def ingest_incremental(
     inbox: str,
     output_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
-    multi_line: bool = False,
 ) -> DataFrame:
     """Append the funnel records of the CSV exports not seen before, and return the whole table.
 
     Each batch is stored once, so a stop at any point loses and doubles nothing.
     """
-    table = AppendTable(spark, output_dir, TABLE, funnel_sessions(no_exports(spark)).schema)
+    schema = funnel_sessions(no_exports(spark)).schema.toNullable()
+    table = AppendTable(spark, output_dir, TABLE, schema)
 
     def store(raw: DataFrame, batch: int) -> None:
-        table.append(funnel_sessions(raw), batch)
+        table.append(funnel_sessions(raw, parse_apart), batch)
 
-    writer = for_arriving_exports(
-        spark, inbox, FUNNEL_INPUT_COLUMNS, store, files_per_batch, multi_line
-    )
+    writer = for_arriving_exports(spark, inbox, FUNNEL_INPUT_COLUMNS, store, files_per_batch)
     catch_up(writer, output_dir, TABLE)
     return table.read()

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickvalue.operators.cleaning import clean_sessions
-from clickvalue.operators.flatten import flatten_sessions
 from clickvalue.operators.reshape import pick
 from clickvalue.plans import inputs
-from clickvalue.plans.ingestion import CLEAN_COLUMNS
+from clickvalue.plans.ingestion import CLEAN_COLUMNS, flat_export
 from clickvalue.schemas import MONTH_PARTITION, RAW_SESSIONS
 from clickvalue.sources.tables import with_month
 from clickvalue.streaming.append import AppendTable
@@ -23,7 +22,6 @@ def extend_history(
     output_dir: str,
     archive_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
-    multi_line: bool = False,
 ) -> DataFrame:
     """Append the clean sessions of the CSV exports not seen before, and return the whole history.
 
@@ -35,9 +33,9 @@ def extend_history(
     history.append(archive, "archive")
 
     def store(raw: DataFrame, batch: int) -> None:
-        history.append(_clean(flatten_sessions(raw)), batch)
+        history.append(_clean(flat_export(raw)), batch)
 
-    writer = for_arriving_exports(spark, inbox, [*RAW_SESSIONS], store, files_per_batch, multi_line)
+    writer = for_arriving_exports(spark, inbox, [*RAW_SESSIONS], store, files_per_batch)
     catch_up(writer, output_dir, TABLE)
     return history.read()
 

@@ -89,3 +89,21 @@ def test_a_csv_export_gives_the_same_records_and_an_extract(spark, tmp_path):
     extract = read_csv(spark, str(stored(tmp_path, "funnel_sessions_csv")), {})
     lists = extract.withColumn("actions", F.from_json("actions", "array<int>"))
     assert column(lists, "actions", "visitor_id") == [[0, 3, 0, 0], []]
+
+
+def test_product_pages_by_hand(spark):
+    def hit(kind, time, action, *names):
+        products = [{"v2ProductName": name} for name in names]
+        step = {"eCommerceAction": {"action_type": action}, "product": products}
+        return {"type": kind, "time": time, **step}
+
+    timed = [hit("PAGE", "1000", "2", "Cap", "Cap", "Mug"), "lost", hit("EVENT", 1500, 3, "Cap")]
+    timed += [hit("PAGE", 4000, 2, "Cap", None), hit("PAGE", "04000", 5, "Cap", "Mug", "Pen")]
+    untimed = [hit("EVENT", 0, 6, "Mug"), hit("PAGE", 9, 2, "Mug"), hit("PAGE", 8, 2, "Mug")]
+    untimed += [hit("PAGE", 20.0, 5, "Mug"), hit("PAGE", 30, 2, "Tee"), hit("page", 40, 0)]
+    raw = raw_sessions(spark, *(raw_session(hit_list=one) for one in (timed, untimed, None)))
+    assert sorted(funnel.product_page_metrics(hits.product_visits(raw)).collect()) == [
+        ("Cap", 1, 1, 1.0, 1, 0, 0.0, 2, 1.5),
+        ("Mug", 2, 0, 0.0, 2, 1, 0.5, 1, 3.0),
+        ("Tee", 1, 0, 0.0, 0, 0, None, 0, None),
+    ]

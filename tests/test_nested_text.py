@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from clickvalue.functions.nested import parse_nested
 from clickvalue.operators.cleaning import preprocess
-from clickvalue.operators.flatten import decode_nested
+from clickvalue.operators.flatten import decode_nested, parse_apart, parse_inline
 from clickvalue.operators.hits import hit_summary
 from tests.builders import frame, raw_session, raw_sessions
-from tests.support import column
+from tests.support import assert_same_rows, column
 
 # Fragments that look like syntax, mixed with arbitrary characters.
 FRAGMENTS = st.sampled_from(
@@ -122,3 +122,17 @@ def test_text_must_be_readable_as_a_whole(spark):
 def test_very_long_lists_are_read_to_the_end(spark):
     hits = [{"n": n, "name": "Kid's 9\" None\xa0Lamp", "exit": n % 2 == 0} for n in range(20_000)]
     assert parse(spark, [repr(hits), repr([None, *hits])]) == [hits, [None, *hits]]
+
+
+def test_setting_rejected_rows_apart_changes_no_value(spark):
+    # The last four are made-up broken texts.
+    rare = ["{u'a': 1}", " ([.5]) ", "[0x10] # note", "# note\n[1]", "\xa0[+1]\u3000"]
+    texts = [*rare, "[1]", "", None, "[{}", "error [5]", "{'a': ", "[1] 2]"]
+    rows = frame(spark, "a string, b string", [(a, b) for a in texts for b in texts])
+
+    def as_json(decoded):
+        return decoded.withColumns({"a": F.to_json("a"), "b": F.to_json("b")})
+
+    apart = parse_apart(rows, ["a", "b"], as_json)
+    assert_same_rows(apart, parse_inline(rows, ["a", "b"], as_json))
+    assert apart.dropna().count() == (len(rare) + 1) ** 2

@@ -6,7 +6,7 @@ from clickvalue.__main__ import main
 from clickvalue.plans import inputs
 from clickvalue.schemas import FLAT_SESSIONS
 from clickvalue.sources import workspace
-from clickvalue.sources.csv_files import export_csv, read_csv, read_sessions
+from clickvalue.sources.csv_files import export_csv, read_csv, read_extract, read_sessions
 from clickvalue.sources.tables import read_parts, read_stage, read_table, write_stage
 from tests.builders import frame, raw_session, raw_sessions, save_table, session
 from tests.support import assert_same_rows, column, stored
@@ -23,7 +23,7 @@ def test_every_text_survives_a_csv_round_trip(spark, tmp_path):
         spark, "text string, id int, last string", [(t, n, t) for n, t in enumerate(AWKWARD_TEXTS)]
     )
     path = export_csv(rows.coalesce(1), str(tmp_path), "texts")
-    assert_same_rows(read_csv(spark, path, {"id": "int"}, multi_line=True), rows)
+    assert_same_rows(read_csv(spark, path, {"id": "int"}), rows)
 
 
 def test_files_with_windows_line_ends_are_read(spark, tmp_path):
@@ -59,21 +59,29 @@ def test_an_input_table_may_be_csv(spark, tmp_path):
     assert inputs.visitor_scores(spark, str(tmp_path)).collect() == [("007", 0.5)]
 
 
-def test_a_file_is_split_over_tasks_unless_values_may_span_lines(spark, configure, tmp_path):
-    configure("spark.sql.files.maxPartitionBytes", "500")
-    rows = frame(spark, "id int, text string", enumerate(['one "line"', "", None] * 50))
-    path = export_csv(rows.coalesce(1), str(tmp_path), "large")
-    for multi_line in (False, True):
-        found = read_csv(spark, path, {"id": "int"}, multi_line=multi_line)
-        assert (found.rdd.getNumPartitions() == 1) == multi_line
-        assert_same_rows(found, rows)
-
-
-def test_an_undeclared_line_break_fails_the_read_of_any_column(spark, tmp_path):
-    rows = frame(spark, "name string, text string", [("a", "two\nlines")])
-    found = read_csv(spark, export_csv(rows, str(tmp_path), "broken"), {})
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        found.select("name").collect()
+def test_the_manifest_names_the_newest_complete_extract(spark, tmp_path):
+    folder, manifest = str(tmp_path), tmp_path / "numbers" / "manifest.txt"
+    export_csv(spark.range(9), folder, "numbers")
+    failing = spark.range(5).where("raise_error('made-up failure') IS NULL")
+    with pytest.raises(Exception, match="made-up failure"):
+        export_csv(failing, folder, "numbers")
+    assert read_extract(spark, folder, "numbers").count() == 9
+    for rows in (2, 0):
+        export_csv(spark.range(rows), folder, "numbers")
+        assert column(read_extract(spark, folder, "numbers"), "id", "id") == ["0", "1"][:rows]
+    files = sorted(stored(folder, "numbers").glob("*.csv"))
+    assert manifest.read_text().split() == [f"file:{file}" for file in files]
+
+
+def test_the_files_of_a_partitioned_stage_follow_its_bytes(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "300k")
+    configure("spark.sql.shuffle.partitions", "64")
+    month = "if(id % 3 = 0, 99, id % 20) AS month"
+    rows = spark.range(0, 60_000, 1, 16).selectExpr(month, "sha2(string(id), 256) AS text")
+    assert write_stage(rows, str(tmp_path), "mixed", ["month"]).count() == 60_000
+    folders = stored(tmp_path, "mixed").glob("month=*")
+    files = {folder.name: len(list(folder.glob("*.parquet"))) for folder in folders}
+    assert files["month=99"] >= 3 and sum(files.values()) < 2 * 21
 
 
 def test_the_path_of_an_extract_is_logged(spark, tmp_path, caplog):
