@@ -24,6 +24,10 @@ CALIBRATION_BANDS = {"good": (0.8, 1.2), "fair": (0.5, 2.0)}
 # Decision thresholds are tried from 0.001 up to this many thousandths.
 HIGHEST_THRESHOLD = 499
 
+# An aggregate over descending scores with running totals of their rows ``n`` and ``buyers``.
+AVERAGE_PRECISION = """try_divide(
+    sum((buyers_before + buyers) / (n_before + n) * buyers), sum(buyers))"""
+
 _TIE_BLOCK_ROWS = 1_000_000
 
 
@@ -38,13 +42,12 @@ def propensity_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .agg(*named(n="count(*)", buyers="count_if(target_revenue > 0)"))
     )
     ranked = running_totals(scores, by, [F.desc("p_buy")], ["n", "buyers"])
-    precision = "(buyers_before + buyers) / (n_before + n)"
     metrics = ranked.groupBy(*by).agg(
         *named(
             n="sum(n)",
             buyers="sum(buyers)",
             buyer_rate="sum(buyers) / sum(n)",
-            average_precision=f"try_divide(sum({precision} * buyers), sum(buyers))",
+            average_precision=AVERAGE_PRECISION,
             brier="sum(buyers * pow(1 - p_buy, 2) + (n - buyers) * pow(p_buy, 2)) / sum(n)",
             calibration_ratio="try_divide(sum(n * p_buy), sum(buyers))",
         )

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickvalue.concurrency import concurrently, map_concurrently
+from clickvalue.functions.expressions import named
 from clickvalue.models import forest, selection
 from clickvalue.models.artifacts import MODEL_FEATURES, FeatureArtifacts
-from clickvalue.models.boosting import TOLERANCE
 from clickvalue.models.hurdle import RUNS, HurdleModel
 from clickvalue.models.scorer import Scorer
 from clickvalue.models.selection import FeatureLists
+from clickvalue.models.tree_counts import tree_counts
 from clickvalue.operators import baseline, encoding, metrics, screening
 from clickvalue.operators.folds import FOLD_KEYS, LABEL_COLUMNS, time_folds, with_targets
 from clickvalue.operators.reshape import derive, pick
@@ -76,48 +77,61 @@ def baseline_forest(spark: SparkSession, data_dir: str, output_dir: str | None =
     return pick(stored, *FOLD_KEYS, "split_type", "target_log_revenue", "prediction", "residual")
 
 
-def select_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: float = TOLERANCE
-) -> DataFrame:
+def select_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Choose the features of both model stages, and say why each of the others was dropped.
 
     Saves the lists as JSON, and each split cut down to its ids, labels and chosen features. The
     model jobs take that folder as ``stages_dir``, and then do not build it again.
-
-    Here and in those jobs, boosting ends at the first tree that lowers the held-out loss by less
-    than the fraction ``tolerance``. A larger one is quicker and stops short of the best model.
     """
     folder = output_dir or new_folder(spark)
     table = features.fold_training_table(spark, data_dir, folder)
-    lists, verdicts = selection.select_features(table, MODEL_FEATURES, tolerance)
+    lists, verdicts = selection.select_features(table, MODEL_FEATURES)
     lists.save(spark, folder)
     selected = pick(table, *FOLD_KEYS, *LABEL_COLUMNS, *lists.union)
     write_stage(selected, folder, SELECTED_TABLE, partition_by=["split_type"])
     return verdicts
 
 
-def _build_stages(spark: SparkSession, data_dir: str, folder: str, tolerance: float) -> str:
-    select_features(spark, data_dir, folder, tolerance)
+def _build_stages(spark: SparkSession, data_dir: str, folder: str) -> str:
+    select_features(spark, data_dir, folder)
     return folder
 
 
+def choose_tree_counts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    runs: int = RUNS,
+    stages_dir: str | None = None,
+) -> DataFrame:
+    """Choose each boosted model's number of trees by patient early stopping, and give its curve.
+
+    For ``stages_dir``, see ``select_features``.
+    """
+    stages = stages_dir or _build_stages(spark, data_dir, output_dir or new_folder(spark))
+    table = read_stage(spark, stages, SELECTED_TABLE)
+    counts = tree_counts(table, FeatureLists.load(spark, stages), runs)
+    summary = named(mean="avg(best_metric)", std="stddev_pop(best_metric)")
+    report("Best metric", counts.groupBy("stage", "baseline").agg(*summary))
+    return counts
+
+
 def validate_hurdle_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     runs: int = RUNS,
-    tolerance: float = TOLERANCE,
     stages_dir: str | None = None,
 ) -> DataFrame:
     """Train the two-stage model on past folds, and judge it on the validation fold.
 
     Each run's predictions are stored as ``backtest_scores``, which the evaluation jobs read. For
-    ``tolerance`` and ``stages_dir``, see ``select_features``.
+    ``stages_dir``, see ``select_features``.
     """
     folder = output_dir or new_folder(spark)
-    stages = stages_dir or _build_stages(spark, data_dir, folder, tolerance)
+    stages = stages_dir or _build_stages(spark, data_dir, folder)
     table = read_stage(spark, stages, SELECTED_TABLE)
-    model = HurdleModel.fit(table, FeatureLists.load(spark, stages), runs, tolerance)
+    model = HurdleModel.fit(table, FeatureLists.load(spark, stages), runs)
     scored = _score_validation(model, table)
     concurrently(
         spark,
@@ -136,20 +150,19 @@ def score_new_visitors(
     data_dir: str,
     output_dir: str | None = None,
     runs: int = RUNS,
-    tolerance: float = TOLERANCE,
     stages_dir: str | None = None,
 ) -> DataFrame:
     """Train on all labelled history, then store a prediction for every visitor of the export.
 
-    The model is saved in ``output_dir``, for ``score_sessions``. For ``tolerance`` and
-    ``stages_dir``, see ``select_features``.
+    The model is saved in ``output_dir``, for ``score_sessions``. For ``stages_dir``,
+    see ``select_features``.
     """
     folder = output_dir or new_folder(spark)
-    stages = stages_dir or _build_stages(spark, data_dir, folder, tolerance)
+    stages = stages_dir or _build_stages(spark, data_dir, folder)
     (model, buyer_rate), visitors = concurrently(
         spark,
         [
-            lambda: _train_and_save(spark, stages, folder, runs, tolerance),
+            lambda: _train_and_save(spark, stages, folder, runs),
             lambda: features.scoring_features(spark, data_dir, folder, artifacts_dir=stages),
         ],
     )
@@ -161,20 +174,19 @@ def score_from_saved_model(
     data_dir: str,
     output_dir: str | None = None,
     runs: int = RUNS,
-    tolerance: float = TOLERANCE,
     stages_dir: str | None = None,
 ) -> DataFrame:
     """Train and save the model, then score the clean archive and export from what was saved.
 
-    A visitor of both gets a row for each ``batch``. For ``tolerance`` and ``stages_dir``, see
-    ``select_features``.
+    A visitor of both gets a row for each ``batch``. For ``stages_dir``,
+    see ``select_features``.
     """
     folder = output_dir or new_folder(spark)
-    stages = stages_dir or _build_stages(spark, data_dir, folder, tolerance)
+    stages = stages_dir or _build_stages(spark, data_dir, folder)
     concurrently(
         spark,
         [
-            lambda: _train_and_save(spark, stages, folder, runs, tolerance),
+            lambda: _train_and_save(spark, stages, folder, runs),
             lambda: ingestion.preprocess_export(spark, data_dir, folder),
         ],
     )
@@ -213,13 +225,12 @@ def train_and_predict(
     output_dir: str | None = None,
     runs: int = RUNS,
     model_dir: str | None = None,
-    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """From stored feature tables and saved feature lists: validate, refit on all rows and predict.
 
     Stores the predictions with their features, and the model if ``model_dir`` names a new folder.
     """
-    model, buyer_rate = _train(spark, training_path, feature_lists_dir, runs, tolerance)
+    model, buyer_rate = _train(spark, training_path, feature_lists_dir, runs)
     if model_dir:
         model.save(spark, model_dir)
     return _predict(model, spark.read.parquet(scoring_path), output_dir, buyer_rate)
@@ -234,11 +245,11 @@ def predict_with_saved_model(
 
 
 def _train(
-    spark: SparkSession, training_path: str, feature_lists_dir: str, runs: int, tolerance: float
+    spark: SparkSession, training_path: str, feature_lists_dir: str, runs: int
 ) -> tuple[HurdleModel, float | None]:
     """The model refitted on all rows, and the buyer rate of the fold on which it was validated."""
     table = spark.read.parquet(training_path)
-    validated = HurdleModel.fit(table, FeatureLists.load(spark, feature_lists_dir), runs, tolerance)
+    validated = HurdleModel.fit(table, FeatureLists.load(spark, feature_lists_dir), runs)
     model, buyer_rate = concurrently(
         spark,
         [
@@ -250,10 +261,10 @@ def _train(
 
 
 def _train_and_save(
-    spark: SparkSession, stages: str, model_dir: str, runs: int, tolerance: float
+    spark: SparkSession, stages: str, model_dir: str, runs: int
 ) -> tuple[HurdleModel, float | None]:
     training_path = current_version(spark, stages, SELECTED_TABLE)
-    model, buyer_rate = _train(spark, training_path, stages, runs, tolerance)
+    model, buyer_rate = _train(spark, training_path, stages, runs)
     Scorer(FeatureArtifacts.load(spark, stages), model).save(spark, model_dir)
     return model, buyer_rate
 
