@@ -99,27 +99,31 @@ def silhouettes(
     points: np.ndarray,
     labels: np.ndarray,
     landmarks: np.ndarray,
-    blurs: np.ndarray,
+    variances: np.ndarray,
     weights: np.ndarray,
     starts: np.ndarray,
 ) -> np.ndarray:
-    """Each point's silhouette against weighted landmarks that stand for all clusters' members.
+    """A lower bound, an estimate and an upper bound (rows) of each point's silhouette (columns).
 
-    Landmarks are ordered by cluster, and those of cluster ``c`` begin at ``starts[c]``.
+    A landmark is the mean of some members of a cluster; those of ``c`` begin at ``starts[c]``. By
+    Jensen's inequality, the members' mean distance from a point is at least that of the landmark,
+    and at most the root of its square plus their variance. Mostly the variance counts along all
+    axes but the line of sight.
     """
+    shares = np.array([0, 1 - 1 / points.shape[1], 1])[:, None, None]
 
     def summed_distances(block: np.ndarray) -> np.ndarray:
-        distances = np.sqrt(squared_distances(block, landmarks) + blurs)
-        return np.add.reduceat(distances * weights, starts, axis=1)
+        distances = np.sqrt(squared_distances(block, landmarks) + shares * variances)
+        return np.add.reduceat(distances * weights, starts, axis=2)
 
-    blocks = np.array_split(points, 1 + len(points) * len(landmarks) // _BLOCK_SIZE)
-    totals = np.vstack([summed_distances(block) for block in blocks])
+    blocks = np.array_split(points, 1 + 3 * len(points) * len(landmarks) // _BLOCK_SIZE)
+    totals = np.hstack([summed_distances(block) for block in blocks])
     sizes = np.add.reduceat(weights, starts)
     rows = np.arange(len(points))
-    within = totals[rows, labels] / np.maximum(sizes[labels] - 1, 1)
+    within = totals[::-1, rows, labels] / np.maximum(sizes[labels] - 1, 1)
     means = totals / sizes
-    means[rows, labels] = np.inf
-    between = means.min(axis=1)
+    means[:, rows, labels] = np.inf
+    between = means.min(axis=2)
     scale = np.maximum(within, between)
     defined = (sizes[labels] > 1) & (scale > 0) & np.isfinite(scale)
-    return np.divide(between - within, scale, out=np.zeros(len(points)), where=defined)
+    return np.divide(between - within, scale, out=np.zeros_like(scale), where=defined)

@@ -22,7 +22,7 @@ from clickvalue.functions.lifetime import (
     expected_purchases,
     p_alive,
 )
-from clickvalue.operators.baseline import latest
+from clickvalue.operators.baseline import MAX_LEVELS, latest, latest_level
 from clickvalue.operators.churn import LAPSE_DEVIATIONS, has_lapsed
 from clickvalue.operators.diversity import (
     DIVERSITY_ATTRIBUTES,
@@ -162,16 +162,18 @@ def encoded_features(
 ) -> DataFrame:
     """Summaries of each visitor's category encodings, and their diversity after grouping.
 
-    The families in ``also`` are computed by the same aggregation. Only the last touch, which Spark
-    finds by sorting, has a narrow one of its own, so that the wide one can use a hash table.
+    One hash aggregation computes all that, the last touches and the families in ``also``. It has to
+    sort only if an attribute with a last touch has hundreds of encodings.
     """
     also = also or {}
     common = common_values(encoder.encodings) | encoder.groups()
-    encoded = encoder.target_encode(sessions)
-    touches = {name: formula for name, formula in ENCODINGS.items() if name.endswith("_last")}
-    sums = {name: formula for name, formula in ENCODINGS.items() if name not in touches}
-    visitors = aggregate_sessions(encoded, keys, {**sums, **common_counts(common), **also}, window)
-    visitors = visitors.join(encoded.groupBy(*keys).agg(*named(**touches)), list(keys))
+    touched = [name for name, summaries in ENCODING_SUMMARIES.items() if "last" in summaries]
+    touches = {
+        f"{name}_enc_last": latest_level(f"{name}_enc", levels)
+        for name, levels in encoder.levels(touched, MAX_LEVELS).items()
+    }
+    families = {**ENCODINGS, **touches, **common_counts(common), **also}
+    visitors = aggregate_sessions(encoder.target_encode(sessions), keys, families, window)
     ungrouped = [name for name in DIVERSITY_ATTRIBUTES if name not in encoder.kept]
     varied = with_diversity(visitors, sessions, keys, common, ungrouped)
     return pick(varied, *keys, *ENCODINGS, *DIVERSITY_FEATURES, *also)

@@ -7,8 +7,11 @@ totals of the ranges before it. These operators compute their input when they ar
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import itertools
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,35 +26,53 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<amount>_before``, the sum over a group's earlier rows, and ``<amount>_total``.
 
-    ``order_by`` should tell a group's rows apart: count ties first, or end it with an id.
+    ``order_by`` should tell a group's rows apart: count ties first, or end it with an id. The rows
+    are shuffled once, into sorted ranges that are summed where they lie, and then look up what
+    came before their range.
     """
+    ordered = frame.repartitionByRange(*by, *order_by).sortWithinPartitions(*by, *order_by)
+    marks = {"_range": "spark_partition_id()", "_within": _prefix_sums(frame, by, amounts)}
     # The range bounds come from a sample. The checkpoint fixes them for both readers below.
-    ranged = checkpoint(
-        derive(frame.repartitionByRange(*by, *order_by), _table="0", _range="spark_partition_id()")
-    )
-    by = by or ["_table"]
+    ranged = checkpoint(derive(ordered, _table="0", **marks))
     keys = [*by, "_range"]
+    ranges = ranged.groupBy("_table", *keys).agg(*[F.sum(name).alias(name) for name in amounts])
 
-    # Each range gets an opening row that carries what came before it. These windows see one row
-    # per range, not the rows themselves.
-    group = Window.partitionBy(*by)
-    earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranged.groupBy(*keys).agg(*[F.sum(amount).alias(amount) for amount in amounts])
-    openings = ranges.select(
-        *keys,
-        F.lit(True).alias("_opening"),
-        *[F.sum(amount).over(group).alias(f"{amount}_total") for amount in amounts],
-        *[F.sum(amount).over(earlier_ranges).alias(amount) for amount in amounts],
-    )
+    # These windows see one row per range, not the rows themselves.
+    group = Window.partitionBy("_table", *by)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets, sums = {}, {}
+    for name in amounts:
+        offsets[f"{name}_before"] = F.coalesce(F.sum(name).over(earlier), F.lit(0))
+        offsets[f"{name}_total"] = F.sum(name).over(group)
+        sums[f"{name}_before"] = F.col(f"{name}_before") + F.col("_within")[name]
+    rows = lookup(ranged, ranges.select(*keys, *named(**offsets)), keys)
+    return rows.withColumns(sums).drop("_table", *marks)
+
+
+def _prefix_sums(frame: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> Column:
+    """A struct of the amounts' sums over a group's earlier rows in the same sorted partition.
+
+    A window would shuffle the rows again, as Spark cannot know that its groups lie together.
+    """
 
-    in_range = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_opening"), *order_by)
-    earlier_rows = in_range.rowsBetween(Window.unboundedPreceding, -1)
-    totals = {}
-    for amount in amounts:
-        totals[f"{amount}_before"] = F.coalesce(F.sum(amount).over(earlier_rows), F.lit(0))
-        totals[f"{amount}_total"] = F.first(f"{amount}_total").over(earlier_rows)
-    rows = ranged.unionByName(openings, allowMissingColumns=True).withColumns(totals)
-    return rows.where("_opening IS NULL").drop("_opening", "_table", "_range")
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        current, carried = None, {}
+        for batch in filter(len, batches):
+            groups = batch.field("_group").to_numpy()
+            changes = np.flatnonzero(groups[1:] != groups[:-1]) + 1
+            sums = {name: batch.field(name).to_numpy().copy() for name in amounts}
+            for start, end in itertools.pairwise([0, *changes, len(groups)]):
+                if groups[start] != current:
+                    current, carried = groups[start], dict.fromkeys(amounts, 0)
+                for name, values in sums.items():
+                    running = np.append(carried[name], values[start:end]).cumsum()
+                    values[start:end], carried[name] = running[:-1], running[-1]
+            yield pa.StructArray.from_arrays(list(sums.values()), list(sums))
+
+    values = named(**{name: f"coalesce({quoted(name)}, 0L)" for name in amounts})
+    keys = [part for name in by for part in (F.col(name), F.col(name).isNull())]
+    function = F.arrow_udf(scan, frame.select(values).schema.toNullable()).asNondeterministic()
+    return function(F.struct(F.xxhash64(F.lit(0), *keys).alias("_group"), *values))
 
 
 def with_position(

@@ -169,7 +169,7 @@ def tier_cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     quality = grouping_quality(
         inputs.visitor_scores(spark, data_dir), "tier", ["p_buy", "e_revenue"]
     )
-    return quality.withColumnRenamed("clusters", "k")
+    return quality.withColumnRenamed("clusters", "k").drop("silhouette_error")
 
 
 def compare_segments(spark: SparkSession, data_dir: str) -> DataFrame:

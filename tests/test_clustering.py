@@ -7,9 +7,10 @@ import pytest
 from clickvalue.models import clustering
 from clickvalue.models.clustering import CLUSTER_PLANS
 from clickvalue.operators.cluster_quality import (
+    cell_landmarks,
     cluster_quality,
     grouping_quality,
-    orthant_landmarks,
+    orthant_cells,
 )
 from clickvalue.operators.segments import MEDIAN_LETTERS
 from clickvalue.plans import segmentation
@@ -112,17 +113,34 @@ def test_candidate_counts_are_measured_as_by_brute_force(spark, sample, clustere
         assert rows[-1].wcss_drop is None
 
 
+def in_orthants(spark, coordinates, labels):
+    rows = spark.createDataFrame(zip(labels.tolist(), coordinates.tolist()), ["cluster", "point"])
+    points = rows.groupBy("cluster", "point").count().withColumnRenamed("count", "weight")
+    return orthant_cells(points, coordinates.shape[1])
+
+
+def test_cells_are_halved_until_the_silhouette_of_long_thin_clusters_is_proven(spark):
+    random = np.random.default_rng(5)
+    along = random.lognormal(0, 1.5, 3000)
+    coordinates = along[:, None] + random.normal(0, 0.001, (3000, 8))
+    labels = np.digitize(along, [0.3, 1, 3]) % 2
+    points = in_orthants(spark, coordinates, labels)
+    *_, exact = brute_force_quality(coordinates, labels)
+    rough, fine = (cluster_quality(points, 8, tolerance=limit).first() for limit in (2, 0.02))
+    assert 0.02 < abs(rough.silhouette - exact) <= rough.silhouette_error
+    assert abs(fine.silhouette - exact) <= fine.silhouette_error <= 0.02
+
+
 def test_the_silhouette_of_many_score_patterns_rests_on_a_summary_of_fixed_size(spark):
     random = np.random.default_rng(4)
     mood = random.normal(size=(6000, 1))
     scores = np.clip(np.rint(3 + mood + random.normal(size=(6000, 8))), 1, 5)
     labels = np.digitize(scores.sum(axis=1), [20, 28])
-    rows = spark.createDataFrame(zip(labels.tolist(), scores.tolist()), ["cluster", "point"])
-    points = rows.groupBy("cluster", "point").count().withColumnRenamed("count", "weight")
-    landmarks = orthant_landmarks(points, 8)
+    points = in_orthants(spark, scores, labels)
+    landmarks = cell_landmarks(points, 8)
     assert landmarks.count() <= 3 * 2**8 < points.count() / 5
     assert sum(column(landmarks, "weight")) == 6000
-    silhouette = cluster_quality(points, landmarks).first().silhouette
+    silhouette = cluster_quality(points, 8).first().silhouette
     assert silhouette == pytest.approx(brute_force_quality(scores, labels)[3], abs=0.01)
 
 
@@ -180,7 +198,7 @@ def test_every_clean_visitor_gets_a_segment_and_its_advice(spark, sample, tmp_pa
 
 
 def read_extract(spark, folder, name, like):
-    return read_csv(spark, str(stored(folder, name)), dict(like.dtypes), multi_line=True)
+    return read_csv(spark, str(stored(folder, name)), dict(like.dtypes))
 
 
 def test_the_wide_extract_by_hand(spark, tmp_path):
@@ -248,7 +266,7 @@ def test_the_grid_silhouette_copes_with_outliers_ties_and_a_lone_point(spark):
 def test_indices_need_two_clusters_and_more_points(spark, tiers, n, k):
     scored = frame(spark, SCORED, [(tier, 0.5, float(place)) for place, tier in enumerate(tiers)])
     row = grouping_quality(scored, "tier", ["p_buy", "e_revenue"]).first()
-    assert (row.n, row.clusters, *row[3:]) == (n, k, None, None, None)
+    assert (row.n, row.clusters, *row[3:]) == (n, k, None, None, None, None)
 
 
 def test_stars_are_the_more_valuable_of_two_converged_clusters(spark):

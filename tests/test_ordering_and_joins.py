@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickvalue.operators import joins, ordering
-from clickvalue.operators.baseline import group_medians
+from clickvalue.operators.baseline import MAX_LEVELS, group_medians, latest, latest_level
 from clickvalue.operators.reshape import distinct_counts
 from tests.builders import frame
 from tests.support import assert_same_rows, column, keyed
@@ -93,3 +93,26 @@ def test_a_large_lookup_equals_a_left_join_and_spreads_hot_keys(spark, monkeypat
     found = joins.lookup(rows, table, ["key"])
     assert_same_rows(found, rows.join(table, "key", "left").select("id", "key", "label"))
     assert max(column(found.groupBy(F.spark_partition_id()).count(), "count")) < 2000
+
+
+def test_running_totals_carry_over_batches_and_ranges_but_not_groups(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    keys = [(None, "a"), ("a", None), ("a", "a")]
+    rows = [(*key, n, n or None, 1e-20**k) for k, key in enumerate(keys) for n in range(50)]
+    table = frame(spark, "a string, b string, value int, n int, mass double", rows)
+    totals = ordering.running_totals(table, ["a", "b"], [F.desc("value")], ["n", "mass"]).collect()
+    assert len(totals) == len(rows)
+    for row in totals:
+        assert (row.n_before, row.n_total) == (sum(range(row.value + 1, 50)), sum(range(50)))
+        assert row.mass_before / row.mass == pytest.approx(49 - row.value)
+
+
+def test_the_fixed_width_last_touch_orders_as_the_struct_does(spark):
+    draw, levels = random.Random(9), {n / 7 - 9 for n in range(MAX_LEVELS)}
+    times = [-6 * 10**16, -1, 0, 1, 17 * 10**14, 17 * 10**14 + 1, 25 * 10**16, 25 * 10**16 + 10**6]
+    choices = range(400), times, [-(2**63), -1, 0, 2**63 - 1], [min(levels), max(levels), 0.0]
+    rows = [list(map(draw.choice, choices)) for _ in range(1500)]
+    table = frame(spark, "visitor int, micros bigint, visit_id bigint, x double", rows)
+    visitors = table.withColumn("start_time", F.timestamp_micros("micros")).groupBy("visitor")
+    both = visitors.agg(F.expr(latest("x")), F.expr(latest_level("x", levels))).collect()
+    assert all(by_struct == by_number for _, by_struct, by_number in both)

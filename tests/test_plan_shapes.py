@@ -4,13 +4,16 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickvalue.catalog import JOBS
+from clickvalue.models.calibration import calibrate
 from clickvalue.operators.baseline import fold_baseline_features
 from clickvalue.operators.cleaning import preprocess
-from clickvalue.operators.flatten import flatten_sessions
+from clickvalue.operators.flatten import flatten_sessions, parse_apart
 from clickvalue.operators.folds import time_folds
 from clickvalue.operators.hits import funnel_sessions
+from clickvalue.operators.ordering import running_totals
 from clickvalue.sources.tables import read_stage, read_table
 from tests.support import data_folder
 
@@ -109,3 +112,32 @@ def test_customers_are_ranked_in_one_pass_over_their_sorted_ranges(job_plan):
     plan = job_plan("rank_customers")
     assert len(re.findall(r"Scan ExistingRDD\[visitor_id", plan)) == 1
     assert plan.count("Exchange hashpartitioning") == plan.count("Window ") == 1
+
+
+def test_the_last_touch_needs_no_scan_sort_or_join_of_its_own(job_plan):
+    plan = job_plan("visitor_encoded_features")
+    assert "SortAggregate" not in plan
+    assert sum("start_time" in columns for columns in scanned_columns(plan)) == 1
+
+
+def test_ordinary_rows_never_meet_python_when_rejects_are_set_apart(raw, plan_of):
+    rare = raw.limit(1).withColumn("totals", F.lit("{u'transactionRevenue': 0x10}"))
+    ordinary, rejected = plan_of(funnel_sessions(raw.union(rare), parse_apart)).split("\n+- ")
+    assert "isnull(_rejected" in ordinary and not re.search("Python|from_json", ordinary)
+    assert re.search(r"(?s)ArrowEvalPython.*Filter isnotnull\(_rejected", rejected)
+
+
+def test_running_totals_leave_their_sorted_ranges_in_place(spark, plan_of):
+    counts = spark.range(99).selectExpr("id % 3 AS name", "id AS value", "1L AS n")
+    plan = plan_of(running_totals(counts, ["name"], ["value"], ["n"]))
+    assert not re.search("Exchange hash|Window|Sort", plan)
+
+
+def test_the_calibration_plan_does_not_grow_with_the_runs(spark, plan_of):
+    def plan(runs: int) -> str:
+        scored = spark.range(999).selectExpr(
+            "id / 999 AS p_buy", "id % 7 AS target_revenue", f"id % {runs} AS model_run"
+        )
+        return re.sub(r"\d+", "", plan_of(calibrate(scored, scored)))
+
+    assert plan(2) == plan(200)
