@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from clickvalue.llm.optimize import minimize
 
-_TRAINING_CHAIN = 32
+_TRAINING_CHAIN = 16
 
 
 @dataclass(frozen=True)
@@ -38,23 +39,26 @@ class LineCrf:
                 needed = enter - stay_in if labels[line] else stay_out - leave
         return np.array(labels, bool)
 
-    def refit(self, features: np.ndarray, labels: np.ndarray, penalty: float) -> LineCrf:
-        """The most probable model for a sequence of labelled lines, with this one as the prior.
+    def refit(
+        self, features: np.ndarray, labels: np.ndarray, pages: Sequence[np.ndarray], penalty: float
+    ) -> LineCrf:
+        """The most probable model for ``pages`` of numbered lines, with this one as the prior.
 
-        ``penalty`` is the precision of the Gaussian prior. Without lines, nothing changes.
+        ``penalty`` is the precision of the Gaussian prior. Without pages, nothing changes.
         """
-        if not len(labels):
+        # Pages are cut into short chains, and those of one length are worked on together.
+        chains = [chain for page in pages for chain in itertools.batched(page, _TRAINING_CHAIN)]
+        if not chains:
             return self
-        # The sequence is cut into equal chains, of which the last wraps around to the start.
-        length = min(_TRAINING_CHAIN, len(labels))
-        chains = np.resize(np.arange(len(labels)), (-(-len(labels) // length), length))
-        features, labels = features[chains], labels[chains].astype(int)
+        by_length = itertools.groupby(sorted(chains, key=len), len)
+        numbers = [np.array(list(alike)) for _, alike in by_length]
+        batches = [(features[lines], labels[lines].astype(int)) for lines in numbers]
         prior = np.append(self.weights, self.transitions)
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            loss, gradient = _from_vector(point).loss(features, labels)
+            losses, gradients = zip(*itertools.starmap(_from_vector(point).loss, batches))
             offset = point - prior
-            return loss + penalty * (offset @ offset) / 2, gradient + penalty * offset
+            return sum(losses) + penalty * (offset @ offset) / 2, sum(gradients) + penalty * offset
 
         return _from_vector(minimize(objective, prior))
 

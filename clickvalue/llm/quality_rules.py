@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +14,7 @@ from clickvalue.llm.line_crf import LineCrf
 from clickvalue.llm.packing import Batches
 from clickvalue.llm.rows import annotate
 from clickvalue.llm.signals import Counts, count_lines, signals, sum_lines
-from clickvalue.llm.words import batch_chunks, bounds_of, expand, sum_between
+from clickvalue.llm.words import batch_chunks, bounds_of, expand, run_starts, sum_between
 
 # How much each signal speaks for content before any label is seen; training starts from here.
 PRIOR_WEIGHTS = {
@@ -49,10 +50,10 @@ def fit_line_model(
 ) -> LineCrf:
     """Train the line labeller on documents whose ``quality`` in ``labels`` is 1 or 0.
 
-    Lines take their document's label. The documents are laid end to end in hash order, so that
-    the model also sees content give way to boilerplate and back. The sample is bounded by
-    ``max_documents`` and ``max_lines``. Null labels, ids and texts are left out, contradicting
-    labels count as 0, and without any label the result is ``PRIOR``.
+    Lines take their document's label, and are then spliced into pages that mix both kinds, as
+    real pages do. The sample is bounded by ``max_documents`` and ``max_lines``. Null labels, ids
+    and texts are left out, contradicting labels count as 0, and without any label the result is
+    ``PRIOR``.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.bool_and(F.col("quality") == 1).alias("content"))
@@ -73,7 +74,39 @@ def fit_line_model(
     table = lines.toArrow()
     features = table["features"].combine_chunks().flatten().to_numpy()
     features = features.reshape(-1, len(PRIOR_WEIGHTS))
-    return PRIOR.refit(features, table["content"].to_numpy(), penalty)
+    starts = np.flatnonzero(run_starts(table["draw"].to_numpy()))
+    return PRIOR.refit(*_mixed_pages(features, table["content"].to_numpy(), starts), penalty)
+
+
+def _mixed_pages(
+    features: np.ndarray, is_content: np.ndarray, starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The features and labels of all lines, menu entries added, and pages of their numbers.
+
+    A good document may get boilerplate before, after and within it: a menu, or lines of a bad one.
+    """
+    draw, documents = random.Random(0), np.split(np.arange(len(features)), starts)[1:]
+    entries, _ = _line_features(*count_lines(pa.array([_menu_entry(draw) for _ in range(500)])))
+    menu = len(features) + np.arange(len(entries))
+    bad = [lines for lines in documents if not is_content[lines[0]]]
+
+    def boilerplate(chance: float) -> np.ndarray:
+        lines = draw.choice(bad) if bad and draw.random() < 0.5 else menu
+        return lines[draw.randrange(len(lines)) :][: draw.randint(1, 6) * (draw.random() < chance)]
+
+    def framed(lines: np.ndarray) -> np.ndarray:
+        upper, lower = np.split(lines, [draw.randrange(len(lines))])
+        return np.concatenate([boilerplate(0.5), upper, boilerplate(0.2), lower, boilerplate(0.5)])
+
+    pages = [framed(lines) if is_content[lines[0]] else lines for lines in documents]
+    return np.vstack([features, entries]), np.pad(is_content, (0, len(entries))), pages
+
+
+def _menu_entry(draw: random.Random) -> str:
+    """A line with the shape of a link or a footer: a few words, perhaps a year, no full stop."""
+    words = ["x" * draw.randint(2, 9) for _ in range(draw.choice([1, 1, 2, 2, 3, 4]))]
+    line = " ".join(words) + " 2000" * (draw.random() < 0.1)
+    return draw.choice([str.capitalize, str.title, str.lower])(line)
 
 
 def apply_quality_rules(

@@ -5,9 +5,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickvalue.llm.line_crf import LineCrf
 from clickvalue.llm.quality_rules import PRIOR, apply_quality_rules, fit_line_model
+from clickvalue.sources.tables import read_table
 from tests.llm.corpora import (
     assert_keeps_columns,
     documents,
@@ -16,6 +18,7 @@ from tests.llm.corpora import (
     values,
     words_of,
 )
+from tests.support import data_folder
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -103,3 +106,25 @@ def test_empty_tables(spark):
     empty = documents(spark, [])
     assert fit_line_model(empty, labels(spark, [])) is PRIOR
     assert apply_quality_rules(empty, PRIOR).collect() == []
+
+
+def test_a_tie_between_labellings_goes_to_content():
+    undecided = LineCrf(np.zeros(1), np.eye(2))
+    assert undecided.decode(np.ones((3, 1)), np.array([0, 3])).all()
+
+
+def test_held_out_good_documents_survive_a_menu_and_a_footer(spark):
+    sample = data_folder("sf0.1")
+    corpus, known = (read_table(spark, sample, name) for name in ("documents", "labels"))
+    model = fit_line_model(corpus, known.where("doc_id % 2 = 0"))
+    held_out = apply_quality_rules(corpus.join(known.where("doc_id % 2 = 1"), "doc_id"), model)
+    # The menu and the footer are made up.
+    menu, footer = "Home\nAbout us\nProducts\nNews\nLog in\n", "\nCopyright 2031 Shop\nTerms of use"
+    page = F.concat(F.lit(menu), "text", F.lit(footer))
+    framed = apply_quality_rules(held_out.where("NOT base_failed").withColumn("text", page), model)
+    length = F.size(F.split("text", "\n"))
+    rows = framed.select("quality", "kept", "boilerplate_lines", length).collect()
+    good = [row[1:] for row in rows if row.quality]
+    assert np.mean([kept for kept, _, _ in good]) >= 0.99
+    assert np.mean([{*range(5), n - 2, n - 1} <= set(lines) for _, lines, n in good]) >= 0.95
+    assert np.mean([row.kept for row in rows if not row.quality]) <= 0.02
