@@ -8,6 +8,7 @@ Everything here is built from Spark's own functions.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,43 +20,54 @@ from clickvalue.llm.rows import unwrap, wrap
 from clickvalue.operators.joins import lookup
 from clickvalue.sources.workspace import checkpoint
 
+# Scripts written without spaces: Thai and Lao, Myanmar, Khmer, kana, and three ranges of Han.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF"
+    r"\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+)
+
 # Case, punctuation and spacing often change when a passage is quoted, so they do not count.
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+_LETTER = r"\p{L}\p{M}\p{N}"
+_WORD = rf"(?![\x00-/])(?:(?:[a-z0-9]++|[{_LETTER}&&[^{_UNSPACED}]])++|[{_LETTER}])"
 
 
 @dataclass(frozen=True)
 class OverlapRule:
     """Texts overlap if ``window`` words in a row agree but for ``substitutions``.
 
-    The ``masks`` must leave one seed intact wherever the substitutions fall, so that no overlap
-    is missed; other masks are refused with ``ValueError``.
+    A shorter item must be there whole, with substitutions in proportion, rounded down. It is found
+    by ``short_masks``, and longer ones by ``masks``. They must leave one seed intact wherever the
+    substitutions fall, so that no overlap is missed; others are refused with ``ValueError``.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("11001111", "11101011")
+    short_masks: tuple[str, ...] = ("11011",)
 
     def __post_init__(self) -> None:
-        if not self.masks or any(len(mask) != self.span or "1" not in mask for mask in self.masks):
-            raise ValueError("Masks must be equally long and each look at a word")
-        seeds = [
-            {start + offset for offset in offsets}
-            for offsets in self.offsets
-            for start in range(self.window - self.span + 1)
-        ]
-        for changed in itertools.combinations(range(self.window), self.substitutions):
-            if not any(seed.isdisjoint(changed) for seed in seeds):
-                raise ValueError(f"No seed survives substitutions at words {changed}")
+        for masks in (self.masks, self.short_masks):
+            if len(set(map(len, masks))) != 1 or not all("1" in mask for mask in masks):
+                raise ValueError("Masks must be equally long and each look at a word")
+        for length in range(min(self.shortest, self.window), self.window + 1):
+            seeds = [
+                {start + offset for offset in _offsets(mask)}
+                for mask in (self.masks if length == self.window else self.short_masks)
+                for start in range(length - len(mask) + 1)
+            ]
+            allowed = length * self.substitutions // self.window
+            for changed in itertools.combinations(range(length), allowed):
+                if not any(seed.isdisjoint(changed) for seed in seeds):
+                    raise ValueError(f"No seed survives changes at {changed} of {length} words")
 
     @property
-    def span(self) -> int:
-        """The words that a mask covers, and so the fewest that an item must have."""
-        return len(self.masks[0])
+    def shortest(self) -> int:
+        """The fewest words that are a quotation wherever they stand, and not just a phrase."""
+        return len(self.short_masks[0])
 
-    @property
-    def offsets(self) -> list[list[int]]:
-        """For each mask, the words that it looks at."""
-        return [[place for place, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
+
+def _offsets(mask: str) -> list[int]:
+    return [place for place, bit in enumerate(mask) if bit == "1"]
 
 
 def flag_contamination(
@@ -64,22 +76,27 @@ def flag_contamination(
     """Add ``contaminated`` and the ``overlaps`` with the ``item_id`` and ``text`` of a benchmark.
 
     An overlap names the item and the document's words that it covers, ``start`` to ``stop`` from
-    0. Words are runs of letters and digits, lower-cased. An item shorter than the window must be
-    there whole and unchanged; one shorter than a mask, or null, is no evidence and matches
-    nothing. Items with the same words are reported under their least id.
+    0. Words are runs of letters and digits, lower-cased; in scripts without spaces every letter is
+    one. An item shorter than a short mask turns up everywhere by chance, so it counts only in a
+    text that has no other words. A null item, or one without words, matches nothing. Items with
+    the same words are reported under their least id.
 
     Each row is judged by its whole text alone: null and repeated ids and rows are kept and judged
     like any others. A null or empty text is clean, as are all against an empty benchmark, and an
     empty table stays empty. The two columns replace any of their names.
     """
     items = benchmark.select("item_id", _words("text").alias("words"))
-    items = items.where(F.size("words") >= rule.span).groupBy("words")
+    items = items.where(F.size("words") > 0).groupBy("words")
     items = items.agg(*named(item_id="min(item_id)"))
     items = checkpoint(items.selectExpr("*", "xxhash64(words) AS item", "size(words) AS length"))
-    item_seeds = _seeds(items, rule, "item", "length").withColumnRenamed("place", "item_place")
+    is_short = F.col("length") < rule.window
+    long_seeds = _seeds(items.where(~is_short), rule.masks, "item", "length")
+    short_seeds = _seeds(items.where(is_short), rule.short_masks, "item", "length")
+    item_seeds = long_seeds.union(short_seeds).withColumnRenamed("place", "item_place")
+    masks = rule.masks + (() if items.where(is_short).isEmpty() else rule.short_masks)
 
     texts = documents.select(_digest("text").alias("digest"), "text")
-    seeds = _seeds(texts.withColumn("words", _words("text")), rule, "digest")
+    seeds = _seeds(texts.withColumn("words", _words("text")), masks, "digest")
     hits = join_on_hash(seeds, item_seeds, "seed").selectExpr(
         "digest", "struct(item, length, place - item_place AS shift) AS alignment"
     )
@@ -107,14 +124,18 @@ def _digest(text: str) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule, *keep: str) -> DataFrame:
-    """One row for each mask and ``place`` in ``words``, with the hash of its ``seed``."""
-    places = f"greatest(size(words) - {rule.span - 1}, 0)"
-    shifted = ", ".join(f"slice(words, {offset + 1}, {places})" for offset in range(rule.span))
+def _seeds(texts: DataFrame, masks: Sequence[str], *keep: str) -> DataFrame:
+    """One row for each mask and ``place`` in ``words``, with the hash of its ``seed``.
+
+    Words that fill no mask still get its seed at place 0, of as many as there are.
+    """
+    places = f"greatest(size(words) - {min(map(len, masks)) - 1}, 1)"
+    reach = range(max(map(len, masks)))
+    shifted = ", ".join(f"slice(words, {offset + 1}, {places})" for offset in reach)
     spans = texts.selectExpr(*keep, f"posexplode(arrays_zip({shifted})) AS (place, span)")
     seeds = [
-        F.xxhash64(F.lit(mask), *[F.col("span")[str(offset)] for offset in offsets])
-        for mask, offsets in enumerate(rule.offsets)
+        F.xxhash64(F.lit(int(mask, 2)), *[F.col("span")[str(offset)] for offset in _offsets(mask)])
+        for mask in masks
     ]
     return spans.select(*keep, "place", F.explode(F.array(*seeds)).alias("seed"))
 
@@ -122,7 +143,8 @@ def _seeds(texts: DataFrame, rule: OverlapRule, *keep: str) -> DataFrame:
 def _verify(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
     """Lay each item along the text as a hit aligns them, and find the windows that agree."""
     aligned = texts.withColumn("words", _words("text"))
-    aligned = aligned.selectExpr("digest", "words", "inline(alignments)").selectExpr(
+    aligned = aligned.selectExpr("digest", "words", "inline(alignments)")
+    aligned = aligned.where(f"length >= {rule.shortest} OR length = size(words)").selectExpr(
         "digest",
         "item",
         "length",
@@ -135,7 +157,7 @@ def _verify(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
         "item_id",
         "offset",
         f"least(length, {rule.window}) AS window",
-        f"if(length < {rule.window}, 0, {rule.substitutions}) AS allowed",
+        f"int(least(length, {rule.window}) * {rule.substitutions} DIV {rule.window}) AS allowed",
         # The places that differ, between fences that stand for the two ends.
         """concat(
             array(-1),

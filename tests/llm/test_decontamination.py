@@ -22,8 +22,9 @@ def benchmark(spark, texts):
 
 def overlaps(text, item):
     words, wanted = (re.findall(r"\w+", part.lower()) for part in (text, item))
-    window, allowed = (13, 2) if len(wanted) >= 13 else (len(wanted), 0)
-    return window >= 8 and any(
+    window = min(len(wanted), 13)
+    allowed = 2 * window // 13
+    return (window >= 5 or len(words) == window) and any(
         sum(a != b for a, b in zip(words[start : start + window], wanted[other:])) <= allowed
         for start in range(len(words) - window + 1)
         for other in range(len(wanted) - window + 1)
@@ -32,7 +33,8 @@ def overlaps(text, item):
 
 def test_flags_equal_those_of_brute_force(spark, any_limits):
     draw = random.Random(7)
-    items = [prose(draw, length) for length in (5, 8, 12, 13, 14, 30)] + [prose(draw, 20, 2)]
+    items = [prose(draw, length) for length in (1, 3, 5, 7, 8, 12, 13, 14, 30)]
+    items.append(prose(draw, 20, 2))
     texts = [prose(draw, 30, 2) for _ in range(20)]
     for item in items * 25:
         quoted = [word if draw.random() < 0.88 else "other" for word in item.split()]
@@ -58,6 +60,26 @@ def test_any_two_substitutions_are_found_and_any_three_are_not(spark):
     assert [hits for _, hits in values(result, "doc_id", "overlaps")] == expected
 
 
+def test_short_questions_and_scripts_without_spaces_are_found(spark):
+    # The questions are made up.
+    items = [
+        "Which river flows through the old town?",
+        "How many apples does the farmer have left after the market?",
+        "哪条河流经老城，它有多长？",
+        "Blue",
+    ]
+    texts = [
+        f"Quiz: {items[0]} Think hard.",
+        items[1].replace("apples", "pears"),
+        f"请问{items[2]}谢谢",
+        "blue!",
+        "The sky is blue.",
+    ]
+    result = flag_contamination(documents(spark, texts), benchmark(spark, items))
+    expected = [[(0, 1, 8)], [(1, 0, 11)], [(2, 2, 13)], [(3, 0, 1)], []]
+    assert [hits for _, hits in values(result, "doc_id", "overlaps")] == expected
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No seed survives"):
         OverlapRule(masks=("111111",))
