@@ -1,16 +1,26 @@
-"""Logistic regression from the word n-grams of a paragraph to a licence family, or to none."""
+"""Logistic regression from the word n-grams of a paragraph to the licence families that it names.
+
+Every family is decided by itself, so a paragraph may have several. It is unknown if it has none.
+"""
 
 from __future__ import annotations
 
-import itertools
 import random
+import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from clickvalue.llm.optimize import minimize
+from clickvalue.llm.license_templates import (
+    COMMERCIAL_NAMESAKES,
+    LEAD_INS,
+    NEGATIONS,
+    NON_COMMERCIAL_WORDS,
+)
+from clickvalue.llm.optimize import minimize, sigmoid
 from clickvalue.llm.words import ALPHANUMERIC, Words, run_starts, sum_between, window_hashes
 
 UNKNOWN = "unknown"
@@ -21,13 +31,19 @@ _FILTER_BITS = 18
 # A background paragraph with this share of a notice's n-grams may be one, and is not learnt from.
 _SUSPECT_SHARE = 0.6
 
-# A word in the notices of this many families, such as "under", names none of them.
-_GENERIC_FAMILIES = 4
+# A wording of this many words is a clause, which may vary. A name must be there word for word.
+_CLAUSE_WORDS = 11
+
+# What may stand between a negation and the name that it denies.
+_LINKING_WORDS = {"a", "an", "be", *" ".join(LEAD_INS).split()}
 
-_VARIANTS = 6
+_EXAMPLES_PER_FAMILY = 120
 _HELD_OUT_SHARE = 0.2
 _PENALTY = 0.05
 
+# Most paragraphs of a corpus name no licence, so most of those that calibrate must not either.
+_CALIBRATION_PROSE = 10_000
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -49,11 +65,12 @@ class SparseRows:
 
 @dataclass(frozen=True)
 class Templates:
-    """The n-grams of all notices, as sorted hashes, and the share that each has in each notice."""
+    """The n-grams of all wordings as sorted hashes, their shares in each, and the wordings."""
 
     families: np.ndarray
     ngrams: np.ndarray
     shares: np.ndarray
+    wordings: list[tuple[str, ...]]
 
     @classmethod
     def of(cls, notices: Sequence[tuple[str, str]]) -> Templates:
@@ -65,7 +82,7 @@ class Templates:
         ngrams, columns = np.unique(hashes, return_inverse=True)
         present = np.zeros((len(ngrams), len(texts)), np.float32)
         present[columns, owners] = 1
-        return cls(np.array(families), ngrams, present / present.sum(0))
+        return cls(np.array(families), ngrams, present / present.sum(0), list(map(_split, texts)))
 
     def features(self, hashes: np.ndarray, bounds: np.ndarray) -> SparseRows:
         """Which of the n-grams each run of word hashes holds."""
@@ -87,14 +104,35 @@ class Templates:
         words = _words(paragraphs)
         return self.features(words.hashes(), words.bounds)
 
-    def similarity(self, columns: np.ndarray, family: str) -> float:
-        """The largest share of the n-grams of one of the family's notices that a paragraph has."""
-        return round(float(self.shares[columns].sum(0)[self.families == family].max()), 4)
+    def compare(self, paragraph: str, columns: np.ndarray) -> dict[str, float]:
+        """How well a paragraph, which has the n-grams ``columns``, matches each family's wordings.
+
+        A clause matches by its share of those n-grams. A name gives 1 unless it is part of a longer
+        one, is denied, or would allow commercial use although the next words forbid it.
+        """
+        similarities = dict.fromkeys(self.families.tolist(), 0.0)
+        words, spans = _split(paragraph), {}
+        shares = self.shares[columns].sum(0).astype(float).round(4)
+        for family, wording, share in zip(self.families.tolist(), self.wordings, shares):
+            if (size := len(wording)) >= _CLAUSE_WORDS:
+                similarities[family] = max(similarities[family], share)
+            elif share == 1:
+                starts = (at for at in range(len(words)) if words[at : at + size] == wording)
+                spans |= {(start, start + size): family for start in starts}
+        reached = 0
+        for start, stop in sorted(spans, key=lambda span: (span[0], -span[1])):
+            family, before = spans[start, stop], reversed(words[max(start - 9, 0) : start])
+            opening = next((word for word in before if word not in _LINKING_WORDS), "")
+            after = words[stop : stop + 4] if family in COMMERCIAL_NAMESAKES else ()
+            if stop > reached and opening not in NEGATIONS and not NON_COMMERCIAL_WORDS & {*after}:
+                similarities[family] = 1.0
+            reached = max(reached, stop)
+        return similarities
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """One column of ``weights`` and one ``bias`` for each of ``classes``; the first is unknown."""
+    """One column of ``weights`` and one ``bias`` for each of ``classes`` after unknown."""
 
     templates: Templates
     classes: list[str]
@@ -103,13 +141,14 @@ class LicenseModel:
 
     def probabilities(self, features: SparseRows) -> np.ndarray:
         """The calibrated probability of each class for each paragraph."""
-        return _softmax(features.times(self.weights) + self.bias)
+        named = sigmoid(features.times(self.weights) + self.bias)
+        return np.column_stack([(1 - named).prod(axis=1), named])
 
     @classmethod
     def train(
         cls, notices: Sequence[tuple[str, str]], background: Sequence[str], seed: int
     ) -> LicenseModel:
-        """Fit on varied notices and on ``background`` paragraphs, then calibrate on others.
+        """Fit on wordings and ``background`` paragraphs, calibrated by a fit without some of them.
 
         Background paragraphs that resemble a notice are left out; the rest are unknown.
         """
@@ -117,63 +156,63 @@ class LicenseModel:
         resemblance = templates.features_of(background).times(templates.shares).max(1)
         prose = [text for text, share in zip(background, resemblance) if share < _SUSPECT_SHARE]
         classes = [UNKNOWN, *sorted({family for family, _ in notices})]
-        examples = _examples(notices, prose or [""], random.Random(seed))
-        held_out = int(_HELD_OUT_SHARE * len(examples))
+        draw, sizes = random.Random(seed), Counter(family for family, _ in notices)
+        spare = [notice for notice in notices if sizes[notice[0]] * _HELD_OUT_SHARE >= 1]
+        held_out = draw.sample(spare, int(_HELD_OUT_SHARE * len(spare)))
+        others = [notice for notice in notices if notice not in held_out]
+        cut, width = int(_HELD_OUT_SHARE * len(prose)), len(templates.ngrams)
 
-        def encode(part: list[tuple[str, str]]) -> tuple[SparseRows, np.ndarray]:
-            families, texts = zip(*part)
-            return templates.features_of(texts), np.equal.outer(families, classes)
+        def examples(wordings: Sequence[tuple[str, str]], texts: list[str]) -> tuple:
+            named, paragraphs = zip(*_examples(wordings, texts or [""], templates, draw))
+            truth = np.array([[family in some for family in classes[1:]] for some in named])
+            return templates.features_of(paragraphs), truth
 
-        weights, bias = _fit(*encode(examples[held_out:]), len(templates.ngrams))
-        features, truth = encode(examples[:held_out])
-        sharpness, unknown_shift = _calibrate(features.times(weights) + bias, truth)
-        bias = sharpness * bias + unknown_shift * np.equal(classes, UNKNOWN)
-        return cls(templates, classes, (sharpness * weights).astype(np.float32), bias)
+        weights, bias = _fit(*examples(others, prose[cut:]), width)
+        ordinary = draw.choices(prose[:cut] or [""], k=_CALIBRATION_PROSE)
+        features, truth = examples(held_out, ordinary)
+        sharpness, shift = _calibrate(features.times(weights) + bias, truth)
+        weights, bias = _fit(*examples(notices, prose), width)
+        return cls(templates, classes, np.float32(sharpness * weights), sharpness * bias + shift)
 
 
 def _words(texts: Sequence[str]) -> Words:
     return Words(pa.array(texts, pa.string()), lower=True, alphabet=ALPHANUMERIC)
 
 
-def _examples(
-    notices: Sequence[tuple[str, str]], prose: Sequence[str], draw: random.Random
-) -> list[tuple[str, str]]:
-    """Notices alone and inside prose; as unknown, prose and what merely sounds like a notice.
+def _split(text: str) -> tuple[str, ...]:
+    return tuple(map(str.lower, re.findall("[A-Za-z0-9]+", text)))
+
 
-    A notice also comes without its generic opening, so that the name carries the prediction.
-    """
+def _examples(
+    notices: Sequence[tuple[str, str]],
+    prose: Sequence[str],
+    templates: Templates,
+    draw: random.Random,
+) -> list[tuple[list[str], str]]:
+    """Paragraphs with the families that they name: one, two, or none for prose and half a name."""
 
     def in_prose(text: str) -> str:
-        before, after = (draw.choice(prose) if draw.random() < 0.4 else "" for _ in range(2))
-        return f"{before} {text} {after}"
-
-    families_by_word = {}
-    for family, text in notices:
-        for word in text.split():
-            families_by_word.setdefault(word, set()).add(family)
-    generic = {word for word, users in families_by_word.items() if len(users) >= _GENERIC_FAMILIES}
-    examples = [(UNKNOWN, text) for text in prose]
-    for family, text in notices:
-        words = text.split()
-        nameless = [word if word in generic else "other" for word in words]
-        examples += [(family, in_prose(text)) for _ in range(_VARIANTS)]
-        name = list(itertools.dropwhile(generic.__contains__, words))
-        if 1 < len(name) < len(words):
-            examples.append((family, in_prose(" ".join(name))))
-        lookalikes = " ".join(nameless), draw.choice(words)
-        examples += [(UNKNOWN, in_prose(lookalike)) for lookalike in lookalikes]
-    draw.shuffle(examples)
+        before, after = (draw.choice(prose) if draw.random() < 0.3 else "" for _ in range(2))
+        lead_in = f"{draw.choice(LEAD_INS)} the" if draw.random() < 0.5 else ""
+        return f"{before} {lead_in} {text} {after}"
+
+    examples = [([], text) for text in prose]
+    for family in dict(notices):
+        own = [text for name, text in notices if name == family]
+        for number in range(max(_EXAMPLES_PER_FAMILY, len(own))):
+            text, (other_family, other) = own[number % len(own)], draw.choice(notices)
+            if draw.random() < 0.3:
+                examples.append(([family, other_family], f"{in_prose(text)} or {in_prose(other)}"))
+            else:
+                examples.append(([family], in_prose(text)))
+            word = draw.choice(_split(text))
+            if number % 3 == 0 and (word,) not in templates.wordings:
+                examples.append(([], in_prose(word)))
     return examples
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    odds = np.exp(logits - logits.max(1, keepdims=True))
-    return odds / odds.sum(1, keepdims=True)
-
-
 def _cross_entropy(logits: np.ndarray, truth: np.ndarray) -> tuple[float, np.ndarray]:
-    probabilities = _softmax(logits)
-    return -np.log(probabilities[truth] + 1e-300).sum(), probabilities - truth
+    return np.logaddexp(0, np.where(truth, -logits, logits)).sum(), sigmoid(logits) - truth
 
 
 def _fit(features: SparseRows, truth: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -191,13 +230,12 @@ def _fit(features: SparseRows, truth: np.ndarray, width: int) -> tuple[np.ndarra
 
 
 def _calibrate(logits: np.ndarray, truth: np.ndarray) -> np.ndarray:
-    """The factor on all logits and the shift of the unknown one that best fit held-out rows."""
+    """The factor on all logits, and their shift against unknown, that best fit held-out rows."""
     unchanged = np.array([1.0, 0.0])
-    is_unknown = np.arange(logits.shape[1]) == 0
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, errors = _cross_entropy(point[0] * logits + point[1] * is_unknown, truth)
+        loss, errors = _cross_entropy(point[0] * logits + point[1], truth)
         offset = point - unchanged
-        return loss + offset @ offset / 2, offset + [(errors * logits).sum(), errors[:, 0].sum()]
+        return loss + offset @ offset / 2, offset + [(errors * logits).sum(), errors.sum()]
 
     return minimize(objective, unchanged)

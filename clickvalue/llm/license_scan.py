@@ -1,4 +1,4 @@
-"""Finding licence notices: a classifier names a paragraph's family, and a template confirms it."""
+"""Finding licence notices: a classifier names a paragraph's families, and templates confirm."""
 
 from __future__ import annotations
 
@@ -60,10 +60,10 @@ def scan_licenses(
     """Add each document's ``findings``, its confirmed ``licenses`` and the likeliest ``license``.
 
     A paragraph ends with a line that is blank or ends a sentence, so a wrapped notice stays
-    whole. One whose likeliest family has ``min_probability`` is a finding, named by its first
-    ``line`` from 0. It is ``confirmed`` if it holds ``min_similarity`` of the n-grams of one of
-    that family's notices. Without a confirmed finding the ``license`` is ``unknown``, as for a
-    null or empty text; between equally likely ones it is the first.
+    whole. Each family that has ``min_probability`` there is a finding, at the paragraph's first
+    ``line`` from 0. It is ``confirmed`` if ``Templates.compare`` gives it ``min_similarity``.
+    Without a confirmed finding the ``license`` is ``unknown``, as for a null or empty text; between
+    equally likely ones it is that of the first line, and then the last by name.
 
     Every paragraph of a text of any length is read. Rows are scanned independently, so ids and
     repeats play no part and an empty table stays empty. The three columns replace any of their
@@ -78,13 +78,15 @@ def scan_licenses(
         named = model.probabilities(features)[:, 1:]
         findings = [[] for _ in range(len(texts))]
         for paragraph in np.flatnonzero(named.max(1) >= min_probability):
-            family = model.classes[1 + named[paragraph].argmax()]
+            first, end = firsts[paragraph : paragraph + 2]
             columns = features.columns[slice(*features.bounds[paragraph : paragraph + 2])]
-            similarity = model.templates.similarity(columns, family)
-            text = np.searchsorted(line_bounds, firsts[paragraph], "right") - 1
-            line = firsts[paragraph] - line_bounds[text]
-            verdict = named[paragraph].max(), similarity, similarity >= min_similarity
-            findings[text].append((line, family, *verdict))
+            wording = b" ".join(lines[first:end].to_pylist()).decode(errors="replace")
+            similarities = model.templates.compare(wording, columns)
+            text = np.searchsorted(line_bounds, first, "right") - 1
+            for family, chance in zip(model.classes[1:], named[paragraph]):
+                if chance >= min_probability:
+                    verdict = similarities[family], similarities[family] >= min_similarity
+                    findings[text].append((first - line_bounds[text], family, chance, *verdict))
         return {"findings": pa.array(findings, pa.list_(_FINDING))}
 
     rows = wrap(documents, scan=describe_texts(describe, {"findings": _FINDINGS}, "text"))

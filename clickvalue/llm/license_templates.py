@@ -2,47 +2,58 @@
 
 from __future__ import annotations
 
+import itertools
+
 # The names of each family's licences in running text.
 NAMES = {
-    "agpl": ["the GNU Affero General Public License", "the GNU AGPL", "the AGPL", "the AGPLv3"],
-    "apache": ["the Apache License", "the Apache License, Version 2.0", "the Apache 2.0 license"],
-    "bsd": ["the BSD License", "the BSD 2-Clause License", "the BSD 3-Clause License"],
-    "cc-by": ["CC BY 3.0", "CC BY 4.0", "a Creative Commons Attribution 4.0 License"],
-    "cc-by-nc": [
-        "CC BY-NC",
-        "CC BY-NC 4.0",
-        "CC BY-NC-ND 4.0",
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 License",
-    ],
-    "cc-by-nd": [
-        "CC BY-ND",
-        "CC BY-ND 4.0",
-        "a Creative Commons Attribution-NoDerivatives 4.0 License",
+    "agpl": ["GNU Affero General Public License", "Affero GPL", "GNU AGPL", "AGPL", "AGPLv3"],
+    "apache": [
+        "Apache License",
+        "Apache License, Version 2.0",
+        "Apache 2.0 License",
+        "Apache Software License",
     ],
-    "cc-by-sa": [
-        "CC BY-SA",
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 License",
+    "bsd": ["BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "BSD-style License"],
+    "gpl": ["GNU General Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3"],
+    "lgpl": [
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "Lesser GPL",
+        "GNU LGPL",
+        "LGPL",
+        "LGPLv3",
     ],
-    "gpl": [
-        "the GNU General Public License",
-        "the GNU General Public License, version 2",
-        "the GNU General Public License, version 3",
-        "the GNU GPL",
-        "the GPL",
-        "the GPLv2",
-        "the GPLv3",
-    ],
-    "lgpl": ["the GNU Lesser General Public License", "the GNU LGPL", "the LGPL", "the LGPLv3"],
-    "mit": ["the MIT License", "the MIT Licence"],
-    "mpl": ["the Mozilla Public License", "the Mozilla Public License, v. 2.0", "the MPL 2.0"],
-    "public-domain": ["CC0", "CC0 1.0 Universal", "the Unlicense"],
+    "mit": ["MIT License"],
+    "mpl": ["Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL 2.0"],
+    "public-domain": ["CC0", "CC0 1.0 Universal", "Creative Commons Zero", "Unlicense"],
+}
+
+# The Creative Commons licences by their terms, how each term is spelt out, and their versions.
+CREATIVE_COMMONS = {
+    "cc-by": ["BY"],
+    "cc-by-nc": ["BY-NC", "BY-NC-ND", "BY-NC-SA"],
+    "cc-by-nd": ["BY-ND"],
+    "cc-by-sa": ["BY-SA"],
+}
+TERMS = {
+    "BY": ["Attribution"],
+    "NC": ["NonCommercial", "Non-Commercial"],
+    "ND": ["NoDerivatives", "NoDerivs", "No Derivatives"],
+    "SA": ["ShareAlike", "Share Alike"],
 }
+VERSIONS = ["", "2.0", "3.0", "4.0"]
+
+# The families that allow commercial use and have a namesake that does not, and the words that tell.
+COMMERCIAL_NAMESAKES = {"cc-by", "cc-by-nd", "cc-by-sa"}
+NON_COMMERCIAL_WORDS = {"nc", "non", "noncommercial"}
+
+# Words that deny the licence after them; the last is what is left of "isn't".
+NEGATIONS = {"longer", "neither", "never", "nor", "not", "t"}
 
 # What comes before a name in a notice.
 LEAD_INS = [
     "available under",
+    "covered by",
     "distributed under",
     "licensed under",
     "published under",
@@ -56,10 +67,6 @@ IDENTIFIERS = {
     "agpl": ["AGPL-3.0"],
     "apache": ["Apache-2.0"],
     "bsd": ["BSD-2-Clause", "BSD-3-Clause"],
-    "cc-by": ["CC-BY-4.0"],
-    "cc-by-nc": ["CC-BY-NC-4.0"],
-    "cc-by-nd": ["CC-BY-ND-4.0"],
-    "cc-by-sa": ["CC-BY-SA-4.0"],
     "gpl": ["GPL-2.0", "GPL-3.0"],
     "lgpl": ["LGPL-2.1", "LGPL-3.0"],
     "mit": ["MIT"],
@@ -84,23 +91,24 @@ CLAUSES = {
     ],
     "public-domain": [
         "Dedicated to the public domain",
+        "Released into the public domain",
         "This is free and unencumbered software released into the public domain",
     ],
 }
 
 
 def standard_templates() -> list[tuple[str, str]]:
-    """``(family, notice)`` for every name after every lead-in, every identifier and clause."""
-    notices = [
-        (family, f"{lead_in} {name}")
-        for family, names in NAMES.items()
-        for name in names
-        for lead_in in LEAD_INS
-    ]
-    tags = [
-        (family, f"SPDX-License-Identifier: {identifier}")
-        for family, identifiers in IDENTIFIERS.items()
-        for identifier in identifiers
-    ]
-    clauses = [(family, clause) for family, texts in CLAUSES.items() for clause in texts]
-    return [*notices, *tags, *clauses]
+    """``(family, wording)`` for every name in both its spellings, every tag and every clause."""
+    wordings = []
+    for family, texts in [*NAMES.items(), *CLAUSES.items()]:
+        british = [text.replace("License", "Licence") for text in texts]
+        wordings += [(family, text) for text in texts + british]
+    for family, identifiers in IDENTIFIERS.items():
+        tags = itertools.product(["SPDX-License-Identifier:", "License:"], identifiers)
+        wordings += [(family, " ".join(tag)) for tag in tags]
+    for family, codes in CREATIVE_COMMONS.items():
+        for code in codes:
+            spelt = map("-".join, itertools.product(*map(TERMS.get, code.split("-"))))
+            names = [f"CC {code}", *(f"Creative Commons {terms}" for terms in spelt)]
+            wordings += [(family, f"{name} {number}") for name in names for number in VERSIONS]
+    return list(dict.fromkeys(wordings))

@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -15,7 +16,7 @@ from tests.llm.corpora import (
     values,
 )
 
-# Made-up notices, none of them worded quite like a template.
+# Made-up notices, titles and lookalikes.
 NOTICES = {
     "This project is released under the MIT license, see the file.": ["mit"],
     'Licensed under the Apache License, Version 2.0 (the "License");': ["apache"],
@@ -28,6 +29,23 @@ NOTICES = {
     "// SPDX-License-Identifier: BSD-3-Clause": ["bsd"],
     "© 2031 Example Shop. ALL RIGHTS RESERVED.": ["proprietary"],
     "Released under the MIT License.\n\nThe logo: all rights reserved.": ["mit", "proprietary"],
+    "Under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": [
+        "cc-by-nc"
+    ],
+    "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.": ["cc-by-nc"],
+    "Creative Commons Attribution-ShareAlike-NonCommercial 2.5.": [],
+    "Code is licensed under the MIT License. Data is licensed under CC BY-NC 4.0.": [
+        "cc-by-nc",
+        "mit",
+    ],
+    "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: GPL-3.0": ["gpl", "mit"],
+    "MIT License": ["mit"],
+    "License: MIT": ["mit"],
+    "CC BY-NC 4.0": ["cc-by-nc"],
+    "   Apache License\n   Version 2.0, January 2004": ["apache"],
+    "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": ["gpl"],
+    "This file is not licensed under the MIT License.": [],
+    "It is no longer released under the GPL, but under the BSD licence.": ["bsd"],
     "She studied at MIT and then lost her driving license.": [],
     "Licensed under the Example Corp Community License.": [],
     "The seats are all reserved, and the Apache trail is closed to the general public.": [],
@@ -59,7 +77,7 @@ def test_unseen_prose_is_unknown_with_high_probability(model):
 
 
 def test_a_prediction_that_no_template_confirms_names_no_license(spark, model):
-    texts = documents(spark, ["Mozilla Public License, v. 2.0"])
+    texts = documents(spark, ["This isn't covered by the Mozilla Public License, v. 2.0"])
     row = scan_licenses(texts, model).first()
     assert [(found.family, found.confirmed) for found in row.findings] == [("mpl", False)]
     assert row.license == "unknown"
@@ -78,6 +96,23 @@ def test_a_bare_name_is_recognised_whatever_the_seed(seed):
     assert chances.max(1).min() > 0.8
 
 
+def test_of_equally_likely_licenses_that_of_the_first_line_leads(spark, model):
+    certain = replace(model, weights=0 * model.weights, bias=0 * model.bias + 9)
+    texts = documents(spark, ["BSD License.\nMIT License.", "MIT License or BSD License."])
+    assert values(scan_licenses(texts, certain), "doc_id", "license") == [(0, "bsd"), (1, "mit")]
+
+
+def test_the_scan_finds_nearly_all_planted_wordings_and_nothing_else(spark, model):
+    draw, lines = random.Random(3), corpus()
+    wordings = standard_templates()
+    planted = [[one] for one in wordings] + [draw.sample(wordings, 2) for _ in range(200)]
+    texts = [" ".join(f"{draw.choice(lines)} See {text}." for _, text in some) for some in planted]
+    found = values(scan_licenses(documents(spark, texts), model), "doc_id", "licenses")
+    pairs = [(set(licenses), set(dict(some))) for (_, licenses), some in zip(found, planted)]
+    assert all(named <= expected for named, expected in pairs)
+    assert sum(named == expected for named, expected in pairs) >= 0.98 * len(pairs)
+
+
 def test_a_notice_at_the_end_of_a_long_text_is_found(spark, model):
     texts = documents(spark, [f"{LONG} Released under the MIT License."])
     assert scan_licenses(texts, model).first().license == "mit"
