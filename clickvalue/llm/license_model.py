@@ -42,7 +42,7 @@ _HELD_OUT_SHARE = 0.2
 _PENALTY = 0.05
 
 # Most paragraphs of a corpus name no licence, so most of those that calibrate must not either.
-_CALIBRATION_PROSE = 10_000
+_CALIBRATION_PROSE = 5_000
 
 
 @dataclass(frozen=True)
@@ -196,7 +196,9 @@ def _examples(
         lead_in = f"{draw.choice(LEAD_INS)} the" if draw.random() < 0.5 else ""
         return f"{before} {lead_in} {text} {after}"
 
-    examples = [([], text) for text in prose]
+    # Scraps of prose too, or the want of common words would count for a licence.
+    scraps = [" ".join(text.split()[: draw.randrange(12)]) for text in prose]
+    examples = [([], text) for text in [*prose, *scraps]]
     for family in dict(notices):
         own = [text for name, text in notices if name == family]
         for number in range(max(_EXAMPLES_PER_FAMILY, len(own))):
