@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickvalue.functions.expressions import named
+from clickvalue.functions.expressions import constant, named
 from clickvalue.llm.optimize import sigmoid
 from clickvalue.llm.rows import annotate
 from clickvalue.llm.string_kernel import Landmarks
@@ -35,8 +35,7 @@ from clickvalue.llm.words import (
     sum_between,
     window_hashes,
 )
-from clickvalue.operators.reshape import top_per_group
-from clickvalue.sources.workspace import checkpoint
+from clickvalue.sources.workspace import scratch_table
 
 # A task remembers the margins of its first distinct words, up to about this many.
 REMEMBERED_WORDS = 500_000
@@ -225,13 +224,22 @@ def fit_machine(features: np.ndarray, signed_weights: np.ndarray, penalty: float
 
 def _sample(documents: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> pa.Table:
     known = labels.select("doc_id", "toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    by_id = known.groupBy("doc_id").agg(*named(toxic="max(toxic)"))
-    drawn = top_per_group(by_id, ["toxic"], [F.xxhash64("doc_id"), "doc_id"], max_texts)
+    by_id = known.groupBy("doc_id").agg(*named(toxic="CAST(max(toxic) AS int)"))
+    hashed = by_id.withColumn("draw", F.xxhash64("doc_id"))
+    clean, toxic = (
+        hashed.where(F.col("toxic") == label).orderBy("draw").limit(max_texts) for label in (0, 1)
+    )
     texts = documents.select("doc_id", "text").where(F.octet_length("text") <= max_bytes)
-    rows = checkpoint(texts.join(F.broadcast(drawn), "doc_id").distinct())
-    used = "sum(octet_length(text)) OVER (PARTITION BY toxic ORDER BY position, text)"
-    within = rows.withColumn("used", F.expr(used)).where(F.col("used") <= max_bytes)
-    return within.toArrow().sort_by([(name, "ascending") for name in ("toxic", "position", "text")])
+    drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
+    rows = scratch_table(drawn.select(F.xxhash64("draw", "text").alias("draw"), "toxic", "text"))
+    sizes = rows.select("draw", "toxic", F.octet_length("text")).distinct().orderBy("draw")
+    used, within = [0, 0], set()
+    for draw, label, size in sizes.take(2 * max_texts):
+        used[label] += size
+        if used[label] <= max_bytes:
+            within.add(draw)
+    sample = rows.where(F.array_contains(constant(list(within), "array<bigint>"), F.col("draw")))
+    return sample.dropDuplicates(["draw"]).toArrow().sort_by("draw")
 
 
 def _without_copies(sample: pa.Table) -> pa.Table:
