@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -41,8 +40,8 @@ _EXAMPLES_PER_FAMILY = 120
 _HELD_OUT_SHARE = 0.2
 _PENALTY = 0.05
 
-# Most paragraphs of a corpus name no licence, so most of those that calibrate must not either.
-_CALIBRATION_PROSE = 5_000
+# Probabilities are calibrated for a corpus with this many other paragraphs to each notice.
+_PROSE_PER_NOTICE = 20
 
 
 @dataclass(frozen=True)
@@ -104,6 +103,11 @@ class Templates:
         words = _words(paragraphs)
         return self.features(words.hashes(), words.bounds)
 
+    def families_within(self, text: str) -> list[str]:
+        """The families of which a short text holds a whole wording."""
+        spaced = [f" {' '.join(words)} " for words in (_split(text), *self.wordings)]
+        return [family for family, name in zip(self.families, spaced[1:]) if name in spaced[0]]
+
     def compare(self, paragraph: str, columns: np.ndarray) -> dict[str, float]:
         """How well a paragraph, which has the n-grams ``columns``, matches each family's wordings.
 
@@ -156,8 +160,13 @@ class LicenseModel:
         resemblance = templates.features_of(background).times(templates.shares).max(1)
         prose = [text for text, share in zip(background, resemblance) if share < _SUSPECT_SHARE]
         classes = [UNKNOWN, *sorted({family for family, _ in notices})]
-        draw, sizes = random.Random(seed), Counter(family for family, _ in notices)
-        spare = [notice for notice in notices if sizes[notice[0]] * _HELD_OUT_SHARE >= 1]
+        # Only variants are held out: no model could know a name that it has never seen.
+        spare = [
+            (family, text)
+            for family, text in notices
+            if any(kin == family and name != text and name in text for kin, name in notices)
+        ]
+        draw = random.Random(seed)
         held_out = draw.sample(spare, int(_HELD_OUT_SHARE * len(spare)))
         others = [notice for notice in notices if notice not in held_out]
         cut, width = int(_HELD_OUT_SHARE * len(prose)), len(templates.ngrams)
@@ -168,8 +177,7 @@ class LicenseModel:
             return templates.features_of(paragraphs), truth
 
         weights, bias = _fit(*examples(others, prose[cut:]), width)
-        ordinary = draw.choices(prose[:cut] or [""], k=_CALIBRATION_PROSE)
-        features, truth = examples(held_out, ordinary)
+        features, truth = examples(held_out, prose[:cut])
         sharpness, shift = _calibrate(features.times(weights) + bias, truth)
         weights, bias = _fit(*examples(notices, prose), width)
         return cls(templates, classes, np.float32(sharpness * weights), sharpness * bias + shift)
@@ -189,12 +197,17 @@ def _examples(
     templates: Templates,
     draw: random.Random,
 ) -> list[tuple[list[str], str]]:
-    """Paragraphs with the families that they name: one, two, or none for prose and half a name."""
+    """Paragraphs with the families whose names they hold; none for prose and half a name.
+
+    ``CC BY-NC`` holds ``CC BY`` too. A sum of weights could not deny that and still find both side
+    by side, so it is left to the comparison with the templates.
+    """
+    held = {text: templates.families_within(text) for _, text in notices}
 
     def in_prose(text: str) -> str:
         before, after = (draw.choice(prose) if draw.random() < 0.3 else "" for _ in range(2))
         lead_in = f"{draw.choice(LEAD_INS)} the" if draw.random() < 0.5 else ""
-        return f"{before} {lead_in} {text} {after}"
+        return f"{before} {lead_in} {text} {after} "
 
     # Scraps of prose too, or the want of common words would count for a licence.
     scraps = [" ".join(text.split()[: draw.randrange(12)]) for text in prose]
@@ -202,19 +215,22 @@ def _examples(
     for family in dict(notices):
         own = [text for name, text in notices if name == family]
         for number in range(max(_EXAMPLES_PER_FAMILY, len(own))):
-            text, (other_family, other) = own[number % len(own)], draw.choice(notices)
-            if draw.random() < 0.3:
-                examples.append(([family, other_family], f"{in_prose(text)} or {in_prose(other)}"))
+            text, (_, other) = own[number % len(own)], draw.choice(notices)
+            if draw.random() < 0.5:
+                examples.append((held[text] + held[other], in_prose(text) + in_prose(other)))
             else:
-                examples.append(([family], in_prose(text)))
+                examples.append((held[text], in_prose(text)))
             word = draw.choice(_split(text))
             if number % 3 == 0 and (word,) not in templates.wordings:
                 examples.append(([], in_prose(word)))
     return examples
 
 
-def _cross_entropy(logits: np.ndarray, truth: np.ndarray) -> tuple[float, np.ndarray]:
-    return np.logaddexp(0, np.where(truth, -logits, logits)).sum(), sigmoid(logits) - truth
+def _cross_entropy(
+    logits: np.ndarray, truth: np.ndarray, weights: np.ndarray | float = 1.0
+) -> tuple[float, np.ndarray]:
+    losses = np.logaddexp(0, np.where(truth, -logits, logits))
+    return (weights * losses).sum(), weights * (sigmoid(logits) - truth)
 
 
 def _fit(features: SparseRows, truth: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -233,10 +249,11 @@ def _fit(features: SparseRows, truth: np.ndarray, width: int) -> tuple[np.ndarra
 
 def _calibrate(logits: np.ndarray, truth: np.ndarray) -> np.ndarray:
     """The factor on all logits, and their shift against unknown, that best fit held-out rows."""
-    unchanged = np.array([1.0, 0.0])
+    unchanged, is_notice = np.array([1.0, 0.0]), truth.any(axis=1, keepdims=True)
+    weights = np.where(is_notice, 1, _PROSE_PER_NOTICE * is_notice.sum() / (~is_notice).sum())
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, errors = _cross_entropy(point[0] * logits + point[1], truth)
+        loss, errors = _cross_entropy(point[0] * logits + point[1], truth, weights)
         offset = point - unchanged
         return loss + offset @ offset / 2, offset + [(errors * logits).sum(), errors.sum()]
 
