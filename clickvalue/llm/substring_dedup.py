@@ -3,7 +3,8 @@
 Documents are streamed through suffix automata of reference shards, whose matching statistics give
 the spans to remove. Streaming every document through every shard would cost the square of the
 corpus, so window fingerprints first tell which documents can draw on which. Only stretches that
-something draws on are indexed, and a document visits only the shards that hold its sources.
+something draws on are indexed, and only the stretches that draw on a shard visit it. A long source
+is dealt to the shards in overlapping pieces, so no document makes an automaton large.
 
 The automata that most words visit are broadcast, up to a fixed size. Every other shard is built
 where its visitors are gathered, in as many lanes as they need.
@@ -18,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickvalue.functions.expressions import named
@@ -45,6 +46,7 @@ LANE_WORDS = 500_000
 
 _BYTES_PER_WORD = 6
 _MOST_BROADCAST_SHARDS = 100
+_PIECES_PER_SHARD = 32
 
 _WINDOW = np.dtype(OCCURRENCE)
 _LEAD = np.dtype(
@@ -81,7 +83,7 @@ def remove_repeated_spans(
     if min_words < 1:
         raise ValueError(f"A span has at least one word, got {min_words}")
     corpus = Corpus(documents)
-    stretches = _plan_stretches(_sources(corpus.texts, min_words), shard_words)
+    stretches = plan_stretches(corpus.texts, min_words, shard_words)
     busiest = _busiest_shards(stretches, broadcast_words)
     passages = scratch_table(_cut_passages(corpus, stretches))
     is_broadcast = F.col("shard").isin(busiest)
@@ -96,8 +98,33 @@ def remove_repeated_spans(
     return unwrap(cleaned, **results | {"text": "nvl2(row.text, cleaned.text, NULL)"})
 
 
-def _sources(texts: DataFrame, width: int) -> DataFrame:
-    """For a document and each ``source`` of its windows, the stretch of both that holds them."""
+def plan_stretches(texts: DataFrame, width: int, shard_words: int) -> DataFrame:
+    """The stretches that each ``shard`` has ``indexed`` or is visited by.
+
+    A stretch is a ``doc_id`` with a ``start`` and a ``stop``, and holds only words of repeated
+    windows. Each row also has the ``load`` of its shard, in visiting words, and its ``lanes``.
+    """
+    sources = _sources(texts, width, max(shard_words // _PIECES_PER_SHARD, width))
+    drawn_on = sources.selectExpr("source", "piece", "source_start AS start", "source_stop AS stop")
+    references = checkpoint(_merged(drawn_on, "source", "piece"))
+    indexed_words, visiting_words = (
+        table.agg(F.expr("sum(stop - start)")).first()[0] or 1 for table in (references, sources)
+    )
+    tasks = 2 * shuffle_width(sources)
+    shards = max(math.ceil(indexed_words / shard_words), tasks)
+    placed = f"pmod(xxhash64(source, piece), {shards}) AS shard", "start", "stop"
+    both = sources.selectExpr("doc_id", "false AS indexed", *placed).union(
+        references.selectExpr("source", "true", *placed)
+    )
+    stretches = _merged(both, "doc_id", "shard", "indexed")
+    load = F.expr("if(indexed, 0, stop - start)")
+    loaded = with_totals(stretches, "shard", "doc_id", load=(F.sum, load))
+    lane_words = min(LANE_WORDS, 2 * visiting_words / tasks)
+    return checkpoint(loaded.withColumn("lanes", F.ceil(F.col("load") / lane_words)))
+
+
+def _sources(texts: DataFrame, width: int, piece_words: int) -> DataFrame:
+    """The repeated stretches of documents, each with one in a ``piece`` of its ``source``."""
     expected = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
     buckets = bucket_count(texts, expected // 4)
 
@@ -117,51 +144,45 @@ def _sources(texts: DataFrame, width: int) -> DataFrame:
             leads["source"], leads["source_start"] = earlier["doc_id"], earlier["position"]
             yield leads.take(np.argsort(leads["doc_id"]))
 
-    def extents(batches: Batches) -> Iterator[pa.RecordBatch]:
-        ends = [(name, end) for name in ("start", "source_start") for end in ("min", "max")]
-        names = ["doc_id", "source", *map("_".join, ends)]
+    def runs(batches: Batches) -> Iterator[pa.RecordBatch]:
         for leads in itertools.chain.from_iterable(read_buckets(batches, lambda _: _LEAD)):
-            table = pa.table({name: leads[name].copy() for name in _LEAD.names})
-            pairs = table.group_by(["doc_id", "source"], use_threads=False).aggregate(ends)
-            yield from pairs.select(names).to_batches()
+            yield _runs(leads, width, piece_words)
 
     leads = send_to_buckets(gather_occurrences(texts, fingerprint, expected), by_document, buckets)
-    found = leads.mapInArrow(
-        extents,
-        "doc_id long, source long, start_min int, start_max int, "
-        "source_start_min int, source_start_max int",
-    )
-    return checkpoint(
-        found.selectExpr(
-            "doc_id",
-            "source",
-            "start_min AS start",
-            f"start_max + {width} AS stop",
-            "source_start_min AS source_start",
-            f"source_start_max + {width} AS source_stop",
-        )
+    schema = (
+        "doc_id long, source long, piece int, start int, stop int, "
+        "source_start int, source_stop int"
     )
+    return checkpoint(leads.mapInArrow(runs, schema))
 
 
-def _plan_stretches(sources: DataFrame, shard_words: int) -> DataFrame:
-    """What each shard has ``indexed`` or is visited by, with its ``load`` and its ``lanes``."""
-    references = sources.groupBy(F.col("source").alias("doc_id")).agg(
-        *named(start="min(source_start)", stop="max(source_stop)")
-    )
-    indexed_words, visiting_words = (
-        table.agg(F.expr("sum(stop - start)")).first()[0] or 1 for table in (references, sources)
-    )
-    tasks = 2 * shuffle_width(sources)
-    shards = F.lit(max(math.ceil(indexed_words / shard_words), tasks))
-    visits = sources.groupBy("doc_id", F.pmod(F.xxhash64("source"), shards).alias("shard")).agg(
-        *named(start="min(start)", stop="max(stop)", indexed="false")
-    )
-    placed = {"shard": F.pmod(F.xxhash64("doc_id"), shards), "indexed": F.lit(True)}
-    stretches = visits.unionByName(references.withColumns(placed))
-    load = F.expr("if(indexed, 0, stop - start)")
-    loaded = with_totals(stretches, "shard", "doc_id", load=(F.sum, load))
-    lane_words = min(LANE_WORDS, 2 * visiting_words / tasks)
-    return checkpoint(loaded.withColumn("lanes", F.ceil(F.col("load") / lane_words)))
+def _runs(leads: np.ndarray, width: int, piece_words: int) -> pa.RecordBatch:
+    """Join the windows that touch one another both in their document and in a source's piece."""
+    pieces = leads["source_start"] // piece_words
+    order = np.lexsort((leads["start"], pieces, leads["source"], leads["doc_id"]))
+    leads, pieces = leads.take(order), pieces[order]
+    opens = run_starts(leads["doc_id"]) | run_starts(leads["source"]) | run_starts(pieces)
+    for name in ("start", "source_start"):
+        opens[1:] |= np.abs(np.diff(leads[name])) > width
+    firsts = np.flatnonzero(opens)
+    runs = {name: leads[name][firsts] for name in ("doc_id", "source")} | {"piece": pieces[firsts]}
+    for side in ("", "source_"):
+        runs[f"{side}start"] = np.minimum.reduceat(leads[f"{side}start"], firsts)
+        runs[f"{side}stop"] = np.maximum.reduceat(leads[f"{side}start"], firsts) + width
+    return pa.record_batch(runs)
+
+
+def _merged(stretches: DataFrame, *keys: str) -> DataFrame:
+    """Unite the stretches of equal ``keys`` that overlap or touch.
+
+    Equal starts are united first, so a passage that most documents share leaves few rows.
+    """
+    longest = stretches.groupBy(*keys, "start").agg(*named(stop="max(stop)"))
+    in_order = Window.partitionBy(*keys).orderBy("start")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = longest.withColumn("after_gap", F.col("start") > reached)
+    runs = gaps.withColumn("run", F.count_if("after_gap").over(in_order)).groupBy(*keys, "run")
+    return runs.agg(*named(start="min(start)", stop="max(stop)")).drop("run")
 
 
 def _busiest_shards(stretches: DataFrame, broadcast_words: int) -> list[int]:
@@ -192,7 +213,7 @@ def _cut_passages(corpus: Corpus, stretches: DataFrame) -> DataFrame:
 
 def _match_by_broadcast(passages: DataFrame, min_words: int) -> DataFrame:
     def build(shard: pa.Table) -> pa.Table:
-        automaton = SuffixAutomaton.build(map(_passage, shard.sort_by("doc_id").to_pylist()))
+        automaton = SuffixAutomaton.build(sorted(map(_passage, shard.to_pylist())))
         return pa.table({"shard": shard["shard"][:1], "states": [pickle.dumps(tuple(automaton))]})
 
     shards = passages.where("indexed").groupBy("shard")
@@ -223,7 +244,7 @@ def _match_in_lanes(passages: DataFrame, min_words: int) -> DataFrame:
     return (
         passages.selectExpr("*", f"{lanes} AS lane")
         .repartition("shard", "lane")
-        .sortWithinPartitions("shard", "lane", F.desc("indexed"), "doc_id")
+        .sortWithinPartitions("shard", "lane", F.desc("indexed"), "doc_id", "start")
         .mapInArrow(match, "doc_id long, start long, stop long")
     )
 

@@ -18,21 +18,21 @@ class Passage(NamedTuple):
 class SuffixAutomaton(NamedTuple):
     """Accepts every run of words in some passages, and knows where each first ends.
 
-    Places count the words of all passages in turn; passage ``i`` begins at ``places[i]``.
+    Places count the words of all passages in turn; passage ``i`` begins at ``places[i]``, and
+    ``origins[i]`` is its document and its start there.
     """
 
     moves: list[dict[bytes, int]]
     links: list[int]
     lengths: list[int]
     first_ends: list[int]
-    doc_ids: list[int]
-    starts: list[int]
+    origins: list[tuple[int, int]]
     places: list[int]
 
     @classmethod
     def build(cls, passages: Iterable[Passage]) -> SuffixAutomaton:
-        """Index passages of different documents, given by ascending ``doc_id``."""
-        self = cls([{}], [-1], [0], [-1], [], [], [0])
+        """Index passages that do not overlap, given by ascending ``doc_id`` and ``start``."""
+        self = cls([{}], [-1], [0], [-1], [], [0])
         moves, links, lengths, first_ends = self[:4]
         last = 0
         for doc_id, start, words in passages:
@@ -59,8 +59,7 @@ class SuffixAutomaton(NamedTuple):
                 while state >= 0 and moves[state][word] == known:
                     moves[state][word] = clone
                     state = links[state]
-            self.doc_ids.append(doc_id)
-            self.starts.append(start)
+            self.origins.append((doc_id, start))
             self.places.append(self.places[-1] + len(words) + 1)
         return self
 
@@ -92,9 +91,16 @@ class SuffixAutomaton(NamedTuple):
 
     def _limits(self, passage: Passage) -> list[int]:
         """For each word, how many of the indexed places come before it in the corpus."""
-        index = bisect.bisect_left(self.doc_ids, passage.doc_id)
-        low, count = self.places[index], len(passage.words)
-        if self.doc_ids[index : index + 1] != [passage.doc_id]:
-            return [low] * count
-        first, high = low + passage.start - self.starts[index], self.places[index + 1]
-        return [min(max(place, low), high) for place in range(first, first + count)]
+        doc_id, start, stop = passage.doc_id, passage.start, passage.start + len(passage.words)
+        first = bisect.bisect_left(self.origins, (doc_id, start))
+        if first and self.origins[first - 1][0] == doc_id:
+            first -= 1
+        last = bisect.bisect_left(self.origins, (doc_id, stop))
+        limits = []
+        for index in range(first, last):
+            place, own_start = self.places[index], self.origins[index][1]
+            own_stop = own_start + self.places[index + 1] - place - 1
+            limits += [place] * (own_start - start - len(limits))
+            shift = place - own_start
+            limits += range(start + len(limits) + shift, min(own_stop, stop) + shift)
+        return limits + [self.places[last]] * (stop - start - len(limits))

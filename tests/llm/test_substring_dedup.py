@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickvalue.llm.substring_dedup import remove_repeated_spans
+from clickvalue.llm.substring_dedup import plan_stretches, remove_repeated_spans
 from clickvalue.llm.suffix_automaton import Passage, SuffixAutomaton
 from tests.llm.corpora import (
     LONG,
@@ -64,6 +64,36 @@ def test_removed_words_equal_those_of_brute_force(spark, any_limits, sizes):
         assert (row.n_words, row.n_removed) == (len(words), len(covered))
 
 
+def test_only_the_repeated_ends_of_a_long_document_are_indexed_and_streamed(spark):
+    draw = random.Random(6)
+    head, tail = prose(draw, 20), prose(draw, 20)
+    texts = [f"{head} {prose(draw, 100_000)} {tail}", f"{head} - {prose(draw, 5000)} - {tail}"]
+    stretches = plan_stretches(documents(spark, texts), 20, shard_words=40_000)
+    assert values(stretches, "doc_id", "indexed", "start", "stop") == [
+        *[(0, True, 0, 20), (0, True, 100_020, 100_040)],
+        *[(1, False, 0, 20), (1, False, 5022, 5042)],
+    ]
+
+
+def test_a_long_source_is_dealt_to_shards_of_bounded_size(spark):
+    text = prose(random.Random(7), 100_000)
+    stretches = plan_stretches(documents(spark, [text, text]), 20, shard_words=8000)
+    lengths = stretches.selectExpr("indexed", "shard", "stop - start AS words").toPandas()
+    assert lengths.groupby(["indexed", "shard"]).words.sum().max() < 1.6 * 8000
+    assert lengths.groupby("indexed").words.sum().between(100_000, 110_000).all()
+
+
+def test_documents_that_repeat_many_of_their_own_passages(spark):
+    draw = random.Random(8)
+    passages = [prose(draw, draw.randrange(3, 40)) for _ in range(30)]
+    parts = ([f"{draw.choice(passages)} {prose(draw, draw.randrange(9))}" for _ in range(80)],) * 2
+    texts = [" ".join(draw.sample(some, 60)) for some in parts]
+    result = remove_repeated_spans(documents(spark, texts), 5, shard_words=200, broadcast_words=300)
+    expected = brute_force(map(words_of, texts), 5)
+    for (_, spans), covered in zip(values(result, "doc_id", "removed_spans"), expected, strict=True):
+        assert [place for span in spans for place in range(*span)] == covered
+
+
 def test_what_stays_keeps_its_layout(spark):
     result = remove_repeated_spans(documents(spark, ["a b c", " x\n\ny a\tb c  z\n"]), min_words=3)
     assert values(result, "doc_id", "text") == [(0, "a b c"), (1, " x\n\ny z\n")]
