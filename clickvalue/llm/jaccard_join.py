@@ -5,6 +5,7 @@
    rarest shingles are put together, which loses no link and spares comparing whole bands.
 3. In a tile, each set is hashed into a bitmap. The bits in which two bitmaps differ bound the
    overlap from above; only pairs whose bound is high enough have their sorted arrays intersected.
+   Between the blocks of a large group the bitmaps travel alone, and texts follow for those pairs.
 
 Words are runs of anything but ASCII white space, with A-Z lower-cased. Shingles are compared by
 64-bit hashes. A text with too few words is one shingle. A null or wordless text has none, and is
@@ -32,7 +33,8 @@ from clickvalue.llm.corpus import Corpus
 from clickvalue.llm.groups import connected_components
 from clickvalue.llm.packing import Batches
 from clickvalue.llm.rarity import count_tokens, rarest_first, rarity_levels, sorted_sets
-from clickvalue.llm.rows import annotate, unwrap
+from clickvalue.llm.rows import annotate, describe_texts, unwrap
+from clickvalue.llm.signatures import parity_bitmaps
 from clickvalue.llm.tiles import read_tiles, scale_up
 from clickvalue.llm.words import Words, bounds_of, expand, run_starts, window_hashes
 from clickvalue.operators.joins import lookup
@@ -125,7 +127,18 @@ class _Join:
         return self._links(tiles.tiles_within_blocks(members), every_pair)
 
     def links_across_blocks(self, members: DataFrame, every_pair: bool) -> DataFrame:
-        return self._links(tiles.tiles_across_blocks(members), every_pair)
+        width = self.width
+
+        def describe(texts: pa.Array) -> dict:
+            return {"bitmap": parity_bitmaps(*sorted_sets(*_shingles(texts, width)))}
+
+        def sign(documents: DataFrame) -> DataFrame:
+            signature = describe_texts(describe, {"bitmap": "binary"}, "text")
+            signed = documents.withColumn("bitmap", signature["bitmap"])
+            return signed.selectExpr("doc_id", "bitmap", "inline(members)")
+
+        places = tiles.tiles_across_blocks(self.corpus, members, sign, _unconnected, self.threshold)
+        return self._links(places, every_pair)
 
     def _links(self, places: DataFrame, every_pair: bool) -> DataFrame:
         threshold, width = self.threshold, self.width
@@ -146,6 +159,10 @@ class _Join:
         return links if every_pair else links.drop("similarity")
 
 
+def _unconnected(document: np.void, others: np.ndarray) -> np.ndarray:
+    return others["label"] != document["label"]
+
+
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all shingles in text order, and the bounds between texts."""
     words = Words(texts, lower=True)

@@ -3,7 +3,8 @@
 This is an exact set-similarity join in the manner of PPJoin (Xiao et al., 2008). Verbatim copies
 are set aside first. Every other line orders its distinct words by rarity and posts a prefix of
 them. Lines that post the same word must pass a length filter, a positional filter and a bitmap
-bound. What is left is verified on the words themselves.
+bound. What is left is verified on the words themselves. The lines of a word that very many post
+are spread over tasks (see ``tiles``), and pass the length and positional filters there.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from clickvalue.functions.expressions import named
 from clickvalue.llm import tiles
 from clickvalue.llm.corpus import Corpus
 from clickvalue.llm.packing import Batches
-from clickvalue.llm.rarity import count_tokens, rarest_first, rarity_levels
+from clickvalue.llm.rarity import count_tokens, rarest_first, rarity_levels, sorted_sets
 from clickvalue.llm.repeats import OCCURRENCE, gather_occurrences, read_repeats
-from clickvalue.llm.rows import unwrap
+from clickvalue.llm.rows import describe_texts, unwrap
+from clickvalue.llm.signatures import parity_bitmaps
 from clickvalue.llm.tiles import POSTING, read_tiles, scale_up
 from clickvalue.llm.words import Words, bounds_of, expand, run_starts, split_lines
 from clickvalue.sources.workspace import scratch_table
@@ -85,10 +87,33 @@ def _later_lines(corpus: Corpus, threshold: Fraction, counter_bits: int) -> Data
     if not divided.isEmpty():
         settled = matched.distinct().withColumn("open", F.lit(False))
         marked = divided.join(settled, ["doc_id", "line"], "left").fillna(True, ["open"])
-        matched = matched.union(_verify(corpus, tiles.tiles_across_blocks(marked), threshold))
+        marked = marked.withColumn("label", F.lit(0))
+        places = tiles.tiles_across_blocks(corpus, marked, _sign, _come_earlier, threshold)
+        matched = matched.union(_verify(corpus, places, threshold))
     return copies.union(matched)
 
 
+def _sign(documents: DataFrame) -> DataFrame:
+    def describe(lines: pa.Array) -> dict:
+        words = Words(lines, lower=True)
+        return {"bitmap": parity_bitmaps(*sorted_sets(words.hashes(), words.bounds))}
+
+    signature = describe_texts(describe, {"bitmap": "binary"}, "text")
+    return _with_lines(documents, "members").withColumn("bitmap", signature["bitmap"])
+
+
+def _come_earlier(line: np.void, others: np.ndarray) -> np.ndarray:
+    same_document = others["doc_id"] == line["doc_id"]
+    return np.where(same_document, others["line"] < line["line"], others["doc_id"] < line["doc_id"])
+
+
+def _with_lines(documents: DataFrame, entries: str) -> DataFrame:
+    """One row for each of a document's ``entries``, with the ``text`` of its ``line``."""
+    split = documents.withColumn("lines", F.split("text", "\n"))
+    rows = split.selectExpr("doc_id", "lines", f"inline({entries})")
+    return rows.withColumn("text", F.expr("lines[line]")).drop("lines")
+
+
 def _verbatim_copies(texts: DataFrame, words: int) -> DataFrame:
     """The lines with a word whose 128-bit hash an earlier line has."""
 
@@ -221,8 +246,17 @@ def _verify(corpus: Corpus, places: DataFrame, threshold: Fraction) -> DataFrame
     def word_sets(lines: pa.Array) -> Iterator[set[bytes]]:
         return (set(line.lower().split()) for line in lines.cast(pa.large_binary()).to_pylist())
 
-    def matches(one: set[bytes], other: set[bytes]) -> bool:
-        return len(one & other) * denominator >= (len(one) + len(other)) * numerator
+    def has_match(words: set[bytes], reach: int, earlier: list[tuple]) -> bool:
+        size, largest = len(words), largest_partner(words, reach)
+        return any(
+            len(words & other) * denominator >= (size + other_size) * numerator
+            for other, other_size, other_largest in earlier
+            if other_size <= largest and size <= other_largest
+        )
+
+    def largest_partner(words: set[bytes], reach: int) -> int:
+        """The positional filter as a bound on size; at full reach it is the length filter."""
+        return reach * denominator // numerator - len(words)
 
     def later_ones(batches: Batches) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"doc_id": pa.int64(), "line": pa.int32()})
@@ -230,20 +264,18 @@ def _verify(corpus: Corpus, places: DataFrame, threshold: Fraction) -> DataFrame
         for tile in read_tiles(batches, word_sets):
             earlier = []
             for row in tile:
-                if row["probing"] and any(matches(row["tokens"], other) for other in earlier):
+                words, reach = row["tokens"], row["reach"]
+                if row["probing"] and has_match(words, reach, earlier):
                     found.append({"doc_id": row["doc_id"], "line": row["line"]})
                 if row["probed"]:
-                    earlier.append(row["tokens"])
+                    earlier.append((words, len(words), largest_partner(words, reach)))
             if len(found) >= 10_000:
                 yield pa.RecordBatch.from_pylist(found, schema)
                 found = []
         yield pa.RecordBatch.from_pylist(found, schema)
 
-    placed = tiles.join_texts(corpus, places, "line").withColumn("lines", F.split("text", "\n"))
-    rows = placed.selectExpr("doc_id", "lines", "inline(places)")
     return (
-        rows.withColumn("text", F.expr("lines[line]"))
-        .drop("lines")
+        _with_lines(tiles.join_texts(corpus, places, "line", "reach"), "places")
         .repartition("tile")
         # A line that is in a tile twice probes before it can be probed, and so never meets itself.
         .sortWithinPartitions("tile", "doc_id", "line", "probed")

@@ -3,7 +3,11 @@
 A set is named by ``doc_id`` and ``line`` and has a ``size``. Sets that share a prefix token form a
 *group*. Groups with the same least member are merged, so near copies meet once and not once per
 token. A small group is one tile. A large one is cut into *blocks*: its members are first compared
-within blocks, and only those whom that leaves open are then compared across blocks.
+within blocks. Those whom that leaves open are held against the signatures of the other blocks, and
+a text is sent to a tile across blocks only if it has a possible partner there.
+
+A member's ``reach`` is how many of its tokens are left from the first that put it into the group,
+and so the most that it can share with a set which it meets there first.
 """
 
 from __future__ import annotations
@@ -19,12 +23,13 @@ from pyspark.sql import functions as F
 
 from clickvalue.functions.expressions import named
 from clickvalue.llm.corpus import Corpus
-from clickvalue.llm.groups import with_totals
+from clickvalue.llm.groups import shuffle_width, with_totals
 from clickvalue.llm.packing import BUCKET, Batches, bucket_count, read_buckets, send_to_buckets
+from clickvalue.llm.signatures import Sieve
 from clickvalue.llm.words import batch_chunks, scramble
 from clickvalue.sources.workspace import checkpoint
 
-# One prefix token of one set. Callers may add fields.
+# One prefix token of one set. Callers may add fields; a ``place`` in the set lowers its reach.
 POSTING = [BUCKET, ("crowded", "?"), ("doc_id", "<i8"), ("line", "<i4"), ("size", "<i4")]
 
 # A key with more postings than this is crowded. They are not gathered in a task, but all become
@@ -36,9 +41,16 @@ BUCKET_CROWD = 20_000
 BLOCK_SETS = 256
 BLOCK_TOKENS = 400_000
 
+# The signatures of this many blocks are sifted as one bundle.
+BUNDLE_BLOCKS = 32
+
 _MEMBER = ["doc_id", "line", "size"]
+_SIGNED = np.dtype(
+    [(name, "<i8") for name in ("group", *_MEMBER, "reach", "label", "block", "open_block")]
+)
 
 Settle = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+Eligible = Callable[[np.void, np.ndarray], np.ndarray]
 
 
 def exact_threshold(threshold: float) -> Fraction:
@@ -78,12 +90,14 @@ def candidate_groups(
 
     # Sorted, so that a task which runs again cuts the same chunks and fills the same buckets.
     gathered = send_to_buckets(texts.sortWithinPartitions("doc_id"), emit, buckets)
-    found = gathered.mapInArrow(group, "group long, doc_id long, line int, size int")
-    counted = checkpoint(found.groupBy("group", *_MEMBER).count())
+    found = gathered.mapInArrow(group, "group long, doc_id long, line int, size int, reach int")
+    counted = checkpoint(
+        found.groupBy("group", *_MEMBER).agg(*named(postings="count(*)", reach="max(reach)"))
+    )
     member = F.xxhash64("doc_id", "line")
     merged = with_totals(counted, "group", member, least=(F.min, member))
     return merged.groupBy(F.col("least").alias("group"), *_MEMBER).agg(
-        F.sum("count").alias("postings")
+        *named(postings="sum(postings)", reach="max(reach)")
     )
 
 
@@ -95,9 +109,8 @@ def deal_blocks(members: DataFrame) -> DataFrame:
     member = F.xxhash64("doc_id", "line")
     totals = {"sets": (F.sum, F.lit(1)), "tokens": (F.sum, "size"), "digest": (F.bit_xor, member)}
     sized = with_totals(members, "group", member, **totals).where("sets > 1")
-    distinct = sized.selectExpr(
-        "xxhash64(digest, sets, tokens) AS group", *_MEMBER, f"{_blocks_needed()} AS blocks"
-    ).distinct()
+    keys = named(group="xxhash64(digest, sets, tokens)", blocks=_blocks_needed())
+    distinct = sized.groupBy(*keys, *_MEMBER).agg(*named(reach="max(reach)"))
     return checkpoint(distinct.withColumn("block", F.expr(_block_among("blocks", draw=0))))
 
 
@@ -109,21 +122,53 @@ def tiles_within_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def tiles_across_blocks(members: DataFrame) -> DataFrame:
-    """Tiles in which each ``open`` member is ``probing`` every block of its group."""
+def tiles_across_blocks(
+    corpus: Corpus,
+    members: DataFrame,
+    sign: Callable[[DataFrame], DataFrame],
+    eligible: Eligible,
+    threshold: Fraction,
+) -> DataFrame:
+    """Tiles in which each ``open`` member is ``probing`` the blocks that may hold a partner.
+
+    ``sign`` gets documents with their ``text`` and a list of ``members``, and gives a row for each
+    of those with its ``bitmap``. ``eligible`` tells, from ids and ``label``, which of some members
+    an open one needs to be compared with.
+    """
     is_open = F.col("open").cast("long")
     totals = {"sets": (F.sum, is_open), "tokens": (F.sum, is_open * F.col("size"))}
     sized = with_totals(members, "group", F.xxhash64("doc_id", "line"), **totals).where("sets > 0")
     sized = sized.withColumn("open_blocks", F.expr(_blocks_needed()))
-    open_block = _block_among("open_blocks", draw=2)
-    places = f"""inline(concat(
+    sized = sized.withColumn("open_block", F.expr(_block_among("open_blocks", draw=2)))
+    fields = [name for name in _SIGNED.names if name != "doc_id"]
+    listed = F.collect_list(F.struct(*fields, "open", "blocks", "open_blocks"))
+    signed = sign(corpus.join_texts(sized.groupBy("doc_id").agg(*named(members=listed))))
+    bundle = BUNDLE_BLOCKS
+
+    def sift(batches: Batches) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for _, meeting in itertools.groupby(rows, lambda row: row[0]):
+            yield from _sift_bundles(list(meeting), eligible, threshold, bundle)
+
+    meetings = f"""inline(concat(
         transform(
-            sequence(0L, open_blocks - 1),
-            other -> struct(xxhash64(group, other, block) AS tile, false AS probing)),
+            sequence(0L, (open_blocks - 1) DIV {bundle}),
+            other -> struct(
+                xxhash64(group, other, block DIV {bundle}) AS meeting, false AS probing)),
         transform(
-            if(open, sequence(0L, blocks - 1), array()),
-            other -> struct(xxhash64(group, {open_block}, other) AS tile, true AS probing))))"""
-    return sized.selectExpr("*", places).withColumn("probed", ~F.col("probing"))
+            if(open, sequence(0L, (blocks - 1) DIV {bundle}), array()),
+            other -> struct(
+                xxhash64(group, open_block DIV {bundle}, other) AS meeting, true AS probing))))"""
+    places = (
+        signed.selectExpr(meetings, "bitmap", *_SIGNED.names)
+        # Signatures are few bytes for much work, so Spark must not merge these partitions.
+        .repartition(shuffle_width(signed), "meeting")
+        .sortWithinPartitions("meeting", "size")
+        .mapInArrow(sift, "".join(f"{name} long, " for name in _SIGNED.names) + "probing boolean")
+    )
+    return places.withColumns(
+        {"tile": F.xxhash64("group", "open_block", "block"), "probed": ~F.col("probing")}
+    )
 
 
 def join_texts(corpus: Corpus, places: DataFrame, *columns: str) -> DataFrame:
@@ -145,6 +190,33 @@ def read_tiles(
     return (list(tile) for _, tile in itertools.groupby(rows, lambda row: row["tile"]))
 
 
+def _sift_bundles(
+    rows: list[tuple], eligible: Eligible, threshold: Fraction, bundle: int
+) -> Iterator[pa.RecordBatch]:
+    """The members of two bundles, once for each block of the other that may hold a partner."""
+
+    def side(probing: bool) -> tuple[np.ndarray, list[bytes]]:
+        chosen = [row for row in rows if row[1] == probing]
+        return np.array([row[3:] for row in chosen], _SIGNED), [row[2] for row in chosen]
+
+    (seekers, seeker_bitmaps), (others, bitmaps) = side(True), side(False)
+    sieve = Sieve(others["size"], others["reach"], bitmaps, threshold)
+    seeks, sought = (np.zeros((len(members), bundle), bool) for members in (seekers, others))
+    for number, (seeker, bitmap) in enumerate(zip(seekers, seeker_bitmaps)):
+        close = sieve.partners(int(seeker["size"]), int(seeker["reach"]), bitmap)
+        close = close[eligible(seeker, others.take(close))]
+        seeks[number, others["block"][close] % bundle] = True
+        sought[close, seeker["open_block"] % bundle] = True
+    if not seeks.any():
+        return
+    sides = (seekers, seeks, others, "block", True), (others, sought, seekers, "open_block", False)
+    for members, needed, opposite, visited, probing in sides:
+        numbers, blocks = np.nonzero(needed)
+        places = {name: members[name][numbers] for name in _SIGNED.names}
+        places[visited] = opposite[visited][0] // bundle * bundle + blocks
+        yield pa.record_batch({**places, "probing": np.full(len(numbers), probing)})
+
+
 def _blocks_needed() -> str:
     return f"least(ceil(greatest(sets / {BLOCK_SETS}, tokens / {BLOCK_TOKENS})), sets DIV 2 + 1)"
 
@@ -189,4 +261,5 @@ def _group_bucket(pieces: Iterable[np.ndarray], settle: Settle) -> Iterator[pa.R
 
 def _memberships(postings: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
     members = {name: postings[name].copy() for name in _MEMBER}
-    return pa.record_batch({"group": groups.view(np.int64), **members})
+    reach = members["size"] - (postings["place"] if "place" in postings.dtype.names else 0)
+    return pa.record_batch({"group": groups.view(np.int64), **members, "reach": reach})

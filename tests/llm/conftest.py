@@ -16,6 +16,7 @@ def tiny_limits(monkeypatch, configure) -> None:
     monkeypatch.setattr(tiles, "CHUNK_CROWD", 3)
     monkeypatch.setattr(tiles, "BUCKET_CROWD", 12)
     monkeypatch.setattr(tiles, "BLOCK_SETS", 4)
+    monkeypatch.setattr(tiles, "BUNDLE_BLOCKS", 3)
     monkeypatch.setattr(substring_dedup, "LANE_WORDS", 500)
 
 
