@@ -1,21 +1,26 @@
 """A quality classifier learnt from preferences between documents (Bradley and Terry, 1952).
 
-A document's *strength* is linear in signals of its text, and it is preferred to another with the
-probability ``sigmoid(difference of strengths)``. Preferences fix no zero, so the line between good
-and bad is drawn afterwards, at a quantile of the strengths of the whole corpus.
+A document's *strength* is linear in the signals and hashed n-grams of its text, and it is preferred
+to another with the probability ``sigmoid(difference of strengths)``. Preferences fix no zero, so
+the line between good and bad is drawn afterwards, at a quantile of the strengths of the corpus.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickvalue.functions.expressions import named, number_literal
+from clickvalue.llm import ngrams
 from clickvalue.llm.optimize import minimize, sigmoid
+from clickvalue.llm.packing import Batches
 from clickvalue.llm.rows import annotate
 from clickvalue.llm.signals import count_lines, signals, sum_lines
+from clickvalue.llm.words import batch_chunks, expand, from_bytes, scramble, text_bytes
 from clickvalue.operators.ordering import percentile, running_totals
 from clickvalue.sources.workspace import checkpoint
 
@@ -24,6 +29,10 @@ _KNOTS = (0.0, 0.1, 0.3, 0.6)
 
 _DEALS = 8
 
+# The sample's features are made a few rows at a time, and fetched in this many parts.
+_ROWS_AT_ONCE = 500
+_SAMPLE_PARTS = 16
+
 
 def preferences_from_labels(labels: DataFrame, max_pairs: int = 8000) -> DataFrame:
     """At most ``max_pairs`` pairs of a ``winner`` of ``quality`` 1 and a ``loser`` of 0.
@@ -47,33 +56,51 @@ def preferences_from_labels(labels: DataFrame, max_pairs: int = 8000) -> DataFra
 
 
 def fit_ranker(
-    documents: DataFrame, preferences: DataFrame, max_pairs: int = 8000, penalty: float = 0.1
+    documents: DataFrame,
+    preferences: DataFrame,
+    max_pairs: int = 8000,
+    penalty: float = 0.1,
+    max_garbled: int = 1000,
 ) -> np.ndarray:
     """The weights that minimise the logistic loss on the pairs' differences in features.
 
     ``preferences`` has the ids ``winner`` and ``loser``; a sample of ``max_pairs`` distinct ones
-    is used. A pair with a null or unknown id is left out. Of rows that share an id, the one with
-    the least features counts. Without pairs all weights are 0.
+    is used. People seldom rate mere noise, so for up to ``max_garbled`` of those the winner is
+    also preferred to its ``garbled`` copy. Memory follows these two bounds, at 8 kB a pair.
+
+    A pair with a null or unknown id is left out. Of rows that share an id, the one with the least
+    text counts. Without pairs all weights are 0.
     """
     distinct = preferences.select("winner", "loser").dropna().distinct()
     pairs = checkpoint(distinct.orderBy(F.xxhash64("winner", "loser")).limit(max_pairs))
-    ids = pairs.selectExpr("explode(array(winner, loser)) AS doc_id")
-    texts = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "semi")
-    described = annotate(texts, _describe_features, {"features": "array<double>"})
-    features = dict(described.groupBy("doc_id").agg(F.min("features")).collect())
-
-    width = _features(pa.array([""])).shape[1]
-    usable = [pair for pair in sorted(pairs.collect()) if features.keys() >= set(pair)]
-    sides = np.array([[features[doc_id] for doc_id in pair] for pair in usable])
-    sides = sides.reshape(-1, 2, width)
-    leads = sides[:, 0] - sides[:, 1]
+    leads = _differences(documents, pairs, max_garbled)
+    blocks = np.array_split(leads, len(leads) // 64 + 1)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = leads @ weights
-        loss = np.logaddexp(0, -margins).sum() + penalty * (weights @ weights) / 2
-        return loss, penalty * weights - sigmoid(-margins) @ leads
+        loss, gradient = penalty * (weights @ weights) / 2, penalty * weights
+        for block in blocks:
+            block = block.astype(float)
+            margins = block @ weights
+            loss += np.logaddexp(0, -margins).sum()
+            gradient -= sigmoid(-margins) @ block
+        return loss, gradient
 
-    return minimize(objective, np.zeros(width))
+    return minimize(objective, np.zeros(leads.shape[1]))
+
+
+def text_features(texts: pa.Array) -> np.ndarray:
+    """What strength is linear in: a row of signals and then of n-gram shares for each text."""
+    return np.hstack([_signal_features(texts), ngrams.ngram_shares(texts)])
+
+
+def garbled(texts: pa.Array) -> pa.Array:
+    """The texts with a random letter for each of a-z: the same shape, in no language."""
+    data, bounds = text_bytes(texts)
+    letters = np.frombuffer(data, np.uint8)
+    owners, places = expand(np.diff(bounds))
+    drawn = scramble(np.diff(bounds)[owners] << 32 | places) % 26 + ord("a")
+    is_letter = (letters >= ord("a")) & (letters <= ord("z"))
+    return from_bytes(np.where(is_letter, drawn.astype(np.uint8), letters), bounds)
 
 
 def rank_documents(documents: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -84,7 +111,8 @@ def rank_documents(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     """
 
     def describe(texts: pa.Array) -> dict:
-        return {"strength": (_features(texts) * weights).sum(1)}
+        by_signals = (_signal_features(texts) * weights[: -ngrams.WIDTH]).sum(1)
+        return {"strength": by_signals + ngrams.weigh_ngrams(texts, weights[-ngrams.WIDTH :])}
 
     return annotate(documents, describe, {"strength": "double"})
 
@@ -92,7 +120,8 @@ def rank_documents(documents: DataFrame, weights: np.ndarray) -> DataFrame:
 def best_quantile(ranked: DataFrame, labels: DataFrame) -> float:
     """The share of all documents to reject so that the fewest ``labels`` are contradicted.
 
-    It lies midway between equally good shares, and is 0 without a document of ``quality`` 0.
+    Of equally good shares it is the most central, then the least. It is 0 without a document of
+    ``quality`` 0.
     """
     known = labels.groupBy("doc_id").agg(*named(quality="min(quality)"))
     rows = ranked.select("doc_id", "strength").join(known, "doc_id", "left")
@@ -107,7 +136,10 @@ def best_quantile(ranked: DataFrame, labels: DataFrame) -> float:
     )
     middle = "(min(quantile) + max(quantile)) / 2"
     best = cuts.groupBy("errors").agg(*named(quantile=middle)).orderBy("errors").first()
-    return best.quantile if best else 0.0
+    if best is None:
+        return 0.0
+    distance = F.abs(F.col("quantile") - best.quantile)
+    return cuts.where(F.col("errors") == best.errors).orderBy(distance, "quantile").first().quantile
 
 
 def threshold_at_quantile(ranked: DataFrame, quantile: float) -> DataFrame:
@@ -121,10 +153,44 @@ def threshold_at_quantile(ranked: DataFrame, quantile: float) -> DataFrame:
     return scored.withColumn("predicted", F.expr("CAST(score >= 0.5 AS int)"))
 
 
-def _features(texts: pa.Array) -> np.ndarray:
+def _signal_features(texts: pa.Array) -> np.ndarray:
     values = signals(sum_lines(*count_lines(texts))).values()
     return np.column_stack([np.maximum(value - knot, 0) for value in values for knot in _KNOTS])
 
 
-def _describe_features(texts: pa.Array) -> dict:
-    return {"features": pa.array(_features(texts).tolist(), pa.list_(pa.float64()))}
+def _differences(documents: DataFrame, pairs: DataFrame, max_garbled: int) -> np.ndarray:
+    """The features of each winner less those of its loser."""
+    ids = pairs.selectExpr("explode(array(winner, loser)) AS doc_id")
+    sampled = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "semi")
+    by_id = sampled.groupBy(*named(doc_id="CAST(doc_id AS bigint)"))
+    texts = checkpoint(by_id.agg(*named(text="min(text)")).repartition(_SAMPLE_PARTS, "doc_id"))
+    known = {doc_id for (doc_id,) in texts.select("doc_id").collect()}
+    usable = [pair for pair in pairs.collect() if known >= set(pair)]
+    contests = [((winner, False), (loser, False)) for winner, loser in usable]
+    spoilt = [winner for winner, _ in usable[:max_garbled]]
+    contests += [((winner, False), (winner, True)) for winner in spoilt]
+
+    def describe(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for chunk in batch_chunks(batches):
+            for start in range(0, len(chunk), _ROWS_AT_ONCE):
+                rows = chunk[start : start + _ROWS_AT_ONCE]
+                yield _feature_rows(rows["doc_id"], rows["text"], False)
+                if len(rows := rows.filter(np.isin(rows["doc_id"], spoilt))):
+                    yield _feature_rows(rows["doc_id"], garbled(rows["text"]), True)
+
+    roles = {}
+    for number, contest in enumerate(contests):
+        for side, sign in zip(contest, (1, -1)):
+            roles.setdefault(side, []).append((number, sign))
+    leads = np.zeros((len(contests), text_features(pa.array([""])).shape[1]), np.float32)
+    described = texts.mapInArrow(describe, "doc_id long, garbled boolean, features binary")
+    for doc_id, is_garbled, features in checkpoint(described).toLocalIterator():
+        for number, sign in roles.get((doc_id, is_garbled), ()):
+            leads[number] += sign * np.frombuffer(features, np.float32)
+    return leads
+
+
+def _feature_rows(ids: pa.Array, texts: pa.Array, is_garbled: bool) -> pa.RecordBatch:
+    features = [row.tobytes() for row in text_features(texts).astype(np.float32)]
+    flags = [is_garbled] * len(ids)
+    return pa.record_batch({"doc_id": ids, "garbled": flags, "features": features})

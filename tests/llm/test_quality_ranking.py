@@ -1,14 +1,20 @@
 import random
+import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickvalue.llm.quality_ranking import (
     best_quantile,
     fit_ranker,
+    garbled,
     preferences_from_labels,
     rank_documents,
+    text_features,
     threshold_at_quantile,
 )
+from clickvalue.sources.tables import read_table
 from tests.llm.corpora import (
     ODD_ROWS,
     assert_keeps_columns,
@@ -17,6 +23,7 @@ from tests.llm.corpora import (
     prose,
     values,
 )
+from tests.support import data_folder
 
 
 def labels(spark, rows):
@@ -33,6 +40,52 @@ def test_preferences_between_neighbouring_grades_order_unseen_documents(spark):
     assert [grades[doc_id] for _, doc_id in unseen] == sorted(grades[61:], reverse=True)
 
 
+def test_weights_strengths_and_quantile_equal_those_of_a_plain_newton_fit(spark):
+    draw = random.Random(3)
+    texts = [prose(draw, 40).replace(" ", "# ", draw.randrange(30)) for _ in range(60)]
+    quality = np.array([text.count("#") + draw.randrange(8) < 20 for text in texts])
+    good, bad = np.flatnonzero(quality).tolist(), np.flatnonzero(~quality).tolist()
+    pairs = sorted({(draw.choice(good[:9]), draw.choice(bad[:9])) for _ in range(40)})
+    winners, losers = np.array(pairs).T
+    plain, noise = text_features(pa.array(texts)), text_features(garbled(pa.array(texts)))
+    leads = np.vstack([plain[winners] - plain[losers], plain[winners] - noise[winners]])
+    # The best weights are a mix of the differences, so Newton's method can work on that mix.
+    gram, mix = leads @ leads.T, np.zeros(len(leads))
+    for _ in range(50):
+        upsets = 1 / (1 + np.exp(gram @ mix))
+        slopes = 0.1 * np.eye(len(mix)) + (upsets * (1 - upsets))[:, None] * gram
+        mix -= np.linalg.solve(slopes, 0.1 * mix - upsets)
+
+    corpus = documents(spark, texts)
+    weights = fit_ranker(corpus, spark.createDataFrame(pairs, "winner long, loser long"))
+    assert weights == pytest.approx(mix @ leads, abs=5e-3)
+    ranked, strengths = rank_documents(corpus, weights), plain @ weights
+    assert [row[1] for row in values(ranked, "doc_id", "strength")] == pytest.approx(strengths)
+    quantile = best_quantile(ranked, labels(spark, list(enumerate(map(int, quality)))))
+    fewest = min(((strengths >= cut) != quality).sum() for cut in strengths)
+    assert ((strengths >= np.quantile(strengths, quantile)) != quality).sum() == fewest
+
+
+def test_the_features_of_a_text_do_not_depend_on_its_neighbours():
+    texts = ["a", None, "bc", "", "Déjà vu", " ", "one two three", "z"]
+    alone = np.vstack([text_features(pa.array([text], pa.string())) for text in texts])
+    assert np.array_equal(text_features(pa.array(texts)), alone)
+
+
+def test_unseen_gibberish_in_the_shape_of_good_prose_is_rejected(spark):
+    corpus, known = (read_table(spark, data_folder("sf0.1"), t) for t in ("documents", "labels"))
+    weights = fit_ranker(corpus, preferences_from_labels(known.where("doc_id % 3 > 0")))
+    unseen = corpus.join(known.where("doc_id % 3 = 0"), "doc_id")
+    rows = rank_documents(unseen, weights).select("text", "quality", "strength").toPandas()
+    cut = rows.strength.quantile(1 - rows.quality.mean())
+    assert ((rows.strength >= cut) == rows.quality).mean() > 0.995
+
+    draw, good = random.Random(4), rows.text[rows.quality == 1][:200]
+    noise = [re.sub("[a-z]", lambda _: draw.choice("bcdfghjklmnpqrstvwxz"), text) for text in good]
+    strengths = rank_documents(documents(spark, noise), weights).toPandas().strength
+    assert (strengths < cut).mean() > 0.98
+
+
 def test_pairs_are_bounded_and_put_a_good_document_before_a_bad_one(spark):
     known = spark.range(2000).selectExpr("id AS doc_id", "CAST(id % 5 > 0 AS int) AS quality")
     pairs = preferences_from_labels(known, max_pairs=80).collect()
