@@ -16,6 +16,7 @@ from clickvalue.functions.expressions import first_match, named, quoted
 from clickvalue.functions.money import log_revenue
 from clickvalue.operators.churn import has_lapsed, latest_time
 from clickvalue.operators.flatten import canonical_columns
+from clickvalue.operators.gathering import task_count
 from clickvalue.operators.ordering import running_totals, value_counts
 from clickvalue.operators.reshape import derive, melt, with_margins, with_scenarios
 from clickvalue.operators.traffic import by_channel_and_month
@@ -125,8 +126,9 @@ def kpi_overview(sessions: DataFrame, lapse_days: float | None) -> DataFrame:
         )
     )
     overall = "OVER (PARTITION BY visitor_id)"
+    # Left to itself, Spark would size these tasks by the cells, which the margins then multiply.
     judged = derive(
-        cells,
+        cells.repartition(task_count(sessions), "visitor_id"),
         returned=f"min(lowest_visit) {overall} != max(highest_visit) {overall}",
         last_purchase=f"max(bought_at) {overall}",
     ).withColumn(
